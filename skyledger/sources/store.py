@@ -1,0 +1,89 @@
+"""A folder of named Parquet tables that a stopped job never leaves half written.
+
+Each write goes to a new numbered folder, ``<root>/<table>/<number>-<token>``, and counts only once
+Spark has put its ``_SUCCESS`` marker there. A table that is replaced is its highest finished number;
+a table that is appended to is all of them. Nothing is overwritten or removed, so readers are never
+disturbed; superseded folders are left to the storage's retention policy. A table has one writer at
+a time.
+"""
+
+from __future__ import annotations
+
+import logging
+import uuid
+from collections.abc import Callable, Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skyledger.concurrency import run_together
+from skyledger.sources.filesystem import join_path, matching_paths
+from skyledger.sources.workspace import fresh_folder
+
+logger = logging.getLogger(__name__)
+
+# A table, or a function that builds it where building runs Spark jobs of its own.
+TableSource = DataFrame | Callable[[], DataFrame]
+
+_MARKER = "_SUCCESS"
+
+
+class TableStore:
+    """The tables under ``root``; without a root, under a fresh folder in the shared folder."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        self.spark = spark
+        self.root = fresh_folder(spark) if root is None else str(root)
+
+    def path(self, *names: str) -> str:
+        """A path inside the store."""
+        return join_path(self.root, *names)
+
+    def folders(self, name: str) -> dict[int, str]:
+        """The table's finished folders by number, lowest first."""
+        markers = matching_paths(self.spark, self.path(name, "[0-9]*-*", _MARKER))
+        folders = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
+        return dict(sorted((int(folder.rpartition("/")[2].partition("-")[0]), folder) for folder in folders))
+
+    def last_number(self, name: str) -> int:
+        """The highest finished number; -1 if the table has never been written."""
+        return max(self.folders(name), default=-1)
+
+    def has(self, name: str) -> bool:
+        """Whether a write of the table has finished."""
+        return bool(self.folders(name))
+
+    def replace(self, name: str, table: TableSource, number: int | None = None) -> DataFrame:
+        """Store the table in place of its earlier content, and return it as stored."""
+        df = table if isinstance(table, DataFrame) else table()
+        return self._write(name, df, self.last_number(name) + 1 if number is None else number)
+
+    def replace_all(self, tables: Mapping[str, TableSource]) -> dict[str, DataFrame]:
+        """Build and store several tables side by side."""
+        writes = [partial(self.replace, name, table) for name, table in tables.items()]
+        return dict(zip(tables, run_together(self.spark, *writes)))
+
+    def read(self, name: str) -> DataFrame:
+        """The current content of a table that is written by :meth:`replace`."""
+        return self.spark.read.parquet(self._folders_after(name, -1)[-1])
+
+    def append(self, name: str, df: DataFrame, number: int) -> None:
+        """Add rows as part ``number``. A part that is already there stays, so a retry adds nothing."""
+        if not matching_paths(self.spark, self.path(name, f"{number:08d}-*", _MARKER)):
+            self._write(name, df, number)
+
+    def read_parts(self, name: str, after: int = -1) -> DataFrame:
+        """The rows that :meth:`append` added under numbers above ``after``."""
+        return self.spark.read.parquet(*self._folders_after(name, after))
+
+    def _folders_after(self, name: str, after: int) -> list[str]:
+        folders = [folder for number, folder in self.folders(name).items() if number > after]
+        if not folders:
+            raise FileNotFoundError(f"No finished table {name} is stored in {self.root}.")
+        return folders
+
+    def _write(self, name: str, df: DataFrame, number: int) -> DataFrame:
+        folder = self.path(name, f"{number:08d}-{uuid.uuid4().hex[:8]}")
+        df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        logger.info("Stored %s in %s", name, folder)
+        return self.spark.read.schema(df.schema).parquet(folder)

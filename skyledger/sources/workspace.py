@@ -1,0 +1,37 @@
+"""The folder that all machines share, for checkpoints and for output that was given no other place."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skyledger.sources.filesystem import join_path
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names. Only a single-machine session may do without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
+    return context.getCheckpointDir()
+
+
+def fresh_folder(spark: SparkSession) -> str:
+    """A path under the shared folder that no other run uses."""
+    return join_path(shared_folder(spark), f"skyledger-{uuid.uuid4().hex}")
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them in the shared folder, where losing an executor costs nothing."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(df.sparkSession))
+    return df.checkpoint()
