@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,18 +15,18 @@ DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\
 DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 MONTH_NAMES = (
-    "january",
-    "february",
-    "march",
-    "april",
-    "may",
-    "june",
-    "july",
-    "august",
-    "september",
-    "october",
-    "november",
-    "december",
+    "January",
+    "February",
+    "March",
+    "April",
+    "May",
+    "June",
+    "July",
+    "August",
+    "September",
+    "October",
+    "November",
+    "December",
 )
 
 
@@ -67,9 +68,15 @@ def strict_cast(column: str, data_type: str) -> Column:
 
 
 def month_number(column: str) -> Column:
-    """1 to 12 for a full English month name in any case, else null."""
-    names = ", ".join(map(text, MONTH_NAMES))
-    return F.expr(f"int(nullif(array_position(array({names}), lower({quoted(column)})), 0))")
+    """1 to 12 for a full English month name in any ASCII case, else null."""
+
+    def position(value: str, names: Iterable[str]) -> str:
+        return f"nullif(array_position(array({', '.join(map(text, names))}), {value}), 0)"
+
+    # Only the few names that are not spelled as usual pay for folding their case.
+    folded = f"translate({quoted(column)}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    as_usual, in_any_case = position(quoted(column), MONTH_NAMES), position(folded, map(str.lower, MONTH_NAMES))
+    return F.expr(f"int(coalesce({as_usual}, {in_any_case}))")
 
 
 def utc_date(column: str) -> Column:

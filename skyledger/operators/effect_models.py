@@ -33,7 +33,12 @@ _FIT_SCHEMA = (
     "n_used bigint, n_events bigint, k int, deviance double, null_deviance double, aic double, sc double, "
     "r_squared double, max_rescaled double, c_statistic double, somers_d double"
 )
-MOVE_SCHEMA = "step_no int, move string, effect string, df int, chi_square double"
+_ASSOCIATION_SCHEMA = (
+    "pairs double, concordant_pct double, discordant_pct double, tied_pct double, somers_d double, gamma double, "
+    "tau_a double, c_statistic double"
+)
+_TEST_SCHEMA = "effect string, test string, df int, chi_square double, p_value double"
+_MOVE_SCHEMA = "step_no int, move string, effect string, df int, chi_square double"
 
 
 class ChiSquareTest(NamedTuple):
@@ -108,6 +113,25 @@ class EffectModel:
             rows.append((*self.patterns.design.terms[place], estimate, error, wald, p_value, *odds_ratios))
         return inline_table(self.patterns.used.sparkSession, rows, _COEFFICIENT_SCHEMA)
 
+    def test_table(self, intercept_only: EffectModel) -> DataFrame:
+        """The three tests of the whole model, under a null effect, and the Wald test of each of its effects."""
+        rows = [(test.name, "wald", test.df, test.chi_square, test.p_value) for test in self.effect_tests()]
+        if self.effects:
+            overall = [
+                ChiSquareTest("likelihood_ratio", len(self.positions) - 1, self.null_deviance - self.deviance),
+                intercept_only.score_test("score", sorted(self.effects)),
+                self.wald_test("wald", sorted(self.effects)),
+            ]
+            rows = [(None, *test, test.p_value) for test in overall] + rows
+        return inline_table(self.patterns.used.sparkSession, rows, _TEST_SCHEMA)
+
+    def association_table(self) -> DataFrame:
+        """The shares of event and non-event pairs that are ordered rightly, wrongly or tied, and rank correlations."""
+        pairs = self.pair_counts()
+        shares = [100 * count / (pairs.pairs or math.nan) for count in (pairs.concordant, pairs.discordant, pairs.tied)]
+        row = (float(pairs.pairs), *shares, pairs.somers_d, pairs.gamma, pairs.tau_a, pairs.auc)
+        return inline_table(self.patterns.used.sparkSession, [row], _ASSOCIATION_SCHEMA)
+
     def pair_counts(self) -> PairCounts:
         """How well the model orders pairs of an event and a non-event."""
         scored = self.patterns.used.withColumn("_score", self.patterns.design.log_odds(self.optimum.coefficients))
@@ -183,7 +207,7 @@ class EffectFitter:
             elif strongest and strongest.log_p < math.log(entry_level):
                 moves.append((len(moves) + 1, "enter", *strongest))
                 model = self.refit(model, model.effects | {strongest.name})
-        return Selection(model, inline_table(self.patterns.used.sparkSession, moves, MOVE_SCHEMA))
+        return Selection(model, inline_table(self.patterns.used.sparkSession, moves, _MOVE_SCHEMA))
 
 
 @contextmanager

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.literals import constant, quoted, text
-from skyledger.operators.columns import stack_columns
+from skyledger.operators.columns import complete_cases, stack_columns
 from skyledger.operators.lookups import attach_lookup
 from skyledger.operators.ordering import with_position
 from skyledger.operators.small_tables import fetch_if_small, inline_table
@@ -105,6 +105,26 @@ class CodeBook:
         return cls(checkpoint(table), sizes, None)
 
 
+def coded_names(columns: Sequence[str]) -> list[str]:
+    """The names under which the codes are added."""
+    return [name + CODE_SUFFIX for name in columns]
+
+
+def reference_codes(df: DataFrame, variables: Sequence[str], row_key: str) -> DataFrame:
+    """A sparse 0/1 design: per complete row and variable, its level and the ``design_column`` that holds the 1.
+
+    Columns are numbered from 1, by variable and then by level. A variable's first level has none.
+    """
+    rows = complete_cases(df, variables)
+    codes = CodeBook.learn(rows, variables)
+    cells, columns_before = [], 0
+    for name in variables:
+        cells.append(f"{text(name)}, {quoted(name)}, nullif({quoted(name + CODE_SUFFIX)}, 0) + {columns_before}")
+        columns_before += max(codes.sizes[name] - 1, 0)
+    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (variable, level_name, design_column)"
+    return codes.encode(rows, row_key).selectExpr(quoted(row_key), stacked)
+
+
 def _category(column: str) -> Column:
     return F.expr(f"coalesce({quoted(column)}, {text(MISSING_CATEGORY)})")
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, fields
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -30,15 +30,10 @@ from skyledger.operators.moments import CoMoments
 from skyledger.operators.ordering import sum_of_squared_steps
 from skyledger.operators.small_tables import inline_table
 
-COEFFICIENT_SCHEMA = (
+_COEFFICIENT_SCHEMA = (
     "term string, coefficient double, std_error double, t_value double, p_value double, "
     "ci_low double, ci_high double, significant boolean"
 )
-_QUALITY_SCHEMA = (
-    "n_rows bigint, model_df int, error_df bigint, model_ss double, error_ss double, root_mse double, "
-    "r_squared double, adj_r_squared double, f_value double, f_p_value double, log_likelihood double, "
-    "aic double, bic double"
-)
 _DIAGNOSTIC_SCHEMA = (
     "skewness double, kurtosis double, jarque_bera double, omnibus double, durbin_watson double, "
     "condition_number double"
@@ -88,6 +83,9 @@ class FitQuality:
         )
 
 
+_QUALITY_TYPES = {field.name: "bigint" if field.type == "int" else "double" for field in fields(FitQuality)}
+
+
 @dataclass(frozen=True)
 class LinearFit:
     """A fitted model; the intercept comes first in ``coefficients`` and ``std_errors``."""
@@ -100,8 +98,13 @@ class LinearFit:
     condition_number: float
 
     @np.errstate(divide="ignore", invalid="ignore")
-    def coefficient_table(self, spark: SparkSession, intercept_name: str = "const") -> DataFrame:
-        """Each term's estimate, standard error, two-sided t test and 95% interval."""
+    def coefficient_table(
+        self, spark: SparkSession, intercept_name: str = "const", beside: Sequence[str] = ()
+    ) -> DataFrame:
+        """Each term's estimate, standard error, two-sided t test and 95% interval.
+
+        ``beside`` names figures of :class:`FitQuality` to repeat in every row.
+        """
         reach = t_critical_value(self.quality.error_df)
         rows = []
         for term, estimate, error in zip([intercept_name, *self.predictors], self.coefficients, self.std_errors):
@@ -109,11 +112,14 @@ class LinearFit:
             significant = None if math.isnan(p_value) else bool(p_value < SIGNIFICANCE_LEVEL)
             interval = (estimate - reach * error, estimate + reach * error)
             rows.append((term, estimate, error, estimate / error, reported_p(p_value), *interval, significant))
-        return inline_table(spark, rows, COEFFICIENT_SCHEMA)
+        repeated = tuple(getattr(self.quality, name) for name in beside)
+        schema = ", ".join([_COEFFICIENT_SCHEMA, *(f"{name} {_QUALITY_TYPES[name]}" for name in beside)])
+        return inline_table(spark, [row + repeated for row in rows], schema)
 
     def quality_table(self, spark: SparkSession) -> DataFrame:
         """The :class:`FitQuality` as one row."""
-        return inline_table(spark, [astuple(self.quality)], _QUALITY_SCHEMA)
+        schema = ", ".join(f"{name} {data_type}" for name, data_type in _QUALITY_TYPES.items())
+        return inline_table(spark, [astuple(self.quality)], schema)
 
     def with_residuals(self, df: DataFrame) -> DataFrame:
         """Add each row's ``actual``, ``fitted`` and ``residual`` value."""

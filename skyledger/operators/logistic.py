@@ -9,17 +9,18 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.matrices import invert_symmetric
 from skyledger.functions.values import linear_combination
 from skyledger.operators.blocks import RowBlocks, row_blocks
 from skyledger.operators.columns import complete_cases
+from skyledger.operators.small_tables import inline_table
 from skyledger.settings import require_positive
 
 logger = logging.getLogger(__name__)
@@ -114,6 +115,16 @@ class LogisticModel:
         """The probability of the event; null if a predictor is."""
         return 1 / (1 + F.exp(-linear_combination(self.intercept, self.predictors, self.slopes)))
 
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The model as one row, to store."""
+        return inline_table(spark, [astuple(self)], "predictors array<string>, intercept double, slopes array<double>")
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> LogisticModel:
+        """The model that :meth:`table` describes."""
+        predictors, intercept, slopes = table.first()
+        return cls(tuple(predictors), intercept, tuple(slopes))
+
 
 def fit_ridge_logistic(
     df: DataFrame, label: str, predictors: Sequence[str], c_values: Sequence[float]

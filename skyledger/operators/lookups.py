@@ -1,4 +1,4 @@
-"""Many-to-one joins of a large table with a lookup that was aggregated from it."""
+"""Joins of a large table with a side whose size is only known once it has been computed."""
 
 from __future__ import annotations
 
@@ -19,14 +19,23 @@ def attach_lookup(rows: DataFrame, lookup: DataFrame, key: str, weight: str, spr
     keys are salted: the lookup's ``weight`` column says how many rows have the key, and ``spread_by``
     names a column of ``rows`` that varies among them. ``weight`` is not attached.
     """
-    row_bytes = f"octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES}"
-    if lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES:
+    if _is_small(lookup):
         joined = rows.join(F.broadcast(lookup.drop(weight)), key, "left")
     else:
         joined = _salted_join(rows, lookup, key, weight, spread_by)
     return joined.select(*rows.columns, *lookup.drop(key, weight).columns)
 
 
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """Measure a stored or checkpointed join side, and mark it for broadcast if it is small."""
+    return F.broadcast(side) if _is_small(side) else side
+
+
+def _is_small(side: DataFrame) -> bool:
+    row_bytes = f"octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES}"
+    return side.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, weight: str, spread_by: str) -> DataFrame:
     # Keys beyond the busiest are joined unsalted: each holds under 1 / MAX_SALTED_KEYS of the rows.
     busiest = (

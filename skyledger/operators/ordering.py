@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.literals import constant, quoted
+from skyledger.operators.columns import complete_cases
+from skyledger.settings import require_positive
 from skyledger.sources.workspace import checkpoint
 
 _SLICE = "_slice"
@@ -56,7 +58,19 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str) -> Da
 
 def top_rows(df: DataFrame, order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
     """The first ``count`` rows in the given order, numbered from 1. Each task keeps only its own best."""
-    return df.orderBy(*order).limit(count).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+    require_positive("the number of rows", count)
+    best = df.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return best.withColumn(rank, F.expr("int(monotonically_increasing_id()) + 1"))
+
+
+def last_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """For each non-null key, the whole row that is greatest in ``order``, null being smallest.
+
+    Spark limits each key to one row before the shuffle as well as after it, so a frequent key costs nothing extra.
+    """
+    newest_first = Window.partitionBy(quoted(key)).orderBy(*(F.desc(quoted(name)) for name in order))
+    ranked = complete_cases(df, [key]).withColumn("_rank", F.row_number().over(newest_first))
+    return ranked.where("_rank = 1").drop("_rank")
 
 
 def sum_of_squared_steps(df: DataFrame, position: str, value: str) -> float:

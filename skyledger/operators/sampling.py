@@ -28,6 +28,14 @@ class Draw:
     sizes: Sizes
     quotas: Sizes
 
+    @property
+    def num_drawn(self) -> int:
+        return sum(self.quotas.values())
+
+    @property
+    def num_left(self) -> int:
+        return sum(self.sizes.values()) - self.num_drawn
+
 
 def draw_per_stratum(
     df: DataFrame,

@@ -11,19 +11,19 @@ side; the result is typically within 0.002 of the definition.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.literals import quoted
 from skyledger.operators.blocks import RowBlocks, row_blocks
 from skyledger.operators.distances import nearest
 from skyledger.operators.encoding import CODE_SUFFIX, CodeBook
-from skyledger.operators.kmeans import Clustering
+from skyledger.operators.kmeans import Clustering, PointCloud
 from skyledger.operators.small_tables import inline_table
 
 # The work per row, and the table of cell moments that every task holds, grow with the groups.
@@ -101,9 +101,29 @@ class _Cells:
         return 2 * squares * np.sqrt(counts * squares / (3 * squared + spread + np.finfo(float).tiny))
 
 
-def cluster_silhouettes(blocks: RowBlocks, clusterings: Sequence[Clustering]) -> list[float | None]:
-    """The mean silhouette of each clustering of standardised rows; None with fewer than two clusters."""
-    return _mean_silhouettes(blocks, [_Grouping(np.nan_to_num(fit.means), partial(nearest, centres=fit.centres)) for fit in clusterings])
+@dataclass(frozen=True)
+class Sweep:
+    """Clusterings of the same standardised rows, and their mean silhouettes, by number of clusters."""
+
+    clusterings: Mapping[int, Clustering]
+    silhouettes: Mapping[int, float]
+
+    @classmethod
+    def run(cls, points: PointCloud, cluster_counts: Sequence[int], seed: int) -> Sweep:
+        """Cluster for each count of 2 or more; counts above the number of distinct rows are left out."""
+        fits = {k: fit for k, fit in points.cluster(cluster_counts, seed).items() if k in cluster_counts}
+        groupings = [_Grouping(np.nan_to_num(fit.means), partial(nearest, centres=fit.centres)) for fit in fits.values()]
+        return cls(fits, dict(zip(fits, _mean_silhouettes(points.blocks, groupings))))
+
+    @property
+    def best_k(self) -> int | None:
+        """The count with the highest silhouette, the smallest on ties; None if the rows cannot be divided."""
+        return max(sorted(self.silhouettes), key=self.silhouettes.get, default=None)
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The sum of squares and the silhouette of each count, and which count is best."""
+        rows = [(k, fit.wcss.sum(), self.silhouettes[k], k == self.best_k) for k, fit in self.clusterings.items()]
+        return inline_table(spark, rows, "k int, wcss double, silhouette double, is_best boolean")
 
 
 def score_groupings(df: DataFrame, features: Sequence[str], columns: Sequence[str], row_key: str) -> DataFrame:

@@ -17,10 +17,10 @@ MAX_FETCHED_TEXT_BYTES = 32 * 2**20
 
 
 def inline_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
-    """A DataFrame of the given rows. NaN and infinities, the marks of undefined statistics, become null."""
+    """The given rows, in order and in one partition. NaN and infinities, which mark undefined figures, become null."""
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, map(_defined, row), strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields).coalesce(1)
 
 
 def fetch_if_small(df: DataFrame, max_rows: int) -> list[Row] | None:

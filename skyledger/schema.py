@@ -33,6 +33,10 @@ EXPORT_HEADER = (
     "CO2_Emissions_kg,Customer_Rating"
 )
 
+# A record's position in the source, which is unique; and what identifies a message of the feed.
+ROW_KEY = "row_no"
+MESSAGE_KEY = "message_id"
+
 RECORD_COLUMNS = tuple(RECORD_TYPES)
 MEASURES = tuple(name for name, data_type in RECORD_TYPES.items() if data_type in ("int", "double"))
 
@@ -50,9 +54,18 @@ CATEGORIES = (
     "month_name",
 )
 
+# The label codes that are offered as predictors; the other two would give the delay away.
+CODED_PREDICTORS = ("route_type_enc", "aircraft_type_enc", "weather_condition_enc", "day_of_week_enc", "month_name_enc")
+
+# Text columns that enter the batch report's delay model with one 0/1 column per level.
+MODEL_CLASSES = ("route_type", "aircraft_type", "weather_condition")
+
 CITY_PAIR = ("departure_city", "arrival_city")
 ROUTE_SEPARATOR = " -> "
+
+# The statuses that ``is_delayed`` 0 and 1 stand for.
 DELAYED_STATUS = "Delayed"
+STATUS_CLASSES = ("On Time", DELAYED_STATUS)
 
 # Routes flown less often than this are left out of per-route tables.
 MIN_ROUTE_FLIGHTS = 3

@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import inspect
+from collections.abc import Callable, Collection, Sequence
+from typing import Any
+
+
+def settings_of(function: Callable[..., Any]) -> dict[str, Any]:
+    """The function's keyword-only parameters, which are what its users may choose, with their defaults."""
+    parameters = inspect.signature(function).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY}
 
 
 def require_choice(kind: str, chosen: Sequence[str], offered: Collection[str]) -> None:
@@ -28,3 +36,9 @@ def require_positive(setting: str, value: float) -> None:
     """Refuse zero, negative values and NaN."""
     if not value > 0:
         raise ValueError(f"{setting} must be positive, not {value}.")
+
+
+def require_probability(setting: str, value: float) -> None:
+    """Refuse a value that does not lie strictly between 0 and 1."""
+    if not 0 < value < 1:
+        raise ValueError(f"{setting} must lie strictly between 0 and 1, not {value}.")

@@ -48,6 +48,21 @@ class CsvLayout:
         judged = with_fields(lines).withColumn("reason", F.expr(reason)).where("reason IS NOT NULL")
         return judged.selectExpr("file_id", "line_no", "reason", field_count, "line_text")
 
+    def header_differences(self, lines: DataFrame) -> DataFrame:
+        """Per file, the places where the header does not give the expected name.
+
+        A name is null where its header has no such field; a badly quoted header has none at all.
+        """
+        expected = f"array({', '.join(map(text, self.header.split(',')))})"
+        names = f"struct(wanted AS expected_name, {unescape_sql('found')} AS found_name)"
+        pairs = f"zip_with({expected}, coalesce(fields, array()), (wanted, found) -> {names})"
+        return (
+            with_fields(lines.where(f"line_no = 1 AND line_text <> {text(self.header)}"))
+            .selectExpr("file_id", f"posexplode({pairs}) AS (place, names)")
+            .selectExpr("file_id", "place + 1 AS field_no", "names.*")
+            .where("expected_name IS DISTINCT FROM found_name")
+        )
+
 
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add ``fields``, the split line."""

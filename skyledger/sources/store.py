@@ -67,10 +67,11 @@ class TableStore:
         """The current content of a table that is written by :meth:`replace`."""
         return self.spark.read.parquet(self._folders_after(name, -1)[-1])
 
-    def append(self, name: str, df: DataFrame, number: int) -> None:
-        """Add rows as part ``number``. A part that is already there stays, so a retry adds nothing."""
-        if not matching_paths(self.spark, self.path(name, f"{number:08d}-*", _MARKER)):
-            self._write(name, df, number)
+    def append(self, name: str, df: DataFrame, number: int) -> DataFrame:
+        """Add rows as part ``number`` and return the part. One that is already there stays, so a retry adds nothing."""
+        for marker in matching_paths(self.spark, self.path(name, f"{number:08d}-*", _MARKER)):
+            return self.spark.read.schema(df.schema).parquet(marker.removesuffix(f"/{_MARKER}"))
+        return self._write(name, df, number)
 
     def read_parts(self, name: str, after: int = -1) -> DataFrame:
         """The rows that :meth:`append` added under numbers above ``after``."""
