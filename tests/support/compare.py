@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -24,6 +26,12 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def statement_of(job: Callable) -> str | None:
+    """The SQL that lies beside the job, if it has any."""
+    module = f"{job.__module__}_sql"
+    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """The result has the statement's column names, types and rows."""
     with database(data_dir) as connection:

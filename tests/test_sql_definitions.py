@@ -2,31 +2,25 @@
 
 from __future__ import annotations
 
-from importlib import import_module
-from importlib.util import find_spec
+import math
 
 import pytest
 
 from skyledger.cli import available_jobs
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, statement_of
 
-JOBS = available_jobs()
-
-
-def statement_of(name: str) -> str | None:
-    module = f"{JOBS[name].__module__}_sql"
-    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
+JOBS = list(available_jobs().values())
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "degenerate_dir", "empty_dir"])
-@pytest.mark.parametrize("name", [name for name in JOBS if statement_of(name)])
-def test_job_matches_its_sql(spark, request, name, folder):
+@pytest.mark.parametrize("job", [job for job in JOBS if statement_of(job)])
+def test_job_matches_its_sql(spark, request, job, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(JOBS[name](spark, data_dir), statement_of(name), data_dir)
+    assert_matches_sql(job(spark, data_dir), statement_of(job), data_dir)
 
 
 @pytest.mark.parametrize("folder", ["degenerate_dir", "empty_dir"])
-@pytest.mark.parametrize("name", [name for name in JOBS if not statement_of(name)])
-def test_other_jobs_give_null_for_undefined_figures(spark, request, name, folder):
-    rows = JOBS[name](spark, request.getfixturevalue(folder)).collect()
-    assert not [value for row in rows for value in row if value != value]
+@pytest.mark.parametrize("job", [job for job in JOBS if not statement_of(job)])
+def test_other_jobs_give_null_for_undefined_figures(spark, request, job, folder):
+    rows = job(spark, request.getfixturevalue(folder)).collect()
+    assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
