@@ -61,7 +61,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in available_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        purpose = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=purpose, description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--master", help="the Spark master, if spark-submit does not name one")

@@ -54,7 +54,8 @@ def strict_cast_sql(value: str, data_type: str) -> str:
     if data_type in ("int", "bigint"):
         return f"IF(trim({value}) RLIKE {text(INTEGER_PATTERN)}, try_cast({value} AS {data_type}), NULL)"
     if data_type == "double":
-        return finite_sql(f"IF(trim({value}) RLIKE {text(DECIMAL_PATTERN)}, double({value}), NULL)")
+        parsed = f"IF(trim({value}) RLIKE {text(DECIMAL_PATTERN)}, try_cast({value} AS DOUBLE), NULL)"
+        return f"nullif(nullif({parsed}, double('inf')), double('-inf'))"
     raise ValueError(f"Text cannot be read as {data_type}; use string, date, int, bigint or double.")
 
 

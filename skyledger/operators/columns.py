@@ -31,7 +31,12 @@ def with_tidy_text(df: DataFrame) -> DataFrame:
 
 def complete_cases(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows that have a value in each of the columns."""
-    return df.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns) or "true")
+    return df.where(is_complete_sql(columns))
+
+
+def is_complete_sql(columns: Sequence[str]) -> str:
+    """SQL for whether a row has a value in each of the columns."""
+    return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns) or "true"
 
 
 def stack_columns(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -6,7 +6,7 @@ its square is scaled by d / m; with nothing in common it is infinite.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -38,22 +38,34 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def with_nearest_centre(df: DataFrame, features: Sequence[str], centres: np.ndarray) -> DataFrame:
-    """Add ``cluster_id``, the 0-based index of the nearest centre, the smallest on ties."""
-    distances = df.withColumn("_distances", F.expr(_distances_sql(features, centres)))
-    index = F.expr("int(array_position(_distances, array_min(_distances))) - 1")
-    return distances.withColumn("cluster_id", index).drop("_distances")
+    """Add ``cluster_id``, the 0-based index of the nearest centre, the smallest on ties; null without centres."""
+    if not len(centres):
+        return df.withColumn("cluster_id", F.lit(None).cast("int"))
+    candidates = []
+    for index, centre in enumerate(centres):
+        coordinates = {name: number(at) for name, at in zip(features, centre) if not np.isnan(at)}
+        # Complete centres share the same features with a row, so scaling would not change their order.
+        distance = _squared_distance_sql(coordinates, len(features) if np.isnan(centres).any() else None)
+        candidates.append(f"struct({distance} AS distance, {index} AS index)")
+    # An id that cannot be null spares a later grouping from computing it again to test for null.
+    return df.withColumn("cluster_id", F.expr(f"coalesce(array_min(array({', '.join(candidates)})).index, 0)"))
 
 
 def distance_to_centre(features: Sequence[str], centres: np.ndarray) -> Column:
     """Each row's distance to the centre that its ``cluster_id`` indexes."""
-    return F.expr(f"sqrt({_distances_sql(features, centres)}[cluster_id])")
+    if not len(centres):
+        return F.lit(None).cast("double")
+    coordinates = {
+        name: f"array({', '.join(number(None if np.isnan(at) else at) for at in values)})[cluster_id]"
+        for name, values in zip(features, centres.T)
+    }
+    return F.expr(f"sqrt({_squared_distance_sql(coordinates, len(features))})")
 
 
-def _distances_sql(features: Sequence[str], centres: np.ndarray) -> str:
-    distances = []
-    for centre in centres:
-        gaps = {name: f"({quoted(name)} - {number(at)})" for name, at in zip(features, centre) if not np.isnan(at)}
-        total = " + ".join(f"coalesce({gap} * {gap}, 0D)" for gap in gaps.values()) or "0D"
-        shared = " + ".join(f"int({quoted(name)} IS NOT NULL)" for name in gaps) or "0"
-        distances.append(f"coalesce(try_divide(({total}) * {len(features)}, {shared}), double('inf'))")
-    return f"CAST(array({', '.join(distances)}) AS ARRAY<DOUBLE>)"
+def _squared_distance_sql(coordinates: Mapping[str, str], scaled_to: int | None) -> str:
+    gaps = [f"{quoted(name)} - {at}" for name, at in coordinates.items()]
+    total = " + ".join(f"coalesce(pow({gap}, 2), 0D)" for gap in gaps) or "0D"
+    if scaled_to is None:
+        return total
+    shared = " + ".join(f"int({gap} IS NOT NULL)" for gap in gaps) or "0"
+    return f"coalesce(try_divide(({total}) * {scaled_to}, {shared}), double('inf'))"

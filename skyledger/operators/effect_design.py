@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.literals import constant, quoted, text
 from skyledger.functions.values import linear_combination
-from skyledger.operators.columns import complete_cases, stack_columns, with_finite_values
+from skyledger.operators.columns import complete_cases, is_complete_sql, stack_columns, with_finite_values
 from skyledger.operators.small_tables import fetch_if_small
 from skyledger.operators.summaries import summarise
 from skyledger.sources.workspace import checkpoint
@@ -118,7 +118,7 @@ class Patterns:
 
     def row_counts(self) -> DataFrame:
         """How many rows were read, incomplete, left out with their level, and used."""
-        is_complete = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in [*self.design.numeric, *self.design.levels])
+        is_complete = is_complete_sql([*self.design.numeric, *self.design.levels])
         read, complete = "coalesce(sum(trials), 0)", f"coalesce(sum(IF({is_complete}, trials, 0)), 0)"
         return self.read.selectExpr(
             f"{read} AS rows_read",
@@ -129,6 +129,7 @@ class Patterns:
 
 
 def _level_outcomes(patterns: DataFrame, classes: Sequence[str]) -> DataFrame:
-    outcomes = summarise(stack_columns(patterns, classes, keep=list(_OUTCOME_SUMS)), ["position", "value"], **_OUTCOME_SUMS)
+    levels = stack_columns(patterns, classes, keep=list(_OUTCOME_SUMS))
+    outcomes = summarise(levels, ["position", "value"], **_OUTCOME_SUMS)
     effect = f"array({', '.join(map(text, classes))})[position] AS effect"
     return outcomes.selectExpr(effect, "value AS level_name", *_OUTCOME_SUMS)

@@ -141,11 +141,10 @@ class EffectModel:
         """Deviances, information criteria, Cox-Snell and max-rescaled R-squared, and concordance."""
         n, k, pairs = self.patterns.trials or math.nan, len(self.positions), self.pair_counts()
         r_squared = -math.expm1((self.deviance - self.null_deviance) / n)
-        row = (
-            *(self.patterns.trials, self.patterns.events, k, self.deviance, self.null_deviance),
-            *(self.deviance + 2 * k, self.deviance + k * math.log(n)),
-            *(r_squared, r_squared / -math.expm1(-self.null_deviance / n), pairs.auc, pairs.somers_d),
-        )
+        best_r_squared = -math.expm1(-self.null_deviance / n)
+        sizes = (self.patterns.trials, self.patterns.events, k)
+        criteria = (self.deviance, self.null_deviance, self.deviance + 2 * k, self.deviance + k * math.log(n))
+        row = (*sizes, *criteria, r_squared, r_squared / best_r_squared, pairs.auc, pairs.somers_d)
         return inline_table(self.patterns.used.sparkSession, [row], _FIT_SCHEMA)
 
     def _covariance(self) -> np.ndarray:
@@ -190,7 +189,9 @@ class EffectFitter:
         """The model of all effects."""
         return self.refit(self.intercept_only(), frozenset(self.patterns.design.effects))
 
-    def select_stepwise(self, entry_level: float = SIGNIFICANCE_LEVEL, stay_level: float = SIGNIFICANCE_LEVEL) -> Selection:
+    def select_stepwise(
+        self, entry_level: float = SIGNIFICANCE_LEVEL, stay_level: float = SIGNIFICANCE_LEVEL
+    ) -> Selection:
         """Enter the best absent effect by score test, then drop those that fail their Wald test; repeat.
 
         Selection ends when no effect enters or a model recurs. Ties go to the first name.

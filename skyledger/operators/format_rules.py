@@ -22,6 +22,10 @@ from skyledger.operators.summaries import summarise
 MAX_INLINE_RULES = 500
 
 _KEYS = ("target_column", "label_text")
+_CELL = ("target_column", "match_text", "amount")
+
+# The least of these belongs to the rule that wins.
+_CHOICE = "struct(rule_id, label_text)"
 
 
 def count_by_label(df: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -67,43 +71,42 @@ def _condition(rule: Row, is_numeric: bool) -> str:
 
 def _label_by_join(values: DataFrame, rules: DataFrame, numeric: Sequence[str]) -> DataFrame:
     targets = [row.target_column for row in rules.select("target_column").distinct().collect()]
-    cells = [
-        f"{text(name)}, string(NULL), {quoted(name)}"
-        if name in numeric
-        else f"{text(name)}, {quoted(name)}, double(NULL)"
-        for name in targets
-    ]
-    cell = ["target_column", "match_text", "amount"]
-    counts = (
-        values.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS ({', '.join(cell)})")
-        .groupBy(*cell)
-        .count()
-    )
-    choice = "struct(rule_id, label_text)"
     specific = rules.where("NOT is_other")
-    by_text = summarise(specific, ["target_column", "match_text"], by_text=f"min({choice})")
-    fallback = summarise(rules.where("is_other"), ["target_column"], fallback=f"min({choice})")
-    # Ranges have no key but the column, so its values are salted and its ranges repeated per salt.
-    salts = values.sparkSession.sparkContext.defaultParallelism
-    ranges = specific.where(F.col("target_column").isin(*numeric)).selectExpr(
+    by_text = summarise(specific, ["target_column", "match_text"], by_text=f"min({_CHOICE})")
+    counts = _count_values(values, targets, numeric).join(by_text, ["target_column", "match_text"], "left")
+    matches = _join_ranges(counts, specific.where(F.col("target_column").isin(*numeric)))
+    best_label = "min(coalesce(by_text, by_range)).label_text"
+    labelled = summarise(matches, [*_CELL, "count"], keep_null_keys=True, label_text=best_label)
+    fallbacks = summarise(rules.where("is_other"), ["target_column"], fallback=f"min({_CHOICE})")
+    return (
+        summarise(labelled, _KEYS, count="sum(count)", keep_null_keys=True)
+        .join(fallbacks, "target_column", "left")
+        .withColumn("label_text", F.coalesce("label_text", "fallback.label_text"))
+    )
+
+
+def _count_values(values: DataFrame, targets: Sequence[str], numeric: Sequence[str]) -> DataFrame:
+    """How often each column has each value, which is a ``match_text`` or an ``amount``."""
+    cells = []
+    for name in targets:
+        as_text, as_amount = ("string(NULL)", quoted(name)) if name in numeric else (quoted(name), "double(NULL)")
+        cells.append(f"{text(name)}, {as_text}, {as_amount}")
+    stacked = values.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS ({', '.join(_CELL)})")
+    return stacked.groupBy(*_CELL).count()
+
+
+def _join_ranges(counts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Ranges have no key but the column, so its values are salted and its ranges repeated per salt."""
+    salts = counts.sparkSession.sparkContext.defaultParallelism
+    ranges = rules.selectExpr(
         "target_column AS range_column",
         f"explode(sequence(0, {salts - 1})) AS salt",
         "range_low",
         "range_high",
-        f"{choice} AS by_range",
+        f"{_CHOICE} AS by_range",
     )
     is_inside = F.expr(
         f"target_column = range_column AND pmod(hash(match_text, amount), {salts}) = salt "
         "AND amount >= range_low AND amount < range_high"
     )
-    matched = (
-        counts.join(by_text, ["target_column", "match_text"], "left")
-        .join(ranges, is_inside, "left")
-        .groupBy(*cell, "count")
-        .agg(F.expr("min(coalesce(by_text, by_range)).label_text AS label_text"))
-    )
-    return (
-        summarise(matched, _KEYS, count="sum(count)", keep_null_keys=True)
-        .join(fallback, "target_column", "left")
-        .withColumn("label_text", F.coalesce("label_text", "fallback.label_text"))
-    )
+    return counts.join(ranges, is_inside, "left")

@@ -73,7 +73,7 @@ class PointCloud:
                 if k in found and found[k].sizes.all() and moved.sum() <= SETTLED_SHARE * sizes.sum():
                     del moving[k]
                 else:
-                    found[k] = _describe(centres, sizes, *np.hsplit(part[:, 2:], 3))
+                    found[k] = _describe(centres, sizes, part[:, 2:])
                     moving[k] = (centres, coreset.refill(found[k].means))
         if moving:
             logger.warning("K-means has not settled after %d passes for k in %s.", MAX_PASSES, sorted(moving))
@@ -103,6 +103,7 @@ def _cluster_totals(models: Sequence[tuple[np.ndarray, np.ndarray]], points: np.
     return np.vstack(totals)
 
 
-def _describe(centres: np.ndarray, sizes: np.ndarray, counts: np.ndarray, sums: np.ndarray, squares: np.ndarray) -> Clustering:
+def _describe(centres: np.ndarray, sizes: np.ndarray, moments: np.ndarray) -> Clustering:
+    counts, sums, squares = np.hsplit(moments, 3)
     means = np.divide(sums, counts, out=np.full_like(sums, np.nan), where=counts > 0)
     return Clustering(centres, sizes.astype(np.int64), means, np.fmax(squares - sums * means, 0).sum(axis=1))

@@ -34,6 +34,7 @@ _COEFFICIENT_SCHEMA = (
     "term string, coefficient double, std_error double, t_value double, p_value double, "
     "ci_low double, ci_high double, significant boolean"
 )
+_VARIANCE_SCHEMA = "source string, df bigint, sum_of_squares double, mean_square double, f_value double, p_value double"
 _DIAGNOSTIC_SCHEMA = (
     "skewness double, kurtosis double, jarque_bera double, omnibus double, durbin_watson double, "
     "condition_number double"
@@ -121,11 +122,21 @@ class LinearFit:
         schema = ", ".join(f"{name} {data_type}" for name, data_type in _QUALITY_TYPES.items())
         return inline_table(spark, [astuple(self.quality)], schema)
 
+    def variance_table(self, spark: SparkSession) -> DataFrame:
+        """The analysis of variance: how the target's sum of squares about its mean divides into model and error."""
+        fit = self.quality
+        rows = [
+            ("Model", fit.model_df, fit.model_ss, fit.model_ss / (fit.model_df or np.nan), fit.f_value, fit.f_p_value),
+            ("Error", fit.error_df, fit.error_ss, fit.root_mse**2, None, None),
+            ("Corrected Total", fit.model_df + fit.error_df, fit.model_ss + fit.error_ss, None, None, None),
+        ]
+        return inline_table(spark, rows, _VARIANCE_SCHEMA)
+
     def with_residuals(self, df: DataFrame) -> DataFrame:
         """Add each row's ``actual``, ``fitted`` and ``residual`` value."""
         fitted = linear_combination(self.coefficients[0], self.predictors, self.coefficients[1:])
-        scored = df.withColumn("fitted", fitted).withColumns({"actual": finite(self.target), "fitted": finite("fitted")})
-        return scored.withColumn("residual", F.expr("actual - fitted"))
+        scored = df.withColumns({"actual": finite(self.target), "fitted": fitted})
+        return scored.withColumn("fitted", finite("fitted")).withColumn("residual", F.expr("actual - fitted"))
 
     def residual_diagnostics(self, df: DataFrame, position: str) -> DataFrame:
         """Normality and serial correlation of the residuals, in the order of the unique ``position``."""

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from skyledger.concurrency import run_together
 from skyledger.functions.literals import number, quoted
-from skyledger.operators.columns import complete_cases, with_finite_values
 
 # If centring leaves less than this share of a sum of squares, too many digits have cancelled.
 _MIN_SHARE_AFTER_CENTRING = 1e-4
 
+# Spark generates no code for an aggregate of over 100 values, which makes it several times slower than two scans.
+_AGGREGATES_PER_SCAN = 80
+
 
 @dataclass(frozen=True)
 class CoMoments:
@@ -31,12 +35,8 @@ class CoMoments:
         One scan does, unless a column's spread is tiny beside its mean: then the sums are taken again
         around the means.
         """
-        rows = complete_cases(with_finite_values(df, columns), columns)
-        moments = cls._around(rows, columns, np.zeros(len(columns)))
-        if moments is None:
-            means = rows.selectExpr(*(f"avg({quoted(name)})" for name in columns)).first()
-            moments = cls._around(rows, columns, np.array(means), must_accept=True)
-        return moments
+        moments, is_accurate = cls._around(df, columns, np.zeros(len(columns)))
+        return moments if is_accurate else cls._around(df, columns, moments.means)[0]
 
     def positions(self, names: Sequence[str]) -> list[int]:
         """Where the named columns lie in ``means`` and ``products``."""
@@ -49,24 +49,40 @@ class CoMoments:
         return float(np.clip(self.products[i, j] / spread, -1, 1)) if spread > 0 else None
 
     @classmethod
-    def _around(
-        cls, rows: DataFrame, columns: Sequence[str], origin: np.ndarray, must_accept: bool = False
-    ) -> CoMoments | None:
-        """Sum around ``origin``; None if that is too far from the means to be accurate."""
+    def _around(cls, df: DataFrame, columns: Sequence[str], origin: np.ndarray) -> tuple[CoMoments, bool]:
+        """Sum around ``origin``, and tell whether that was near enough to the means to be accurate."""
         size, upper = len(columns), np.triu_indices(len(columns))
-        shifted = rows.selectExpr(*(f"{quoted(name)} - {number(origin[i])} AS x{i}" for i, name in enumerate(columns)))
-        count, varies, sums, pair_sums = shifted.selectExpr(
-            "count(*)",
-            f"array({', '.join(f'min(x{i}) < max(x{i})' for i in range(size))})",
-            f"array({', '.join(f'sum(x{i})' for i in range(size))})",
-            f"array({', '.join(f'sum(x{i} * x{j})' for i, j in zip(*upper))})",
-        ).first()
+        [count], varies, sums, pair_sums = _aggregate(
+            _offsets(df, columns, origin),
+            ["count(x0)"],
+            [f"min(x{i}) < max(x{i})" for i in range(size)],
+            [f"sum(x{i})" for i in range(size)],
+            [f"sum(x{i} * x{j})" for i, j in zip(*upper)],
+        )
         raw = np.zeros((size, size))
         if count == 0:
-            return cls(tuple(columns), 0, np.full(size, np.nan), raw)
+            return cls(tuple(columns), 0, np.full(size, np.nan), raw), True
         raw[upper] = raw.T[upper] = pair_sums
         products = np.where(np.outer(varies, varies), raw - np.outer(sums, sums) / count, 0.0)
         has_cancelled = np.diag(products) < _MIN_SHARE_AFTER_CENTRING * np.diag(raw)
-        if np.any(has_cancelled & varies) and not must_accept:
-            return None
-        return cls(tuple(columns), count, origin + np.array(sums) / count, products)
+        return cls(tuple(columns), count, origin + np.array(sums) / count, products), not np.any(has_cancelled & varies)
+
+
+def _offsets(df: DataFrame, columns: Sequence[str], origin: np.ndarray) -> DataFrame:
+    """The columns less the origin, as x0, x1 and so on; all null in a row where any is not finite.
+
+    Aggregates skip such rows. A filter would do too, but Spark would derive each column once more to apply it.
+    """
+    values = df.selectExpr(*(f"{quoted(name)} - {number(origin[i])} AS x{i}" for i, name in enumerate(columns)))
+    zero_if_finite = " + ".join(f"0D * {name}" for name in values.columns)
+    marked = values.selectExpr("*", f"nanvl({zero_if_finite}, NULL) AS zero")
+    return marked.selectExpr(*(f"{name} + zero AS {name}" for name in values.columns))
+
+
+def _aggregate(df: DataFrame, *lists: Sequence[str]) -> list[list]:
+    """The value of each aggregate, list by list. Very many are divided among scans that run side by side."""
+    wanted = list(chain(*lists))
+    batches = [wanted[start : start + _AGGREGATES_PER_SCAN] for start in range(0, len(wanted), _AGGREGATES_PER_SCAN)]
+    scans = [df.selectExpr(f"struct({', '.join(batch)})").first for batch in batches]
+    values = chain.from_iterable(row[0] for row in run_together(df.sparkSession, *scans))
+    return [list(islice(values, len(aggregates))) for aggregates in lists]

@@ -23,10 +23,13 @@ from pyspark.sql import functions as F
 from skyledger.functions.literals import number
 from skyledger.operators.columns import stack_columns
 
-# 128 buckets per factor e. The logarithm of a double exceeds -745, so adding 750 keeps the signs apart.
-_COARSE_BUCKET = "IF(value = 0, 0, bigint(signum(value) * (ln(abs(double(value))) + 750) * 128))"
+# The first scan has this many buckets per factor e; a later one splits a bucket into this many.
+COARSE_BUCKETS = 128
 FINE_BUCKETS = 2**16
 
+# This rises with the value: the logarithm of a double exceeds -745, so adding 750 keeps the signs apart.
+_SIGNED_LOG = "IF(value = 0, 0D, signum(value) * (ln(abs(double(value))) + 750))"
+
 
 class _Bucket(NamedTuple):
     """The ``size`` values from ``low`` to ``high``, of which the smallest has rank ``first_rank``."""
@@ -36,10 +39,12 @@ class _Bucket(NamedTuple):
     low: float
     high: float
 
-    def value_at(self, rank: int) -> float | None:
-        if rank == self.first_rank or self.low == self.high:
-            return self.low
-        return self.high if rank == self.first_rank + self.size - 1 else None
+    def value_near(self, rank: int, slack: int) -> float | None:
+        """A value at most ``slack`` ranks away, if the bucket shows one."""
+        below, above = rank - self.first_rank, self.first_rank + self.size - 1 - rank
+        if self.low != self.high and min(below, above) > slack:
+            return None
+        return self.low if below <= above else self.high
 
 
 class _Histogram:
@@ -65,10 +70,10 @@ class OrderStatistics:
     _histograms: Mapping[str, _Histogram]
 
     @classmethod
-    def scan(cls, df: DataFrame, columns: Sequence[str]) -> OrderStatistics:
+    def scan(cls, df: DataFrame, columns: Sequence[str], buckets: int = COARSE_BUCKETS) -> OrderStatistics:
         """Count the columns, which are all finite doubles or all bigints. Nulls have no rank."""
-        stacked = stack_columns(df, columns)
-        totals = _bucket_totals(stacked.selectExpr("position AS part", f"{_COARSE_BUCKET} AS bucket", "value"))
+        bucket = f"bigint({_SIGNED_LOG} * {buckets}) AS bucket"
+        totals = _bucket_totals(stack_columns(df, columns).selectExpr("position AS part", bucket, "value"))
         histograms = {name: _Histogram(_part(totals, part), 0) for part, name in enumerate(columns)}
         return cls(df, int(_part(totals, 0)["size"].to_numpy().sum()), histograms)
 
@@ -76,21 +81,21 @@ class OrderStatistics:
         """The number of non-null values."""
         return self._histograms[column].size
 
-    def values_at(self, ranks: Mapping[str, Iterable[int]]) -> dict[str, dict[int, float]]:
-        """The value at each 0-based rank, by column."""
-        buckets = {
-            (column, rank): self._histograms[column].bucket_of(rank)
-            for column, wanted in ranks.items()
-            for rank in wanted
-        }
-        while hidden := {key: bucket for key, bucket in buckets.items() if bucket.value_at(key[1]) is None}:
-            finer = self._split(sorted({(column, bucket) for (column, _), bucket in hidden.items()}))
-            for (column, rank), bucket in hidden.items():
-                buckets[column, rank] = finer[column, bucket].bucket_of(rank)
+    def values_at(self, ranks: Mapping[str, Iterable[int]], rank_error: float = 0) -> dict[str, dict[int, float]]:
+        """The value at each 0-based rank, by column; or one that is off by at most ``rank_error`` of the ranks."""
         values: dict[str, dict[int, float]] = {column: {} for column in ranks}
-        for (column, rank), bucket in buckets.items():
-            values[column][rank] = bucket.value_at(rank)
-        return values
+        searches = {(column, rank): self._histograms[column] for column, wanted in ranks.items() for rank in wanted}
+        while True:
+            hidden = {}
+            for (column, rank), histogram in searches.items():
+                bucket = histogram.bucket_of(rank)
+                values[column][rank] = bucket.value_near(rank, int(rank_error * self.count(column)))
+                if values[column][rank] is None:
+                    hidden[column, rank] = (column, bucket)
+            if not hidden:
+                return values
+            finer = self._split(sorted(set(hidden.values())))
+            searches = {search: finer[target] for search, target in hidden.items()}
 
     def _split(self, targets: Sequence[tuple[str, _Bucket]]) -> dict[tuple[str, _Bucket], _Histogram]:
         """One scan that divides each target bucket evenly."""

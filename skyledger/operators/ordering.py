@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.literals import constant, quoted
 from skyledger.operators.columns import complete_cases
+from skyledger.operators.summaries import summarise
 from skyledger.settings import require_positive
 from skyledger.sources.workspace import checkpoint
 
 _SLICE = "_slice"
 
-# Three merges of 2^22 neighbouring positions each cover every bigint, and no group is ever larger.
-_RUN_BITS = 22
-_RUN_MERGES = 3
+# Spark documents that the lower 33 bits of a monotonically increasing id count the rows of its partition.
+_PLACE_IN_PARTITION = 2**33 - 1
+
+# Each merge joins the runs whose positions differ only in this many more bits, which bounds the size of its
+# groups. Together the merges cover every bigint.
+_BITS_PER_MERGE = (10, 16, 19, 19)
 
 
 class RunningTotals(NamedTuple):
@@ -34,26 +38,22 @@ def running_totals(df: DataFrame, order: Sequence[Column | str], counts: Mapping
     The rows are cut into ordered slices that are summed in parallel, each starting from the total of
     the slices before it. ``order`` must tell all rows apart.
     """
-    # Range boundaries are sampled, so the slices are fixed before they are read twice.
-    sliced = checkpoint(df.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
-    sums = [F.sum(column).alias(name) for name, column in counts.items()]
-    per_slice = {row[_SLICE]: row for row in sliced.groupBy(_SLICE).agg(*sums).collect()}
-    slices = range(max(per_slice, default=0) + 1)
-    starts = {
-        name: list(accumulate((per_slice[n][name] if n in per_slice else 0 for n in slices), initial=0))
-        for name in counts
-    }
+    sliced = _fix_slices(df.repartitionByRange(*order))
+    starts = _slice_starts(sliced, {name: F.sum(column) for name, column in counts.items()})
     so_far = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {
-        name: constant(starts[name], "array<bigint>")[F.col(_SLICE)] + F.sum(column).over(so_far)
-        for name, column in counts.items()
-    }
-    return RunningTotals(sliced.withColumns(totals).drop(_SLICE), {name: starts[name][-1] for name in counts})
+    totals = {name: _of_own_slice(starts[name]) + F.sum(column).over(so_far) for name, column in counts.items()}
+    # Hashing would give some tasks several slices and others none.
+    one_slice_per_task = sliced.repartitionById(max(map(len, starts.values())), _SLICE)
+    table = one_slice_per_task.withColumns(totals).drop(_SLICE)
+    return RunningTotals(table, {name: starts[name][-1] for name in counts})
 
 
 def with_position(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in the given order."""
-    return running_totals(df.withColumn(name, F.lit(1)), order, {name: name}).table
+    """Number all rows from 1 in the given order, which must tell them apart."""
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    sliced = _fix_slices(ordered.withColumn(name, F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION)))
+    starts = _slice_starts(sliced, {name: F.count("*")})
+    return sliced.withColumn(name, _of_own_slice(starts[name]) + F.col(name) + 1).drop(_SLICE)
 
 
 def top_rows(df: DataFrame, order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
@@ -87,13 +87,32 @@ def sum_of_squared_steps(df: DataFrame, position: str, value: str) -> float:
         "0D AS total",
     )
     merged = ["min_by(head, offset) AS head", "max_by(tail, offset) AS tail", "sum(total) AS total"]
-    for _ in range(_RUN_MERGES):
+    for bits in _BITS_PER_MERGE:
         runs = (
-            runs.withColumn("offset", F.col("place").bitwiseAND(2**_RUN_BITS - 1))
-            .withColumn("place", F.shiftrightunsigned("place", _RUN_BITS))
+            runs.withColumn("offset", F.col("place").bitwiseAND(2**bits - 1))
+            .withColumn("place", F.shiftrightunsigned("place", bits))
             .withColumn("step", F.expr("head - lag(tail) OVER (PARTITION BY place ORDER BY offset)"))
             .withColumn("total", F.expr("total + coalesce(step * step, 0)"))
             .groupBy("place")
             .agg(*map(F.expr, merged))
         )
     return sum(row.total for row in runs.collect())
+
+
+def _fix_slices(by_range: DataFrame) -> DataFrame:
+    """Range boundaries are sampled anew by every job, so the slices are stored before they are read twice."""
+    return checkpoint(by_range.withColumn(_SLICE, F.spark_partition_id()))
+
+
+def _slice_starts(sliced: DataFrame, sizes: Mapping[str, Column]) -> dict[str, list[int]]:
+    """For each aggregate, its total over the slices before each slice, and last over all of them."""
+    per_slice = {row[_SLICE]: row for row in summarise(sliced, [_SLICE], **sizes).collect()}
+    slices = range(max(per_slice, default=0) + 1)
+    return {
+        name: list(accumulate((per_slice[n][name] if n in per_slice else 0 for n in slices), initial=0))
+        for name in sizes
+    }
+
+
+def _of_own_slice(values: Sequence[int]) -> Column:
+    return constant(values, "array<bigint>")[F.col(_SLICE)]

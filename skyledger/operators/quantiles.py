@@ -17,6 +17,9 @@ QUARTILE_SHARES = (0.25, 0.5, 0.75)
 # Fences lie this many interquartile ranges beyond the quartiles.
 FENCE_FACTOR = 1.5
 
+# Beyond this, a second scan is cheaper than finer buckets in the first.
+_MAX_FIRST_BUCKETS = 1024
+
 
 @dataclass(frozen=True)
 class Quartiles:
@@ -65,16 +68,22 @@ def exact_quartiles(df: DataFrame, columns: Sequence[str]) -> dict[str, Quartile
     }
 
 
+def approximate_quartiles(df: DataFrame, columns: Sequence[str], rank_error: float) -> dict[str, Quartiles]:
+    """Quartiles that are each off by at most ``rank_error`` of the ranks, which mostly takes a single scan.
+
+    Over whole columns, bucket counts are several times cheaper than Spark's sketches, and are merged in parallel.
+    """
+    buckets = min(math.ceil(1 / rank_error), _MAX_FIRST_BUCKETS)
+    statistics = OrderStatistics.scan(with_finite_values(df, columns), columns, buckets)
+    counts = {name: statistics.count(name) for name in columns}
+    ranks = {name: [round((n - 1) * share) for share in QUARTILE_SHARES if n] for name, n in counts.items()}
+    values = statistics.values_at(ranks, rank_error)
+    return {name: Quartiles(*sorted(map(values[name].get, ranks[name]))) for name in columns}
+
+
 def sketched_quartiles_sql(column: str, rank_error: float) -> str:
-    """SQL aggregate for the array of three quartiles, each off by at most ``rank_error`` of the ranks.
+    """SQL aggregate for a group's array of three quartiles, each off by at most ``rank_error`` of the ranks.
 
     Merging sketches adds error, so Spark is asked for four times the accuracy.
     """
     return f"approx_percentile({quoted(column)}, array{QUARTILE_SHARES}, {math.ceil(4 / rank_error)})"
-
-
-def approximate_quartiles(df: DataFrame, columns: Sequence[str], rank_error: float) -> dict[str, Quartiles]:
-    """Quartiles from a single scan, each off by at most ``rank_error`` of the ranks."""
-    sketches = [sketched_quartiles_sql(name, rank_error) for name in columns]
-    estimates = with_finite_values(df, columns).selectExpr(*sketches).first()
-    return {name: Quartiles(*(estimate or ())) for name, estimate in zip(columns, estimates)}

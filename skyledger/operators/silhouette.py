@@ -1,12 +1,9 @@
 """The mean silhouette with plain Euclidean distances, in time linear in the rows.
 
-The definition needs the distance between every two rows, and MLlib avoids that only by squaring the
-distances, which gives a different number. Here each group is cut into cells by distance and direction
-from its mean, and a first pass sums each cell's moments. They give the exact mean and variance of the
-squared distances from any row to the cell's rows, and from those the mean plain distance follows
-closely: it is exact for a cell of equal rows, and for a gamma-like spread off by a fraction of a
-percent. A second pass scores every row against all cells. No row is sampled or left out on either
-side; the result is typically within 0.002 of the definition.
+The definition needs the distance between every two rows, and MLlib avoids that only by squaring the distances,
+which gives a different number. Here one pass sums the moments of a few cells per group, and a second scores every
+row against all cells. No row is sampled or left out on either side; the result is typically within 0.002 of the
+definition.
 """
 
 from __future__ import annotations
@@ -21,6 +18,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.literals import quoted
 from skyledger.operators.blocks import RowBlocks, row_blocks
+from skyledger.operators.cell_distances import Cells, Grouping, pair_products, row_terms, sum_by
 from skyledger.operators.distances import nearest
 from skyledger.operators.encoding import CODE_SUFFIX, CodeBook
 from skyledger.operators.kmeans import Clustering, PointCloud
@@ -29,78 +27,12 @@ from skyledger.operators.small_tables import inline_table
 # The work per row, and the table of cell moments that every task holds, grow with the groups.
 MAX_GROUPS = 5000
 
-# Cells are the quadrants of shells whose squared radii, in standard deviations, grow fourfold.
-_SHELL_LIMITS = 4.0 ** np.arange(-3, 8)
-_QUADRANTS = 4
-_CELLS_PER_GROUP = _QUADRANTS * (len(_SHELL_LIMITS) + 1)
-
-# Rows are scored in chunks of about this many row-cell pairs, which stay in the processor's cache.
-_PAIRS_PER_CHUNK = 2**15
+# A mean distance below this many standard deviations is what rounding leaves between equal rows.
+_NO_DISTANCE = 1e-9
 
 _SCORE_SCHEMA = "group_column string, n_groups bigint, n_rows bigint, wcss double, silhouette double"
 
 
-@dataclass(frozen=True)
-class _Grouping:
-    """``label`` gives each row of a block its group, or -1; the features are the block's first columns."""
-
-    means: np.ndarray
-    label: Callable[[np.ndarray], np.ndarray]
-
-    def locate(self, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The points that have a group, and their cell numbers."""
-        groups = self.label(block)
-        points, groups = block[groups >= 0, : self.means.shape[1]], groups[groups >= 0]
-        offsets = points - self.means[groups]
-        shells = np.searchsorted(_SHELL_LIMITS, np.einsum("ij,ij->i", offsets, offsets))
-        halves = [half.sum(axis=1) > 0 for half in np.array_split(offsets, 2, axis=1)]
-        return points, groups * _CELLS_PER_GROUP + shells * _QUADRANTS + 2 * halves[0] + halves[1]
-
-
-@dataclass(frozen=True)
-class _Cells:
-    """The occupied cells of a grouping, in order of their ``numbers`` and hence of their groups."""
-
-    grouping: _Grouping
-    numbers: np.ndarray
-    moments: np.ndarray
-
-    @property
-    def group_starts(self) -> np.ndarray:
-        return np.flatnonzero(np.diff(self.numbers // _CELLS_PER_GROUP, prepend=-1))
-
-    def score(self, block: np.ndarray) -> float:
-        """The sum of the rows' silhouettes."""
-        points, numbers = self.grouping.locate(block)
-        starts, own_cell = self.group_starts, np.searchsorted(self.numbers, numbers)
-        rows, own_group = np.arange(len(points)), np.searchsorted(starts, own_cell, side="right") - 1
-        sums = np.empty((len(points), len(starts)))
-        step = max(16, _PAIRS_PER_CHUNK // len(self.numbers))
-        linear, quadratic = _row_terms(points)
-        for first in range(0, len(points), step):
-            chunk = slice(first, first + step)
-            per_cell = self._distance_sums(linear[chunk], quadratic[chunk], own_cell[chunk])
-            sums[chunk] = np.add.reduceat(per_cell, starts, axis=1)
-        sizes = np.add.reduceat(self.moments[:, 0], starts)
-        companions = sizes[own_group] - 1
-        within = sums[rows, own_group] / np.maximum(companions, 1)
-        sums[rows, own_group] = np.inf
-        between = (sums / sizes).min(axis=1)
-        counted = (companions > 0) & (within != between)
-        return float(((between - within)[counted] / np.maximum(within, between)[counted]).sum())
-
-    def _distance_sums(self, linear: np.ndarray, quadratic: np.ndarray, own_cell: np.ndarray) -> np.ndarray:
-        """For each row and cell, the summed distance to the cell's other rows."""
-        counts = np.tile(self.moments[:, 0], (len(linear), 1))
-        squares = linear @ self.moments[:, : linear.shape[1]].T
-        # What is left of equal rows after cancellation is noise and not a distance.
-        squares *= squares > counts * (1e-12 * (1 + linear[:, :1]))
-        counts[np.arange(len(linear)), own_cell] -= 1
-        squared = squares * squares
-        spread = np.maximum(counts * (quadratic @ self.moments.T), squared)
-        return 2 * squares * np.sqrt(counts * squares / (3 * squared + spread + np.finfo(float).tiny))
-
-
 @dataclass(frozen=True)
 class Sweep:
     """Clusterings of the same standardised rows, and their mean silhouettes, by number of clusters."""
@@ -112,7 +44,7 @@ class Sweep:
     def run(cls, points: PointCloud, cluster_counts: Sequence[int], seed: int) -> Sweep:
         """Cluster for each count of 2 or more; counts above the number of distinct rows are left out."""
         fits = {k: fit for k, fit in points.cluster(cluster_counts, seed).items() if k in cluster_counts}
-        groupings = [_Grouping(np.nan_to_num(fit.means), partial(nearest, centres=fit.centres)) for fit in fits.values()]
+        groupings = [Grouping(np.nan_to_num(fit.means), partial(nearest, centres=fit.centres)) for fit in fits.values()]
         return cls(fits, dict(zip(fits, _mean_silhouettes(points.blocks, groupings))))
 
     @property
@@ -140,65 +72,53 @@ def score_groupings(df: DataFrame, features: Sequence[str], columns: Sequence[st
         for name, labeller, part in zip(columns, labellers, np.split(totals, np.cumsum(sizes))):
             counts, sums, squares = part[:, 0], part[:, 1:-1], part[:, -1]
             means = sums / np.maximum(counts, 1)[:, None]
-            groupings.append(_Grouping(means, labeller))
-            rows.append((name, int((counts > 0).sum()), int(counts.sum()), max(squares.sum() - (sums * means).sum(), 0.0)))
+            wcss = max(squares.sum() - (sums * means).sum(), 0.0)
+            groupings.append(Grouping(means, labeller))
+            rows.append((name, int((counts > 0).sum()), int(counts.sum()), wcss))
         scores = _mean_silhouettes(blocks, groupings)
     return inline_table(df.sparkSession, [(*row, score) for row, score in zip(rows, scores)], _SCORE_SCHEMA)
 
 
-def _mean_silhouettes(blocks: RowBlocks, groupings: Sequence[_Grouping]) -> list[float | None]:
+def _mean_silhouettes(blocks: RowBlocks, groupings: Sequence[Grouping]) -> list[float | None]:
+    """All groupings share the two passes. One with fewer than two groups gets None."""
     if not groupings:
         return []
-    moments = blocks.total(partial(_cell_moments, groupings))
-    ends = np.cumsum([len(grouping.means) * _CELLS_PER_GROUP for grouping in groupings])
-    scorable = {}
-    for place, (grouping, part) in enumerate(zip(groupings, np.split(moments, ends))):
-        occupied = np.flatnonzero(part[:, 0])
-        cells = _Cells(grouping, occupied, part[occupied])
-        if len(cells.group_starts) > 1:
-            scorable[place] = cells
-    totals = blocks.total(partial(_score_sums, list(scorable.values())))
-    means = {place: float(total / cells.moments[:, 0].sum()) for (place, cells), total in zip(scorable.items(), totals)}
+    width = groupings[0].means.shape[1]
+    moments = blocks.total(partial(_cell_moments, width, groupings))
+    parts = np.split(moments, np.cumsum([grouping.num_cells for grouping in groupings]))
+    every = enumerate(map(Cells.from_moments, groupings, parts))
+    scorable = {place: cells for place, cells in every if len(cells.group_sizes) > 1}
+    totals = blocks.total(partial(_score_sums, width, list(scorable.values())))
+    means = {place: float(total / scorable[place].group_sizes.sum()) for place, total in zip(scorable, totals)}
     return [means.get(place) for place in range(len(groupings))]
 
 
-def _member_terms(points: np.ndarray) -> np.ndarray:
-    """(1, y, |y|^2), whose product with (|x|^2, -2x, 1) is the squared distance from x to y."""
-    return np.column_stack([np.ones(len(points)), points, np.einsum("ij,ij->i", points, points)])
-
-
-def _row_terms(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What a cell's moments are multiplied by to give the sums of squared and of fourth-power distances."""
-    linear = np.column_stack([np.einsum("ij,ij->i", points, points), -2 * points, np.ones(len(points))])
-    first, second = np.triu_indices(linear.shape[1])
-    return linear, _pair_products(linear) * np.where(first == second, 1, 2)
-
-
-def _pair_products(terms: np.ndarray) -> np.ndarray:
-    first, second = np.triu_indices(terms.shape[1])
-    return terms[:, first] * terms[:, second]
-
-
-def _sum_by(index: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    return np.column_stack([np.bincount(index, column, minlength=size) for column in values.T])
-
-
 def _column_labels(place: int, block: np.ndarray) -> np.ndarray:
     return block[:, place].astype(np.int64)
 
 
 def _group_totals(width: int, labellers: Sequence[Callable], sizes: Sequence[int], block: np.ndarray) -> np.ndarray:
-    terms = _member_terms(block[:, :width])
-    return np.vstack([_sum_by(label(block) + 1, terms, size + 1)[1:] for label, size in zip(labellers, sizes)])
+    terms = row_terms(block[:, :width])
+    return np.vstack([sum_by(label(block), terms, size) for label, size in zip(labellers, sizes)])
+
+
+def _cell_moments(width: int, groupings: Sequence[Grouping], block: np.ndarray) -> np.ndarray:
+    products = pair_products(row_terms(block[:, :width]))
+    return np.vstack([sum_by(grouping.locate(block), products, grouping.num_cells) for grouping in groupings])
 
 
-def _cell_moments(groupings: Sequence[_Grouping], block: np.ndarray) -> np.ndarray:
-    parts = []
-    for grouping in groupings:
-        points, numbers = grouping.locate(block)
-        parts.append(_sum_by(numbers, _pair_products(_member_terms(points)), len(grouping.means) * _CELLS_PER_GROUP))
-    return np.vstack(parts)
+def _score_sums(width: int, scorable: Sequence[Cells], block: np.ndarray) -> np.ndarray:
+    products = pair_products(row_terms(block[:, :width]))
+    return np.array([_score_sum(cells, cells.grouping.locate(block), products) for cells in scorable])
 
 
-def _score_sums(scorable: Sequence[_Cells], block: np.ndarray) -> np.ndarray:
-    return np.array([cells.score(block) for cells in scorable])
+def _score_sum(cells: Cells, numbers: np.ndarray, products: np.ndarray) -> float:
+    """The sum of the rows' silhouettes. A row without a group, or alone in it, adds nothing."""
+    sums, own_group = cells.distance_sums(numbers, products)
+    at_own_group, companions = (np.arange(len(numbers)), own_group), cells.group_sizes[own_group] - 1
+    within = sums[at_own_group] / np.maximum(companions, 1)
+    sums[at_own_group] = np.inf
+    between = (sums / cells.group_sizes).min(axis=1)
+    larger = np.maximum(within, between)
+    counted = (numbers >= 0) & (companions > 0) & (larger > _NO_DISTANCE)
+    return float(((between - within)[counted] / larger[counted]).sum())

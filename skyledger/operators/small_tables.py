@@ -24,15 +24,18 @@ def inline_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str
 
 
 def fetch_if_small(df: DataFrame, max_rows: int) -> list[Row] | None:
-    """All rows of the table, or None if there are too many or one holds too much text.
+    """All rows of the table, or None if there are too many or they hold too much text.
 
-    The check itself fetches at most ``max_rows + 1`` rows and about ``MAX_FETCHED_TEXT_BYTES`` of text.
+    The check itself stays within both limits: of an unusually long row, it fetches only the length.
     """
     lengths = [f"coalesce(octet_length({quoted(name)}), 0L)" for name, kind in df.dtypes if kind == "string"]
-    is_narrow = f"{' + '.join(lengths) or 0} <= {MAX_FETCHED_TEXT_BYTES // max_rows}"
-    fetched = df.selectExpr(f"IF({is_narrow}, struct(*), NULL)").limit(max_rows + 1).collect()
-    rows = [wrapper[0] for wrapper in fetched]
-    return rows if len(rows) <= max_rows and None not in rows else None
+    length = " + ".join(lengths) or "0"
+    content = f"IF({length} <= {MAX_FETCHED_TEXT_BYTES // max_rows}, struct(*), NULL)"
+    probes = df.selectExpr(f"{length} AS length", f"{content} AS content").limit(max_rows + 1).collect()
+    if len(probes) > max_rows or sum(probe.length for probe in probes) > MAX_FETCHED_TEXT_BYTES:
+        return None
+    rows = [probe.content for probe in probes]
+    return df.collect() if None in rows else rows
 
 
 def _defined(value: Any) -> Any:

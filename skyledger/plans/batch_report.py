@@ -2,30 +2,44 @@
 
 from __future__ import annotations
 
-from functools import partial
-from itertools import product
-
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.concurrency import run_together
-from skyledger.operators.correlation import pairwise_correlation_tests
-from skyledger.operators.histograms import histogram_with_normal_fit
-from skyledger.operators.profiling import basic_statistics
-from skyledger.plans import fleet, report_tables, routes
 from skyledger.plans.contents import publish_contents
 from skyledger.plans.delay_effects import publish_stepwise
+from skyledger.plans.fleet import beside_fleet_revenue, publish_profile, with_fleet_averages
 from skyledger.plans.ingest import publish_import
 from skyledger.plans.labelling import REVENUE_BAND
 from skyledger.plans.prepared import FILTERED_TABLE
 from skyledger.plans.quality import first_rows
 from skyledger.plans.quick_clusters import publish_quick_clusters
+from skyledger.plans.report_tables import publish_report_tables
 from skyledger.plans.revenue_models import publish_report_regression
+from skyledger.plans.routes import departures_by_role, publish_route_summary
 from skyledger.plans.treatments import as_filtered
 from skyledger.schema import ROW_KEY
 from skyledger.sources.csv_lines import read_export_lines
 from skyledger.sources.store import TableStore
 from skyledger.sources.tables import read_table
 
+# The contents list the tables that the data alone decides, and leave out listings, samples and searched models.
+LISTED_TABLES = (
+    FILTERED_TABLE,
+    "international_frequencies",
+    "aircraft_profile",
+    "fleet_average_merge",
+    "fleet_average_join",
+    "route_summary",
+    "numeric_summary",
+    "punctuality_report",
+    "route_type_delay_stats",
+    "correlation_tests",
+    "revenue_regression_anova",
+    "revenue_histogram_normal",
+    "revenue_by_route_type",
+    "city_role_departures",
+)
+
 # The report opens some tables with a short listing of this many rows.
 LISTED_IMPORTED_ROWS = 10
 LISTED_MERGED_ROWS = 12
@@ -42,60 +56,31 @@ def batch_report_run(spark: SparkSession, data_dir: str, *, output_dir: str | No
     store = TableStore(spark, output_dir)
     flights = publish_import(lines, store)
     filtered = store.replace(FILTERED_TABLE, as_filtered(flights))
-    unlisted_steps = [
-        partial(publish_stepwise, filtered, store),
-        partial(publish_quick_clusters, filtered, store),
-        partial(store.replace, "imported_listing", first_rows(flights, LISTED_IMPORTED_ROWS)),
-        partial(store.replace, "scatter_sample", partial(report_tables.scatter_points, filtered)),
-    ]
-    listed_steps = [
-        partial(_publish_fleet, filtered, store),
-        partial(_publish_cities, filtered, roles, store),
-        partial(_publish_summaries, filtered, store),
-        partial(_publish_statistics, filtered, store),
-    ]
-    listed = {FILTERED_TABLE: filtered}
-    for tables in run_together(spark, *unlisted_steps, *listed_steps)[len(unlisted_steps) :]:
-        listed.update(tables)
-    return publish_contents("report_contents", listed, store)
-
-
-def _publish_fleet(filtered: DataFrame, store: TableStore) -> dict[str, DataFrame]:
-    profile = fleet.publish_profile(filtered, store)
-    merged = fleet.with_fleet_averages(filtered, profile)
-    stored = store.replace_all({"fleet_average_merge": merged, "fleet_average_join": fleet.beside_fleet_revenue(merged)})
-    first_merged = stored["fleet_average_merge"].orderBy("aircraft_type", ROW_KEY).limit(LISTED_MERGED_ROWS)
-    listing = first_merged.select(
-        *("flight_id", "route", "aircraft_type", "revenue_usd"),
-        REVENUE_BAND("revenue_usd").alias("revenue_band"),
-        *("avg_revenue", "rev_vs_fleet_avg"),
+    run_together(
+        spark,
+        lambda: publish_stepwise(filtered, store),
+        lambda: publish_quick_clusters(filtered, store),
+        lambda: publish_report_regression(filtered, store),
+        lambda: publish_report_tables(filtered, store),
+        lambda: publish_route_summary(filtered, store),
+        lambda: _publish_fleet(filtered, store),
+        lambda: _publish_cities(filtered, roles, store),
+        lambda: store.replace("imported_listing", first_rows(flights, LISTED_IMPORTED_ROWS)),
     )
-    store.replace("fleet_average_listing", listing)
-    return {"aircraft_profile": profile, **stored}
+    return publish_contents("report_contents", LISTED_TABLES, store)
 
 
-def _publish_cities(filtered: DataFrame, roles: DataFrame, store: TableStore) -> dict[str, DataFrame]:
-    departures = store.replace("city_role_departures", routes.departures_by_role(filtered, roles))
-    store.replace("city_role_listing", departures.orderBy("city", "role_name").limit(LISTED_CITIES))
-    return {"city_role_departures": departures, "route_summary": routes.publish_route_summary(filtered, store)}
-
-
-def _publish_summaries(filtered: DataFrame, store: TableStore) -> dict[str, DataFrame]:
-    stored = store.replace_all(
-        {
-            "international_frequencies": partial(report_tables.tabulate_international, filtered, store),
-            "numeric_summary": basic_statistics(filtered, report_tables.SUMMARY_MEASURES),
-            "route_type_delay_stats": report_tables.by_route_type_and_delay(filtered),
-            "revenue_by_route_type": report_tables.by_route_type(filtered),
-        }
+def _publish_fleet(filtered: DataFrame, store: TableStore) -> None:
+    merged = store.replace("fleet_average_merge", with_fleet_averages(filtered, publish_profile(filtered, store)))
+    listing = (
+        merged.select(ROW_KEY, "flight_id", "route", "aircraft_type", "revenue_usd", "avg_revenue", "rev_vs_fleet_avg")
+        .orderBy("aircraft_type", ROW_KEY)
+        .limit(LISTED_MERGED_ROWS)
+        .withColumn("revenue_band", REVENUE_BAND("revenue_usd"))
     )
-    return {**stored, "punctuality_report": report_tables.publish_punctuality(filtered, store)}
+    store.replace_all({"fleet_average_join": beside_fleet_revenue(merged), "fleet_average_listing": listing})
 
 
-def _publish_statistics(filtered: DataFrame, store: TableStore) -> dict[str, DataFrame]:
-    pairs = list(product(report_tables.BUSINESS_MEASURES, report_tables.OPERATING_MEASURES))
-    histogram = partial(histogram_with_normal_fit, filtered, "revenue_usd", report_tables.REVENUE_BIN_WIDTH)
-    stored = store.replace_all(
-        {"correlation_tests": partial(pairwise_correlation_tests, filtered, pairs), "revenue_histogram_normal": histogram}
-    )
-    return {**stored, "revenue_regression_anova": publish_report_regression(filtered, store)}
+def _publish_cities(filtered: DataFrame, roles: DataFrame, store: TableStore) -> None:
+    departures = store.replace("city_role_departures", departures_by_role(filtered, roles))
+    store.replace("city_role_listing", departures.orderBy("city", "role_name").limit(LISTED_CITIES))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
+from skyledger.concurrency import run_together
 from skyledger.functions.literals import text
 from skyledger.operators.small_tables import inline_table
 from skyledger.operators.summaries import summarise
@@ -16,12 +17,13 @@ from skyledger.sources.store import TableStore
 _REVENUE_COLUMNS = ("revenue_usd", "total_revenue", "sum_revenue")
 
 
-def publish_contents(name: str, tables: Mapping[str, DataFrame], store: TableStore) -> DataFrame:
-    """Store each stored table's row count and revenue total. Written last, this also marks the run as complete."""
+def publish_contents(name: str, tables: Sequence[str], store: TableStore) -> DataFrame:
+    """Read the tables back, and store their row counts and revenue totals. Written last, this marks a complete run."""
     # A row of zeros for each table keeps the empty ones on the list.
     zeros = [(table_name, 0, None) for table_name in tables]
     parts = [inline_table(store.spark, zeros, "table_name string, num_rows bigint, revenue double")]
-    for table_name, table in tables.items():
+    stored = run_together(store.spark, *(partial(store.read, table_name) for table_name in tables))
+    for table_name, table in zip(tables, stored):
         revenue = next((column for column in _REVENUE_COLUMNS if column in table.columns), "double(NULL)")
         parts.append(table.selectExpr(text(table_name), "1L", revenue))
     rows = reduce(DataFrame.union, parts)

@@ -37,11 +37,23 @@ SECTIONS = {
 # The contents list the tables that the data alone decides; those of the models also depend on their settings.
 LISTED_TABLES = (
     CLEANED_TABLE,
-    *("data_quality_report", "describe_measures", "outlier_report", "measure_histograms"),
-    *("overview_kpis", "on_time_counts", "monthly_revenue"),
-    *("aircraft_statistics", "route_type_month_stats", "top_routes_by_revenue"),
-    *("delay_category_profile", "weather_delay_share", "correlation_matrix"),
-    *("city_points", "unmapped_cities", "route_network_map", "top_routes_by_flights"),
+    "data_quality_report",
+    "describe_measures",
+    "outlier_report",
+    "measure_histograms",
+    "overview_kpis",
+    "on_time_counts",
+    "monthly_revenue",
+    "aircraft_statistics",
+    "route_type_month_stats",
+    "top_routes_by_revenue",
+    "delay_category_profile",
+    "weather_delay_share",
+    "correlation_matrix",
+    "city_points",
+    "unmapped_cities",
+    "route_network_map",
+    "top_routes_by_flights",
 )
 
 
@@ -57,10 +69,8 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, *, output_dir: str | N
     cleaned = publish_cleaned(flights, store)
     inputs = {"quality": [flights], "map": [cleaned, coordinates]}
     sections = [partial(publish, *inputs.get(name, [cleaned]), store) for name, publish in SECTIONS.items()]
-    stored = {CLEANED_TABLE: cleaned}
-    for tables in run_together(spark, *sections):
-        stored.update(tables)
-    return publish_contents("dashboard_contents", {name: stored[name] for name in LISTED_TABLES}, store)
+    run_together(spark, *sections)
+    return publish_contents("dashboard_contents", LISTED_TABLES, store)
 
 
 def analysis_on_request(

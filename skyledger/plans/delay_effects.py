@@ -55,7 +55,8 @@ def delay_logit_stepwise(
     """Select the effects that explain delays step by step, and list each move with its test.
 
     An effect enters if its score test is below ``entry_level``, and leaves if its Wald test is above
-    ``stay_level``. Stores the tables of :func:`publish_stepwise`.
+    ``stay_level``. Stores ``delay_logit_stepwise``; the selected model's ``delay_logit_coefficients``,
+    ``delay_logit_tests`` and ``delay_logit_fit``; and ``delay_logit_rows`` and ``delay_logit_levels_left_out``.
     """
     return publish_stepwise(read_filtered(spark, data_dir), TableStore(spark, output_dir), entry_level, stay_level)
 

@@ -28,14 +28,21 @@ from skyledger.sources.tables import read_flights
 
 # What the dashboard lets its users choose from, and what it chooses for them.
 PREDICTORS = (
-    *("flight_duration_minutes", "passengers", "load_factor_pct", "ticket_price_usd", "fuel_consumption_liters"),
+    "flight_duration_minutes",
+    "passengers",
+    "load_factor_pct",
+    "ticket_price_usd",
+    "fuel_consumption_liters",
     *CODED_PREDICTORS,
 )
 C_VALUES = (0.01, 0.1, 1.0, 5.0, 10.0)
 TEST_SHARE_RANGE = (0.1, 0.4)
 DEFAULT_PREDICTORS = (
-    *("flight_duration_minutes", "passengers"),
-    *("route_type_enc", "aircraft_type_enc", "weather_condition_enc"),
+    "flight_duration_minutes",
+    "weather_condition_enc",
+    "aircraft_type_enc",
+    "route_type_enc",
+    "passengers",
 )
 DEFAULT_C = 1.0
 DEFAULT_TEST_SHARE = 0.2
@@ -58,11 +65,14 @@ def delay_classifier(
 ) -> DataFrame:
     """Train and test the delay classifier, and give every flight its probability of delay.
 
-    Stores the tables of :func:`publish_classifier`.
+    Stores ``classifier_scores``, the ranked ``classifier_coefficients``, and for the test rows
+    ``classifier_metrics``, ``classifier_report`` with the confusion matrix, and ``classifier_roc_curve``.
     """
     _check_settings(predictors, test_share, c_value)
     cleaned, store = read_cleaned(spark, data_dir, predictors), TableStore(spark, output_dir)
-    stored = publish_classifier(cleaned, store, predictors=predictors, test_share=test_share, c_value=c_value, seed=seed)
+    stored = publish_classifier(
+        cleaned, store, predictors=predictors, test_share=test_share, c_value=c_value, seed=seed
+    )
     return stored["classifier_scores"]
 
 
@@ -157,7 +167,8 @@ def fit_delay_models(
 
 def with_prediction(standardised: DataFrame, model: LogisticModel) -> DataFrame:
     """Add the ``probability`` of delay and the 0/1 ``predicted``; both are null if a predictor is."""
-    return standardised.withColumn("probability", model.probability()).withColumn("predicted", _predicted("probability"))
+    scored = standardised.withColumn("probability", model.probability())
+    return scored.withColumn("predicted", _predicted("probability"))
 
 
 def _predicted(probability: str) -> Column:
@@ -172,7 +183,8 @@ def _check_settings(predictors: Sequence[str], test_share: float, c_value: float
 
 def _draw_test_rows(flights: DataFrame, test_share: float, seed: int) -> Draw:
     require_between("test_share", test_share, *TEST_SHARE_RANGE)
-    return draw_per_stratum(flights, ROW_KEY, "is_delayed", (0, 1), partial(proportional_quotas, share=test_share), seed)
+    quotas = partial(proportional_quotas, share=test_share)
+    return draw_per_stratum(flights, ROW_KEY, "is_delayed", (0, 1), quotas, seed)
 
 
 def _standardise_and_split(

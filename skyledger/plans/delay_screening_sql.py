@@ -8,7 +8,8 @@ WITH guessed AS (
     SELECT {IS_DELAYED} AS actual, (avg({IS_DELAYED}) OVER (PARTITION BY weather_condition) > 0.5)::INT AS guess
     FROM flights),
 counted AS (
-    SELECT row_label, count(*) FILTER (guess = 0) AS predicted_on_time, count(*) FILTER (guess = 1) AS predicted_delayed,
+    SELECT row_label, count(*) FILTER (guess = 0) AS predicted_on_time,
+           count(*) FILTER (guess = 1) AS predicted_delayed,
            count(guess) AS support, count(*) FILTER (guess = actual) AS hits,
            (SELECT count(*) FROM guessed every WHERE every.guess = code) AS claims
     FROM (VALUES ('On Time', 0), ('Delayed', 1)) classes(row_label, code) LEFT JOIN guessed ON actual = code

@@ -26,7 +26,9 @@ _TYPED_FIELDS = ", ".join(
     for place, (name, data_type) in enumerate(RECORD_TYPES.items(), 1)
 )
 
-IMPORT_FLIGHTS_CSV = f"WITH {SPLIT_LINES} SELECT {_TYPED_FIELDS} FROM split_lines WHERE line_no > 1 AND len(fields) = 21"
+IMPORT_FLIGHTS_CSV = f"""
+WITH {SPLIT_LINES}
+SELECT {_TYPED_FIELDS} FROM split_lines WHERE line_no > 1 AND len(fields) = 21"""
 
 CSV_REJECTED_LINES = f"""
 WITH {SPLIT_LINES}

@@ -1,7 +1,7 @@
 """The labelling jobs' results in DuckDB SQL."""
 
-from skyledger.plans.treatments_sql import FILTERED, FINITE_COLUMNS, TIDY_COLUMNS, for_each
-from skyledger.schema import MEASURES, MODEL_CLASSES, RECORD_COLUMNS
+from skyledger.plans.treatments_sql import FILTERED, FINITE_COLUMNS, TEXT_COLUMNS, TIDY_COLUMNS, for_each
+from skyledger.schema import MEASURES, MODEL_CLASSES
 
 DELAY_LABEL = """CASE delay_category WHEN 'None' THEN 'Fara intarziere' WHEN 'Minor' THEN 'Intarziere minora'
     WHEN 'Moderate' THEN 'Intarziere moderata' WHEN 'Severe' THEN 'Intarziere severa' ELSE 'Necunoscut' END"""
@@ -19,9 +19,7 @@ FROM filtered"""
 _NUMBER_CELLS = for_each(
     "SELECT row_no, '@' AS target_column, NULL::VARCHAR AS word, @::DOUBLE AS amount FROM tidy", MEASURES, " UNION ALL "
 )
-_TEXT_CELLS = for_each(
-    "SELECT row_no, '@', @, NULL FROM tidy", tuple(name for name in RECORD_COLUMNS if name not in MEASURES), " UNION ALL "
-)
+_TEXT_CELLS = for_each("SELECT row_no, '@', @, NULL FROM tidy", TEXT_COLUMNS, " UNION ALL ")
 
 APPLY_FORMAT_RULES = f"""
 WITH tidy AS (SELECT * REPLACE ({FINITE_COLUMNS}, {TIDY_COLUMNS}) FROM flights),

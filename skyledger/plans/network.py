@@ -37,10 +37,11 @@ _CITIES_IN_WARNING = 50
 def route_network_map(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Build one line per flown city pair that can be mapped, with its flights, cleaned revenue and width.
 
-    Stores the tables of :func:`publish_network`.
+    Stores ``route_network_map`` and ``city_points`` in EPSG:4326, ``unmapped_cities``, ``network_size`` and
+    ``top_routes_by_flights``, and warns of the cities that lack coordinates.
     """
-    cleaned = read_cleaned(spark, data_dir, ["revenue_usd"])
-    return publish_network(cleaned, read_coordinates(spark, data_dir), TableStore(spark, output_dir))["route_network_map"]
+    coordinates, cleaned = read_coordinates(spark, data_dir), read_cleaned(spark, data_dir, ["revenue_usd"])
+    return publish_network(cleaned, coordinates, TableStore(spark, output_dir))["route_network_map"]
 
 
 def top_routes_by_flights(spark: SparkSession, data_dir: str, *, routes: int = BUSIEST_ROUTES) -> DataFrame:
@@ -102,8 +103,8 @@ def _flown_pairs(flights: DataFrame) -> DataFrame:
 
 
 def _flown_cities(pairs: DataFrame) -> DataFrame:
-    ends = pairs.selectExpr("stack(2, departure_city, num_rows, 0L, arrival_city, 0L, num_rows) AS (city, leaving, landing)")
-    return summarise(ends, ["city"], departures="sum(leaving)", arrivals="sum(landing)")
+    ends = "stack(2, departure_city, num_rows, 0L, arrival_city, 0L, num_rows) AS (city, leaving, landing)"
+    return summarise(pairs.selectExpr(ends), ["city"], departures="sum(leaving)", arrivals="sum(landing)")
 
 
 def _points(pairs: DataFrame, coordinates: DataFrame) -> DataFrame:
@@ -126,7 +127,12 @@ def _route_lines(pairs: DataFrame, coordinates: DataFrame) -> DataFrame:
     return _with_coordinates(pairs, coordinates, "inner").select(
         *CITY_PAIR,
         join_all(CITY_PAIR, ROUTE_SEPARATOR).alias("route"),
-        *("num_flights", "total_revenue", "dep_lat", "dep_lon", "arr_lat", "arr_lon"),
+        "num_flights",
+        "total_revenue",
+        "dep_lat",
+        "dep_lon",
+        "arr_lat",
+        "arr_lon",
         width.alias("line_width"),
         line_wkt("dep_lon", "dep_lat", "arr_lon", "arr_lat").alias("line_wkt"),
     )

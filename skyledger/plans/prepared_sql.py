@@ -4,7 +4,8 @@ from skyledger.plans.treatments_sql import CLEANED, CODED, FILTERED, FINITE_COLU
 from skyledger.schema import CATEGORIES, LONG_TAILED_MEASURES, MEASURES
 
 _Z_SCORES = for_each(
-    "CASE WHEN min(@) OVER () = max(@) OVER () THEN 0 ELSE (@ - avg(@) OVER ()) / stddev_pop(@) OVER () END AS @_scaled",
+    """CASE WHEN min(@) OVER () = max(@) OVER () THEN 0
+            ELSE (@ - avg(@) OVER ()) / stddev_pop(@) OVER () END AS @_scaled""",
     MEASURES,
 )
 
@@ -38,7 +39,8 @@ FROM ({_CATEGORY_VALUES}) GROUP BY column_name, category_value"""
 
 _NEW_Z_SCORES = for_each(
     """(SELECT CASE WHEN std_value = 0 THEN 0
-                    ELSE (least(greatest(coalesce(@, fill_value), lower_fence), upper_fence) - mean_value) / std_value END
+                    ELSE (least(greatest(coalesce(@, fill_value), lower_fence), upper_fence) - mean_value) / std_value
+               END
         FROM learned WHERE measure = '@') AS @_scaled""",
     MEASURES,
 )

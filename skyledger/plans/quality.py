@@ -15,7 +15,7 @@ from skyledger.operators.quantiles import Quartiles, approximate_quartiles, exac
 from skyledger.operators.summaries import summarise
 from skyledger.plans.treatments import as_loaded
 from skyledger.schema import LONG_TAILED_MEASURES, MEASURES, ROW_KEY
-from skyledger.settings import require_choice, require_positive
+from skyledger.settings import require_choice, require_positive, require_probability
 from skyledger.sources.store import TableStore
 from skyledger.sources.tables import read_flights
 
@@ -52,10 +52,11 @@ def outlier_report(spark: SparkSession, data_dir: str, *, measures: Sequence[str
 def approx_quartile_fences(
     spark: SparkSession, data_dir: str, *, measures: Sequence[str] = MEASURES, rank_error: float = 0.001
 ) -> DataFrame:
-    """Estimate each measure's quartiles in one scan, and count exactly what lies outside their fences.
+    """Estimate each measure's quartiles, mostly in one scan, and count exactly what lies outside their fences.
 
     An estimate is off by at most ``rank_error`` of the ranks.
     """
+    require_probability("rank_error", rank_error)
     flights = _read_measures(spark, data_dir, measures)
     estimates = approximate_quartiles(flights, measures, rank_error)
     return profiling.outlier_summary(flights, estimates).drop("iqr", "outlier_pct")
@@ -124,14 +125,14 @@ def publish_quality(
     require_choice("measure", charted, MEASURES)
     require_choice("measure", boxed, MEASURES)
     require_positive("bins", bins)
-    preview = as_loaded(first_rows(flights, rows))
+    require_positive("rows", rows)
     quartiles, distributions = run_together(
         store.spark, lambda: exact_quartiles(flights, MEASURES), lambda: Distributions.scan(flights, charted)
     )
     return store.replace_all(
         {
             "data_quality_report": profiling.missing_value_report(as_loaded(flights.drop(ROW_KEY))),
-            "first_rows_preview": preview,
+            "first_rows_preview": lambda: as_loaded(first_rows(flights, rows)),
             "describe_measures": profiling.describe(flights, quartiles),
             "outlier_report": _outlier_figures(flights, quartiles),
             "zscore_boxplots": profiling.standardised_boxplots(flights, {name: quartiles[name] for name in boxed}),
@@ -142,9 +143,13 @@ def publish_quality(
 
 
 def first_rows(flights: DataFrame, rows: int) -> DataFrame:
-    """The records with the smallest ``row_no``, for a short listing."""
+    """The records with the smallest ``row_no``, for a short listing.
+
+    The last number is found from that column alone, so that the other columns are read only where they are needed.
+    """
     require_positive("rows", rows)
-    return flights.orderBy(ROW_KEY).limit(rows)
+    [last] = flights.select(ROW_KEY).orderBy(ROW_KEY).limit(rows).agg(F.max(ROW_KEY)).first()
+    return flights.where(F.col(ROW_KEY) <= last).orderBy(ROW_KEY).limit(rows)
 
 
 def outlying_records(records: DataFrame, quartiles: Mapping[str, Quartiles], key: str) -> DataFrame:

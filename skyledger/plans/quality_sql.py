@@ -63,10 +63,12 @@ FROM marks"""
 MEASURE_HISTOGRAMS = f"""
 WITH {LOADED}, {cells("loaded", CHARTED_MEASURES)},
 ranges AS (
-    SELECT measure, CASE WHEN min(x) = max(x) THEN 0.5 ELSE 0 END AS margin, min(x) - margin AS lo, max(x) + margin AS hi
+    SELECT measure, CASE WHEN min(x) = max(x) THEN 0.5 ELSE 0 END AS margin,
+           min(x) - margin AS lo, max(x) + margin AS hi
     FROM cells WHERE x IS NOT NULL GROUP BY measure),
 bins AS (SELECT *, unnest(range(25))::INT AS bin_no FROM ranges),
-binned AS (SELECT measure, x, least(floor((x - lo) / (hi - lo) * 25), 24) AS bin_no FROM cells JOIN ranges USING (measure))
+binned AS (
+    SELECT measure, x, least(floor((x - lo) / (hi - lo) * 25), 24) AS bin_no FROM cells JOIN ranges USING (measure))
 SELECT measure, bins.bin_no, lo + bins.bin_no * (hi - lo) / 25 AS bin_low,
        lo + (bins.bin_no + 1) * (hi - lo) / 25 AS bin_high, count(x) AS n_values
 FROM bins LEFT JOIN binned USING (measure, bin_no) GROUP BY ALL"""

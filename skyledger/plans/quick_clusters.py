@@ -23,7 +23,9 @@ FEATURES = ("revenue_usd", "passengers", "delay_minutes", "fuel_consumption_lite
 CLUSTERS = 4
 
 
-def fast_clustering(spark: SparkSession, data_dir: str, *, output_dir: str | None = None, k: int = CLUSTERS) -> DataFrame:
+def fast_clustering(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, k: int = CLUSTERS
+) -> DataFrame:
     """Put every flight into one of ``k`` clusters, numbered from 1, and give its distance to the cluster's mean.
 
     Stores ``clustered_flights`` with all prepared columns.

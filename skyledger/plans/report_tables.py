@@ -38,7 +38,7 @@ def international_frequencies(spark: SparkSession, data_dir: str, *, output_dir:
 
     Stores ``international_flights`` with all prepared columns.
     """
-    return tabulate_international(read_filtered(spark, data_dir), TableStore(spark, output_dir))
+    return _tabulate_international(read_filtered(spark, data_dir), TableStore(spark, output_dir))
 
 
 def numeric_summary(spark: SparkSession, data_dir: str, *, measures: Sequence[str] = SUMMARY_MEASURES) -> DataFrame:
@@ -52,7 +52,7 @@ def punctuality_report(spark: SparkSession, data_dir: str, *, output_dir: str |
 
     Stores ``punctuality_report``, and ``punctuality_report_display`` with the figures as text.
     """
-    return publish_punctuality(read_filtered(spark, data_dir), TableStore(spark, output_dir))
+    return _publish_punctuality(read_filtered(spark, data_dir), TableStore(spark, output_dir))
 
 
 def route_type_delay_stats(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -60,13 +60,13 @@ def route_type_delay_stats(spark: SparkSession, data_dir: str, *, output_dir: st
 
     Stores ``route_type_delay_stats``.
     """
-    statistics = by_route_type_and_delay(read_filtered(spark, data_dir))
+    statistics = _by_route_type_and_delay(read_filtered(spark, data_dir))
     return TableStore(spark, output_dir).replace("route_type_delay_stats", statistics)
 
 
 def revenue_by_route_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the revenue of each route type, refunds included."""
-    return by_route_type(read_filtered(spark, data_dir))
+    return _by_route_type(read_filtered(spark, data_dir))
 
 
 def correlation_tests(
@@ -94,16 +94,34 @@ def scatter_sample(
 
     All flights of a label are equally likely, and the same seed gives the same flights however they are stored.
     """
-    return scatter_points(read_filtered(spark, data_dir), points, seed)
+    return _scatter_points(read_filtered(spark, data_dir), points, seed)
+
+
+def publish_report_tables(filtered: DataFrame, store: TableStore) -> None:
+    """Store the result of each job in this module under the job's name, with its usual settings."""
+    pairs = list(product(BUSINESS_MEASURES, OPERATING_MEASURES))
+    _publish_punctuality(filtered, store)
+    store.replace_all(
+        {
+            "international_frequencies": lambda: _tabulate_international(filtered, store),
+            "numeric_summary": basic_statistics(filtered, SUMMARY_MEASURES),
+            "route_type_delay_stats": _by_route_type_and_delay(filtered),
+            "revenue_by_route_type": _by_route_type(filtered),
+            "correlation_tests": lambda: pairwise_correlation_tests(filtered, pairs),
+            "revenue_histogram_normal": lambda: histogram_with_normal_fit(filtered, "revenue_usd", REVENUE_BIN_WIDTH),
+            "scatter_sample": lambda: _scatter_points(filtered, SCATTER_POINTS, DEFAULT_SEED),
+        }
+    )
 
 
-def tabulate_international(filtered: DataFrame, store: TableStore) -> DataFrame:
+def _tabulate_international(filtered: DataFrame, store: TableStore) -> DataFrame:
     """Store the international flights, and return their frequency tables."""
     subset = store.replace("international_flights", filtered.where("route_type = 'International'"))
-    return frequency_tables(subset, {"route_type": F.col("route_type"), "on_time_status": STATUS_LABEL("on_time_status")})
+    labels = {"route_type": F.col("route_type"), "on_time_status": STATUS_LABEL("on_time_status")}
+    return frequency_tables(subset, labels)
 
 
-def publish_punctuality(filtered: DataFrame, store: TableStore) -> DataFrame:
+def _publish_punctuality(filtered: DataFrame, store: TableStore) -> DataFrame:
     """Store the punctuality report as numbers and as text, and return the numbers as stored."""
     keys = ["route_type", "status_label"]
     figures = summarise(
@@ -122,8 +140,7 @@ def publish_punctuality(filtered: DataFrame, store: TableStore) -> DataFrame:
     return report
 
 
-def by_route_type_and_delay(filtered: DataFrame) -> DataFrame:
-    """Means and the range of revenue for each route type and delay label."""
+def _by_route_type_and_delay(filtered: DataFrame) -> DataFrame:
     return summarise(
         filtered.withColumn("delay_label", DELAY_LABEL("delay_category")),
         ["route_type", "delay_label"],
@@ -137,12 +154,11 @@ def by_route_type_and_delay(filtered: DataFrame) -> DataFrame:
     )
 
 
-def by_route_type(filtered: DataFrame) -> DataFrame:
-    """The total revenue of each route type."""
+def _by_route_type(filtered: DataFrame) -> DataFrame:
     return summarise(filtered, ["route_type"], total_revenue="sum(revenue_usd)")
 
 
-def scatter_points(filtered: DataFrame, points: int = SCATTER_POINTS, seed: int = DEFAULT_SEED) -> DataFrame:
+def _scatter_points(filtered: DataFrame, points: int, seed: int) -> DataFrame:
     """Up to ``points`` flights with a revenue per status label, numbered in source order."""
     require_positive("points", points)
     labelled = complete_cases(filtered, ["revenue_usd"]).withColumn("status_label", STATUS_LABEL("on_time_status"))
@@ -151,6 +167,8 @@ def scatter_points(filtered: DataFrame, points: int = SCATTER_POINTS, seed: int
     return labelled.where(draw.is_drawn).select(
         "status_label",
         F.row_number().over(Window.partitionBy("status_label").orderBy(ROW_KEY)).alias("draw_no"),
-        *(ROW_KEY, "passengers", "revenue_usd"),
+        ROW_KEY,
+        "passengers",
+        "revenue_usd",
         constant(draw.sizes, "map<string, bigint>")[F.col("status_label")].alias("label_rows"),
     )

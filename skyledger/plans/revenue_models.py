@@ -28,17 +28,28 @@ logger = logging.getLogger(__name__)
 # What the dashboard lets its users choose from, and what it chooses for them.
 TARGETS = ("revenue_usd", "customer_rating", "delay_minutes", "fuel_consumption_liters")
 PREDICTORS = (
-    *("passengers", "seat_capacity", "load_factor_pct", "ticket_price_usd", "flight_duration_minutes"),
+    "passengers",
+    "seat_capacity",
+    "load_factor_pct",
+    "ticket_price_usd",
+    "flight_duration_minutes",
     *CODED_PREDICTORS,
 )
 DEFAULT_TARGET = "revenue_usd"
-DEFAULT_PREDICTORS = ("passengers", "ticket_price_usd", "flight_duration_minutes", "route_type_enc", "aircraft_type_enc")
+DEFAULT_PREDICTORS = (
+    "passengers",
+    "ticket_price_usd",
+    "flight_duration_minutes",
+    "route_type_enc",
+    "aircraft_type_enc",
+)
 
 REPORT_PREDICTORS = ("passengers", "ticket_price_usd", "flight_duration_minutes", "delay_minutes")
 
 RESIDUAL_BINS = 30
 
 _FIT_FIGURES = ("n_rows", "r_squared", "adj_r_squared", "f_value", "f_p_value", "log_likelihood", "aic", "bic")
+_ROW_COUNT_SCHEMA = "rows_read bigint, rows_incomplete bigint, rows_used bigint"
 
 
 def revenue_ols_model(
@@ -51,7 +62,8 @@ def revenue_ols_model(
 ) -> DataFrame:
     """Fit the dashboard's regression, and give each coefficient with its t test and 95% interval.
 
-    Stores the tables of :func:`publish_regression`.
+    Stores ``ols_coefficients``, ``ols_fit_summary``, each flight's fitted value and residual in ``ols_residuals``,
+    and the residuals' diagnostics and chart data.
     """
     _check_model(target, predictors)
     cleaned, store = read_cleaned(spark, data_dir, [target, *predictors]), TableStore(spark, output_dir)
@@ -93,7 +105,7 @@ def ols_residual_histogram(
 
 
 def ols_all_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each offered target on all offered predictors. The four models share one scan."""
+    """Fit each offered target on all offered predictors. The four models are solved from the same totals."""
     columns = [*TARGETS, *PREDICTORS]
     moments = CoMoments.scan(read_cleaned(spark, data_dir, columns), columns)
     tables = [
@@ -108,13 +120,23 @@ def ols_all_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_regression_anova(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Fit the batch report's revenue regression, and give each coefficient beside the analysis of variance.
 
-    Stores ``revenue_regression_anova``, and in ``revenue_regression_rows`` how many rows were read and dropped.
+    Stores ``revenue_regression_anova``, ``revenue_variance_table``, and in ``revenue_regression_rows`` how many rows
+    were read and how many dropped.
     """
     return publish_report_regression(read_filtered(spark, data_dir), TableStore(spark, output_dir))
 
 
+def revenue_variance_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide the variance of revenue into what the batch report's regression explains and what it leaves."""
+    return fit_report_model(read_filtered(spark, data_dir)).variance_table(spark)
+
+
 def publish_regression(
-    cleaned: DataFrame, store: TableStore, *, target: str = DEFAULT_TARGET, predictors: Sequence[str] = DEFAULT_PREDICTORS
+    cleaned: DataFrame,
+    store: TableStore,
+    *,
+    target: str = DEFAULT_TARGET,
+    predictors: Sequence[str] = DEFAULT_PREDICTORS,
 ) -> dict[str, DataFrame]:
     """Store the regression section: coefficients, fit, each flight's residual, diagnostics and chart data."""
     _check_model(target, predictors)
@@ -135,22 +157,24 @@ def publish_regression(
 def publish_report_regression(filtered: DataFrame, store: TableStore) -> DataFrame:
     """Store the batch report's regression and its row counts, and return the regression as stored."""
     spark = store.spark
-    fit, rows_read = run_together(
-        spark, lambda: fit_least_squares(filtered, "revenue_usd", REPORT_PREDICTORS), filtered.count
-    )
+    fit, rows_read = run_together(spark, lambda: fit_report_model(filtered), filtered.count)
     counts = (rows_read, rows_read - fit.quality.n_rows, fit.quality.n_rows)
     logger.info("The revenue regression read %d rows, dropped %d as incomplete and used %d.", *counts)
     variance_figures = ["n_rows", "model_ss", "error_ss", "f_value", "r_squared", "root_mse"]
     terms = fit.coefficient_table(spark, "Intercept", beside=variance_figures).drop("ci_low", "ci_high", "significant")
     tables = {
         "revenue_regression_anova": terms.withColumnsRenamed({"coefficient": "estimate", "n_rows": "n_used"}),
-        "revenue_regression_rows": inline_table(
-            spark, [counts], "rows_read bigint, rows_incomplete bigint, rows_used bigint"
-        ),
+        "revenue_variance_table": fit.variance_table(spark),
+        "revenue_regression_rows": inline_table(spark, [counts], _ROW_COUNT_SCHEMA),
     }
     return store.replace_all(tables)["revenue_regression_anova"]
 
 
+def fit_report_model(filtered: DataFrame) -> LinearFit:
+    """The batch report's regression of revenue."""
+    return fit_least_squares(filtered, "revenue_usd", REPORT_PREDICTORS)
+
+
 def _check_model(target: str, predictors: Sequence[str]) -> None:
     require_choice("target", [target], TARGETS)
     require_choice("predictor", predictors, PREDICTORS)

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.columns import complete_cases, with_tidy_text
 from skyledger.operators.correlation import line_fits
-from skyledger.operators.least_squares import fit_least_squares
 from skyledger.operators.ordering import with_position
 from skyledger.operators.quantiles import sketched_quartiles_sql
 from skyledger.operators.summaries import summarise
 from skyledger.plans.fleet import profile_by_aircraft, with_fleet_averages
-from skyledger.plans.revenue_models import REPORT_PREDICTORS
+from skyledger.plans.revenue_models import fit_report_model
 from skyledger.plans.treatments import read_filtered
 from skyledger.schema import CITY_PAIR, MIN_ROUTE_FLIGHTS
+from skyledger.settings import require_probability
 from skyledger.sources.store import TableStore
 from skyledger.sources.tables import read_table
 from skyledger.sources.workspace import checkpoint
@@ -72,9 +72,9 @@ def routes_against_revenue_model(
 ) -> DataFrame:
     """Compare what each route earns with what the batch report's network-wide regression expects of it."""
     filtered = read_filtered(spark, data_dir)
-    fit = fit_least_squares(filtered, "revenue_usd", REPORT_PREDICTORS)
+    fit = fit_report_model(filtered)
     totals = summarise(
-        fit.with_residuals(complete_cases(filtered, ["revenue_usd", *REPORT_PREDICTORS])),
+        fit.with_residuals(complete_cases(filtered, [fit.target, *fit.predictors])),
         CITY_PAIR,
         n_used="count(*)",
         actual_revenue="sum(actual)",
@@ -91,6 +91,7 @@ def approx_route_delay_quartiles(
 
     An estimate is off by at most ``rank_error`` of the route's ranks; counts and extremes are exact.
     """
+    require_probability("rank_error", rank_error)
     sketches = summarise(
         complete_cases(read_filtered(spark, data_dir), ["delay_minutes"]),
         CITY_PAIR,

@@ -16,12 +16,16 @@ from skyledger.operators.silhouette import Sweep, score_groupings
 from skyledger.operators.small_tables import inline_table
 from skyledger.plans.treatments import read_cleaned
 from skyledger.schema import CATEGORIES, DEFAULT_SEED, ROW_KEY
-from skyledger.settings import require_between, require_choice
+from skyledger.settings import require_between, require_choice, require_positive
 from skyledger.sources.store import TableStore
 
 FEATURES = (
-    *("revenue_usd", "passengers", "delay_minutes"),
-    *("fuel_consumption_liters", "customer_rating", "ticket_price_usd"),
+    "revenue_usd",
+    "passengers",
+    "delay_minutes",
+    "fuel_consumption_liters",
+    "customer_rating",
+    "ticket_price_usd",
 )
 GIVEN_GROUPINGS = ("route_type", "aircraft_type", "delay_category")
 
@@ -31,6 +35,8 @@ K_RANGE = (2, 8)
 DEFAULT_MAX_K = 9
 DEFAULT_K = 4
 
+SCATTER_CELLS_PER_DEVIATION = 10
+
 _FEATURE_SCHEMA = ", ".join(f"{name} double" for name in FEATURES)
 
 
@@ -45,7 +51,8 @@ def flight_segmentation(
 ) -> DataFrame:
     """Give every flight its segment, under the number of segments with the best silhouette or the given ``k``.
 
-    Stores the tables of :func:`publish_segments`.
+    Stores ``segmented_flights``, each count's sum of squares and silhouette in ``kmeans_sweep``, and
+    ``segment_centres`` and ``segment_profiles`` in original units.
     """
     _check_counts(max_k, k)
     cleaned, store = read_cleaned(spark, data_dir, FEATURES), TableStore(spark, output_dir)
@@ -53,7 +60,9 @@ def flight_segmentation(
     return stored["segmented_flights"].select(ROW_KEY, "chosen_k", "cluster_id")
 
 
-def kmeans_sweep(spark: SparkSession, data_dir: str, *, max_k: int = DEFAULT_MAX_K, seed: int = DEFAULT_SEED) -> DataFrame:
+def kmeans_sweep(
+    spark: SparkSession, data_dir: str, *, max_k: int = DEFAULT_MAX_K, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Give the elbow and silhouette curves from 2 to ``max_k`` segments, and mark the best silhouette."""
     _check_counts(max_k=max_k)
     standardised, _ = _standardise(read_cleaned(spark, data_dir, FEATURES))
@@ -69,6 +78,31 @@ def segment_profiles(spark: SparkSession, data_dir: str, *, k: int = DEFAULT_K,
         return _profiles(spark, points.cluster_once(k, seed), scales)
 
 
+def segment_scatter(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    x: str = "revenue_usd",
+    y: str = "delay_minutes",
+    k: int = DEFAULT_K,
+    cells_per_deviation: int = SCATTER_CELLS_PER_DEVIATION,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Show where the segments of ``segment_profiles`` lie on two chosen axes, in a table small enough to plot.
+
+    All flights of a segment that fall in the same grid cell become one point at their mean, weighted by their number.
+    """
+    _check_counts(k=k)
+    require_choice("axis", sorted({x, y}), FEATURES)
+    require_positive("cells_per_deviation", cells_per_deviation)
+    standardised, _ = _standardise(read_cleaned(spark, data_dir, FEATURES))
+    with _points(standardised) as points:
+        labelled = with_nearest_centre(standardised, points.features, points.cluster_once(k, seed).centres)
+    cell = [F.floor(F.col(z_score) * cells_per_deviation) for z_score in scaled_names([x, y])]
+    figures = (F.avg(x).alias("x"), F.avg(y).alias("y"), F.count("*").alias("num_rows"))
+    return labelled.groupBy("cluster_id", *cell).agg(*figures).select("cluster_id", "x", "y", "num_rows")
+
+
 def grouping_silhouette(spark: SparkSession, data_dir: str, *, columns: Sequence[str] = GIVEN_GROUPINGS) -> DataFrame:
     """Score the groups that text columns form by silhouette and sum of squares, as a yardstick for segments."""
     require_choice("category", columns, CATEGORIES)

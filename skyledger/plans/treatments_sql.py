@@ -17,10 +17,10 @@ def real_date(value: str) -> str:
 
 
 _DOUBLES = tuple(name for name, data_type in RECORD_TYPES.items() if data_type == "double")
-_TEXTS = tuple(name for name in RECORD_TYPES if name not in MEASURES)
+TEXT_COLUMNS = tuple(name for name in RECORD_TYPES if name not in MEASURES)
 
 FINITE_COLUMNS = for_each("CASE WHEN isfinite(@) THEN @ END AS @", _DOUBLES)
-TIDY_COLUMNS = for_each("nullif(trim(@, ' '), '') AS @", _TEXTS)
+TIDY_COLUMNS = for_each("nullif(trim(@, ' '), '') AS @", TEXT_COLUMNS)
 IS_DELAYED = "coalesce(on_time_status = 'Delayed', false)::INT"
 MONTH_ORDER = f"""list_position(
     ['january', 'february', 'march', 'april', 'may', 'june', 'july', 'august', 'september', 'october', 'november',

@@ -21,8 +21,10 @@ MAX_COLUMNS = 5000
 # A value sets the bit of each type that it fits; a column fits what all its values fit.
 _BIGINT, _INTEGER, _DOUBLE, _DATE = 1, 2, 4, 8
 
+# Most text starts with a letter, and is recognised by that before any pattern is tried.
 _FITS = f"""
     CASE WHEN value = '' THEN NULL
+         WHEN ascii(value) > ascii('9') THEN 0
          WHEN value RLIKE {text(INTEGER_PATTERN)}
          THEN {_INTEGER | _DOUBLE} + IF(try_cast(value AS BIGINT) IS NULL, 0, {_BIGINT})
          WHEN value RLIKE {text(DECIMAL_PATTERN)} THEN {_DOUBLE}
@@ -109,7 +111,8 @@ class GuessedSchema:
         plain = F.regexp_replace(F.lower(F.trim("column_name")), r"[^\p{L}\p{N}]", "_")
         is_repeat = F.row_number().over(Window.partitionBy("file_id", plain).orderBy("place")) > 1
         numbered = F.concat_ws("#", plain, (F.col("place") + 1).cast("string"))
-        return self._fields.withColumn("name", F.when(is_repeat | plain.isin("", *_LINE_KEY), numbered).otherwise(plain))
+        name = F.when(is_repeat | plain.isin("", *_LINE_KEY), numbered).otherwise(plain)
+        return self._fields.withColumn("name", name)
 
 
 def _convert_sql(field: str, fits: int) -> str:

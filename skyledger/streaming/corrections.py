@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +58,7 @@ def incremental_aircraft_profile(
     """
     periods = _by_sending_time(read_table(spark, data_dir, "flight_feed"), batches)
     store, measures = TableStore(spark, output_dir), ("revenue_usd", "delay_minutes", "passengers")
-    records = CurrentRecords(store, "aircraft_records", ("flight_id", "aircraft_type", *measures))
+    records = CurrentRecords(store, "aircraft_records", ("flight_id", "aircraft_type", *measures), logs_replaced=True)
     totals = LiveTotals(records, carrying_passengers, ["aircraft_type"], measures)
 
     def publish() -> DataFrame:
@@ -88,7 +90,8 @@ def stream_route_summary(
     """
     feed = stream_table(spark, data_dir, "flight_feed")
     store, measures = TableStore(spark, output_dir), ("revenue_usd", "delay_minutes", "customer_rating")
-    records = CurrentRecords(store, "route_records", ("flight_id", *CITY_PAIR, "passengers", *measures))
+    columns = ("flight_id", *CITY_PAIR, "passengers", *measures)
+    records = CurrentRecords(store, "route_records", columns, logs_replaced=True)
     totals = LiveTotals(records, carrying_passengers, CITY_PAIR, measures)
 
     def publish() -> DataFrame:
@@ -122,7 +125,7 @@ def _by_sending_time(feed: DataFrame, batches: int) -> list[DataFrame]:
     if first is None:
         return []
     starts = [F.timestamp_micros(F.lit(first + (last + 1 - first) * step // batches)) for step in range(batches + 1)]
-    return [feed.where((F.col("sent_at") >= start) & (F.col("sent_at") < end)) for start, end in zip(starts, starts[1:])]
+    return [feed.where((F.col("sent_at") >= start) & (F.col("sent_at") < end)) for start, end in pairwise(starts)]
 
 
 def _quarantine_unidentified(history: DataFrame, feed: DataFrame, store: TableStore) -> None:

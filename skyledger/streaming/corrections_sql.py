@@ -10,7 +10,8 @@ WHERE flight_id IS NOT NULL ORDER BY sent_at DESC, message_id DESC"""
 
 UPSERT_FLIGHTS = f"""
 WITH messages AS ({_LAST_MESSAGES}),
-history AS (SELECT DISTINCT ON (flight_id) * EXCLUDE (row_no) FROM flights WHERE flight_id IS NOT NULL ORDER BY row_no DESC)
+history AS (
+    SELECT DISTINCT ON (flight_id) * EXCLUDE (row_no) FROM flights WHERE flight_id IS NOT NULL ORDER BY row_no DESC)
 SELECT * REPLACE ({FINITE_COLUMNS})
 FROM (SELECT *, 'kept' AS change_kind FROM history ANTI JOIN messages USING (flight_id)
       UNION ALL BY NAME SELECT *, 'updated' AS change_kind FROM messages SEMI JOIN history USING (flight_id)

@@ -32,12 +32,14 @@ class CurrentRecords:
     """The table ``name`` in the store. It holds the record ``columns``, ``change_kind`` and the message's version.
 
     ``change_kind`` is 'kept' for a flight that only the history has, 'inserted' for one that only the feed has,
-    and 'updated' for one that both have.
+    and 'updated' for one that both have. With ``logs_replaced`` the log also holds each record that was replaced,
+    for totals to take back; without, a batch reads only the keys and versions of the stored records.
     """
 
     store: TableStore
     name: str
     columns: Sequence[str]
+    logs_replaced: bool = False
 
     @property
     def version(self) -> int:
@@ -52,22 +54,12 @@ class CurrentRecords:
             self.store.replace(self.name, latest.selectExpr(*self.columns, "'kept' AS change_kind", *unversioned), 0)
 
     def apply(self, messages: DataFrame) -> None:
-        """Log the messages that are newer than their flight's record, each with the record that it replaces.
-
-        The batch is reduced to one message per flight first, and the stored records to those of these flights.
-        """
-        arrived = last_per_key(with_finite_values(messages.select(*self.columns, *_VERSION)), _KEY, _VERSION)
-        arrived = checkpoint(arrived)
-        affected = self._every_record().join(broadcast_if_small(arrived.select(_KEY)), _KEY, "left_semi")
-        stored = last_per_key(affected, _KEY, _VERSION).select(_KEY, F.struct(*self._stored_columns).alias("old"))
-        # The history's records have a null version, which sorts before every other.
-        is_newer = "old IS NULL OR (sent_at, message_id) > (old.sent_at, old.message_id)"
-        kind = "IF(old.change_kind IN ('kept', 'updated'), 'updated', 'inserted')"
-        replacing = arrived.join(stored, _KEY, "left").where(is_newer).withColumn("change_kind", F.expr(kind))
-        both = F.posexplode(F.array(F.struct(*self._stored_columns), "old")).alias("age", "record")
-        changes = replacing.select(both).where("record IS NOT NULL")
+        """Log the messages that are newer than their flight's record."""
+        changes = self._newer_than_stored(messages)
+        new = F.struct(*self._stored_columns, F.lit(1).alias("weight"))
+        entries = [new, F.col("old").withField("weight", F.lit(-1))] if self.logs_replaced else [new]
         number = self.version + 1
-        self.store.append(self._log, changes.selectExpr("record.*", "IF(age = 0, 1, -1) AS weight"), number)
+        self.store.append(self._log, changes.select(F.inline(F.array(*entries))).where("weight IS NOT NULL"), number)
         if number - self.store.last_number(self.name) >= BATCHES_PER_SNAPSHOT:
             self.store.replace(self.name, self.read(), number)
 
@@ -91,6 +83,21 @@ class CurrentRecords:
     def _stored_columns(self) -> list[str]:
         return [*self.columns, "change_kind", *_VERSION]
 
+    def _newer_than_stored(self, messages: DataFrame) -> DataFrame:
+        """The new records, each beside the ``old`` one if there is any.
+
+        The batch is reduced to one message per flight first, and the stored records to those of these flights.
+        """
+        versioned = with_finite_values(messages.select(*self.columns, *_VERSION))
+        arrived = checkpoint(last_per_key(versioned, _KEY, _VERSION))
+        affected = self._every_record().join(broadcast_if_small(arrived.select(_KEY)), _KEY, "left_semi")
+        needed = self._stored_columns if self.logs_replaced else ["change_kind", *_VERSION]
+        stored = last_per_key(affected, _KEY, _VERSION).select(_KEY, F.struct(*needed).alias("old"))
+        # The history's records have a null version, which sorts before every other.
+        is_newer = "old IS NULL OR (sent_at, message_id) > (old.sent_at, old.message_id)"
+        kind = "IF(old.change_kind IN ('kept', 'updated'), 'updated', 'inserted')"
+        return arrived.join(stored, _KEY, "left").where(is_newer).withColumn("change_kind", F.expr(kind))
+
     def _logged_since_snapshot(self) -> DataFrame | None:
         taken_at = self.store.last_number(self.name)
         return self.changes_after(taken_at).where("weight > 0").drop("weight") if self.version > taken_at else None

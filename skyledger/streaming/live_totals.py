@@ -25,6 +25,10 @@ class LiveTotals:
     keys: Sequence[str]
     measures: Sequence[str]
 
+    def __post_init__(self) -> None:
+        if not self.records.logs_replaced:
+            raise ValueError(f"Totals cannot follow {self.records.name}, which does not log the records it replaces.")
+
     def refresh(self) -> DataFrame:
         """Catch up with the records, and give each group's ``num_rows``, ``sum_<measure>`` and ``avg_<measure>``.
 

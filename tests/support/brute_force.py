@@ -97,7 +97,8 @@ def group_means(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def wcss(points: np.ndarray, labels: np.ndarray) -> float:
-    return float(sum(points[labels == label].var(axis=0).sum() * (labels == label).sum() for label in np.unique(labels)))
+    groups = (points[labels == label] for label in np.unique(labels))
+    return float(sum(len(group) * group.var(axis=0).sum() for group in groups))
 
 
 def silhouette(points: np.ndarray, labels: np.ndarray) -> float:

@@ -107,7 +107,7 @@ def awkward_tables() -> dict[str, list]:
         "flights": [{**record, "row_no": row_no} for row_no, record in zip(row_numbers, records)],
         "flight_feed": messages + messages[::7] + messages[:1] * 100,
         "flight_csv": _csv_lines(dice),
-        "city_coords": [(city, 10.5 + place, -20.25 * place) for place, city in enumerate(_CITIES[:5] + ["Unflown", ""])],
+        "city_coords": [(city, 10.5 + n, -20.25 * n) for n, city in enumerate([*_CITIES[:5], "Unflown", ""])],
         "city_roles": [
             *[("Alder", "Hub"), ("Alder", "Hub"), ("Alder", "Base"), ("Birch  ", " Hub"), ("d'elm", "Regional")],
             *[("Unflown", "Regional"), (" ", "Hub"), ("", " "), ("Cedar, North", "")],
@@ -144,7 +144,8 @@ def degenerate_tables() -> dict[str, list]:
 
 def _random_flight(dice: random.Random, first_id: int = 0) -> dict:
     is_hot = dice.random() < 1 / 3
-    weather, duration = dice.choice(["Clear", "Clear", "Fog", "Storm"]), dice.choice([60, 300, 700]) + dice.randrange(90)
+    weather = dice.choice(["Clear", "Clear", "Fog", "Storm"])
+    duration = dice.choice([60, 300, 700]) + dice.randrange(90)
     delay = round(dice.expovariate(1 / {"Clear": 14, "Fog": 30, "Storm": 55}[weather]) + duration / 60 - 10)
     passengers, price = duration // 4 + dice.randrange(40, 90), round(duration * dice.uniform(0.8, 1.6), 2)
     record = flight(

@@ -32,7 +32,7 @@ def test_a_result_is_shown_and_exported(spark, awkward_dir, tmp_path, capsys, mo
 
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
-    [(["route_summary", "nowhere"], "flights is missing"), (["delay_classifier", "in", "--predictors"], "at least one")],
+    [(["route_summary", "void"], "flights is missing"), (["delay_classifier", "in", "--predictors"], "at least one")],
 )
 def test_mistakes_end_with_a_message(spark, capsys, monkeypatch, arguments, complaint):
     monkeypatch.setattr("skyledger.cli.build_session", lambda master: spark)

@@ -74,6 +74,19 @@ def test_profiles_are_the_means_of_their_segments(spark, data_dir):
     assert profiles.wcss.sum() <= 1.02 * brute.best_kmeans_wcss(points, 4)
 
 
+def test_scatter_points_add_up_to_the_profiles(spark, awkward_dir):
+    points = segments.segment_scatter(spark, awkward_dir, x="passengers", k=3, cells_per_deviation=2).toPandas()
+
+    pooled = [
+        (cluster_id, rows.num_rows.sum(), *np.average(rows[["x", "y"]], axis=0, weights=rows.num_rows))
+        for cluster_id, rows in points.groupby("cluster_id")
+    ]
+    profiles = segments.segment_profiles(spark, awkward_dir, k=3).toPandas()
+    expected = brute.numbers(profiles, ["cluster_id", "num_rows", "passengers", "delay_minutes"])
+    assert np.array(pooled) == approx(expected)
+    assert 3 < len(points) < points.num_rows.sum() / 4
+
+
 def test_given_groupings(spark, data_dir):
     flights, points = brute.cleaned_flights(data_dir), segment_points(data_dir)
 
@@ -98,7 +111,7 @@ def odd_groupings():
     yield pytest.param(dice.normal(size=(600, 1)) + 9 * dice.integers(2, size=(600, 1)), labels, id="two humps")
 
 
-@pytest.mark.parametrize(("values", "labels"), odd_groupings())
+@pytest.mark.parametrize(("values", "labels"), list(odd_groupings()))
 def test_silhouette_of_odd_shapes(spark, values, labels):
     points = brute.standardise(values)
     rows = pd.DataFrame(points).add_prefix("x")

@@ -62,13 +62,13 @@ class PlainModel:
         def log_p(test):
             return chi_square_log_tail(test[2], test[1])
 
-        chosen, moves = [], []
+        chosen, moves, level = [], [], math.log(0.05)
         while entries := [(name, *self.score(chosen, [name])) for name in self.effects if name not in chosen]:
-            if log_p(best := min(entries, key=log_p)) >= math.log(0.05):
+            if log_p(best := min(entries, key=log_p)) >= level:
                 break
             chosen.append(best[0])
             moves.append((len(moves) + 1, "enter", *best))
-            while log_p(worst := max(((name, *self.wald(chosen, [name])) for name in chosen), key=log_p)) > math.log(0.05):
+            while log_p(worst := max(((name, *self.wald(chosen, [name])) for name in chosen), key=log_p)) > level:
                 chosen.remove(worst[0])
                 moves.append((len(moves) + 1, "remove", *worst))
         return moves

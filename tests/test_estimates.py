@@ -16,7 +16,8 @@ from tests.support.compare import assert_same_rows
 
 
 def finite_values(data_dir: str, measure: str) -> np.ndarray:
-    return brute.frame(f"SELECT {measure}::DOUBLE AS x FROM flights WHERE isfinite(x) ORDER BY x", data_dir).x.to_numpy()
+    ordered = brute.frame(f"SELECT {measure}::DOUBLE AS x FROM flights WHERE isfinite(x) ORDER BY x", data_dir)
+    return ordered.x.to_numpy()
 
 
 def assert_near_quartiles(estimates, ordered: np.ndarray, rank_error: float) -> None:
@@ -38,7 +39,8 @@ def test_approximate_fences(spark, data_dir):
 
 
 def test_approximate_route_quartiles(spark, data_dir):
-    by_route = brute.filtered_flights(data_dir).dropna(subset="delay_minutes").groupby(["departure_city", "arrival_city"])
+    flights = brute.filtered_flights(data_dir).dropna(subset="delay_minutes")
+    by_route = flights.groupby(["departure_city", "arrival_city"])
     delays = {cities: np.sort(rows.delay_minutes) for cities, rows in by_route if len(rows) >= 3}
 
     rows = routes.approx_route_delay_quartiles(spark, data_dir).collect()

@@ -44,7 +44,8 @@ def assert_contents_are_true(store: TableStore, contents: str, data_dir: str) ->
     jobs = available_jobs()
     for entry in store.read(contents).collect():
         table = store.read(entry.table_name)
-        revenue = next((name for name in ("revenue_usd", "total_revenue", "sum_revenue") if name in table.columns), "NULL")
+        revenues = (name for name in ("revenue_usd", "total_revenue", "sum_revenue") if name in table.columns)
+        revenue = next(revenues, "NULL")
         assert entry[1:] == approx(tuple(table.selectExpr("count(*)", f"sum({revenue})").first()))
         if statement := statement_of(jobs[entry.table_name]):
             assert_matches_sql(table.select(*database(data_dir).sql(statement).columns), statement, data_dir)
@@ -54,7 +55,8 @@ def assert_contents_are_true(store: TableStore, contents: str, data_dir: str) ->
 
 def test_dashboard_refresh(refreshed, awkward_dir, tmp_path):
     assert refreshed.read("dashboard_contents").count() == 18
-    assert_contents_are_true(refreshed, "dashboard_contents", imported_as_flights(refreshed, awkward_dir, tmp_path / "in"))
+    flights_dir = imported_as_flights(refreshed, awkward_dir, tmp_path / "in")
+    assert_contents_are_true(refreshed, "dashboard_contents", flights_dir)
     for per_flight in ("segmented_flights", "ols_residuals", "classifier_scores"):
         assert refreshed.read(per_flight).count() == refreshed.read(CLEANED_TABLE).count()
 
@@ -103,11 +105,14 @@ def test_each_section_takes_its_settings(spark, refreshed, awkward_dir, section,
 
 
 def test_a_first_request_prepares_the_flights(spark, awkward_dir, tmp_path):
-    assert_matches_sql(dashboard.analysis_on_request(spark, awkward_dir, output_dir=tmp_path), OVERVIEW_KPIS, awkward_dir)
+    answer = dashboard.analysis_on_request(spark, awkward_dir, output_dir=tmp_path)
+    assert_matches_sql(answer, OVERVIEW_KPIS, awkward_dir)
     assert TableStore(spark, tmp_path).has(CLEANED_TABLE)
 
 
-@pytest.mark.parametrize(("settings", "complaint"), [({"section": "news"}, "Unknown section"), ({"k": 3}, "no setting k")])
+@pytest.mark.parametrize(
+    ("settings", "complaint"), [({"section": "news"}, "Unknown section"), ({"k": 3}, "no setting k")]
+)
 def test_bad_requests_are_refused(spark, settings, complaint):
     with pytest.raises(ValueError, match=complaint):
         dashboard.analysis_on_request(spark, "unread", **settings)

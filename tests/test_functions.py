@@ -37,7 +37,8 @@ def evaluate(spark):
     [
         ("int", {" +7 ": 7, "-2147483648": -(2**31), "007": 7}, ["2147483648", "7.0", "1e3", "٣", "7\n", "", "\t7"]),
         ("double", {"1.25E+04": 12500.0, ".5": 0.5, " 7. ": 7.0}, ["NaN", "inf", "1e999", "1,000", "1d", "0x1p3", "."]),
-        ("date", {"2024-02-29": date(2024, 2, 29)}, ["2025-02-29", "2025-3-04", "2025-03-04 ", "2025-03-04T00", "0000-01-01"]),
+        ("date", {"2024-02-29": date(2024, 2, 29)}, ["2025-02-29", "0000-01-01"]),
+        ("date", {"2025-03-04": date(2025, 3, 4)}, ["2025-3-04", "2025-03-04 ", "2025-03-04T00"]),
     ],
 )
 def test_only_plainly_written_values_are_converted(evaluate, data_type, accepted, refused):
@@ -91,7 +92,9 @@ def test_chi_square_tails_are_ordered_however_tiny():
     assert -math.inf < tails[0] < tails[1] < tails[2] < -3000
 
 
-@pytest.mark.parametrize(("df", "critical"), [(1, 12.70620474), (10, 2.228138852), (120, 1.979930405), (10**11, 1.959963985)])
+@pytest.mark.parametrize(
+    ("df", "critical"), [(1, 12.70620474), (10, 2.228138852), (120, 1.979930405), (10**11, 1.959963985)]
+)
 def test_t_critical_values(df, critical):
     assert distributions.t_critical_value(df) == approx(critical, rel=1e-8)
 
@@ -101,14 +104,17 @@ def test_t_tail_is_the_integral_of_its_density(statistic, df):
     assert distributions.t_two_sided_tail(statistic, df) == approx(brute.t_tail(statistic, df), abs=1e-9)
 
 
-@pytest.mark.parametrize(("degrees", "critical"), [((5, 20), 2.710889837), ((4, 10), 3.478049691), ((5, 10**10), 2.214099539)])
+@pytest.mark.parametrize(
+    ("degrees", "critical"), [((5, 20), 2.710889837), ((4, 10), 3.478049691), ((5, 10**10), 2.214099539)]
+)
 def test_f_critical_values(degrees, critical):
     assert distributions.f_tail(critical, *degrees) == approx(0.05, rel=1e-7)
 
 
 def test_omnibus_statistic_of_normal_samples_is_chi_square():
     samples = brute.standardise(np.random.default_rng(0).normal(size=(300, 8000)))
-    statistics = [distributions.normality_omnibus(300, *shape) for shape in zip((samples**3).mean(0), (samples**4).mean(0))]
+    shapes = zip((samples**3).mean(axis=0), (samples**4).mean(axis=0))
+    statistics = [distributions.normality_omnibus(300, *shape) for shape in shapes]
     assert np.mean(statistics) == approx(2, abs=0.08)
     assert math.isnan(distributions.normality_omnibus(7, 0.1, 3.0))
 

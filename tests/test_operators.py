@@ -62,8 +62,8 @@ def test_quartiles_interpolate_and_skip_what_is_not_a_number(spark):
 
 
 def test_fences_are_those_of_the_filled_column(spark):
-    dice = np.random.default_rng(2)
-    columns = pd.DataFrame({f"x{present}": np.where(np.arange(14) < present, dice.normal(size=14), np.nan) for present in range(1, 15)})
+    complete = pd.DataFrame(np.random.default_rng(2).normal(size=(14, 14))).add_prefix("x")
+    columns = complete.where(np.tri(14, dtype=bool))
 
     repairs = learn_repairs(spark.createDataFrame(columns), list(columns), clipped=list(columns))
 
@@ -100,7 +100,8 @@ def test_pair_counts_outgrow_a_bigint(spark):
 
 def test_block_sums_are_merged_on_the_executors_when_they_are_large(spark, monkeypatch):
     monkeypatch.setattr(blocks, "MAX_COLLECTED_BYTES", 1)
-    with blocks.row_blocks(spark.range(50_000, numPartitions=40).selectExpr("id", "NULL AS gap"), ["id", "gap"]) as cached:
+    table = spark.range(50_000, numPartitions=40).selectExpr("id", "NULL AS gap")
+    with blocks.row_blocks(table, ["id", "gap"]) as cached:
         totals = cached.total(lambda rows: np.array([[rows[:, 0].sum()], [np.isnan(rows).sum()]]))
     assert totals.tolist() == [[50_000 * 49_999 / 2], [50_000]]
 
@@ -149,6 +150,7 @@ def test_only_small_tables_are_fetched(spark, monkeypatch):
     assert small_tables.fetch_if_small(spark.range(3), max_rows=3) == [(0,), (1,), (2,)]
     assert small_tables.fetch_if_small(spark.range(4), max_rows=3) is None
     assert small_tables.fetch_if_small(spark.range(1).selectExpr("repeat('x', 101) AS note"), max_rows=3) is None
+    assert small_tables.fetch_if_small(spark.range(1).selectExpr("repeat('x', 99)"), max_rows=3) == [("x" * 99,)]
 
 
 def test_summaries_take_user_aggregates_and_a_rule_for_null_keys(spark):

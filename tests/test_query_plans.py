@@ -26,7 +26,8 @@ def test_scans_read_only_what_they_need_and_filter_early(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    "job", [labelling.label_flights, labelling.reference_coding, quality.outlier_flights, delay_prediction.stratified_split]
+    "job",
+    [labelling.label_flights, labelling.reference_coding, quality.outlier_flights, delay_prediction.stratified_split],
 )
 def test_per_flight_results_need_neither_shuffle_nor_python(spark, sample_dir, job):
     assert not re.search("Exchange|Python|Arrow", physical_plan(job(spark, sample_dir)))
@@ -37,7 +38,9 @@ def test_whole_table_orders_do_not_pass_through_one_task(spark, sample_dir, job)
     assert "SinglePartition" not in physical_plan(job(spark, sample_dir))
 
 
-@pytest.mark.parametrize("job", [overview.top_routes_by_revenue, network.top_routes_by_flights, quality.first_rows_preview])
+@pytest.mark.parametrize(
+    "job", [overview.top_routes_by_revenue, network.top_routes_by_flights, quality.first_rows_preview]
+)
 def test_short_lists_do_not_sort_their_table(spark, sample_dir, job):
     plan = physical_plan(job(spark, sample_dir))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

@@ -111,6 +111,12 @@ def test_report_regression_uses_complete_cases(spark, data_dir, tmp_path):
 
     assert_same_rows(table.collect(), expected, tolerance=1e-7)
     assert tuple(TableStore(spark, tmp_path).read("revenue_regression_rows").first()) == (len(read), len(read) - n, n)
+    variance = [
+        ("Model", 4, model_ss, model_ss / 4, model_ss / 4 / mse, 0.0),
+        ("Error", n - 5, error_ss, mse, None, None),
+        ("Corrected Total", n - 1, n * actual.var(), None, None, None),
+    ]
+    assert_same_rows(revenue_models.revenue_variance_table(spark, data_dir).collect(), variance)
 
 
 def test_routes_against_the_model(spark, data_dir):

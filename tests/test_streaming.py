@@ -16,7 +16,15 @@ from skyledger.plans.prepared_sql import PREPARE_NEW_FLIGHTS
 from skyledger.schema import EXPORT_HEADER, MEASURES
 from skyledger.sources import tables
 from skyledger.sources.store import TableStore
-from skyledger.streaming import corrections, corrections_sql, csv_ingest, current_records, monitors, monitors_sql, scoring
+from skyledger.streaming import (
+    corrections,
+    corrections_sql,
+    csv_ingest,
+    current_records,
+    monitors,
+    monitors_sql,
+    scoring,
+)
 from skyledger.streaming.csv_ingest_sql import STREAM_CSV_INGEST
 from skyledger.streaming.runner import STATE_SETTINGS
 from tests.support import brute_force as brute
