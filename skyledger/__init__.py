@@ -1,8 +1,15 @@
 """Airline flight analytics on Apache Spark.
 
-``functions`` holds column expressions, ``sources`` readers and the table store, ``operators`` the
-general DataFrame operators, ``plans`` the batch jobs over flights, and ``streaming`` the jobs that
-follow the live feed.
+Each package builds only on those before it: ``functions`` holds column expressions, ``storage`` the table store and
+checkpoints, ``operators`` general DataFrame operators, ``sources`` the readers, ``plans`` the batch jobs over
+flights, and ``streaming`` the jobs that follow the live feed.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run in tasks travel with their job, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -14,15 +14,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel, cloudpickle
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-import skyledger
 from skyledger.functions.literals import quoted
 
-# Task functions travel with the job, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(skyledger)
-
 ROWS_PER_BLOCK = 8192
 
 # Per-task sums are added up on the executors, this many at a time, until they fit the byte limit.

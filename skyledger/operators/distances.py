@@ -18,11 +18,9 @@ from skyledger.functions.literals import number, quoted
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """A matrix with a row per point and a column per centre."""
     total = np.zeros((len(centres), len(points)))
-    shared = np.zeros_like(total)
-    for values, coordinates in zip(points.T, centres.T):
-        squares = (values - coordinates[:, None]) ** 2
-        total += np.fmax(squares, 0)
-        shared += squares >= 0
+    for values, coordinates in zip(np.ascontiguousarray(points.T), centres.T):
+        total += np.fmax((values - coordinates[:, None]) ** 2, 0)
+    shared = (1.0 - np.isnan(centres)) @ (1.0 - np.isnan(points)).T
     return np.divide(total * points.shape[1], shared, out=np.full_like(total, np.inf), where=shared > 0).T
 
 
@@ -30,10 +28,11 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The index of each point's nearest centre, the smallest on ties."""
     if np.isnan(points.sum() + centres.sum()):
         return squared_distances(points, centres).argmin(axis=1)
-    # Without gaps, distances less that to the first centre are a single matrix product.
-    offsets = centres - centres[0]
+    # Without gaps, distances less that to a point amid the centres are a single matrix product.
+    middle = np.sort(centres, axis=0)[len(centres) // 2]
+    offsets = centres - middle
     advantage = points @ offsets.T
-    advantage -= (offsets * (centres + centres[0]) / 2).sum(axis=1)
+    advantage -= (offsets * (centres + middle) / 2).sum(axis=1)
     return advantage.argmax(axis=1)
 
 

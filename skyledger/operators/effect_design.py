@@ -19,7 +19,7 @@ from skyledger.functions.values import linear_combination
 from skyledger.operators.columns import complete_cases, is_complete_sql, stack_columns, with_finite_values
 from skyledger.operators.small_tables import fetch_if_small
 from skyledger.operators.summaries import summarise
-from skyledger.sources.workspace import checkpoint
+from skyledger.storage.workspace import checkpoint
 
 # The information matrix grows with the square of this.
 MAX_LEVELS = 1000

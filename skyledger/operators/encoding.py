@@ -13,7 +13,7 @@ from skyledger.operators.columns import complete_cases, stack_columns
 from skyledger.operators.lookups import attach_lookup
 from skyledger.operators.ordering import with_position
 from skyledger.operators.small_tables import fetch_if_small, inline_table
-from skyledger.sources.workspace import checkpoint
+from skyledger.storage.workspace import checkpoint
 
 CODE_SUFFIX = "_enc"
 

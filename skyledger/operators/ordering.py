@@ -13,7 +13,7 @@ from skyledger.functions.literals import constant, quoted
 from skyledger.operators.columns import complete_cases
 from skyledger.operators.summaries import summarise
 from skyledger.settings import require_positive
-from skyledger.sources.workspace import checkpoint
+from skyledger.storage.workspace import checkpoint
 
 _SLICE = "_slice"
 

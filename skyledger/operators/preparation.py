@@ -15,7 +15,7 @@ from skyledger.operators.repairs import Repair, apply_repairs, learn_repairs
 from skyledger.operators.scaling import Scale, learn_scales, scale_figures
 from skyledger.operators.small_tables import inline_table
 from skyledger.operators.summaries import summarise_columns
-from skyledger.sources.store import TableStore
+from skyledger.storage.store import TableStore
 
 PARAMETER_TABLE = "preparation_parameters"
 CODE_TABLE = "category_codes"

@@ -22,7 +22,9 @@ from skyledger.operators.summaries import summarise, summarise_columns
 
 CORESET_ROWS = 8192
 
-_MAX_RESTART_ITERATIONS = 100
+_MOVES_PER_RESTART = 3
+_MAX_ITERATIONS = 100
+_SETTLED_SHARE = 0.002
 
 
 @dataclass(frozen=True)
@@ -46,41 +48,48 @@ class Coreset:
         return cls._fetch(distinct.orderBy(F.desc("_copies"), *map(quoted, features)).limit(CORESET_ROWS))
 
     def restart(self, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
-        """One run of greedy k-means++ and Lloyd's iterations: its sum of squares and its centres."""
-        centres, labels = self._spread_centres(k, random), None
-        is_present = ~np.isnan(self.points)
-        weighted = np.hstack([is_present, np.nan_to_num(self.points)]) * self.weights[:, None]
-        for _ in range(_MAX_RESTART_ITERATIONS):
-            labels, before = nearest(self.points, centres), labels
-            if np.array_equal(labels, before):
-                break
-            counts, sums = np.hsplit((labels == np.arange(k)[:, None]) @ weighted, 2)
-            centres = self.refill(np.divide(sums, counts, out=np.full_like(sums, np.nan), where=counts > 0))
-        return float(self.weights @ self._gaps(centres).min(axis=1)), centres
+        """One run from a k-means++ start: its sum of squares and its centres.
+
+        Lloyd's iterations cannot take a centre far, so the run then tries moving single centres to badly served
+        points. That finds the best solution far more often than further fresh starts would.
+        """
+        centres = self.points[:0]
+        for _ in range(k):
+            centres = self._with_another_centre(centres, random)
+        best = self._settle(centres)
+        for _ in range(_MOVES_PER_RESTART):
+            moved = np.delete(self._with_another_centre(best[1], random), random.integers(k), axis=0)
+            best = min(best, self._settle(moved), key=lambda outcome: outcome[0])
+        return best
 
     def refill(self, centres: np.ndarray) -> np.ndarray:
         """Move the centres of empty clusters, which are all NaN, to the worst-served points."""
         filled = centres.copy()
         for empty in np.flatnonzero(np.isnan(centres).all(axis=1)):
-            filled[empty] = self.points[self._gaps(filled).min(axis=1).argmax()]
+            filled[empty] = self.points[self._gaps(filled).argmax()]
         return filled
 
-    def _spread_centres(self, k: int, random: np.random.Generator) -> np.ndarray:
-        chosen: list[int] = []
-        gaps = np.full(len(self.points), np.inf)
-        while len(chosen) < k:
-            odds = self.weights * gaps
-            if not 0 < odds.sum() < np.inf:
-                odds = self.weights * ~np.isin(np.arange(len(odds)), chosen)
-            candidates = random.choice(len(odds), size=2 + int(np.log(k)) if chosen else 1, p=odds / odds.sum())
-            outcomes = np.minimum(gaps[:, None], self._gaps(self.points[candidates]))
-            best = (self.weights @ outcomes).argmin()
-            chosen.append(candidates[best])
-            gaps = outcomes[:, best]
-        return self.points[chosen]
+    def _with_another_centre(self, centres: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """Add a point drawn in proportion to its squared distance; points out of all reach come first."""
+        gaps = self._gaps(centres)
+        odds = self.weights * (np.isinf(gaps) if np.isinf(gaps).any() else gaps)
+        chosen = random.choice(len(odds), p=odds / odds.sum() if odds.any() else None)
+        return np.vstack([centres, self.points[chosen]])
+
+    def _settle(self, centres: np.ndarray) -> tuple[float, np.ndarray]:
+        weighted = np.hstack([~np.isnan(self.points), np.nan_to_num(self.points)]) * self.weights[:, None]
+        labels = np.full(len(self.points), -1)
+        for _ in range(_MAX_ITERATIONS):
+            labels, before = nearest(self.points, centres), labels
+            if np.mean(labels != before) <= _SETTLED_SHARE:
+                break
+            counts, sums = np.hsplit((labels == np.arange(len(centres))[:, None]) @ weighted, 2)
+            centres = self.refill(np.divide(sums, counts, out=np.full_like(sums, np.nan), where=counts > 0))
+        return float(self.weights @ self._gaps(centres)), centres
 
     def _gaps(self, centres: np.ndarray) -> np.ndarray:
-        return squared_distances(self.points, centres)
+        """Each point's squared distance to its nearest centre."""
+        return squared_distances(self.points, centres).min(axis=1, initial=np.inf)
 
     @classmethod
     def _fetch(cls, weighted_points: DataFrame) -> Coreset:

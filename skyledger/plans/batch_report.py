@@ -19,8 +19,8 @@ from skyledger.plans.routes import departures_by_role, publish_route_summary
 from skyledger.plans.treatments import as_filtered
 from skyledger.schema import ROW_KEY
 from skyledger.sources.csv_lines import read_export_lines
-from skyledger.sources.store import TableStore
 from skyledger.sources.tables import read_table
+from skyledger.storage.store import TableStore
 
 # The contents list the tables that the data alone decides, and leave out listings, samples and searched models.
 LISTED_TABLES = (

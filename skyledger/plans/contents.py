@@ -11,7 +11,7 @@ from skyledger.concurrency import run_together
 from skyledger.functions.literals import text
 from skyledger.operators.small_tables import inline_table
 from skyledger.operators.summaries import summarise
-from skyledger.sources.store import TableStore
+from skyledger.storage.store import TableStore
 
 # A table's control total is the sum of the first of these columns that it has.
 _REVENUE_COLUMNS = ("revenue_usd", "total_revenue", "sum_revenue")

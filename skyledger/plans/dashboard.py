@@ -19,8 +19,8 @@ from skyledger.plans.revenue_models import publish_regression
 from skyledger.plans.segments import publish_segments
 from skyledger.settings import require_choice, settings_of
 from skyledger.sources.csv_lines import read_export_lines
-from skyledger.sources.store import TableStore
 from skyledger.sources.tables import read_flights
+from skyledger.storage.store import TableStore
 
 # Each function stores its section's tables and returns them, the main one first. Its keyword-only parameters
 # are the section's settings.

@@ -15,7 +15,7 @@ from skyledger.operators.effect_models import EffectFitter, EffectModel, effect_
 from skyledger.plans.treatments import read_filtered
 from skyledger.schema import MODEL_CLASSES
 from skyledger.settings import require_probability
-from skyledger.sources.store import TableStore
+from skyledger.storage.store import TableStore
 
 NUMERIC_EFFECTS = ("flight_duration_minutes", "passengers")
 

@@ -23,8 +23,8 @@ from skyledger.plans.delay_screening import class_report
 from skyledger.plans.treatments import read_cleaned, with_delay_flag
 from skyledger.schema import CODED_PREDICTORS, DEFAULT_SEED, ROW_KEY, STATUS_CLASSES
 from skyledger.settings import require_between, require_choice, require_positive
-from skyledger.sources.store import TableStore
 from skyledger.sources.tables import read_flights
+from skyledger.storage.store import TableStore
 
 # What the dashboard lets its users choose from, and what it chooses for them.
 PREDICTORS = (

@@ -9,7 +9,7 @@ from skyledger.operators.lookups import attach_lookup
 from skyledger.operators.summaries import summarise
 from skyledger.plans.treatments import read_filtered
 from skyledger.schema import ROW_KEY
-from skyledger.sources.store import TableStore
+from skyledger.storage.store import TableStore
 
 _PROFILE_FIGURES = {
     "avg_revenue": "avg(revenue_usd)",

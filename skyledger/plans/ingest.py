@@ -8,11 +8,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.concurrency import run_together
 from skyledger.schema import EXPORT_HEADER, RECORD_TYPES, ROW_KEY
 from skyledger.sources.csv_guessing import GuessedSchema
 from skyledger.sources.csv_import import CsvLayout
 from skyledger.sources.csv_lines import read_export_lines, with_row_numbers
-from skyledger.sources.store import TableSource, TableStore
+from skyledger.storage.store import TableSource, TableStore
 
 logger = logging.getLogger(__name__)
 
@@ -30,7 +31,8 @@ def import_flights_csv(
     A line is a record if it has the 21 fields under RFC 4180 quoting; fields map by position, and one that is
     empty or does not fit its type is null. The word None is a delay category unless ``null_tokens`` lists it.
 
-    Stores ``imported_flights``, ``quarantined_lines`` and ``header_differences``.
+    Stores ``imported_flights``; the other non-blank lines and unexpected headers as ``quarantined_lines``; and the
+    names that differ in those headers as ``header_differences``.
     """
     lines = read_export_lines(spark, data_dir)
     records = replace(EXPORT_LAYOUT, null_tokens=null_tokens).records(lines)
@@ -71,13 +73,11 @@ def publish_import(lines: DataFrame, store: TableStore) -> DataFrame:
 
 
 def _store_import(lines: DataFrame, name: str, records: TableSource, store: TableStore) -> DataFrame:
-    stored = store.replace_all(
-        {
-            name: records,
-            "quarantined_lines": EXPORT_LAYOUT.faults(lines).where("reason NOT IN ('unexpected_header', 'blank')"),
-            "header_differences": EXPORT_LAYOUT.header_differences(lines),
-        }
-    )
-    if not stored["header_differences"].isEmpty():
+    stored, _ = run_together(store.spark, lambda: store.replace(name, records), lambda: _store_faults(lines, store))
+    return stored
+
+
+def _store_faults(lines: DataFrame, store: TableStore) -> None:
+    quarantined = store.replace("quarantined_lines", EXPORT_LAYOUT.faults(lines).where("reason <> 'blank'"))
+    if not store.replace("header_differences", EXPORT_LAYOUT.header_differences(quarantined)).isEmpty():
         logger.warning("Some CSV headers differ from the expected names; see header_differences in %s.", store.root)
-    return stored[name]

@@ -18,9 +18,9 @@ from skyledger.operators.ordering import top_rows, with_position
 from skyledger.operators.summaries import summarise
 from skyledger.plans.treatments import read_cleaned
 from skyledger.schema import CITY_PAIR, ROUTE_SEPARATOR
-from skyledger.sources.store import TableStore
 from skyledger.sources.tables import read_flights, read_table
-from skyledger.sources.workspace import checkpoint
+from skyledger.storage.store import TableStore
+from skyledger.storage.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 

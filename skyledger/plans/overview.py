@@ -15,8 +15,8 @@ from skyledger.operators.ordering import top_rows
 from skyledger.operators.summaries import summarise, value_counts
 from skyledger.plans.treatments import read_cleaned
 from skyledger.schema import MEASURES
-from skyledger.sources.store import TableStore
 from skyledger.sources.tables import read_flights
+from skyledger.storage.store import TableStore
 
 TOP_ROUTES = 10
 

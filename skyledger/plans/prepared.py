@@ -11,8 +11,8 @@ from skyledger.operators.scaling import apply_scales, scaled_names
 from skyledger.operators.summaries import summarise_columns
 from skyledger.plans.treatments import as_cleaned, as_loaded, learn_cleaning, read_filtered
 from skyledger.schema import CATEGORIES, MEASURES, MESSAGE_KEY, RECORD_COLUMNS, ROW_KEY
-from skyledger.sources.store import TableStore
 from skyledger.sources.tables import read_flights, read_table
+from skyledger.storage.store import TableStore
 
 CLEANED_TABLE = "prepare_imputed"
 FILTERED_TABLE = "prepare_filtered"

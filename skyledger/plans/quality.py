@@ -16,8 +16,8 @@ from skyledger.operators.summaries import summarise
 from skyledger.plans.treatments import as_loaded
 from skyledger.schema import LONG_TAILED_MEASURES, MEASURES, ROW_KEY
 from skyledger.settings import require_choice, require_positive, require_probability
-from skyledger.sources.store import TableStore
 from skyledger.sources.tables import read_flights
+from skyledger.storage.store import TableStore
 
 CHARTED_MEASURES = ("revenue_usd", "delay_minutes", "customer_rating", "passengers")
 HISTOGRAM_BINS = 25

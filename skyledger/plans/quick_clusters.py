@@ -17,7 +17,7 @@ from skyledger.operators.summaries import summarise
 from skyledger.plans.treatments import read_filtered
 from skyledger.schema import DEFAULT_SEED, ROW_KEY
 from skyledger.settings import require_positive
-from skyledger.sources.store import TableStore
+from skyledger.storage.store import TableStore
 
 FEATURES = ("revenue_usd", "passengers", "delay_minutes", "fuel_consumption_liters", "customer_rating")
 CLUSTERS = 4

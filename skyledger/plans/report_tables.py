@@ -21,7 +21,7 @@ from skyledger.plans.labelling import DELAY_LABEL, STATUS_LABEL
 from skyledger.plans.treatments import read_filtered
 from skyledger.schema import DEFAULT_SEED, MEASURES, ROW_KEY
 from skyledger.settings import require_choice, require_positive
-from skyledger.sources.store import TableStore
+from skyledger.storage.store import TableStore
 
 SUMMARY_MEASURES = ("delay_minutes", "revenue_usd", "passengers", "customer_rating")
 

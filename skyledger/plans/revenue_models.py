@@ -21,7 +21,7 @@ from skyledger.operators.small_tables import inline_table
 from skyledger.plans.treatments import read_cleaned, read_filtered
 from skyledger.schema import CODED_PREDICTORS, ROW_KEY
 from skyledger.settings import require_choice, require_positive
-from skyledger.sources.store import TableStore
+from skyledger.storage.store import TableStore
 
 logger = logging.getLogger(__name__)
 

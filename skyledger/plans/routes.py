@@ -18,9 +18,9 @@ from skyledger.plans.revenue_models import fit_report_model
 from skyledger.plans.treatments import read_filtered
 from skyledger.schema import CITY_PAIR, MIN_ROUTE_FLIGHTS
 from skyledger.settings import require_probability
-from skyledger.sources.store import TableStore
 from skyledger.sources.tables import read_table
-from skyledger.sources.workspace import checkpoint
+from skyledger.storage.store import TableStore
+from skyledger.storage.workspace import checkpoint
 
 LISTED_ROUTES = 15
 HUB_ROLE = "Hub"

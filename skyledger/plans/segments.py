@@ -17,7 +17,7 @@ from skyledger.operators.small_tables import inline_table
 from skyledger.plans.treatments import read_cleaned
 from skyledger.schema import CATEGORIES, DEFAULT_SEED, ROW_KEY
 from skyledger.settings import require_between, require_choice, require_positive
-from skyledger.sources.store import TableStore
+from skyledger.storage.store import TableStore
 
 FEATURES = (
     "revenue_usd",

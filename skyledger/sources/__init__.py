@@ -1 +1 @@
-"""Where tables come from and where results go."""
+"""Readers of the input tables and of the CSV export."""

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.csv_fields import unescape_sql
-from skyledger.functions.literals import quoted, text
+from skyledger.functions.literals import constant, quoted, text
 from skyledger.functions.values import DECIMAL_PATTERN, INTEGER_PATTERN, strict_cast_sql
 from skyledger.operators.lookups import attach_lookup
 from skyledger.operators.small_tables import fetch_if_small
 from skyledger.operators.summaries import summarise
 from skyledger.sources.csv_import import with_fields
-from skyledger.sources.workspace import checkpoint
+from skyledger.storage.workspace import checkpoint
 
 MAX_COLUMNS = 5000
 
@@ -82,14 +82,13 @@ class GuessedSchema:
     def records(self) -> DataFrame:
         """The records of all files in one table, under types that fit all of them.
 
-        Fields are matched across files by name, in lower case and with ``_`` for anything but letters
-        and digits. A column that a file lacks is null for its records.
+        Names are put in lower case, with ``_`` for anything but letters and digits. A field with one of the usual
+        names goes to that column wherever it stands; any other is taken for a misspelling of the name that is usual
+        in its place. A column that a file lacks is null for its records.
         """
-        named = self._with_storable_names()
+        named = self._with_table_names()
         merged = summarise(named, ["name"], place="min(place)", fits="coalesce(bit_and(fits), 0)")
-        columns = fetch_if_small(merged.select("place", "name", "fits"), MAX_COLUMNS)
-        if columns is None:
-            raise ValueError(f"The CSV headers name over {MAX_COLUMNS} columns, or one name is too long.")
+        columns = _fetch_in_order(merged)
         files = summarise(
             named,
             ["file_id"],
@@ -97,22 +96,33 @@ class GuessedSchema:
             num_lines="max(present_count + missing_count)",
             by_name="map_from_entries(collect_list(struct(name, place)))",
         )
-        places = ", ".join(f"try_element_at(by_name, {text(column.name)})" for column in sorted(columns))
+        places = ", ".join(f"try_element_at(by_name, {text(column.name)})" for column in columns)
         layouts = checkpoint(files.selectExpr("file_id", "width", "num_lines", f"array({places or 0}) AS places"))
         rows = attach_lookup(self.lines.where("line_no > 1"), layouts, "file_id", "num_lines", "line_no")
         typed = [
             f"{_convert_sql(f'fields[places[{index}]]', column.fits)} AS {quoted(column.name)}"
-            for index, column in enumerate(sorted(columns))
+            for index, column in enumerate(columns)
         ]
         return with_fields(rows).where("size(fields) = width").selectExpr(*_LINE_KEY, *typed)
 
-    def _with_storable_names(self) -> DataFrame:
-        """A name that is empty, repeated or taken by the line key gets ``#`` and its field number."""
-        plain = F.regexp_replace(F.lower(F.trim("column_name")), r"[^\p{L}\p{N}]", "_")
-        is_repeat = F.row_number().over(Window.partitionBy("file_id", plain).orderBy("place")) > 1
-        numbered = F.concat_ws("#", plain, (F.col("place") + 1).cast("string"))
-        name = F.when(is_repeat | plain.isin("", *_LINE_KEY), numbered).otherwise(plain)
-        return self._fields.withColumn("name", name)
+    def _with_table_names(self) -> DataFrame:
+        """A name that is empty, repeated in its file or taken by the line key gets ``#`` and its field number."""
+        own_name = F.regexp_replace(F.lower(F.trim("column_name")), r"[^\p{L}\p{N}]", "_")
+        fields = self._fields.withColumn("own_name", own_name)
+        most_common = summarise(fields, ["place"], name="mode(own_name, true)")
+        usual = constant([row.name for row in _fetch_in_order(most_common)], "array<string>")
+        is_usual = F.array_contains(usual, F.col("own_name"))
+        wanted = F.when(is_usual, F.col("own_name")).otherwise(usual[F.col("place")])
+        is_repeat = F.row_number().over(Window.partitionBy("file_id", wanted).orderBy(~is_usual, "place")) > 1
+        numbered = F.concat_ws("#", wanted, (F.col("place") + 1).cast("string"))
+        return fields.withColumn("name", F.when(is_repeat | wanted.isin("", *_LINE_KEY), numbered).otherwise(wanted))
+
+
+def _fetch_in_order(columns: DataFrame) -> list[Row]:
+    fetched = fetch_if_small(columns, MAX_COLUMNS)
+    if fetched is None:
+        raise ValueError(f"The CSV headers have over {MAX_COLUMNS} fields, or names that are too long.")
+    return sorted(fetched, key=lambda column: (column.place, column.name))
 
 
 def _convert_sql(field: str, fits: int) -> str:

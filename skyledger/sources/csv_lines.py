@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from skyledger.operators.lookups import attach_lookup
 from skyledger.operators.ordering import running_totals
 from skyledger.operators.summaries import summarise
-from skyledger.sources.filesystem import join_path, matching_paths, path_exists
 from skyledger.sources.tables import FILES_PER_BATCH, read_table, stream_table
-from skyledger.sources.workspace import checkpoint
+from skyledger.storage.filesystem import join_path, matching_paths, path_exists
+from skyledger.storage.workspace import checkpoint
 
 EXPORT_NAME = "flight_csv"
 

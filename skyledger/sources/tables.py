@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.schema import RECORD_TYPES
-from skyledger.sources.filesystem import join_path, path_exists
+from skyledger.storage.filesystem import join_path, path_exists
 
 # Uncleaned tables keep the date as it was typed.
 _RAW_RECORD = ", ".join(f"{name} {kind}" for name, kind in {**RECORD_TYPES, "flight_date": "string"}.items())

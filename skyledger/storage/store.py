@@ -17,8 +17,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.concurrency import run_together
-from skyledger.sources.filesystem import join_path, matching_paths
-from skyledger.sources.workspace import fresh_folder
+from skyledger.storage.filesystem import join_path, matching_paths
+from skyledger.storage.workspace import fresh_folder
 
 logger = logging.getLogger(__name__)
 

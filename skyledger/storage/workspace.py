@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.sources.filesystem import join_path
+from skyledger.storage.filesystem import join_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -12,8 +12,8 @@ from skyledger.operators.small_tables import inline_table
 from skyledger.plans.treatments import carrying_passengers
 from skyledger.schema import CITY_PAIR, MESSAGE_KEY, MIN_ROUTE_FLIGHTS, RECORD_COLUMNS, ROW_KEY
 from skyledger.settings import require_positive
-from skyledger.sources.store import TableStore
 from skyledger.sources.tables import TABLE_SCHEMAS, read_flights, read_table, stream_table
+from skyledger.storage.store import TableStore
 from skyledger.streaming.current_records import CurrentRecords
 from skyledger.streaming.live_totals import LiveTotals
 from skyledger.streaming.runner import for_each_batch

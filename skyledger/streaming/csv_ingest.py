@@ -11,7 +11,7 @@ from skyledger.operators.small_tables import inline_table
 from skyledger.operators.summaries import summarise
 from skyledger.plans.ingest import EXPORT_LAYOUT
 from skyledger.sources.csv_lines import batch_lines, stream_export
-from skyledger.sources.store import TableStore
+from skyledger.storage.store import TableStore
 from skyledger.streaming.runner import for_each_batch
 
 RECORD_TABLE = "ingested_flights"

@@ -17,8 +17,8 @@ from skyledger.operators.columns import with_finite_values
 from skyledger.operators.lookups import broadcast_if_small
 from skyledger.operators.ordering import last_per_key
 from skyledger.schema import MESSAGE_KEY, ROW_KEY
-from skyledger.sources.store import TableStore
-from skyledger.sources.workspace import checkpoint
+from skyledger.storage.store import TableStore
+from skyledger.storage.workspace import checkpoint
 
 # After this many batches the log is folded into a new snapshot, which keeps reading cheap.
 BATCHES_PER_SNAPSHOT = 32

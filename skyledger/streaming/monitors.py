@@ -14,8 +14,9 @@ from skyledger.operators.summaries import summarise
 from skyledger.plans.quality import outlying_records
 from skyledger.plans.treatments import with_delay_flag
 from skyledger.schema import LONG_TAILED_MEASURES, MESSAGE_KEY
-from skyledger.sources.store import TableStore
 from skyledger.sources.tables import read_flights, stream_table
+from skyledger.storage.store import TableStore
+from skyledger.streaming.redeliveries import first_deliveries
 from skyledger.streaming.runner import append_to_table, for_each_batch
 
 PUNCTUALITY_TABLE = "daily_punctuality"
@@ -36,7 +37,7 @@ def stream_daily_punctuality(spark: SparkSession, data_dir: str, *, output_dir:
         "is_delayed",
     )
     days = summarise(
-        messages.dropDuplicates([MESSAGE_KEY]),
+        first_deliveries(messages),
         ["sent_day", "weather_condition"],
         num_messages="count(*)",
         avg_delay="avg(delay_minutes)",
@@ -59,5 +60,5 @@ def stream_outlier_alerts(spark: SparkSession, data_dir: str, *, output_dir: str
         rows = [(measure, *astuple(box)) for measure, box in learned.items()]
         store.replace(QUARTILE_TABLE, inline_table(spark, rows, "measure string, q1 double, median double, q3 double"))
     quartiles = {row.measure: Quartiles(row.q1, row.median, row.q3) for row in store.read(QUARTILE_TABLE).collect()}
-    alerts = outlying_records(feed, quartiles, MESSAGE_KEY).dropDuplicates([MESSAGE_KEY, "measure"])
+    alerts = first_deliveries(outlying_records(feed, quartiles, MESSAGE_KEY), [MESSAGE_KEY, "measure"])
     return append_to_table(alerts, store, ALERT_TABLE)

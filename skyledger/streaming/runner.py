@@ -1,20 +1,17 @@
-"""Run a stream until it has caught up. Its checkpoint lies in the store, so the next run resumes from there.
-
-No stream has a watermark, because no message may be dropped for being late. The state that recognises a
-redelivery therefore grows with the messages, and is kept in RocksDB and not on the executors' heaps.
-"""
+"""Run a stream until it has caught up. Its checkpoint lies in the store, so the next run resumes from there."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.sources.store import TableStore
+from skyledger.storage.store import TableStore
 
-# These apply to a stream unless its session has made another choice.
+# State grows with the messages, so it is kept off the executors' heaps unless the session has chosen otherwise.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,6 +19,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SETTINGS_LOCK = Lock()
+
 
 def append_to_table(rows: DataFrame, store: TableStore, name: str) -> DataFrame:
     """Append each row of the stream once to the Parquet table ``name``, and return the whole table."""
@@ -39,7 +38,7 @@ def for_each_batch(
 
 def _catch_up(writer: DataStreamWriter, store: TableStore, name: str) -> None:
     writer = writer.option("checkpointLocation", store.path("_checkpoints", name)).trigger(availableNow=True)
-    with _state_settings(store.spark):
+    with _SETTINGS_LOCK, _state_settings(store.spark):
         query = writer.start()
     try:
         query.awaitTermination()

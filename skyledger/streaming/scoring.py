@@ -23,8 +23,9 @@ from skyledger.plans.delay_prediction import DEFAULT_PREDICTORS, fit_delay_model
 from skyledger.plans.segments import DEFAULT_K, FEATURES
 from skyledger.plans.treatments import as_cleaned, learn_cleaning
 from skyledger.schema import DEFAULT_SEED, LONG_TAILED_MEASURES, MESSAGE_KEY, ROW_KEY
-from skyledger.sources.store import TableStore
 from skyledger.sources.tables import read_flights, stream_table
+from skyledger.storage.store import TableStore
+from skyledger.streaming.redeliveries import first_deliveries
 from skyledger.streaming.runner import append_to_table
 
 # The model itself is stored after its preparation, so its presence means that the folder is complete.
@@ -48,7 +49,7 @@ def stream_delay_scoring(spark: SparkSession, data_dir: str, *, output_dir: str
         learned.replace(MODEL_TABLE, model.table(spark))
     model = LogisticModel.from_table(learned.read(MODEL_TABLE))
     scores = with_prediction(_apply_preparation(feed, DEFAULT_PREDICTORS, learned), model)
-    once = scores.select(MESSAGE_KEY, "probability", "predicted").dropDuplicates([MESSAGE_KEY])
+    once = first_deliveries(scores.select(MESSAGE_KEY, "probability", "predicted"))
     return append_to_table(once, store, "delay_scores")
 
 
@@ -72,7 +73,7 @@ def stream_segment_assignment(spark: SparkSession, data_dir: str, *, output_dir:
         constant(centres.tolist(), "array<array<double>>")[F.col("cluster_id")].alias("centre"),
         distance_to_centre(z_scores, centres).alias("centre_distance"),
     )
-    return append_to_table(assignments.dropDuplicates([MESSAGE_KEY]), store, "segment_assignments")
+    return append_to_table(first_deliveries(assignments), store, "segment_assignments")
 
 
 def _learn_preparation(flights: DataFrame, features: Sequence[str], learned: TableStore) -> DataFrame:

@@ -7,10 +7,11 @@ import pandas as pd
 import pytest
 from pytest import approx
 
+from skyledger.operators.distances import nearest
 from skyledger.operators.kmeans import point_cloud
 from skyledger.operators.silhouette import Sweep, score_groupings
 from skyledger.plans import quick_clusters, segments
-from skyledger.sources.store import TableStore
+from skyledger.storage.store import TableStore
 from tests.support import brute_force as brute
 from tests.support import invented
 from tests.support.compare import assert_same_rows
@@ -132,6 +133,11 @@ def test_rare_rows_among_many_copies_get_their_clusters(spark):
     assert sorted(sweep.clusterings[3].sizes) == [1, 1, 99_998]
 
 
+def test_far_centres_do_not_blur_the_choice_between_near_ones():
+    centres = np.array([[-1e15], [10.0], [20.0], [1e18]])
+    assert nearest(np.array([[14.9], [15.1], [-1e15], [9e17]]), centres).tolist() == [1, 2, 0, 3]
+
+
 def test_quick_clusters_keep_flights_with_gaps(spark, data_dir, tmp_path):
     flights = brute.filtered_flights(data_dir)
     points = brute.numbers(flights, quick_clusters.FEATURES)

@@ -14,7 +14,7 @@ from skyledger.operators.effect_models import effect_fitter
 from skyledger.plans import delay_effects
 from skyledger.plans.delay_effects import NUMERIC_EFFECTS
 from skyledger.schema import MODEL_CLASSES
-from skyledger.sources.store import TableStore
+from skyledger.storage.store import TableStore
 from tests.support import brute_force as brute
 from tests.support.compare import assert_same_rows
 

@@ -12,7 +12,7 @@ from pytest import approx
 from skyledger.operators.logistic import fit_ridge_logistic
 from skyledger.plans import delay_prediction
 from skyledger.plans.delay_prediction import C_VALUES, DEFAULT_PREDICTORS, PREDICTORS
-from skyledger.sources.store import TableStore
+from skyledger.storage.store import TableStore
 from tests.support import brute_force as brute
 from tests.support import invented
 from tests.support.compare import assert_same_rows

@@ -15,7 +15,7 @@ from skyledger.plans.ingest import NUMBERED_TABLE
 from skyledger.plans.ingest_sql import IMPORT_FLIGHTS_CSV
 from skyledger.plans.overview_sql import OVERVIEW_KPIS
 from skyledger.plans.prepared import CLEANED_TABLE
-from skyledger.sources.store import TableStore
+from skyledger.storage.store import TableStore
 from tests.support.compare import assert_matches_sql, assert_same_rows, database, statement_of
 from tests.support.outage import Outage, failing_write
 

@@ -9,7 +9,7 @@ from pytest import approx
 from skyledger.operators.least_squares import fit_least_squares
 from skyledger.plans import report_tables, revenue_models, routes
 from skyledger.plans.revenue_models import DEFAULT_PREDICTORS, PREDICTORS, REPORT_PREDICTORS, TARGETS
-from skyledger.sources.store import TableStore
+from skyledger.storage.store import TableStore
 from tests.support import brute_force as brute
 from tests.support.compare import assert_same_rows
 

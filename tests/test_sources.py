@@ -12,8 +12,8 @@ import pytest
 from skyledger.plans import ingest
 from skyledger.schema import EXPORT_HEADER
 from skyledger.sources.csv_lines import read_csv_lines, with_row_numbers
-from skyledger.sources.store import TableStore
-from skyledger.sources.workspace import SHARED_FOLDER_SETTING, shared_folder
+from skyledger.storage.store import TableStore
+from skyledger.storage.workspace import SHARED_FOLDER_SETTING, shared_folder
 from tests.support.invented import csv_line, flight, write_tables
 from tests.support.outage import Outage, failing_write
 
@@ -47,7 +47,10 @@ def test_import_reports_headers_and_quarantines_what_it_cannot_load(spark, tmp_p
 
     assert [row.asDict() for row in imported.collect()] == [flight(delay_category="None", flight_date=date(2025, 3, 4))]
     assert store.read("header_differences").collect() == [(1, 2, "Date", "Day")]
-    assert store.read("quarantined_lines").collect() == [(1, 4, "too_few_fields", 1, "End of export")]
+    assert store.read("quarantined_lines").collect() == [
+        (1, 1, "unexpected_header", None, EXPORT_HEADER.replace("Date", "Day")),
+        (1, 4, "too_few_fields", 1, "End of export"),
+    ]
     assert "headers differ" in caplog.text
 
     ingest.import_flights_csv(spark, data_dir, output_dir=store.root, null_tokens=["None"])
@@ -56,17 +59,20 @@ def test_import_reports_headers_and_quarantines_what_it_cannot_load(spark, tmp_p
 
 
 def test_guessed_records_get_types_that_fit_all_files(spark, tmp_path):
-    first = ["Seats,Load_%,Day,Code,Serial", "1,2,2025-01-31,007,1", "cut"]
-    second = ["Load_%,Seats,Code,Note,Note,Serial", f'2.5, 3 ,x,"a ""b""",,{10**30}']
+    usual = ["Seats,Load_%,Day,Code,Serial", "1,2,2025-01-31,007,1", "cut"]
+    rearranged = ["Load_%,Seats,Code,Serial,Day,Note,Note", f'2.5, 3 ,x,{10**30},,"a ""b""",']
+    misspelt = ["Seats,Load pct", "4,7"]
+    data_dir = write_export(tmp_path / "in", usual, usual[:1], rearranged, misspelt)
     store = TableStore(spark, tmp_path / "out")
 
-    ingest.guess_csv_schema(spark, write_export(tmp_path / "in", first, second), output_dir=store.root)
+    ingest.guess_csv_schema(spark, data_dir, output_dir=store.root)
 
-    records = store.read("guessed_records").select("seats", "load__", "day", "code", "note", "note#5", "serial")
+    records = store.read("guessed_records").select("seats", "load__", "day", "code", "note", "note#7", "serial")
     assert [kind for _, kind in records.dtypes] == ["bigint", "double", "date", "string", "string", "string", "string"]
     assert sorted(records.collect()) == [
         (1, 2.0, date(2025, 1, 31), "007", None, None, "1"),
         (3, 2.5, None, "x", 'a "b"', None, str(10**30)),
+        (4, 7.0, None, None, None, None, None),
     ]
 
 

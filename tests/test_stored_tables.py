@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 
 from skyledger.plans import fleet, network, prepared, prepared_sql, quality, quality_sql, report_tables, routes
-from skyledger.sources.store import TableStore
+from skyledger.storage.store import TableStore
 from tests.support.compare import assert_matches_sql
 from tests.support.invented import awkward_tables, flight, numbered, write_tables
 

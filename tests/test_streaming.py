@@ -15,7 +15,7 @@ from skyledger.plans.ingest_sql import CSV_REJECTED_LINES, IMPORT_FLIGHTS_CSV
 from skyledger.plans.prepared_sql import PREPARE_NEW_FLIGHTS
 from skyledger.schema import EXPORT_HEADER, MEASURES
 from skyledger.sources import tables
-from skyledger.sources.store import TableStore
+from skyledger.storage.store import TableStore
 from skyledger.streaming import (
     corrections,
     corrections_sql,
