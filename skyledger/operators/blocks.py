@@ -18,6 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from skyledger.functions.literals import quoted
+from skyledger.storage.workspace import checkpoint
 
 ROWS_PER_BLOCK = 8192
 
@@ -48,6 +49,11 @@ class RowBlocks:
             sums = sums.repartition(partitions).mapInArrow(partial(_sum_blobs, np.asarray, zero.shape), _BLOB_SCHEMA)
         return sum((np.frombuffer(row.blob).reshape(zero.shape) for row in sums.collect()), zero)
 
+    def rewritten(self, change: Callable[[np.ndarray], np.ndarray]) -> RowBlocks:
+        """The blocks that ``change`` makes of these, as a checkpoint, so that repeated changes do not pile up."""
+        changed = self._blocks.mapInArrow(partial(_change_blobs, change, self.width), _BLOB_SCHEMA)
+        return RowBlocks(change(np.empty((0, self.width))).shape[1], checkpoint(changed), self._partitions)
+
 
 @contextmanager
 def row_blocks(df: DataFrame, columns: Sequence[str]) -> Iterator[RowBlocks]:
@@ -72,13 +78,19 @@ def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sum_blobs(summand: Summand, shape: tuple[int, ...], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = None
-    for batch in batches:
-        for blob in batch.column(0):
-            part = summand(np.frombuffer(blob.as_buffer()).reshape(shape))
-            total = part if total is None else total + part
+    for part in map(summand, _unpack(batches, shape)):
+        total = part if total is None else total + part
     if total is not None:
         yield _blob(total)
 
 
+def _change_blobs(change: Callable, width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (_blob(change(block)) for block in _unpack(batches, (-1, width)))
+
+
+def _unpack(batches: Iterable[pa.RecordBatch], shape: tuple[int, ...]) -> Iterator[np.ndarray]:
+    return (np.frombuffer(blob.as_buffer()).reshape(shape) for batch in batches for blob in batch.column(0))
+
+
 def _blob(values: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"blob": pa.array([np.asarray(values, dtype=np.float64).tobytes()], pa.binary())})

@@ -1,4 +1,4 @@
-"""The summed Euclidean distance from a row to each group of rows, without visiting the group's rows.
+"""The mean Euclidean distance from a row to each group of rows, without visiting the group's rows.
 
 Each group is cut into cells by distance and direction from its mean. A cell's moments give the exact mean and
 variance of the squared distances from any row to the cell's rows, and from those the mean plain distance follows
@@ -94,9 +94,24 @@ class Cells:
         coefficients = _distance_coefficients(totals / sizes[:, None], grouping.means.shape[1])
         return cls(grouping, np.add.reduceat(sizes, starts), places, sizes.copy(), starts, *coefficients)
 
-    def distance_sums(self, numbers: np.ndarray, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For rows in these cells: the summed distance to each group's other rows, and the row's own group."""
-        own_cell = self._place_by_number[numbers]
+    def own_and_nearest(self, block: np.ndarray, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's mean distance to the other rows of its group, and the least to any other group.
+
+        The first is NaN for a row that is alone or in none of these groups, the second infinite without another group.
+        """
+        if not len(self.group_sizes):
+            return np.full(len(block), np.nan), np.full(len(block), np.inf)
+        numbers = self.grouping.locate(block)
+        sums, own_group = self._distance_sums(numbers, products)
+        at_own_group = np.flatnonzero(numbers >= 0), own_group
+        companions, own = self.group_sizes[own_group] - 1, np.full(len(block), np.nan)
+        own[numbers >= 0] = sums[at_own_group] / np.where(companions > 0, companions, np.nan)
+        sums[at_own_group] = np.inf
+        return own, (sums / self.group_sizes).min(axis=1)
+
+    def _distance_sums(self, numbers: np.ndarray, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's summed distance to each group's other rows, and the own group of the rows that have one."""
+        own_cell, is_member = self._place_by_number[numbers], numbers >= 0
         sums, own = np.empty((len(numbers), len(self.group_sizes))), np.empty((2, len(numbers)))
         step = max(16, _PAIRS_PER_CHUNK // len(self._sizes))
         for start in range(0, len(numbers), step):
@@ -105,10 +120,11 @@ class Cells:
             blend = products[:, chunk].T @ self._blend.T
             at_own_cell = np.arange(len(square)), own_cell[chunk]
             own[:, chunk] = square[at_own_cell], blend[at_own_cell]
-            square[at_own_cell] = 0
+            square[at_own_cell] *= ~is_member[chunk]
             sums[chunk] = np.add.reduceat(_summed_distance(self._sizes, square, blend), self._group_starts, axis=1)
+        own_cell = own_cell[is_member]
         own_group = np.searchsorted(self._group_starts, own_cell, side="right") - 1
-        sums[np.arange(len(numbers)), own_group] += _summed_distance_to_others(self._sizes[own_cell], *own)
+        sums[is_member, own_group] += _summed_distance_to_others(self._sizes[own_cell], *own[:, is_member])
         return sums, own_group
 
 

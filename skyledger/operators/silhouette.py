@@ -8,7 +8,7 @@ definition.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,8 +24,9 @@ from skyledger.operators.encoding import CODE_SUFFIX, CodeBook
 from skyledger.operators.kmeans import Clustering, PointCloud
 from skyledger.operators.small_tables import inline_table
 
-# The work per row, and the table of cell moments that every task holds, grow with the groups.
-MAX_GROUPS = 5000
+# Every task holds the cells of this many groups per column at a time. Further groups take further passes, and each
+# row carries what it has found so far.
+GROUPS_PER_PASS = 1000
 
 # A mean distance below this many standard deviations is what rounding leaves between equal rows.
 _NO_DISTANCE = 1e-9
@@ -45,7 +46,8 @@ class Sweep:
         """Cluster for each count of 2 or more; counts above the number of distinct rows are left out."""
         fits = {k: fit for k, fit in points.cluster(cluster_counts, seed).items() if k in cluster_counts}
         groupings = [Grouping(np.nan_to_num(fit.means), partial(nearest, centres=fit.centres)) for fit in fits.values()]
-        return cls(fits, dict(zip(fits, _mean_silhouettes(points.blocks, groupings))))
+        sums = points.blocks.total(_scan_cells(points.blocks, groupings, points.blocks.width).scores) if fits else []
+        return cls(fits, {k: float(total / fits[k].sizes.sum()) for k, total in zip(fits, sums)})
 
     @property
     def best_k(self) -> int | None:
@@ -59,66 +61,94 @@ class Sweep:
 
 
 def score_groupings(df: DataFrame, features: Sequence[str], columns: Sequence[str], row_key: str) -> DataFrame:
-    """Sum of squares and mean silhouette of the groups that each text column forms; null is no group."""
+    """Sum of squares and mean silhouette of the groups that each text column forms; null is no group.
+
+    A column with fewer than two groups has no silhouette.
+    """
     codes = CodeBook.learn(df, columns)
-    if sum(codes.sizes.values()) > MAX_GROUPS:
-        raise ValueError(f"A silhouette over {dict(codes.sizes)} groups exceeds the limit of {MAX_GROUPS}.")
     labels = {name: F.expr(f"IF({quoted(name)} IS NULL, -1, {quoted(name + CODE_SUFFIX)})") for name in columns}
-    labellers = [partial(_column_labels, place) for place, _ in enumerate(columns, len(features))]
-    sizes = [codes.sizes[name] for name in columns]
-    with row_blocks(codes.encode(df, row_key).withColumns(labels), [*features, *columns]) as blocks:
-        totals = blocks.total(partial(_group_totals, len(features), labellers, sizes))
-        rows, groupings = [], []
-        for name, labeller, part in zip(columns, labellers, np.split(totals, np.cumsum(sizes))):
-            counts, sums, squares = part[:, 0], part[:, 1:-1], part[:, -1]
-            means = sums / np.maximum(counts, 1)[:, None]
-            wcss = max(squares.sum() - (sums * means).sum(), 0.0)
-            groupings.append(Grouping(means, labeller))
-            rows.append((name, int((counts > 0).sum()), int(counts.sum()), wcss))
-        scores = _mean_silhouettes(blocks, groupings)
-    return inline_table(df.sparkSession, [(*row, score) for row, score in zip(rows, scores)], _SCORE_SCHEMA)
-
-
-def _mean_silhouettes(blocks: RowBlocks, groupings: Sequence[Grouping]) -> list[float | None]:
-    """All groupings share the two passes. One with fewer than two groups gets None."""
-    if not groupings:
-        return []
+    sizes = {place: codes.sizes[name] for place, name in enumerate(columns, len(features))}
+    tallies, ruler = np.zeros((len(columns), 3)), None
+    with row_blocks(codes.encode(df, row_key).withColumns(labels), [*features, *columns]) as cached:
+        blocks = cached
+        for first in range(0, max(*sizes.values(), 1), GROUPS_PER_PASS):
+            if ruler is not None:
+                blocks = blocks.rewritten(ruler.with_distances)
+            spans = [_CodeSpan(place, first, min(max(n - first, 1), GROUPS_PER_PASS)) for place, n in sizes.items()]
+            groupings, tally = _describe_groups(blocks, len(features), spans)
+            ruler = _scan_cells(blocks, groupings, cached.width)
+            tallies += tally
+        sums = blocks.total(ruler.scores)
+    rows = [
+        (name, int(groups), int(size), wcss, total / size if groups > 1 else None)
+        for name, (groups, size, wcss), total in zip(columns, tallies, sums)
+    ]
+    return inline_table(df.sparkSession, rows, _SCORE_SCHEMA)
+
+
+@dataclass(frozen=True)
+class _Ruler:
+    """Measures rows against the cells of several groupings, which share its passes.
+
+    Columns of a block beyond the first ``own_columns`` carry the distances that earlier rulers have found.
+    """
+
+    cells: Sequence[Cells]
+    width: int
+    own_columns: int
+
+    def with_distances(self, block: np.ndarray) -> np.ndarray:
+        """The block with two columns per grouping: the mean distances to the own and to the nearest other group."""
+        products, carried = pair_products(row_terms(block[:, : self.width])), block[:, self.own_columns :]
+        found = np.column_stack([column for cells in self.cells for column in cells.own_and_nearest(block, products)])
+        return np.hstack([block[:, : self.own_columns], np.fmin(found, carried) if carried.size else found])
+
+    def scores(self, block: np.ndarray) -> np.ndarray:
+        """The sum of the rows' silhouettes in each grouping. A row without a group, or alone in it, adds nothing."""
+        distances = self.with_distances(block)[:, self.own_columns :]
+        within, between = distances[:, 0::2], distances[:, 1::2]
+        larger = np.maximum(within, between)
+        is_defined = np.isfinite(larger) & (larger > _NO_DISTANCE)
+        return np.divide(between - within, larger, out=np.zeros_like(larger), where=is_defined).sum(axis=0)
+
+
+@dataclass(frozen=True)
+class _CodeSpan:
+    """The ``size`` groups whose codes, in column ``place`` of a block, start at ``first``."""
+
+    place: int
+    first: int
+    size: int
+
+    def label(self, block: np.ndarray) -> np.ndarray:
+        groups = block[:, self.place].astype(np.int64) - self.first
+        return np.where((groups >= 0) & (groups < self.size), groups, -1)
+
+
+def _describe_groups(blocks: RowBlocks, width: int, spans: Sequence[_CodeSpan]) -> tuple[list[Grouping], np.ndarray]:
+    """Each span as a grouping, and its number of groups, number of rows and sum of squares."""
+    totals = blocks.total(partial(_group_totals, width, spans))
+    groupings, tallies = [], []
+    for span, part in zip(spans, np.split(totals, np.cumsum([span.size for span in spans]))):
+        counts, sums, squares = part[:, 0], part[:, 1:-1], part[:, -1]
+        means = sums / np.maximum(counts, 1)[:, None]
+        groupings.append(Grouping(means, span.label))
+        tallies.append((np.count_nonzero(counts), counts.sum(), max(squares.sum() - (sums * means).sum(), 0.0)))
+    return groupings, np.array(tallies)
+
+
+def _scan_cells(blocks: RowBlocks, groupings: Sequence[Grouping], own_columns: int) -> _Ruler:
     width = groupings[0].means.shape[1]
     moments = blocks.total(partial(_cell_moments, width, groupings))
     parts = np.split(moments, np.cumsum([grouping.num_cells for grouping in groupings]))
-    every = enumerate(map(Cells.from_moments, groupings, parts))
-    scorable = {place: cells for place, cells in every if len(cells.group_sizes) > 1}
-    totals = blocks.total(partial(_score_sums, width, list(scorable.values())))
-    means = {place: float(total / scorable[place].group_sizes.sum()) for place, total in zip(scorable, totals)}
-    return [means.get(place) for place in range(len(groupings))]
+    return _Ruler(list(map(Cells.from_moments, groupings, parts)), width, own_columns)
 
 
-def _column_labels(place: int, block: np.ndarray) -> np.ndarray:
-    return block[:, place].astype(np.int64)
-
-
-def _group_totals(width: int, labellers: Sequence[Callable], sizes: Sequence[int], block: np.ndarray) -> np.ndarray:
+def _group_totals(width: int, spans: Sequence[_CodeSpan], block: np.ndarray) -> np.ndarray:
     terms = row_terms(block[:, :width])
-    return np.vstack([sum_by(label(block), terms, size) for label, size in zip(labellers, sizes)])
+    return np.vstack([sum_by(span.label(block), terms, span.size) for span in spans])
 
 
 def _cell_moments(width: int, groupings: Sequence[Grouping], block: np.ndarray) -> np.ndarray:
     products = pair_products(row_terms(block[:, :width]))
     return np.vstack([sum_by(grouping.locate(block), products, grouping.num_cells) for grouping in groupings])
-
-
-def _score_sums(width: int, scorable: Sequence[Cells], block: np.ndarray) -> np.ndarray:
-    products = pair_products(row_terms(block[:, :width]))
-    return np.array([_score_sum(cells, cells.grouping.locate(block), products) for cells in scorable])
-
-
-def _score_sum(cells: Cells, numbers: np.ndarray, products: np.ndarray) -> float:
-    """The sum of the rows' silhouettes. A row without a group, or alone in it, adds nothing."""
-    sums, own_group = cells.distance_sums(numbers, products)
-    at_own_group, companions = (np.arange(len(numbers)), own_group), cells.group_sizes[own_group] - 1
-    within = sums[at_own_group] / np.maximum(companions, 1)
-    sums[at_own_group] = np.inf
-    between = (sums / cells.group_sizes).min(axis=1)
-    larger = np.maximum(within, between)
-    counted = (numbers >= 0) & (companions > 0) & (larger > _NO_DISTANCE)
-    return float(((between - within)[counted] / larger[counted]).sum())

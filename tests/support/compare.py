@@ -9,7 +9,7 @@ from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tests.support.invented import SCHEMAS
 
@@ -34,11 +34,16 @@ def statement_of(job: Callable) -> str | None:
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """The result has the statement's column names, types and rows."""
+    assert_rows_match_sql(result.dtypes, result.collect(), statement, data_dir)
+
+
+def assert_rows_match_sql(dtypes: list[tuple[str, str]], rows: list[Row], statement: str, data_dir: str) -> None:
+    """:func:`assert_matches_sql` for a result that has been collected."""
     with database(data_dir) as connection:
         expected = connection.sql(statement)
         types = [_SPARK_TYPES.get(str(data_type), str(data_type).lower()) for data_type in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types))
-        assert_same_rows(result.collect(), expected.fetchall())
+        assert dtypes == list(zip(expected.columns, types))
+        assert_same_rows(rows, expected.fetchall())
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:

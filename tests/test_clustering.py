@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pytest import approx
 
+from skyledger.operators import silhouette
 from skyledger.operators.distances import nearest
 from skyledger.operators.kmeans import point_cloud
 from skyledger.operators.silhouette import Sweep, score_groupings
@@ -102,6 +103,17 @@ def test_given_groupings(spark, data_dir):
         assert row.silhouette == approx(brute.silhouette(points[known], labels), abs=SILHOUETTE_TOLERANCE)
 
 
+def test_groups_beyond_one_pass_change_no_score(spark, awkward_dir, monkeypatch):
+    at_once = segments.grouping_silhouette(spark, awkward_dir).collect()
+    monkeypatch.setattr(silhouette, "GROUPS_PER_PASS", 3)
+    assert_same_rows(segments.grouping_silhouette(spark, awkward_dir).collect(), at_once)
+
+
+def test_equal_rows_in_different_groups_score_zero(spark):
+    rows = spark.range(90).selectExpr("id", "0.7D AS x", "0D AS y", "string(id % 3) AS label")
+    assert score_groupings(rows, ["x", "y"], ["label"], "id").first().silhouette == 0
+
+
 def odd_groupings():
     dice = np.random.default_rng(5)
     labels = dice.integers(3, size=600)

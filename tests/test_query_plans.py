@@ -10,6 +10,7 @@ from skyledger.operators.ordering import last_per_key
 from skyledger.plans import delay_prediction, delay_screening, labelling, network, overview, quality, report_tables
 from skyledger.plans.ingest import EXPORT_LAYOUT
 from skyledger.sources.tables import read_flights, read_table
+from skyledger.streaming.redeliveries import first_deliveries
 from tests.support.compare import physical_plan
 
 
@@ -51,6 +52,11 @@ def test_a_frequent_key_is_reduced_before_the_shuffle(spark, sample_dir):
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
 
 
+def test_redeliveries_are_thinned_before_the_shuffle(spark):
+    once = first_deliveries(spark.range(3000).selectExpr("IF(id % 3 = 0, 0, id) AS message_id"))
+    assert re.search(r"Exchange.*MapInArrow", physical_plan(once), re.DOTALL) and once.count() == 2001
+
+
 def test_each_csv_line_is_split_once(spark, sample_dir):
     plan = physical_plan(EXPORT_LAYOUT.records(read_table(spark, sample_dir, "flight_csv")))
     assert plan.count("regexp_extract_all") == 1 and "Exchange" not in plan

@@ -1,26 +1,44 @@
-"""Every job whose result SQL can state gives what DuckDB gives, on ordinary and on odd tables."""
+"""Every job runs on ordinary and on odd tables, and gives what DuckDB gives wherever SQL can state its result."""
 
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from skyledger.cli import available_jobs
-from tests.support.compare import assert_matches_sql, statement_of
+from tests.support.compare import assert_rows_match_sql, statement_of
 
 JOBS = list(available_jobs().values())
 
 
+@pytest.fixture(scope="module")
+def outcome(spark, request):
+    """A function that gives a job's columns and rows. Jobs over tiny tables mostly wait, so they run side by side."""
+
+    def run(job, data_dir):
+        result = job(spark, data_dir)
+        return result.dtypes, result.collect()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    runs = {
+        (case["job"], case["folder"]): pool.submit(run, case["job"], request.getfixturevalue(case["folder"]))
+        for case in selected
+    }
+    yield lambda job, folder: runs[job, folder].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "degenerate_dir", "empty_dir"])
 @pytest.mark.parametrize("job", [job for job in JOBS if statement_of(job)])
-def test_job_matches_its_sql(spark, request, job, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(job(spark, data_dir), statement_of(job), data_dir)
+def test_job_matches_its_sql(outcome, request, job, folder):
+    assert_rows_match_sql(*outcome(job, folder), statement_of(job), request.getfixturevalue(folder))
 
 
 @pytest.mark.parametrize("folder", ["degenerate_dir", "empty_dir"])
 @pytest.mark.parametrize("job", [job for job in JOBS if not statement_of(job)])
-def test_other_jobs_give_null_for_undefined_figures(spark, request, job, folder):
-    rows = job(spark, request.getfixturevalue(folder)).collect()
+def test_other_jobs_give_null_for_undefined_figures(outcome, job, folder):
+    _, rows = outcome(job, folder)
     assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
