@@ -22,9 +22,8 @@ from skyledger.storage.workspace import checkpoint
 
 ROWS_PER_BLOCK = 8192
 
-# Per-task sums are added up on the executors, this many at a time, until they fit the byte limit.
+# Per-task sums are added up in a tree on the executors until what is left is no larger than this.
 MAX_COLLECTED_BYTES = 64 * 2**20
-_MERGE_FAN_IN = 32
 
 _BLOB_SCHEMA = "blob binary"
 
@@ -45,7 +44,7 @@ class RowBlocks:
         sums = self._blocks.mapInArrow(partial(_sum_blobs, summand, (-1, self.width)), _BLOB_SCHEMA)
         partitions = self._partitions
         while partitions > 1 and partitions * zero.nbytes > MAX_COLLECTED_BYTES:
-            partitions = math.ceil(partitions / _MERGE_FAN_IN)
+            partitions = math.isqrt(partitions)
             sums = sums.repartition(partitions).mapInArrow(partial(_sum_blobs, np.asarray, zero.shape), _BLOB_SCHEMA)
         return sum((np.frombuffer(row.blob).reshape(zero.shape) for row in sums.collect()), zero)
 

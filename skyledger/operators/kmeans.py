@@ -26,7 +26,7 @@ RESTARTS = 10
 MAX_PASSES = 100
 
 # A clustering has settled once no more than this share of rows lies nearer to another cluster's mean.
-SETTLED_SHARE = 0.005
+SETTLED_SHARE = 0.002
 
 
 @dataclass(frozen=True)

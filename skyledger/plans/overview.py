@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.display import grouped_number, whole_dollars
 from skyledger.functions.values import month_number
 from skyledger.operators.correlation import correlation_triangle
 from skyledger.operators.ordering import top_rows
@@ -74,8 +75,8 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_overview(cleaned: DataFrame, store: TableStore) -> dict[str, DataFrame]:
-    """Store the overview section: headline figures, punctuality, and revenue by month and by aircraft."""
-    return store.replace_all(
+    """Store the overview section: headline figures, also as text, punctuality, and revenue by month and aircraft."""
+    stored = store.replace_all(
         {
             "overview_kpis": _headline_figures(cleaned),
             "on_time_counts": _by_status(cleaned),
@@ -83,6 +84,7 @@ def publish_overview(cleaned: DataFrame, store: TableStore) -> dict[str, DataFra
             "revenue_by_aircraft": _by_aircraft(cleaned).select("aircraft_type", "total_revenue"),
         }
     )
+    return {**stored, "overview_kpis_display": store.replace("overview_kpis_display", _cards(stored["overview_kpis"]))}
 
 
 def publish_statistics(cleaned: DataFrame, store: TableStore, *, routes: int = TOP_ROUTES) -> dict[str, DataFrame]:
@@ -109,6 +111,18 @@ def _headline_figures(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def _cards(figures: DataFrame) -> DataFrame:
+    return figures.withColumns(
+        {
+            "total_flights": grouped_number(F.col("total_flights")),
+            "total_revenue": whole_dollars(F.col("total_revenue")),
+            "total_passengers": grouped_number(F.col("total_passengers")),
+            "avg_rating": F.concat(grouped_number(F.col("avg_rating"), decimals=2), F.lit(" / 5")),
+            "avg_delay": grouped_number(F.col("avg_delay"), decimals=1),
+        }
+    )
+
+
 def _by_status(flights: DataFrame) -> DataFrame:
     return value_counts(flights, "on_time_status", count="num_flights")
 

@@ -27,7 +27,8 @@ PREVIEW_ROWS = 20
 def data_quality_report(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Report each column's type and missing values; NaN, infinities and bad dates count as missing.
 
-    Stores the report and the other tables of :func:`publish_quality`.
+    Stores ``data_quality_report``, and beside it ``first_rows_preview``, ``describe_measures``, ``outlier_report``,
+    ``zscore_boxplots``, ``measure_histograms`` and ``measure_densities``.
     """
     return publish_quality(read_flights(spark, data_dir), TableStore(spark, output_dir))["data_quality_report"]
 

@@ -34,6 +34,7 @@ MAX_K_RANGE = (3, 12)
 K_RANGE = (2, 8)
 DEFAULT_MAX_K = 9
 DEFAULT_K = 4
+DEFAULT_AXES = ("revenue_usd", "delay_minutes")
 
 SCATTER_CELLS_PER_DEVIATION = 10
 
@@ -52,9 +53,9 @@ def flight_segmentation(
     """Give every flight its segment, under the number of segments with the best silhouette or the given ``k``.
 
     Stores ``segmented_flights``, each count's sum of squares and silhouette in ``kmeans_sweep``, and
-    ``segment_centres`` and ``segment_profiles`` in original units.
+    ``segment_centres``, ``segment_profiles`` and ``segment_scatter`` in original units.
     """
-    _check_counts(max_k, k)
+    _check_settings(max_k, k)
     cleaned, store = read_cleaned(spark, data_dir, FEATURES), TableStore(spark, output_dir)
     stored = publish_segments(cleaned, store, max_k=max_k, k=k, seed=seed)
     return stored["segmented_flights"].select(ROW_KEY, "chosen_k", "cluster_id")
@@ -64,7 +65,7 @@ def kmeans_sweep(
     spark: SparkSession, data_dir: str, *, max_k: int = DEFAULT_MAX_K, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Give the elbow and silhouette curves from 2 to ``max_k`` segments, and mark the best silhouette."""
-    _check_counts(max_k=max_k)
+    _check_settings(max_k=max_k)
     standardised, _ = _standardise(read_cleaned(spark, data_dir, FEATURES))
     with _points(standardised) as points:
         return Sweep.run(points, range(2, max_k + 1), seed).table(spark)
@@ -72,7 +73,7 @@ def kmeans_sweep(
 
 def segment_profiles(spark: SparkSession, data_dir: str, *, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
     """Describe ``k`` segments by their size, their means in original units and their sum of squares."""
-    _check_counts(k=k)
+    _check_settings(k=k)
     standardised, scales = _standardise(read_cleaned(spark, data_dir, FEATURES))
     with _points(standardised) as points:
         return _profiles(spark, points.cluster_once(k, seed), scales)
@@ -82,9 +83,8 @@ def segment_scatter(
     spark: SparkSession,
     data_dir: str,
     *,
-    x: str = "revenue_usd",
-    y: str = "delay_minutes",
     k: int = DEFAULT_K,
+    axes: Sequence[str] = DEFAULT_AXES,
     cells_per_deviation: int = SCATTER_CELLS_PER_DEVIATION,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
@@ -92,15 +92,12 @@ def segment_scatter(
 
     All flights of a segment that fall in the same grid cell become one point at their mean, weighted by their number.
     """
-    _check_counts(k=k)
-    require_choice("axis", sorted({x, y}), FEATURES)
+    _check_settings(k=k, axes=axes)
     require_positive("cells_per_deviation", cells_per_deviation)
-    standardised, _ = _standardise(read_cleaned(spark, data_dir, FEATURES))
+    standardised, scales = _standardise(read_cleaned(spark, data_dir, FEATURES))
     with _points(standardised) as points:
         labelled = with_nearest_centre(standardised, points.features, points.cluster_once(k, seed).centres)
-    cell = [F.floor(F.col(z_score) * cells_per_deviation) for z_score in scaled_names([x, y])]
-    figures = (F.avg(x).alias("x"), F.avg(y).alias("y"), F.count("*").alias("num_rows"))
-    return labelled.groupBy("cluster_id", *cell).agg(*figures).select("cluster_id", "x", "y", "num_rows")
+    return _scatter(labelled, scales, axes, cells_per_deviation)
 
 
 def grouping_silhouette(spark: SparkSession, data_dir: str, *, columns: Sequence[str] = GIVEN_GROUPINGS) -> DataFrame:
@@ -111,19 +108,29 @@ def grouping_silhouette(spark: SparkSession, data_dir: str, *, columns: Sequence
 
 
 def publish_segments(
-    cleaned: DataFrame, store: TableStore, *, max_k: int = DEFAULT_MAX_K, k: int | None = None, seed: int = DEFAULT_SEED
+    cleaned: DataFrame,
+    store: TableStore,
+    *,
+    max_k: int = DEFAULT_MAX_K,
+    k: int | None = None,
+    axes: Sequence[str] = DEFAULT_AXES,
+    seed: int = DEFAULT_SEED,
 ) -> dict[str, DataFrame]:
-    """Store the segment section: profiles, centres in original units, the sweep's curves and the labelled flights."""
-    _check_counts(max_k, k)
+    """Store the segment section: profiles, centres, the sweep's curves, the labelled flights and their scatter.
+
+    A chosen ``k`` joins the sweep, so that it has its sum of squares and silhouette as well.
+    """
+    _check_settings(max_k, k, axes)
     spark = store.spark
     standardised, scales = _standardise(cleaned)
     with _points(standardised) as points:
-        sweep = Sweep.run(points, range(2, max_k + 1), seed)
+        sweep = Sweep.run(points, sorted({*range(2, max_k + 1), k or max_k}), seed)
         wanted = k or sweep.best_k or 1
+        # The sweep lacks a count if fewer rows differ; each distinct row is then a segment.
         chosen = sweep.clusterings.get(wanted) or points.cluster_once(wanted, seed)
     labelled = with_nearest_centre(standardised, scaled_names(FEATURES), chosen.centres)
     centres = [(cluster_id, *_in_original_units(centre, scales)) for cluster_id, centre in enumerate(chosen.centres)]
-    return store.replace_all(
+    stored = store.replace_all(
         {
             "segment_profiles": _profiles(spark, chosen, scales),
             "segment_centres": inline_table(spark, centres, f"cluster_id int, {_FEATURE_SCHEMA}"),
@@ -131,12 +138,17 @@ def publish_segments(
             "segmented_flights": labelled.select(ROW_KEY, F.lit(chosen.k).alias("chosen_k"), "cluster_id", *FEATURES),
         }
     )
+    scatter = _scatter(stored["segmented_flights"], scales, axes, SCATTER_CELLS_PER_DEVIATION)
+    return {**stored, "segment_scatter": store.replace("segment_scatter", scatter)}
 
 
-def _check_counts(max_k: int = DEFAULT_MAX_K, k: int | None = None) -> None:
+def _check_settings(max_k: int = DEFAULT_MAX_K, k: int | None = None, axes: Sequence[str] = DEFAULT_AXES) -> None:
     require_between("max_k", max_k, *MAX_K_RANGE)
     if k is not None:
         require_between("k", k, *K_RANGE)
+    require_choice("axis", axes, FEATURES)
+    if len(axes) != 2:
+        raise ValueError(f"Choose two axes, not {len(axes)}.")
 
 
 def _standardise(cleaned: DataFrame) -> tuple[DataFrame, Mapping[str, Scale]]:
@@ -156,3 +168,9 @@ def _profiles(spark: SparkSession, clustering: Clustering, scales: Mapping[str,
     clusters = enumerate(zip(clustering.sizes.tolist(), clustering.means, clustering.wcss))
     rows = [(cluster_id, size, *_in_original_units(mean, scales), wcss) for cluster_id, (size, mean, wcss) in clusters]
     return inline_table(spark, rows, f"cluster_id int, num_rows bigint, {_FEATURE_SCHEMA}, wcss double")
+
+
+def _scatter(labelled: DataFrame, scales: Mapping[str, Scale], axes: Sequence[str], resolution: int) -> DataFrame:
+    cell = [F.floor(F.expr(scales[axis].standardised_sql(axis)) * resolution) for axis in axes]
+    figures = (F.avg(axes[0]).alias("x"), F.avg(axes[1]).alias("y"), F.count("*").alias("num_rows"))
+    return labelled.groupBy("cluster_id", *cell).agg(*figures).select("cluster_id", "x", "y", "num_rows")

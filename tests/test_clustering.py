@@ -77,14 +77,16 @@ def test_profiles_are_the_means_of_their_segments(spark, data_dir):
 
 
 def test_scatter_points_add_up_to_the_profiles(spark, awkward_dir):
-    points = segments.segment_scatter(spark, awkward_dir, x="passengers", k=3, cells_per_deviation=2).toPandas()
+    axes = ("passengers", "delay_minutes")
+
+    points = segments.segment_scatter(spark, awkward_dir, k=3, axes=axes, cells_per_deviation=2).toPandas()
 
     pooled = [
         (cluster_id, rows.num_rows.sum(), *np.average(rows[["x", "y"]], axis=0, weights=rows.num_rows))
         for cluster_id, rows in points.groupby("cluster_id")
     ]
     profiles = segments.segment_profiles(spark, awkward_dir, k=3).toPandas()
-    expected = brute.numbers(profiles, ["cluster_id", "num_rows", "passengers", "delay_minutes"])
+    expected = brute.numbers(profiles, ["cluster_id", "num_rows", *axes])
     assert np.array(pooled) == approx(expected)
     assert 3 < len(points) < points.num_rows.sum() / 4
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from skyledger.plans import fleet, network, prepared, prepared_sql, quality, quality_sql, report_tables, routes
+from skyledger.plans.dashboard import analysis_on_request
 from skyledger.storage.store import TableStore
 from tests.support.compare import assert_matches_sql
 from tests.support.invented import awkward_tables, flight, numbered, write_tables
@@ -55,6 +56,13 @@ def test_punctuality_has_a_display_version(spark, tmp_path):
     assert display.collect() == [("Domestic", "La timp", "$1,234,568", "7.3", 100)]
 
 
+def test_headline_figures_have_a_display_version(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", flights=numbered([flight()] * 1200))
+    analysis_on_request(spark, data_dir, output_dir=tmp_path / "out")
+    display = TableStore(spark, tmp_path / "out" / "requests" / "overview").read("overview_kpis_display")
+    assert display.collect() == [("1,200", "$24,000,000", "120,000", "4.00 / 5", "5.0")]
+
+
 def test_route_listing_holds_the_first_ranks(spark, awkward_dir, tmp_path):
     routes.route_summary(spark, awkward_dir, output_dir=tmp_path)
     listing = TableStore(spark, tmp_path).read("route_summary_listing")
