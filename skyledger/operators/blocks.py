@@ -55,22 +55,27 @@ class RowBlocks:
 
 
 @contextmanager
-def row_blocks(df: DataFrame, columns: Sequence[str]) -> Iterator[RowBlocks]:
-    """Cache the columns as blocks for the duration of the ``with`` statement."""
+def row_blocks(df: DataFrame, columns: Sequence[str], complete_only: bool = False) -> Iterator[RowBlocks]:
+    """Cache the columns as blocks for the duration of the ``with`` statement.
+
+    ``complete_only`` leaves out rows with a null; unlike a filter, it does not make Spark derive each column twice.
+    """
     numbers = df.selectExpr(*(f"double({quoted(name)}) AS x{i}" for i, name in enumerate(columns)))
     partitions, cores = numbers.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism
     if 2 * partitions <= cores:
         numbers, partitions = numbers.repartition(cores), cores
-    blocks = numbers.mapInArrow(_pack, _BLOB_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    blocks = numbers.mapInArrow(partial(_pack, complete_only), _BLOB_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         yield RowBlocks(len(columns), blocks, partitions)
     finally:
         blocks.unpersist()
 
 
-def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(complete_only: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        if complete_only:
+            rows = rows[~np.isnan(rows).any(axis=1)]
         for start in range(0, len(rows), ROWS_PER_BLOCK):
             yield _blob(rows[start : start + ROWS_PER_BLOCK])
 

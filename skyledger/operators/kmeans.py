@@ -8,10 +8,11 @@ start, and each pass over the rows advances every model that has not settled.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -48,6 +49,13 @@ class Clustering:
         return cls(np.empty((0, width)), np.empty(0, dtype=np.int64), np.empty((0, width)), np.empty(0))
 
 
+class _Move(NamedTuple):
+    """A model's centres in the last pass and in the next."""
+
+    before: np.ndarray
+    after: np.ndarray
+
+
 @dataclass(frozen=True)
 class PointCloud:
     """The feature columns of a table, cached for repeated passes."""
@@ -61,27 +69,30 @@ class PointCloud:
         """A clustering for each k. A k above the number of distinct rows is lowered to that number."""
         coreset = Coreset.draw(self.df, self.features, self.row_key, max(cluster_counts), seed)
         possible = sorted({min(k, len(coreset.points)) for k in cluster_counts} - {0})
-        starts = best_restarts(self.df, coreset, possible, RESTARTS, seed)
-        moving = {k: (centres, centres) for k, centres in starts.items()}
+        return self._fit_all_rows(best_restarts(self.df.sparkSession, coreset, possible, RESTARTS, seed), coreset)
+
+    def cluster_once(self, k: int, seed: int) -> Clustering:
+        """``k`` clusters, or as many as there are distinct rows."""
+        return next(iter(self.cluster([k], seed).values()), Clustering.empty(len(self.features)))
+
+    def _fit_all_rows(self, starts: Mapping[int, np.ndarray], coreset: Coreset) -> dict[int, Clustering]:
+        """Lloyd's iterations. Each pass also checks the clustering before it, which stays if few rows would move."""
+        moving = {k: _Move(centres, centres) for k, centres in sorted(starts.items())}
         found: dict[int, Clustering] = {}
         for _ in range(MAX_PASSES):
             if not moving:
                 break
             totals = self.blocks.total(partial(_cluster_totals, list(moving.values())))
-            for (k, (_, centres)), part in zip(list(moving.items()), np.split(totals, np.cumsum(list(moving)))):
-                moved, sizes = part[:, 0], part[:, 1]
+            for k, part in zip(list(moving), np.split(totals, np.cumsum(list(moving)))):
+                moved, sizes, moments = part[:, 0], part[:, 1], part[:, 2:]
                 if k in found and found[k].sizes.all() and moved.sum() <= SETTLED_SHARE * sizes.sum():
                     del moving[k]
                 else:
-                    found[k] = _describe(centres, sizes, part[:, 2:])
-                    moving[k] = (centres, coreset.refill(found[k].means))
+                    found[k] = _describe(moving[k].after, sizes, moments)
+                    moving[k] = _Move(moving[k].after, coreset.refill(found[k].means))
         if moving:
-            logger.warning("K-means has not settled after %d passes for k in %s.", MAX_PASSES, sorted(moving))
-        return dict(sorted(found.items()))
-
-    def cluster_once(self, k: int, seed: int) -> Clustering:
-        """``k`` clusters, or as many as there are distinct rows."""
-        return next(iter(self.cluster([k], seed).values()), Clustering.empty(len(self.features)))
+            logger.warning("K-means has not settled after %d passes for k in %s.", MAX_PASSES, list(moving))
+        return found
 
 
 @contextmanager
@@ -91,7 +102,7 @@ def point_cloud(df: DataFrame, features: Sequence[str], row_key: str) -> Iterato
         yield PointCloud(df, features, row_key, blocks)
 
 
-def _cluster_totals(models: Sequence[tuple[np.ndarray, np.ndarray]], points: np.ndarray) -> np.ndarray:
+def _cluster_totals(models: Sequence[_Move], points: np.ndarray) -> np.ndarray:
     """Per model and cluster: rows that have just moved in, all rows, and each feature's first moments."""
     values = np.nan_to_num(points)
     moments = np.column_stack([np.ones(len(points)), ~np.isnan(points), values, values * values])

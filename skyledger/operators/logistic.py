@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from skyledger.functions.matrices import invert_symmetric
 from skyledger.functions.values import linear_combination
 from skyledger.operators.blocks import RowBlocks, row_blocks
-from skyledger.operators.columns import complete_cases
 from skyledger.operators.small_tables import inline_table
 from skyledger.settings import require_positive
 
@@ -133,8 +132,7 @@ def fit_ridge_logistic(
     for c_value in c_values:
         require_positive("C", c_value)
     terms = list(range(len(predictors) + 1))
-    rows = complete_cases(df, [label, *predictors]).withColumn("_trials", F.lit(1))
-    with row_blocks(rows, ["_trials", label, *predictors]) as blocks:
+    with row_blocks(df.withColumn("_trials", F.lit(1)), ["_trials", label, *predictors], complete_only=True) as blocks:
         data = LogisticData(blocks, _with_intercept)
         [start] = data.evaluate([np.zeros(len(terms))])
         fits = data.maximise([Objective(terms, 1 / c_value) for c_value in c_values], start)

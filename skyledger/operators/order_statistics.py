@@ -4,8 +4,9 @@ Spark's exact ``percentile`` merges all distinct values in one task. Here a firs
 values in narrow logarithmic buckets and notes each bucket's extremes. A rank is known once it is the
 first or last of its bucket, or the bucket holds one value only. Each further scan splits just the
 buckets that hide an open rank. Two scans usually do, and five are the most that 64-bit values can
-need. Only bucket totals are shuffled, their number does not depend on the number of rows, and ties
-make the search shorter.
+need; ties make the search shorter. Only bucket totals are shuffled and fetched. However many rows there
+are, that is about 300 per decade of a column's range in the first scan, and at most ``FINE_BUCKETS``
+per open rank in a later one.
 """
 
 from __future__ import annotations

@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.literals import number, quoted
@@ -101,10 +101,10 @@ class Coreset:
 
 
 def best_restarts(
-    df: DataFrame, coreset: Coreset, cluster_counts: Sequence[int], restarts: int, seed: int
+    spark: SparkSession, coreset: Coreset, cluster_counts: Sequence[int], restarts: int, seed: int
 ) -> dict[int, np.ndarray]:
     """For each k, the centres of the best of ``restarts`` runs, which are spread over Spark tasks."""
-    spark, runs = df.sparkSession, len(cluster_counts) * restarts
+    runs = len(cluster_counts) * restarts
     tasks = spark.range(runs, numPartitions=max(1, min(runs, spark.sparkContext.defaultParallelism)))
     run = partial(_run_restarts, coreset, list(cluster_counts), seed)
     outcomes = tasks.mapInArrow(run, "cost double, run bigint, k bigint, centres array<double>").collect()

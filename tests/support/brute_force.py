@@ -1,4 +1,4 @@
-"""Slow, plain versions of the models, written from their definitions over arrays in memory."""
+"""Slow, plain versions of what SQL cannot state, written from their definitions and run in memory."""
 
 from __future__ import annotations
 
@@ -24,6 +24,22 @@ def filtered_flights(data_dir: str) -> pd.DataFrame:
     return frame(f"{PREPARE_FILTERED} ORDER BY row_no", data_dir)
 
 
+def csv_fields(line: str) -> list[str] | None:
+    """The fields under RFC 4180, read one character at a time; None for bad quoting."""
+    fields, state = [""], "start"
+    for char in line:
+        if char == "," and state != "quoted":
+            fields, state = [*fields, ""], "start"
+        elif char == '"' and state in ("start", "quoted"):
+            state = "quoted" if state == "start" else "closed"
+        elif (char == '"') != (state == "closed"):
+            return None
+        else:
+            fields[-1] += char
+            state = "plain" if state in ("start", "plain") else "quoted"
+    return None if state == "quoted" else fields
+
+
 def numbers(table: pd.DataFrame, columns) -> np.ndarray:
     return table[list(columns)].astype(float).to_numpy()
 

@@ -1,4 +1,4 @@
-"""Stop a job in the middle of a write."""
+"""Stop a job in the middle of a write, or take away what its executors hold."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, SparkSession
 
 
 class Outage(Exception):
@@ -31,3 +31,12 @@ def failing_write(table: str, after: int = 0) -> Iterator[None]:
 
     with patch.object(DataFrameWriter, "parquet", write_or_fail):
         yield
+
+
+def lose_executors(spark: SparkSession) -> None:
+    """Drop every cached block and shuffle output, as the loss of all executors would."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    for rdd_id in list(context.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(rdd_id, True)
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())

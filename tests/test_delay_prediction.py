@@ -106,11 +106,12 @@ def test_coefficient_ranking(spark, data_dir, plain):
     assert_same_rows(ranking.collect(), expected, tolerance=1e-7)
 
 
-def test_penalty_keeps_separable_classes_finite(spark):
+def test_penalty_keeps_separable_classes_finite_and_incomplete_rows_are_skipped(spark):
     rows = spark.range(-20, 20).selectExpr("(id + 0.5D) / 10 AS x", "int(id >= 0) AS y")
     x = (np.arange(-20, 20) + 0.5) / 10
+    incomplete = spark.createDataFrame([(None, 1), (5.0, None)], "x double, y int")
 
-    [model] = fit_ridge_logistic(rows, "y", ["x"], [10.0])
+    [model] = fit_ridge_logistic(rows.union(incomplete), "y", ["x"], [10.0])
 
     assert (model.intercept, *model.slopes) == approx(brute.logistic(brute.with_intercept(x), x > 0, 10.0), abs=1e-6)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pytest
@@ -32,6 +33,17 @@ def evaluate(spark):
     return evaluate
 
 
+@pytest.fixture
+def split(spark):
+    """A function that maps each of some CSV lines to the text of its fields."""
+
+    def split(lines):
+        fields = spark.createDataFrame([(line,) for line in lines], "x string").withColumn("fields", split_fields("x"))
+        return dict(fields.selectExpr("x", f"transform(fields, field -> {unescape_sql('field')})").collect())
+
+    return split
+
+
 @pytest.mark.parametrize(
     ("data_type", "accepted", "refused"),
     [
@@ -62,7 +74,7 @@ def test_numbers_for_display(evaluate):
     assert evaluate(grouped_number(F.col("x"), 1), minutes, "double") == minutes
 
 
-def test_csv_quoting_is_strict_on_lines_of_any_length(evaluate):
+def test_csv_quoting_is_strict_on_lines_of_any_length(split):
     # The badly quoted lines are made up for the test.
     expected = {
         "a,,b,": ["a", "", "b", ""],
@@ -71,9 +83,12 @@ def test_csv_quoting_is_strict_on_lines_of_any_length(evaluate):
         ",".join(['"x"'] * 50_000): ["x"] * 50_000,
         **dict.fromkeys(['"a', 'a"b', '"a"b', '"a" ,b', ' "a"', '"""']),
     }
-    found = evaluate(split_fields("x"), expected)
-    assert {line: parts and [part.replace('""', '"') for part in parts] for line, parts in found.items()} == expected
-    assert evaluate(F.expr(unescape_sql("x")), ['a""b']) == {'a""b': 'a"b'}
+    assert split(expected) == expected
+
+
+def test_every_short_csv_line_splits_as_the_grammar_says(split):
+    lines = ["".join(chars) for length in range(9) for chars in product('a,"', repeat=length)]
+    assert split(lines) == {line: brute.csv_fields(line) for line in lines}
 
 
 def test_literals_read_back_unchanged(spark):
