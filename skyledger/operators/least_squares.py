@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from skyledger.concurrency import run_together
 from skyledger.functions.distributions import (
     SIGNIFICANCE_LEVEL,
+    chi_square_tail,
     f_tail,
     normality_omnibus,
     reported_p,
@@ -36,8 +37,8 @@ _COEFFICIENT_SCHEMA = (
 )
 _VARIANCE_SCHEMA = "source string, df bigint, sum_of_squares double, mean_square double, f_value double, p_value double"
 _DIAGNOSTIC_SCHEMA = (
-    "skewness double, kurtosis double, jarque_bera double, omnibus double, durbin_watson double, "
-    "condition_number double"
+    "skewness double, kurtosis double, jarque_bera double, omnibus double, jarque_bera_p double, omnibus_p double, "
+    "durbin_watson double, condition_number double"
 )
 
 
@@ -147,9 +148,9 @@ class LinearFit:
         )
         skewness, excess, squares = (math.nan if total is None else total for total in totals)
         n, kurtosis = self.quality.n_rows, excess + 3
-        jarque_bera = n / 6 * (skewness**2 + excess**2 / 4)
-        omnibus = normality_omnibus(n, skewness, kurtosis)
-        row = (skewness, kurtosis, jarque_bera, omnibus, steps / (squares or math.nan), self.condition_number)
+        normality = (n / 6 * (skewness**2 + excess**2 / 4), normality_omnibus(n, skewness, kurtosis))
+        p_values = [reported_p(chi_square_tail(statistic, 2)) for statistic in normality]
+        row = (skewness, kurtosis, *normality, *p_values, steps / (squares or math.nan), self.condition_number)
         return inline_table(df.sparkSession, [row], _DIAGNOSTIC_SCHEMA)
 
 

@@ -89,7 +89,7 @@ def ols_residuals(spark: SparkSession, data_dir: str, *, output_dir: str | None
 def ols_residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the regression's residuals for normality and serial correlation, and its design for ill conditioning."""
     cleaned, fit = _fit_default_model(spark, data_dir)
-    return fit.residual_diagnostics(cleaned, ROW_KEY)
+    return fit.residual_diagnostics(cleaned, ROW_KEY).drop("jarque_bera_p", "omnibus_p")
 
 
 def ols_residual_histogram(

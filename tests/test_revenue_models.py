@@ -72,6 +72,15 @@ def test_residual_diagnostics(spark, data_dir):
     assert found.omnibus > 0
 
 
+def test_normality_statistics_come_with_their_p_values(spark):
+    points = enumerate(np.random.default_rng(0).normal(size=(300, 2)).tolist())
+    rows = spark.createDataFrame([(key, *point) for key, point in points], "key bigint, x double, y double")
+
+    found = fit_least_squares(rows, "y", ["x"]).residual_diagnostics(rows, "key").first()
+
+    assert (found.jarque_bera_p, found.omnibus_p) == approx(np.exp([-found.jarque_bera / 2, -found.omnibus / 2]))
+
+
 def test_residual_histogram_and_density(spark, data_dir, tmp_path):
     *_, residuals = plain_fit(brute.cleaned_flights(data_dir))
     counts, edges = np.histogram(residuals, bins=30)

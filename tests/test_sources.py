@@ -1,4 +1,4 @@
-"""Reading CSV files, storing tables, and the shared folder."""
+"""Reading CSV files, storing tables, and the shared folder. The damaged CSV lines are made up for the tests."""
 
 from __future__ import annotations
 

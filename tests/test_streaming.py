@@ -173,6 +173,7 @@ def test_csv_ingest_follows_a_folder_of_text_files(spark, tmp_path):
         return sorted(row[1:5] for row in accounts.collect())
 
     assert run() == []
+    # The blank line, the footer and the bad date are made up for the test.
     (landing / "a.csv").write_text("\n".join([EXPORT_HEADER, csv_line(flight()), "", "End of export"]))
     assert run() == [(1, 1, 1, 0)]
     (landing / "b.csv").write_text(f"{EXPORT_HEADER}\r\n{csv_line(flight(flight_date='soon'))}\r\n")
