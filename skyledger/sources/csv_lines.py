@@ -44,7 +44,11 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the text files at a path or pattern; file_id is the ``xxhash64`` of a file's URI."""
     if not matching_paths(spark, path):
         raise FileNotFoundError(f"The CSV input is missing: nothing lies at {path}.")
-    return _number_lines(spark.read.text(path).selectExpr(*_TEXT_COLUMNS))
+    text = spark.read.text(path)
+    # Even an export without flights has a header, so this is a failed delivery and must not replace good tables.
+    if text.isEmpty():
+        raise FileNotFoundError(f"The CSV input is missing: no file at {path} holds a line.")
+    return _number_lines(text.selectExpr(*_TEXT_COLUMNS))
 
 
 def with_row_numbers(lines: DataFrame) -> DataFrame:

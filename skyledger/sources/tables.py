@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.schema import RECORD_TYPES
-from skyledger.storage.filesystem import join_path, path_exists
+from skyledger.storage.filesystem import holds_a_file, join_path, path_exists
 
 # Uncleaned tables keep the date as it was typed.
 _RAW_RECORD = ", ".join(f"{name} {kind}" for name, kind in {**RECORD_TYPES, "flight_date": "string"}.items())
@@ -53,5 +53,7 @@ def table_path(data_dir: str, table: str) -> str:
 
 def _require_table(spark: SparkSession, data_dir: str, table: str) -> None:
     path = table_path(data_dir, table)
-    if not path_exists(spark, path):
+    # A feed may have no messages yet; any other empty folder is a failed delivery.
+    is_delivered = path_exists if table == "flight_feed" else holds_a_file
+    if not is_delivered(spark, path):
         raise FileNotFoundError(f"The input table {table} is missing: nothing lies at {path}.")

@@ -18,6 +18,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def holds_a_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file, or a folder with a file somewhere below it."""
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.listFiles(location, True).hasNext()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     system, location = _locate(spark, pattern)

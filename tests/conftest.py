@@ -5,11 +5,16 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from skyledger.session import build_session
 from tests.support import invented
 
+# Property tests check values and not speed, so a busy machine must not fail them.
+hypothesis.settings.register_profile("untimed", deadline=None, suppress_health_check=[hypothesis.HealthCheck.too_slow])
+hypothesis.settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -12,6 +12,7 @@ import pytest
 from skyledger.plans import ingest
 from skyledger.schema import EXPORT_HEADER
 from skyledger.sources.csv_lines import read_csv_lines, with_row_numbers
+from skyledger.sources.tables import read_flights
 from skyledger.storage.store import TableStore
 from skyledger.storage.workspace import SHARED_FOLDER_SETTING, shared_folder
 from tests.support.invented import csv_line, flight, write_tables
@@ -37,6 +38,23 @@ def test_lines_keep_their_numbers_when_files_are_read_in_splits(spark, tmp_path,
     assert [line.row_no for line in lines] == list(range(1, 2003))
 
 
+def test_an_export_folder_without_lines_counts_as_missing(spark, tmp_path):
+    (tmp_path / "flight_csv").mkdir()
+    with pytest.raises(FileNotFoundError, match="CSV input is missing"):
+        ingest.import_flights_csv(spark, str(tmp_path), output_dir=tmp_path / "out")
+    assert not (tmp_path / "out").exists()
+
+    (tmp_path / "flight_csv" / "quiet_day.csv").write_text(EXPORT_HEADER)
+
+    assert ingest.import_flights_csv(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_table_folder_without_files_counts_as_missing(spark, tmp_path):
+    (tmp_path / "flights.parquet" / "month=1").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="flights is missing"):
+        read_flights(spark, str(tmp_path))
+
+
 def test_import_reports_headers_and_quarantines_what_it_cannot_load(spark, tmp_path, caplog):
     record = csv_line(flight(delay_category="None"))
     data_dir = write_export(tmp_path / "in", [EXPORT_HEADER.replace("Date", "Day"), record, "  ", "End of export"])
