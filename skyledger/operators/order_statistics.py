@@ -5,7 +5,7 @@ values in narrow logarithmic buckets and notes each bucket's extremes. A rank is
 first or last of its bucket, or the bucket holds one value only. Each further scan splits just the
 buckets that hide an open rank. Two scans usually do, and five are the most that 64-bit values can
 need; ties make the search shorter. Only bucket totals are shuffled and fetched. However many rows there
-are, that is about 300 per decade of a column's range in the first scan, and at most ``FINE_BUCKETS``
+are, that is about 600 per decade of a column's range in the first scan, and at most ``FINE_BUCKETS``
 per open rank in a later one.
 """
 
@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from skyledger.functions.literals import number
 from skyledger.operators.columns import stack_columns
 
-# The first scan has this many buckets per factor e; a later one splits a bucket into this many.
-COARSE_BUCKETS = 128
+# The first scan has this many buckets per factor e; a later one splits a bucket into this many. Two scans thus tell
+# apart values that differ in their first seven digits, such as amounts in cents up to 100,000.
+COARSE_BUCKETS = 256
 FINE_BUCKETS = 2**16
 
 # This rises with the value: the logarithm of a double exceeds -745, so adding 750 keeps the signs apart.
