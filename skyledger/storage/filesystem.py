@@ -30,6 +30,18 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this run created removed when the application ends."""
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
