@@ -12,6 +12,11 @@ def identified_texts(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(*columns).where("doc_id IS NOT NULL")
 
 
+def readable_texts(docs: DataFrame, *more: Column) -> DataFrame:
+    """:func:`identified_texts` for operators that read characters: broken UTF-8 becomes replacement characters."""
+    return identified_texts(docs, *more).withColumn("text", F.make_valid_utf8("text"))
+
+
 def whole_text() -> Column:
     """The text, with null made empty."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
