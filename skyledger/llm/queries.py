@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger.llm.decontamination import contamination_report, find_leaks
 from skyledger.llm.exact_dedup import DigestIndex
+from skyledger.llm.jaccard_join import jaccard_classes
+from skyledger.llm.language_id import train_language_model
 from skyledger.llm.line_dedup import dedup_lines
+from skyledger.llm.packing import pack, packing_items
+from skyledger.llm.quality import importance_weights, resample
+from skyledger.llm.substring_dedup import cut_repeats
+from skyledger.llm.toxicity import train_toxicity
 from skyledger.llm.url_filter import RULE_SCHEMA, judge_urls
 from skyledger.operators.small_tables import inline_table
 from skyledger.sources.tables import table_path
@@ -32,12 +40,68 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, inline_table(spark, URL_RULES, RULE_SCHEMA)).drop("url")
 
 
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces in sequences of 1,024 words, none of which holds a source or a text twice."""
+    return pack(packing_items(read_corpus_table(spark, data_dir, "documents")))
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies and number of links, at a similarity of 0.8 over five-word shingles."""
+    return jaccard_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses, and a digest of what it keeps, when 50-byte repeats of earlier documents are cut."""
+    return cut_repeats(read_corpus_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds at least half of some benchmark item, and of which."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return contamination_report(docs, find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark")))
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that are at most one edit away from an earlier line."""
     return dedup_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned without the labels of a held-out fifth."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _fold(5) == 0
+    model = train_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def exact_dedup(spark: SparkSession, data_dir: str, *, index_dir: str | None = None) -> DataFrame:
     """For every document, the one that stays for its text. With ``index_dir``, earlier deliveries count too."""
     index = DigestIndex(spark, index_dir or fresh_folder(spark))
     return index.add(read_corpus_table(spark, data_dir, "documents"))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main language of every document and its share of the words, learned without a held-out quarter."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _fold(4) == 2
+    identified = train_language_model(docs.where(~held_out)).identify(docs)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's importance weight against those labelled as good, and whether resampling keeps it."""
+    return judge_quality(spark, read_corpus_table(spark, data_dir, "documents"), data_dir)
+
+
+def judge_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Resample ``docs`` towards those of them that the folder's labels call good."""
+    return resample(importance_weights(docs, read_corpus_table(spark, data_dir, "labels").where("quality = 1")))
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
