@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -12,6 +14,17 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches only this path, whatever characters it holds."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system, from the root. A catalog would take a relative one to lie in its warehouse."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at the path."""
     system, location = _locate(spark, path)
@@ -36,6 +49,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def write_text(spark: SparkSession, path: str, content: str) -> None:
+    """Put a short text in a file, in place of what it held."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(content.encode())
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run created."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Have a folder that this run created removed when the application ends."""
     system, location = _locate(spark, path)
