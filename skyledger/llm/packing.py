@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -64,8 +65,8 @@ def pack(items: DataFrame, capacity: int = 1024, per_source: int | None = 1, lan
 
     ``items`` has ``doc_id``, ``source``, ``cluster`` and ``n_tokens`` by any tokenizer. A bin holds at most
     ``capacity`` tokens, one piece of each cluster, and ``per_source`` pieces of each source; None lifts that limit.
-    Pieces are placed from the largest down, equal ones by ``doc_id``, each in the fullest bin that may take it, or the
-    oldest of several. ``bin_tokens`` is the final fill of the piece's bin.
+    Pieces that are large or have many conflicts are placed first, equal ones by ``doc_id``, each in the fullest bin
+    that may take it, or the oldest of several. ``bin_tokens`` is the final fill of the piece's bin.
 
     A null source or cluster conflicts with nothing. A document without tokens, or with a null count, has one empty
     piece and a null bin. Rows that share an id are one document, the longest of them.
@@ -124,7 +125,10 @@ def best_fit(pieces: Iterable[Piece], capacity: int, per_source: int | None) ->
 
 
 def _pack_lane(lane: pa.Table, capacity: int, per_source: int | None) -> pa.Table:
-    lane = lane.sort_by([("n_tokens", "descending"), ("doc_id", "ascending"), ("token_start", "ascending")])
+    # In order of size alone, the small pieces of a dominant source would come last and find no bin that lacks it.
+    rivals = _share_of_equals(lane["cluster"]) + _share_of_equals(lane["source"]) / (per_source or math.inf)
+    lane = lane.append_column("difficulty", pa.array(lane["n_tokens"].to_numpy() / capacity + rivals))
+    lane = lane.sort_by([("difficulty", "descending"), ("doc_id", "ascending"), ("token_start", "ascending")])
     sizes = lane["n_tokens"].to_numpy()
     codes = (lane[name].combine_chunks().dictionary_encode().indices.to_pylist() for name in ("source", "cluster"))
     bins, offsets = np.array(list(best_fit(map(Piece, sizes.tolist(), *codes), capacity, per_source))).T
@@ -134,3 +138,9 @@ def _pack_lane(lane: pa.Table, capacity: int, per_source: int | None) -> pa.Tabl
         "bin_offset": offsets,
         "bin_tokens": np.bincount(bins, sizes).astype(np.int64)[bins],
     })
+
+
+def _share_of_equals(column: pa.ChunkedArray) -> np.ndarray:
+    values = column.to_pylist()
+    counts = Counter(value for value in values if value is not None)
+    return np.array([counts[value] for value in values]) / len(values)
