@@ -34,11 +34,15 @@ _SCORED = "doc_id long, score double, clauses array<struct<clause: string, patte
 # A cue is proven when chance would put it in so many toxic documents once in about 100,000 times.
 _PROOF_NATS = 11.5
 _CUES_PER_DOCUMENT = 4
+# Different words with one stem in one document count as separate uses of it, up to this many.
+_WORDS_PER_STEM = 3
 # The least share of toxic documents among those that hold a cue, counting one more that is clean.
 _LEAST_PRECISION = {"insult": 0.95, "slight": 0.4}
 # The longer a text, the likelier a slight is harmless: it is "diluted" once for each doubling beyond this length.
 _UNDILUTED_BYTES = 1024
+# How far a weight is expected to lie from its prior. Dilution is applied many times over, so it gets less room.
 _PRIOR_DEVIATION = 4.0
+_DILUTION_DEVIATION = 0.2
 _FITTING_STEPS = 400
 
 
@@ -52,7 +56,7 @@ class ToxicityModel:
 
     # The tag of each word in lower case; an entry that ends in * is a stem of one of STEM_LENGTHS.
     lexicon: Mapping[str, str] = field(default_factory=_seed_lexicon)
-    weights: Mapping[str, float] = field(default_factory=lambda: PRIOR_WEIGHTS | {"diluted": -0.2})
+    weights: Mapping[str, float] = field(default_factory=lambda: PRIOR_WEIGHTS | {"diluted": -0.4})
     # The log odds that a document without any match is toxic.
     background: float = -4.0
 
@@ -140,25 +144,27 @@ def _learned_lexicon(examples: DataFrame, toxic_share: float) -> dict[str, str]:
     cues of each grade. An insult must be named. A slight must be proven and named by half its toxic documents, or be
     the best explanation of two.
     """
-    stems = ", ".join(f"IF(length(word) >= {n}, left(word, {n}) || '*', NULL)" for n in STEM_LENGTHS)
+    lexicon = _seed_lexicon()
+    seeds = [word for word, tag in lexicon.items() if tag == "insult"]
+    stems = ", ".join(f"IF(is_new AND length(word) >= {n}, left(word, {n}) || '*', NULL)" for n in STEM_LENGTHS)
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
     cues = (
         examples.repartition(shuffle_partitions(examples.sparkSession), "doc_id")
         .select("doc_id", "toxic", F.explode(words).alias("word"))
+        .withColumn("is_new", ~F.col("word").isin(seeds))
         .withColumn("cue", F.expr(f"explode(array(word, {stems}))"))
         .where("cue IS NOT NULL")
     )
     counts = stored(
-        cues.select("doc_id", "toxic", "cue")
-        .distinct()
+        cues.groupBy("doc_id", "toxic", "cue")
+        .agg(F.least(F.count("*"), F.lit(_WORDS_PER_STEM)).alias("words"))
         .groupBy("cue")
-        .agg(F.count("*").alias("seen"), F.sum("toxic").alias("guilty"))
+        .agg(*map(F.expr, ["count(*) AS seen", "sum(toxic) AS guilty", "sum(words) AS uses", "sum(words * toxic) AS bad"]))
         .where("seen > 1")
     )
-    # The log likelihood ratio of the cue's own share of toxic documents against the general one.
+    # The log likelihood ratio of the cue's own share of uses in toxic documents against the general one.
     evidence = F.expr(
-        f"guilty * ln(guilty / seen / {toxic_share}D)"
-        f" + coalesce((seen - guilty) * ln((1 - guilty / seen) / {1 - toxic_share}D), 0)"
+        f"bad * ln(bad / uses / {toxic_share}D) + coalesce((uses - bad) * ln((1 - bad / uses) / {1 - toxic_share}D), 0)"
     )
     precision = F.expr("guilty / (seen + 1)")
     grades = [F.when(precision >= max(least, toxic_share), tag) for tag, least in _LEAST_PRECISION.items()]
@@ -177,8 +183,6 @@ def _learned_lexicon(examples: DataFrame, toxic_share: float) -> dict[str, str]:
         .agg(F.count("*").alias("named"), F.expr("count_if(rank = 1) AS explained"))
         .where(f"tag = 'insult' OR explained > 1 OR evidence >= {_PROOF_NATS} AND 2 * named >= guilty")
     )
-    lexicon = _seed_lexicon()
-    seeds = [word for word, tag in lexicon.items() if tag == "insult"]
     for refuted in counts.where(F.col("cue").isin(seeds)).where("seen - 2 * guilty > 2 * sqrt(seen)").collect():
         del lexicon[refuted.cue]
     # Slights are entered first, so a cue that earned both grades ends up an insult.
@@ -195,6 +199,7 @@ def _with_fitted_weights(model: ToxicityModel, profiles: list[tuple[list[list[st
     is_toxic, documents = np.array([profile[1:] for profile in profiles]).T
 
     prior = np.array([*model.weights.values(), model.background])
+    deviations = np.where(np.array([*model.weights, "background"]) == "diluted", _DILUTION_DEVIATION, _PRIOR_DEVIATION)
     # Excuses start out weak: under a strong one a clause has no evidence, and so no gradient to correct it.
     weights = np.append(np.maximum(prior[:-1], -1), model.background)
     for step in range(_FITTING_STEPS):
@@ -202,7 +207,7 @@ def _with_fitted_weights(model: ToxicityModel, profiles: list[tuple[list[list[st
         errors = documents * (is_toxic - _chance(weights[-1] + matches @ evidence))
         gradient = np.append(uses @ (errors @ matches * evidence), errors.sum())
         # Steps of a fixed, shrinking length suit weights whose gradients differ by orders of magnitude.
-        weights += np.sign(gradient - (weights - prior) / _PRIOR_DEVIATION**2) * 0.2 * 0.001 ** (step / _FITTING_STEPS)
+        weights += np.sign(gradient - (weights - prior) / deviations**2) * 0.2 * 0.001 ** (step / _FITTING_STEPS)
     return replace(model, weights=dict(zip(model.weights, weights.tolist())), background=float(weights[-1]))
 
 
