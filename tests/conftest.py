@@ -33,9 +33,17 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def shared_data() -> Path:
+    """The folder of the shared data sets. Without it, only the tests that build their own rows run."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the shared data sets.")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(shared_data) -> str:
     """The smallest of the shared data sets."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return str(shared_data / "sf0.001")
 
 
 @pytest.fixture(scope="session")

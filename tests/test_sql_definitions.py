@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
@@ -23,10 +24,10 @@ def outcome(spark, request):
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
-    runs = {
-        (case["job"], case["folder"]): pool.submit(run, case["job"], request.getfixturevalue(case["folder"]))
-        for case in selected
-    }
+    runs = {}
+    for case in selected:
+        with suppress(pytest.skip.Exception):
+            runs[case["job"], case["folder"]] = pool.submit(run, case["job"], request.getfixturevalue(case["folder"]))
     yield lambda job, folder: runs[job, folder].result()
     pool.shutdown(cancel_futures=True)
 
@@ -34,7 +35,8 @@ def outcome(spark, request):
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "degenerate_dir", "empty_dir"])
 @pytest.mark.parametrize("job", [job for job in JOBS if statement_of(job)])
 def test_job_matches_its_sql(outcome, request, job, folder):
-    assert_rows_match_sql(*outcome(job, folder), statement_of(job), request.getfixturevalue(folder))
+    data_dir = request.getfixturevalue(folder)
+    assert_rows_match_sql(*outcome(job, folder), statement_of(job), data_dir)
 
 
 @pytest.mark.parametrize("folder", ["degenerate_dir", "empty_dir"])
