@@ -15,7 +15,7 @@ from skyledger.functions.literals import text
 from skyledger.llm.corpus import identified_texts
 from skyledger.llm.scratch import shuffle_partitions, stored
 from skyledger.settings import require_positive
-from skyledger.storage.filesystem import join_path, make_folder, matching_paths
+from skyledger.storage.filesystem import full_path, join_path, make_folder, matching_paths
 
 _FOLDER_PREFIX = "digests-in-"
 
@@ -34,7 +34,7 @@ class DigestIndex:
         self.spark = spark
         self.buckets = shuffle_partitions(spark) if buckets is None else buckets
         require_positive("the number of buckets", self.buckets)
-        folder = join_path(path, f"{_FOLDER_PREFIX}{self.buckets}")
+        folder = full_path(spark, join_path(path, f"{_FOLDER_PREFIX}{self.buckets}"))
         self._table = f"digest_index_{hashlib.sha256(folder.encode()).hexdigest()[:24]}"
         make_folder(spark, folder)
         spark.sql(
