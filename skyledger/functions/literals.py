@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterable, Mapping
 from numbers import Integral
 from typing import Any
 
@@ -36,6 +37,11 @@ def number(value: float | None) -> str:
     return f"({float(value)!r}D)"
 
 
-def constant(value: Any, data_type: str) -> Column:
-    """A list or dict as one array or map literal, however many entries it has."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+def constant(values: Iterable[Any], data_type: str) -> Column:
+    """A list as one array literal, however many entries it has. One that does not fit the type is an error."""
+    return F.from_json(F.lit(json.dumps(list(values))), data_type, {"mode": "FAILFAST"})
+
+
+def constant_map(entries: Mapping[str, Any], value_type: str) -> Column:
+    """A dict as one map literal. Its keys travel as an array, because the JSON parser refuses long field names."""
+    return F.map_from_arrays(constant(entries, "array<string>"), constant(entries.values(), f"array<{value_type}>"))

@@ -17,13 +17,11 @@ from pyspark.sql import functions as F
 from skyledger.functions.literals import constant, quoted, text
 from skyledger.functions.values import linear_combination
 from skyledger.operators.columns import complete_cases, is_complete_sql, stack_columns, with_finite_values
-from skyledger.operators.small_tables import fetch_if_small
+from skyledger.operators.design import Design
+from skyledger.operators.encoding import CODE_SUFFIX, CodeBook, coded_names
 from skyledger.operators.summaries import summarise
 from skyledger.storage.workspace import checkpoint
 
-# The information matrix grows with the square of this.
-MAX_LEVELS = 1000
-
 _OUTCOME_SUMS = {"trials": "sum(trials)", "events": "sum(events)"}
 
 
@@ -49,35 +47,26 @@ class EffectDesign:
         """The design columns of these effects."""
         return [place for place, (effect, _) in enumerate(self.terms) if place and effect in effects]
 
-    def with_level_numbers(self, df: DataFrame) -> DataFrame:
-        """Replace each class by the number of its level, 0 for the first."""
-        return df.withColumns({name: self._per_level(name, range(len(levels))) for name, levels in self.levels.items()})
-
-    def matrix(self, predictors: np.ndarray) -> np.ndarray:
-        """Expand numeric values followed by level numbers into design columns."""
-        first_class = len(self.numeric)
-        columns = [np.ones((len(predictors), 1)), predictors[:, :first_class]]
-        for place, levels in enumerate(self.levels.values(), first_class):
-            columns.append(predictors[:, place, None] == np.arange(1, len(levels)))
-        return np.hstack(columns)
+    @property
+    def layout(self) -> Design:
+        """The design without its names."""
+        return Design(len(self.numeric), tuple(map(len, self.levels.values())))
 
     def log_odds(self, coefficients: np.ndarray) -> Column:
-        """The linear predictor of each row."""
+        """The linear predictor of each row that has its level numbers."""
         total = linear_combination(coefficients[0], self.numeric, coefficients[self.positions(self.numeric)])
         for name in self.levels:
-            total += self._per_level(name, [0.0, *coefficients[self.positions([name])]])
+            by_level = constant([0.0, *coefficients[self.positions([name])]], "array<double>")
+            total += by_level[F.col(quoted(name + CODE_SUFFIX))]
         return total
 
-    def _per_level(self, name: str, values: Sequence[float]) -> Column:
-        mapping = constant(dict(zip(self.levels[name], values)), "map<string, double>")
-        return F.try_element_at(mapping, quoted(name))
-
 
 @dataclass(frozen=True)
 class Patterns:
-    """``used`` holds the patterns to fit, ``read`` also those that are incomplete or left out."""
+    """``used`` holds the patterns to fit, with level numbers; ``read`` also those that are incomplete or left out."""
 
     design: EffectDesign
+    codes: CodeBook
     used: DataFrame
     read: DataFrame
     trials: int
@@ -88,32 +77,30 @@ class Patterns:
         """Merge the rows, leaving out incomplete ones and those of levels with a single outcome.
 
         Such a level has no finite coefficient. Dropping its rows can leave another level with a single
-        outcome, so the check is repeated until it finds none.
+        outcome, so the check is repeated until it finds none. Only the levels that get a coefficient are fetched.
         """
         sums = {"trials": "count(*)", "events": f"sum({quoted(label)})"}
         read = checkpoint(summarise(with_finite_values(df, numeric), [*numeric, *classes], keep_null_keys=True, **sums))
-        complete = used = complete_cases(read, [*numeric, *classes])
+        keyed = read.withColumn("_pattern", F.xxhash64(*map(quoted, read.columns)))
+        complete = used = complete_cases(keyed, [*numeric, *classes])
         while True:
             # A last class that all rows share yields the overall counts in the same job.
             mixed = _level_outcomes(used.withColumn("_all", F.lit("")), [*classes, "_all"])
-            found = fetch_if_small(mixed.where("events > 0 AND events < trials"), MAX_LEVELS)
-            if found is None:
-                raise ValueError(f"The classes {', '.join(classes)} have too many or too long levels for a model.")
+            found = mixed.where("events > 0 AND events < trials").collect()
             by_class = {name: [row for row in found if row.effect == name] for name in classes}
             trials, events = next(((row.trials, row.events) for row in found if row.effect == "_all"), (0, 0))
             levels = {name: sorted(row.level_name for row in rows) for name, rows in by_class.items()}
-            used = complete
-            for name in classes:
-                used = used.where(F.col(quoted(name)).isin(levels[name]))
+            codes = CodeBook.from_counts(df.sparkSession, [row[:3] for row in found], classes)
+            used = complete_cases(codes.encode(complete, "_pattern"), coded_names(classes))
             if all(sum(row.trials for row in rows) == trials for rows in by_class.values()):
-                return cls(EffectDesign(tuple(numeric), levels), used, read, trials, events)
+                return cls(EffectDesign(tuple(numeric), levels), codes, used, read, trials, events)
 
     def levels_left_out(self) -> DataFrame:
         """The levels of complete rows that are not in the model, with their rows and events."""
         classes = list(self.design.levels)
         outcomes = _level_outcomes(complete_cases(self.read, [*self.design.numeric, *classes]), classes)
-        kept = F.try_element_at(constant(self.design.levels, "map<string, array<string>>"), "effect")
-        left_out = outcomes.where(~F.array_contains(kept, F.col("level_name")))
+        kept = self.codes.table.selectExpr("column_name AS effect", "category_value AS level_name")
+        left_out = outcomes.join(kept, kept.columns, "left_anti")
         return left_out.withColumnsRenamed({"trials": "num_rows", "events": "num_events"})
 
     def row_counts(self) -> DataFrame:

@@ -18,9 +18,9 @@ from skyledger.functions.distributions import (
     chi_square_tail,
     reported_p,
 )
-from skyledger.functions.matrices import invert_symmetric
 from skyledger.operators.blocks import row_blocks
 from skyledger.operators.effect_design import Patterns
+from skyledger.operators.encoding import coded_names
 from skyledger.operators.evaluation import PairCounts, count_pairs
 from skyledger.operators.logistic import Likelihood, LogisticData, Objective, null_log_likelihood
 from skyledger.operators.small_tables import inline_table
@@ -81,9 +81,13 @@ class EffectModel:
     def wald_test(self, name: str, effects: Sequence[str]) -> ChiSquareTest:
         """Test that all coefficients of these effects in the model are 0."""
         tested = self.patterns.design.positions(effects)
-        precision, _ = invert_symmetric(self._covariance()[np.ix_(tested, tested)])
-        estimates = self.optimum.coefficients[tested]
-        return ChiSquareTest(name, len(tested), float(estimates @ precision @ estimates))
+        others, information = np.setdiff1d(self.positions, tested), self.optimum.information
+        estimates = np.zeros_like(self.optimum.coefficients)
+        estimates[tested] = self.optimum.coefficients[tested]
+        # The estimates' information, less what the other terms could make up for; no covariance matrix is formed.
+        pulls = information.times(estimates)
+        statistic = estimates @ pulls - pulls[others] @ information.restricted(others).solve(pulls[others])
+        return ChiSquareTest(name, len(tested), max(float(statistic), 0.0))
 
     def score_test(self, name: str, effects: Sequence[str]) -> ChiSquareTest:
         """Test whether adding these absent effects would help, without fitting the larger model."""
@@ -103,10 +107,10 @@ class EffectModel:
     @np.errstate(all="ignore")
     def coefficient_table(self) -> DataFrame:
         """Each coefficient with its Wald test, odds ratio and 95% interval; no rows without data."""
-        errors = np.sqrt(np.diag(self._covariance()))
+        errors = np.sqrt(self.optimum.information.restricted(self.positions).variances())
         rows = []
-        for place in self.positions if self.patterns.trials else ():
-            estimate, error = self.optimum.coefficients[place], errors[place]
+        for place, error in zip(self.positions, errors) if self.patterns.trials else ():
+            estimate = self.optimum.coefficients[place]
             wald = (estimate / error) ** 2
             odds_ratios = np.exp(estimate + NORMAL_CRITICAL_VALUE * error * np.array([0, -1, 1]))
             p_value = reported_p(chi_square_tail(wald, 1))
@@ -147,12 +151,6 @@ class EffectModel:
         row = (*sizes, *criteria, r_squared, r_squared / best_r_squared, pairs.auc, pairs.somers_d)
         return inline_table(self.patterns.used.sparkSession, [row], _FIT_SCHEMA)
 
-    def _covariance(self) -> np.ndarray:
-        in_model = np.ix_(self.positions, self.positions)
-        covariance = np.zeros_like(self.optimum.information)
-        covariance[in_model], _ = invert_symmetric(self.optimum.information[in_model])
-        return covariance
-
 
 class Selection(NamedTuple):
     """The outcome of stepwise selection, and one row for each move that led there."""
@@ -215,6 +213,5 @@ class EffectFitter:
 def effect_fitter(df: DataFrame, label: str, numeric: Sequence[str], classes: Sequence[str]) -> Iterator[EffectFitter]:
     """Prepare and cache the rows for models of the 0/1 ``label``. Fitted models outlive the cache."""
     patterns = Patterns.gather(df, label, numeric, classes)
-    numbered = patterns.design.with_level_numbers(patterns.used)
-    with row_blocks(numbered, ["trials", "events", *numeric, *classes]) as blocks:
-        yield EffectFitter(patterns, LogisticData(blocks, patterns.design.matrix))
+    with row_blocks(patterns.used, ["trials", "events", *numeric, *coded_names(classes)]) as blocks:
+        yield EffectFitter(patterns, LogisticData(blocks, patterns.design.layout))

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.literals import constant, quoted, text
+from skyledger.functions.literals import constant_map, quoted, text
 from skyledger.operators.columns import complete_cases, stack_columns
 from skyledger.operators.lookups import attach_lookup
 from skyledger.operators.ordering import with_position
@@ -51,12 +51,18 @@ class CodeBook:
         fetched = fetch_if_small(counts, MAX_INLINE_CODES)
         if fetched is None:
             return cls._rank_as_table(checkpoint(counts), columns)
+        return cls.from_counts(df.sparkSession, fetched, columns)
+
+    @classmethod
+    def from_counts(cls, spark: SparkSession, counts: Sequence[tuple[str, str, int]], columns: Sequence[str]) -> CodeBook:
+        """Rank values that are at hand, each given with its column before it and its number of rows after it."""
         entries = [
-            (name, row.category_value, code, row.num_rows)
+            (name, value, code, num_rows)
             for name in columns
-            for code, row in enumerate(sorted(row for row in fetched if row.column_name == name))
+            for code, (_, value, num_rows) in enumerate(sorted(entry for entry in counts if entry[0] == name))
         ]
-        return cls._from_entries(inline_table(df.sparkSession, entries, _TABLE_SCHEMA), entries, columns)
+        book = cls._from_entries(inline_table(spark, entries, _TABLE_SCHEMA), entries, columns)
+        return book if len(entries) <= MAX_INLINE_CODES else replace(book, _inline=None)
 
     @classmethod
     def from_table(cls, table: DataFrame, columns: Sequence[str]) -> CodeBook:
@@ -75,7 +81,7 @@ class CodeBook:
         if self._inline is not None:
             return df.withColumns(
                 {
-                    name + CODE_SUFFIX: F.try_element_at(constant(codes, "map<string, int>"), _category(name))
+                    name + CODE_SUFFIX: F.try_element_at(constant_map(codes, "int"), _category(name))
                     for name, codes in self._inline.items()
                 }
             )
@@ -99,7 +105,7 @@ class CodeBook:
     def _rank_as_table(cls, counts: DataFrame, columns: Sequence[str]) -> CodeBook:
         sizes = _count_values(counts, columns)
         firsts = {name: 1 + sum(sizes[other] for other in columns if other < name) for name in columns}
-        code = F.col("position") - constant(firsts, "map<string, bigint>")[F.col("column_name")]
+        code = F.col("position") - constant_map(firsts, "bigint")[F.col("column_name")]
         ranked = with_position(counts, ["column_name", "category_value"], "position")
         table = ranked.select("column_name", "category_value", code.cast("int").alias("code"), "num_rows")
         return cls(checkpoint(table), sizes, None)

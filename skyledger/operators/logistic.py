@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
 
@@ -16,9 +16,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.matrices import invert_symmetric
 from skyledger.functions.values import linear_combination
 from skyledger.operators.blocks import RowBlocks, row_blocks
+from skyledger.operators.design import Design, Information
 from skyledger.operators.small_tables import inline_table
 from skyledger.settings import require_positive
 
@@ -30,9 +30,6 @@ MAX_ITERATIONS = 500
 _TOLERANCE = 1e-14
 _LIKELIHOOD_NOISE = 1e-11
 
-# Turns the predictor columns of a block into its design matrix, with the intercept first.
-Design = Callable[[np.ndarray], np.ndarray]
-
 
 @dataclass(frozen=True)
 class Likelihood:
@@ -41,7 +38,7 @@ class Likelihood:
     coefficients: np.ndarray
     log_likelihood: float
     gradient: np.ndarray
-    information: np.ndarray
+    information: Information
 
 
 @dataclass(frozen=True)
@@ -59,9 +56,8 @@ class Objective:
         """The next step, and its squared length in standard errors, which is also the score statistic."""
         penalties = np.append(0, np.full(len(at.coefficients) - 1, self.ridge))
         gradient = (at.gradient - penalties * at.coefficients)[self.free]
-        inverse, _ = invert_symmetric((at.information + np.diag(penalties))[np.ix_(self.free, self.free)])
         step = np.zeros_like(at.coefficients)
-        step[self.free] = inverse @ gradient
+        step[self.free] = at.information.restricted(self.free, penalties[self.free]).solve(gradient)
         return step, float(gradient @ step[self.free])
 
 
@@ -76,7 +72,7 @@ class LogisticData:
         """The likelihood at each coefficient vector, from one pass."""
         totals = self.blocks.total(partial(_likelihood_terms, self.design, np.array(candidates)))
         return [
-            Likelihood(candidate, float(terms[-1, -1]), terms[-1, :-1], terms[:-1, :-1])
+            Likelihood(candidate, float(terms[0, 0]), terms[1], Information.of(self.design, terms[2:]))
             for candidate, terms in zip(candidates, totals)
         ]
 
@@ -133,7 +129,7 @@ def fit_ridge_logistic(
         require_positive("C", c_value)
     terms = list(range(len(predictors) + 1))
     with row_blocks(df.withColumn("_trials", F.lit(1)), ["_trials", label, *predictors], complete_only=True) as blocks:
-        data = LogisticData(blocks, _with_intercept)
+        data = LogisticData(blocks, Design(len(predictors)))
         [start] = data.evaluate([np.zeros(len(terms))])
         fits = data.maximise([Objective(terms, 1 / c_value) for c_value in c_values], start)
     coefficients = [fit.coefficients.tolist() for fit in fits]
@@ -145,21 +141,18 @@ def null_log_likelihood(trials: int, events: int) -> float:
     return sum(count * math.log(count / trials) for count in (events, trials - events) if count)
 
 
-def _with_intercept(predictors: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(predictors)), predictors])
-
-
 def _likelihood_terms(design: Design, candidates: np.ndarray, block: np.ndarray) -> np.ndarray:
-    """Per candidate, the information matrix with a last row of the gradient and the log-likelihood."""
-    trials, events, matrix = block[:, 0], block[:, 1], design(block[:, 2:])
-    terms = np.zeros((len(candidates), matrix.shape[1] + 1, matrix.shape[1] + 1))
-    for model, log_odds in enumerate(candidates @ matrix.T):
+    """Per candidate, a row of the log-likelihood, the gradient, and then the cross sums of the information matrix."""
+    trials, events, predictors = block[:, 0], block[:, 1], block[:, 2:]
+    terms = []
+    for coefficients in candidates:
+        log_odds = design.combine(predictors, coefficients)
         # Working with the less likely outcome keeps probabilities near 0 and near 1 equally precise.
         rare_odds = np.exp(-np.abs(log_odds))
         rare_chance = rare_odds / (1 + rare_odds)
         rare_count = np.where(log_odds > 0, trials - events, events)
-        surprise = np.where(log_odds > 0, -1, 1) * (rare_count - trials * rare_chance)
-        terms[model, :-1, :-1] = (matrix.T * (trials * rare_chance * (1 - rare_chance))) @ matrix
-        terms[model, -1, :-1] = surprise @ matrix
-        terms[model, -1, -1] = -rare_count @ np.abs(log_odds) - trials @ np.log1p(rare_odds)
-    return terms
+        gradient = design.sums(predictors, np.where(log_odds > 0, -1, 1) * (rare_count - trials * rare_chance))
+        log_likelihood = -rare_count @ np.abs(log_odds) - trials @ np.log1p(rare_odds)
+        information = design.cross_sums(predictors, trials * rare_chance * (1 - rare_chance))
+        terms.append(np.vstack([np.full_like(gradient, log_likelihood), gradient, information]))
+    return np.array(terms)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.display import grouped_number, whole_dollars
-from skyledger.functions.literals import constant
+from skyledger.functions.literals import constant_map
 from skyledger.operators.columns import complete_cases
 from skyledger.operators.correlation import pairwise_correlation_tests
 from skyledger.operators.histograms import histogram_with_normal_fit
@@ -170,5 +170,5 @@ def _scatter_points(filtered: DataFrame, points: int, seed: int) -> DataFrame:
         ROW_KEY,
         "passengers",
         "revenue_usd",
-        constant(draw.sizes, "map<string, bigint>")[F.col("status_label")].alias("label_rows"),
+        constant_map(draw.sizes, "bigint")[F.col("status_label")].alias("label_rows"),
     )

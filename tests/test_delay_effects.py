@@ -161,3 +161,18 @@ def test_one_sided_levels_are_dropped_until_none_is_left(spark):
     assert patterns.design.levels == {"kind": ["a", "b"], "sky": ["x", "y"]}
     assert tuple(patterns.row_counts().first()) == (15, 0, 3, 12)
     assert {row.level_name for row in patterns.levels_left_out().collect()} == {"always late", "z", "c"}
+
+
+def test_thousands_of_levels(spark):
+    # Each level has odds of 1 to 1 or 1 to 2 under clear skies, and three times those in fog.
+    counts = [(level, "clear", 1, 1 + level % 2) for level in range(3000)]
+    counts += [(level, "fog", 3, others) for level, _, _, others in counts]
+    rows = [(f"{level:04}", sky, n < events) for level, sky, events, others in counts for n in range(events + others)]
+    table = spark.createDataFrame(pd.DataFrame(rows, columns=["kind", "sky", "is_delayed"]).astype({"is_delayed": int}))
+
+    with effect_fitter(table, "is_delayed", [], ["kind", "sky"]) as fitter:
+        model = fitter.full_model()
+
+    estimates = [row.estimate for row in model.coefficient_table().collect()]
+    assert estimates == approx([*(-math.log(1 + level % 2) for level in range(3000)), math.log(3)], abs=1e-7)
+    assert model.fit_table().first().k == 3001 and [test.df for test in model.effect_tests()] == [2999, 1]
