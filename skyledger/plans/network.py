@@ -7,6 +7,7 @@ weighs no more in a join than the number of its destinations.
 from __future__ import annotations
 
 import logging
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ FLIGHTS_PER_LINE_WIDTH = 10
 MIN_LINE_WIDTH = 0.5
 
 # The log names this many unmapped cities; the stored table names them all.
-_CITIES_IN_WARNING = 50
+_CITIES_PER_LOG_LINE = 50
 
 
 def route_network_map(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -161,6 +162,6 @@ def _log_coverage(coverage: DataFrame, unmapped: DataFrame) -> None:
     size = coverage.first()
     logger.info("The map shows %d cities and %d routes.", size.mapped_cities, size.mapped_routes)
     if missing := size.flown_cities - size.mapped_cities:
-        first = unmapped.orderBy("list_position").take(_CITIES_IN_WARNING)
-        names = ", ".join(repr(row.city) for row in first)
-        logger.warning("%d flown cities lack coordinates; unmapped_cities lists them, from: %s", missing, names)
+        logger.warning("%d flown cities lack coordinates; unmapped_cities lists them.", missing)
+        for rows in batched(unmapped.orderBy("list_position").toLocalIterator(), _CITIES_PER_LOG_LINE):
+            logger.warning("Without coordinates: %s", ", ".join(repr(row.city) for row in rows))
