@@ -10,7 +10,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ MAX_COLLECTED_BYTES = 64 * 2**20
 _BLOB_SCHEMA = "blob binary"
 
 Summand = Callable[[np.ndarray], np.ndarray]
+Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -41,18 +42,30 @@ class RowBlocks:
     def total(self, summand: Summand) -> np.ndarray:
         """The sum of ``summand(block)`` over all blocks; its shape must not depend on the block."""
         zero = np.asarray(summand(np.empty((0, self.width))), dtype=np.float64)
-        sums = self._blocks.mapInArrow(partial(_sum_blobs, summand, (-1, self.width)), _BLOB_SCHEMA)
-        partitions = self._partitions
-        while partitions > 1 and partitions * zero.nbytes > MAX_COLLECTED_BYTES:
-            partitions = math.isqrt(partitions)
-            sums = sums.repartition(partitions).mapInArrow(partial(_sum_blobs, np.asarray, zero.shape), _BLOB_SCHEMA)
-        return sum((np.frombuffer(row.blob).reshape(zero.shape) for row in sums.collect()), zero)
+        return self._reduce(summand, np.add, zero, zero.shape, zero.nbytes)
+
+    def least(self, ranked: Callable[[np.ndarray], np.ndarray], count: int) -> np.ndarray:
+        """Of the rows that ``ranked`` makes of each block, the ``count`` distinct ones whose first value is least.
+
+        That first value is the rank. It does not tell rows apart, and is not returned.
+        """
+        none, keep = ranked(np.empty((0, self.width))), partial(_least_distinct, count)
+        shape = (-1, none.shape[1])
+        return self._reduce(lambda block: keep(none, ranked(block)), keep, none, shape, 8 * count * shape[1])[:, 1:]
 
     def rewritten(self, change: Callable[[np.ndarray], np.ndarray]) -> RowBlocks:
         """The blocks that ``change`` makes of these, as a checkpoint, so that repeated changes do not pile up."""
         changed = self._blocks.mapInArrow(partial(_change_blobs, change, self.width), _BLOB_SCHEMA)
         return RowBlocks(change(np.empty((0, self.width))).shape[1], checkpoint(changed), self._partitions)
 
+    def _reduce(self, of_block: Summand, merge: Merge, zero: np.ndarray, shape: tuple[int, ...], size: int) -> np.ndarray:
+        parts = self._blocks.mapInArrow(partial(_merge_blobs, of_block, merge, (-1, self.width)), _BLOB_SCHEMA)
+        partitions = self._partitions
+        while partitions > 1 and partitions * size > MAX_COLLECTED_BYTES:
+            partitions = math.isqrt(partitions)
+            parts = parts.repartition(partitions).mapInArrow(partial(_merge_blobs, np.asarray, merge, shape), _BLOB_SCHEMA)
+        return reduce(merge, (np.frombuffer(row.blob).reshape(shape) for row in parts.collect()), zero)
+
 
 @contextmanager
 def row_blocks(df: DataFrame, columns: Sequence[str], complete_only: bool = False) -> Iterator[RowBlocks]:
@@ -80,12 +93,21 @@ def _pack(complete_only: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
             yield _blob(rows[start : start + ROWS_PER_BLOCK])
 
 
-def _sum_blobs(summand: Summand, shape: tuple[int, ...], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = None
-    for part in map(summand, _unpack(batches, shape)):
-        total = part if total is None else total + part
-    if total is not None:
-        yield _blob(total)
+def _merge_blobs(
+    of_block: Summand, merge: Merge, shape: tuple[int, ...], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    parts = map(of_block, _unpack(batches, shape))
+    if (first := next(parts, None)) is not None:
+        yield _blob(reduce(merge, parts, first))
+
+
+def _least_distinct(count: int, some: np.ndarray, more: np.ndarray) -> np.ndarray:
+    rows, firsts = np.vstack([some, more]), {}
+    for place in np.argsort(rows[:, 0]):
+        firsts.setdefault(rows[place, 1:].tobytes(), place)
+        if len(firsts) == count:
+            break
+    return rows[list(firsts.values())]
 
 
 def _change_blobs(change: Callable, width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

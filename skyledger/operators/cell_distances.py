@@ -1,29 +1,30 @@
 """The mean Euclidean distance from a row to each group of rows, without visiting the group's rows.
 
-Each group is cut into cells by distance and direction from its mean. A cell's moments give the exact mean and
-variance of the squared distances from any row to the cell's rows, and from those the mean plain distance follows
-closely: it is exact for a cell of equal rows, and off by a fraction of a percent for a gamma-like spread.
+A cell's moments give the exact mean and variance of the squared distances from any row to the cell's rows, and from
+those the mean plain distance follows closely. The true value lies between the distance to the cell's mean and the root
+mean squared distance, which differ by at most the cell's spread. So each group is cut, and its cells are cut again,
+until no cell's rows times spread is more than a small share of the group's. A cell of equal rows is exact.
 
-The functions here run inside tasks, on blocks of standardised rows.
+Apart from the cutting, the functions here run inside tasks, on blocks of standardised rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 
-# Cells are the quadrants of shells whose squared radii, in standard deviations, grow fourfold.
-_SHELL_LIMITS = 4.0 ** np.arange(-3, 8)
-_QUADRANTS = 4
-CELLS_PER_GROUP = _QUADRANTS * (len(_SHELL_LIMITS) + 1)
+_LARGEST_SHARE = 0.05
+_CHILDREN = 4
 
-# A shell with less than this share of its group's rows is kept as one cell.
-_THIN_SHELL = 0.05
+# A cell whose mean fourth-power radius exceeds its squared variance by this factor has a few far rows. It is cut into
+# its core and the rest; any other is cut across its two widest axes.
+_HEAVY_TAIL = 3.0
 
-# Rows meet the cells in chunks of about this many pairs, which stay in the processor's cache.
-_PAIRS_PER_CHUNK = 2**15
+# Rows meet the groups' means in chunks of this many groups.
+_GROUPS_PER_CHUNK = 64
 
 # Adding this share of their terms keeps sums positive that cancel to zero between equal rows.
 _ROUNDING_MARGIN = 1e-13
@@ -39,129 +40,165 @@ def pair_products(terms: np.ndarray) -> np.ndarray:
     return np.vstack([term * terms[place:] for place, term in enumerate(terms)])
 
 
-def sum_by(slots: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """Per slot, the sum of the columns of ``values`` that belong to it; those of slot -1 are left out."""
-    shifted = slots + 1
-    return np.column_stack([np.bincount(shifted, line, minlength=size + 1)[1:] for line in values])
-
-
 @dataclass(frozen=True)
-class Grouping:
-    """``label`` gives each row of a block its group, or -1; the features are the block's first columns."""
+class CellTree:
+    """The cells of a grouping. The first ``num_groups`` are the groups; the children of a cell are consecutive.
+
+    ``label`` gives each row of a block its group, or -1. Cells that have no ``moments`` yet wait for the next pass.
+    """
 
-    means: np.ndarray
     label: Callable[[np.ndarray], np.ndarray]
+    num_groups: int
+    groups: np.ndarray
+    # For each measured cell: the summed pair products of its rows, and its first child, or 0 if it is not cut.
+    moments: np.ndarray
+    first_children: np.ndarray
+    # Two linear forms of the row terms, whose signs choose the child.
+    cuts: np.ndarray
+
+    @classmethod
+    def of_groups(cls, label: Callable[[np.ndarray], np.ndarray], num_groups: int, width: int) -> CellTree:
+        """One cell for each group, waiting to be measured."""
+        moments = np.empty((0, (width + 2) * (width + 3) // 2))
+        return cls(label, num_groups, np.arange(num_groups), moments, np.empty(0, int), np.empty((0, 2, width + 2)))
 
     @property
-    def num_cells(self) -> int:
-        return len(self.means) * CELLS_PER_GROUP
+    def num_waiting(self) -> int:
+        return len(self.groups) - len(self.moments)
 
-    def locate(self, block: np.ndarray) -> np.ndarray:
-        """The number of each row's cell; -1 for a row without a group."""
-        groups, width = self.label(block), self.means.shape[1]
-        offsets = block[:, :width] - self.means[groups]
-        shells = np.searchsorted(_SHELL_LIMITS, np.einsum("ij,ij->i", offsets, offsets))
-        in_first_half = (2 * np.arange(width) < width).astype(float)
-        quadrants = 2 * (offsets @ in_first_half > 0) + (offsets @ (1 - in_first_half) > 0)
-        return np.where(groups < 0, -1, groups * CELLS_PER_GROUP + shells * _QUADRANTS + quadrants)
+    @property
+    def width(self) -> int:
+        return self.cuts.shape[2] - 2
+
+    def measure(self, block: np.ndarray, products: np.ndarray) -> np.ndarray:
+        """The block's share of the moments of the waiting cells."""
+        cells, terms = self.label(block), products[: self.width + 2].T.copy()
+        # The last entry serves the rows without a group.
+        first_children = np.append(self.first_children, np.zeros(self.num_waiting + 1, int))
+        while len(rows := np.flatnonzero(first_children[cells])):
+            sides = np.einsum("rct,rt->cr", self.cuts[cells[rows]], terms[rows]) > 0
+            cells[rows] = first_children[cells[rows]] + 2 * sides[0] + sides[1]
+        slots = np.maximum(cells - len(self.moments) + 1, 0)
+        return np.column_stack([np.bincount(slots, line, self.num_waiting + 1)[1:] for line in products])
+
+    def grown(self, measured: np.ndarray) -> CellTree:
+        """The tree with the moments of its waiting cells, and with those cut that are still too wide."""
+        first = len(self.moments)
+        first_children = np.append(self.first_children, np.zeros(len(measured), int))
+        tree = replace(self, moments=np.vstack([self.moments, measured]), first_children=first_children)
+        sizes, means, variances = tree.shapes()
+        from_centre = sizes * np.sqrt(variances + ((means - means[self.groups]) ** 2).sum(axis=1))
+        allowed = _LARGEST_SHARE * np.bincount(self.groups, from_centre * (first_children == 0))[self.groups]
+        is_wide = (sizes * np.sqrt(variances) > allowed)[first:]
+        if first:
+            # A cut that moved no row met only rounding, and would be made again and again.
+            is_wide &= sizes[first:] < np.repeat(sizes[first:].reshape(-1, _CHILDREN).sum(axis=1), _CHILDREN)
+        wide = first + np.flatnonzero(is_wide)
+        first_children[wide] = len(self.groups) + _CHILDREN * np.arange(len(wide))
+        cuts = np.concatenate([self.cuts, np.zeros((len(measured), *self.cuts.shape[1:]))])
+        cuts[wide] = _cuts(_mean_products(tree.moments[wide], self.width))
+        return replace(tree, groups=np.append(self.groups, np.repeat(self.groups[wide], _CHILDREN)), cuts=cuts)
+
+    def shapes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each measured cell's number of rows, mean, and mean squared distance to the mean."""
+        sizes = self.moments[:, 0]
+        terms = self.moments[:, 1 : self.width + 2] / np.maximum(sizes, 1)[:, None]
+        variances = terms[:, -1] - (terms[:, :-1] ** 2).sum(axis=1)
+        return sizes, terms[:, :-1], np.where(variances > _ROUNDING_MARGIN * terms[:, -1], variances, 0)
 
 
 @dataclass(frozen=True)
 class Cells:
-    """The occupied cells of a grouping, ordered by group. Groups without rows are not counted.
+    """The uncut cells of a finished tree, ordered by group.
 
-    With m the mean squared and q the mean fourth-power distance from a row to a cell's rows, the row's terms times
-    ``_square`` give m, and their pair products times ``_blend`` give (3 m^2 + q) / 4. The mean distance is then
+    With m the mean squared and q the mean fourth-power distance from a row to a cell's rows, ``_square`` times the
+    row's terms gives m, and ``_blend`` times their pair products gives (3 m^2 + q) / 4. The mean distance is then
     m * sqrt(m / blend).
     """
 
-    grouping: Grouping
-    group_sizes: np.ndarray
-    _place_by_number: np.ndarray
+    _label: Callable[[np.ndarray], np.ndarray]
+    # For each group with rows: its number, its first cell, and its variance and square as one cell.
+    _groups: np.ndarray
+    _bounds: np.ndarray
+    _group_variances: np.ndarray
+    _group_square: np.ndarray
     _sizes: np.ndarray
-    _group_starts: np.ndarray
     _square: np.ndarray
     _blend: np.ndarray
 
     @classmethod
-    def from_moments(cls, grouping: Grouping, moments: np.ndarray) -> Cells:
-        """``moments`` has the summed :func:`pair_products` of each cell's rows, by cell number."""
-        merged_into = _merge_thin_shells(moments[:, 0])
-        kept = np.unique(merged_into[moments[:, 0] > 0])
-        places = np.searchsorted(kept, merged_into, side="right") - 1
-        totals = sum_by(places, moments.T, len(kept))
-        sizes, starts = totals[:, 0], np.flatnonzero(np.diff(kept // CELLS_PER_GROUP, prepend=-1))
-        coefficients = _distance_coefficients(totals / sizes[:, None], grouping.means.shape[1])
-        return cls(grouping, np.add.reduceat(sizes, starts), places, sizes.copy(), starts, *coefficients)
+    def of(cls, tree: CellTree) -> Cells:
+        sizes, _, variances = tree.shapes()
+        leaves = np.flatnonzero((tree.first_children == 0) & (sizes > 0))
+        leaves = leaves[np.argsort(tree.groups[leaves], kind="stable")]
+        groups, starts = np.unique(tree.groups[leaves], return_index=True)
+        group_square, _ = _distance_coefficients(_mean_products(tree.moments[groups], tree.width))
+        coefficients = _distance_coefficients(_mean_products(tree.moments[leaves], tree.width))
+        bounds = np.append(starts, len(leaves))
+        return cls(tree.label, groups, bounds, variances[groups], group_square, sizes[leaves], *coefficients)
 
     def own_and_nearest(self, block: np.ndarray, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each row's mean distance to the other rows of its group, and the least to any other group.
 
         The first is NaN for a row that is alone or in none of these groups, the second infinite without another group.
+        A row skips the cells of a group whose mean is further away than some other group is at most.
         """
-        if not len(self.group_sizes):
-            return np.full(len(block), np.nan), np.full(len(block), np.inf)
-        numbers = self.grouping.locate(block)
-        sums, own_group = self._distance_sums(numbers, products)
-        at_own_group = np.flatnonzero(numbers >= 0), own_group
-        companions, own = self.group_sizes[own_group] - 1, np.full(len(block), np.nan)
-        own[numbers >= 0] = sums[at_own_group] / np.where(companions > 0, companions, np.nan)
-        sums[at_own_group] = np.inf
-        return own, (sums / self.group_sizes).min(axis=1)
-
-    def _distance_sums(self, numbers: np.ndarray, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's summed distance to each group's other rows, and the own group of the rows that have one."""
-        own_cell, is_member = self._place_by_number[numbers], numbers >= 0
-        sums, own = np.empty((len(numbers), len(self.group_sizes))), np.empty((2, len(numbers)))
-        step = max(16, _PAIRS_PER_CHUNK // len(self._sizes))
-        for start in range(0, len(numbers), step):
-            chunk = slice(start, start + step)
-            square = products[: self._square.shape[1], chunk].T @ self._square.T
-            blend = products[:, chunk].T @ self._blend.T
-            at_own_cell = np.arange(len(square)), own_cell[chunk]
-            own[:, chunk] = square[at_own_cell], blend[at_own_cell]
-            square[at_own_cell] *= ~is_member[chunk]
-            sums[chunk] = np.add.reduceat(_summed_distance(self._sizes, square, blend), self._group_starts, axis=1)
-        own_cell = own_cell[is_member]
-        own_group = np.searchsorted(self._group_starts, own_cell, side="right") - 1
-        sums[is_member, own_group] += _summed_distance_to_others(self._sizes[own_cell], *own[:, is_member])
-        return sums, own_group
-
-
-def _merge_thin_shells(sizes: np.ndarray) -> np.ndarray:
-    """For each cell number, the cell that it is counted in: itself, or the first quadrant of its thin shell."""
-    shell_sizes = sizes.reshape(-1, CELLS_PER_GROUP // _QUADRANTS, _QUADRANTS).sum(axis=2)
-    is_thin = shell_sizes < _THIN_SHELL * shell_sizes.sum(axis=1, keepdims=True)
-    numbers = np.arange(len(sizes))
-    return numbers - np.repeat(is_thin, _QUADRANTS) * (numbers % _QUADRANTS)
-
-
-def _distance_coefficients(mean_products: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``_square`` and ``_blend`` of :class:`Cells`, from each cell's mean :func:`pair_products`."""
+        labels, terms = self._label(block), products[: self._square.shape[1]]
+        own, nearest, ceiling = np.full(len(block), np.nan), np.full(len(block), np.inf), np.full(len(block), np.inf)
+        for first in range(0, len(self._groups), _GROUPS_PER_CHUNK):
+            chunk = slice(first, first + _GROUPS_PER_CHUNK)
+            squares = np.where(self._groups[chunk, None] == labels, np.inf, self._group_square[chunk] @ terms)
+            ceiling = np.minimum(ceiling, squares.min(axis=0) + _ROUNDING_MARGIN * (1 + terms[-1] + squares.min(axis=0)))
+        by_row = products.T.copy()
+        for place, (first, last) in enumerate(pairwise(self._bounds)):
+            is_member = labels == self._groups[place]
+            is_rival = ~is_member & (self._group_square[place] @ terms - self._group_variances[place] <= ceiling)
+            size = self._sizes[first:last].sum()
+            if size > 1:
+                own[is_member] = self._summed_distances(by_row[is_member], first, last) / (size - 1)
+            nearest[is_rival] = np.minimum(nearest[is_rival], self._summed_distances(by_row[is_rival], first, last) / size)
+        return own, nearest
+
+    def _summed_distances(self, products: np.ndarray, first: int, last: int) -> np.ndarray:
+        """This is where the time goes, so it works in place."""
+        square = products[:, : self._square.shape[1]] @ self._square[first:last].T
+        distances = products @ self._blend[first:last].T
+        np.divide(square, distances, out=distances)
+        np.sqrt(np.abs(distances, out=distances), out=distances)
+        distances *= square
+        return distances @ self._sizes[first:last]
+
+
+def _mean_products(moments: np.ndarray, width: int) -> np.ndarray:
+    """For each cell, the mean product of every two row terms, as a symmetric matrix."""
     first, second = np.triu_indices(width + 2)
-    means = np.empty((len(mean_products), width + 2, width + 2))
-    means[:, first, second] = means[:, second, first] = mean_products
+    means = np.empty((len(moments), width + 2, width + 2))
+    means[:, first, second] = means[:, second, first] = moments / moments[:, :1]
+    return means
+
+
+def _cuts(mean_products: np.ndarray) -> np.ndarray:
+    means = mean_products[:, 0, 1:-1]
+    spreads, axes = np.linalg.eigh(mean_products[:, 1:-1, 1:-1] - means[:, :, None] * means[:, None, :])
+    variances, ones = spreads.sum(axis=1), np.ones(len(means))
+    widest, next_widest = (
+        np.column_stack([-(axis * means).sum(axis=1), axis, 0 * ones])
+        for axis in (axes[:, :, -1], axes[:, :, -min(2, means.shape[1])])
+    )
+    sphere = np.column_stack([(means**2).sum(axis=1) - variances, -2 * means, ones])
+    fourth_powers = np.einsum("ci,cij,cj->c", sphere, mean_products, sphere) + variances**2
+    has_far_rows = fourth_powers > _HEAVY_TAIL * variances**2
+    return np.stack([widest, np.where(has_far_rows[:, None], sphere, next_widest)], axis=1)
+
+
+def _distance_coefficients(mean_products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``_square`` and ``_blend`` of :class:`Cells`."""
+    first, second = np.triu_indices(mean_products.shape[1])
     # |x - y|^2 = 1 * |y|^2 - 2 x.y + |x|^2 * 1
-    form = np.diag([0.0, *[-2.0] * width, 0.0])
+    form = np.diag([0.0, *[-2.0] * (mean_products.shape[1] - 2), 0.0])
     form[0, -1] = form[-1, 0] = 1 + _ROUNDING_MARGIN
-    square = means[:, 0] @ form
-    blend = (3 * square[:, :, None] * square[:, None, :] + form @ means @ form) / 4
+    square = mean_products[:, 0] @ form
+    blend = (3 * square[:, :, None] * square[:, None, :] + form @ mean_products @ form) / 4
     by_pair = blend[:, first, second] * np.where(first == second, 1 + _ROUNDING_MARGIN, 2)
     by_pair[:, 0] += np.finfo(float).tiny
     return square, by_pair
-
-
-def _summed_distance(sizes: np.ndarray, square: np.ndarray, blend: np.ndarray) -> np.ndarray:
-    """This is where the time goes, so it works in the memory of ``blend``."""
-    np.divide(square, blend, out=blend)
-    np.sqrt(np.abs(blend, out=blend), out=blend)
-    blend *= square
-    blend *= sizes
-    return blend
-
-
-def _summed_distance_to_others(sizes: np.ndarray, square: np.ndarray, blend: np.ndarray) -> np.ndarray:
-    """For a row's own cell, whose means include the row's distance of 0 to itself."""
-    rescale = sizes / np.maximum(sizes - 1, 1)
-    mean_square, mean_fourth = rescale * square, rescale * (4 * blend - 3 * square**2)
-    return _summed_distance(sizes - 1, mean_square, (3 * mean_square**2 + mean_fourth) / 4)

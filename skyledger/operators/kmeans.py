@@ -1,14 +1,15 @@
 """K-means over all rows, for several cluster counts at once.
 
 MLlib's estimator has no restarts, takes no missing values and fits one k at a time, so a sweep of eight
-counts with ten restarts would cost over a thousand passes. Here the restarts only choose where to
-start, and each pass over the rows advances every model that has not settled.
+counts with ten restarts would cost over a thousand passes. Here each pass over the rows advances
+every restart of every count that is still in the running.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+import math
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -17,9 +18,10 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
+from skyledger.functions.literals import number, quoted
 from skyledger.operators.blocks import RowBlocks, row_blocks
 from skyledger.operators.distances import nearest
-from skyledger.operators.seeding import Coreset, best_restarts
+from skyledger.operators.seeding import ROUNDS, Candidates
 
 logger = logging.getLogger(__name__)
 
@@ -49,72 +51,85 @@ class Clustering:
         return cls(np.empty((0, width)), np.empty(0, dtype=np.int64), np.empty((0, width)), np.empty(0))
 
 
-class _Move(NamedTuple):
-    """A model's centres in the last pass and in the next."""
+class _Run(NamedTuple):
+    """One restart: the centres to try in the next pass, and the clustering of the last, if there was one."""
 
-    before: np.ndarray
-    after: np.ndarray
+    centres: np.ndarray
+    last: Clustering | None = None
 
 
 @dataclass(frozen=True)
 class PointCloud:
-    """The feature columns of a table, cached for repeated passes."""
+    """The feature columns of a table, cached for repeated passes. Each block ends in the random numbers of seeding."""
 
-    df: DataFrame
     features: Sequence[str]
-    row_key: str
+    seed: int
     blocks: RowBlocks
 
-    def cluster(self, cluster_counts: Sequence[int], seed: int) -> dict[int, Clustering]:
-        """A clustering for each k. A k above the number of distinct rows is lowered to that number."""
-        coreset = Coreset.draw(self.df, self.features, self.row_key, max(cluster_counts), seed)
-        possible = sorted({min(k, len(coreset.points)) for k in cluster_counts} - {0})
-        return self._fit_all_rows(best_restarts(self.df.sparkSession, coreset, possible, RESTARTS, seed), coreset)
-
-    def cluster_once(self, k: int, seed: int) -> Clustering:
-        """``k`` clusters, or as many as there are distinct rows."""
-        return next(iter(self.cluster([k], seed).values()), Clustering.empty(len(self.features)))
+    def cluster(self, cluster_counts: Sequence[int]) -> dict[int, Clustering]:
+        """A clustering for each k. A k above the number of distinct rows is lowered to that number.
 
-    def _fit_all_rows(self, starts: Mapping[int, np.ndarray], coreset: Coreset) -> dict[int, Clustering]:
-        """Lloyd's iterations. Each pass also checks the clustering before it, which stays if few rows would move."""
-        moving = {k: _Move(centres, centres) for k, centres in sorted(starts.items())}
-        found: dict[int, Clustering] = {}
+        After each of Lloyd's iterations, the half of a count's restarts with the larger sums of squares over all rows
+        drops out. Each pass also checks the clustering before it: the leader's stands once few of its rows would move.
+        """
+        candidates = Candidates.gather(self.blocks, max(cluster_counts))
+        possible = sorted({min(k, len(candidates.points)) for k in cluster_counts} - {0})
+        running, found = {k: self._restarts(candidates, k) for k in possible}, {}
         for _ in range(MAX_PASSES):
-            if not moving:
+            if not running:
                 break
-            totals = self.blocks.total(partial(_cluster_totals, list(moving.values())))
-            for k, part in zip(list(moving), np.split(totals, np.cumsum(list(moving)))):
-                moved, sizes, moments = part[:, 0], part[:, 1], part[:, 2:]
-                if k in found and found[k].sizes.all() and moved.sum() <= SETTLED_SHARE * sizes.sum():
-                    del moving[k]
+            runs = [run for rivals in running.values() for run in rivals]
+            totals = self.blocks.total(partial(_cluster_totals, runs))
+            parts = iter(np.split(totals, np.cumsum([len(run.centres) for run in runs])))
+            for k, rivals in list(running.items()):
+                outcomes = [(_describe(run.centres, part), run.last, part[:, 0].sum()) for run, part in zip(rivals, parts)]
+                outcomes.sort(key=lambda outcome: outcome[0].wcss.sum())
+                found[k], last, moved = outcomes[0]
+                if last is not None and last.sizes.all() and moved <= SETTLED_SHARE * last.sizes.sum():
+                    found[k] = last
+                    del running[k]
                 else:
-                    found[k] = _describe(moving[k].after, sizes, moments)
-                    moving[k] = _Move(moving[k].after, coreset.refill(found[k].means))
-        if moving:
-            logger.warning("K-means has not settled after %d passes for k in %s.", MAX_PASSES, list(moving))
+                    leaders = outcomes[: math.ceil(len(outcomes) / 2)]
+                    running[k] = [_Run(candidates.refill(clustering.means), clustering) for clustering, *_ in leaders]
+        if running:
+            logger.warning("K-means has not settled after %d passes for k in %s.", MAX_PASSES, list(running))
         return found
 
+    def cluster_once(self, k: int) -> Clustering:
+        """``k`` clusters, or as many as there are distinct rows."""
+        return next(iter(self.cluster([k]).values()), Clustering.empty(len(self.features)))
+
+    def _restarts(self, candidates: Candidates, k: int) -> list[_Run]:
+        """Restarts that begin at the same centres would stay equal, so they run as one."""
+        starts = [candidates.start(k, np.random.default_rng([abs(self.seed), k, n])) for n in range(RESTARTS)]
+        return list({centres.astype(np.float32).tobytes(): _Run(centres) for centres in starts}.values())
+
 
 @contextmanager
-def point_cloud(df: DataFrame, features: Sequence[str], row_key: str) -> Iterator[PointCloud]:
+def point_cloud(df: DataFrame, features: Sequence[str], row_key: str, seed: int) -> Iterator[PointCloud]:
     """Cache the features, which are finite or null. The unique ``row_key`` makes results repeatable."""
-    with row_blocks(df, features) as blocks:
-        yield PointCloud(df, features, row_key, blocks)
+    hashes = [f"shiftrightunsigned(xxhash64({number(seed)}, {n}, {quoted(row_key)}), 12)" for n in range(ROUNDS)]
+    times = [f"-ln(({bits} + 0.5D) / pow(2, 52)) AS _time{n}" for n, bits in enumerate(hashes)]
+    rows = df.selectExpr(*map(quoted, features), *times)
+    with row_blocks(rows, rows.columns) as blocks:
+        yield PointCloud(features, seed, blocks)
 
 
-def _cluster_totals(models: Sequence[_Move], points: np.ndarray) -> np.ndarray:
-    """Per model and cluster: rows that have just moved in, all rows, and each feature's first moments."""
+def _cluster_totals(runs: Sequence[_Run], block: np.ndarray) -> np.ndarray:
+    """Per run and cluster: rows that have just moved in, all rows, and each feature's first moments."""
+    points = block[:, :-ROUNDS].copy()
     values = np.nan_to_num(points)
     moments = np.column_stack([np.ones(len(points)), ~np.isnan(points), values, values * values])
     totals = []
-    for earlier, centres in models:
+    for centres, last in runs:
         labels = nearest(points, centres)
-        moved = np.bincount(labels[labels != nearest(points, earlier)], minlength=len(centres))
-        totals.append(np.column_stack([moved, (labels == np.arange(len(centres))[:, None]) @ moments]))
+        arrivals = labels if last is None else labels[labels != nearest(points, last.centres)]
+        members = labels == np.arange(len(centres))[:, None]
+        totals.append(np.column_stack([np.bincount(arrivals, minlength=len(centres)), members @ moments]))
     return np.vstack(totals)
 
 
-def _describe(centres: np.ndarray, sizes: np.ndarray, moments: np.ndarray) -> Clustering:
-    counts, sums, squares = np.hsplit(moments, 3)
+def _describe(centres: np.ndarray, totals: np.ndarray) -> Clustering:
+    sizes, (counts, sums, squares) = totals[:, 1], np.hsplit(totals[:, 2:], 3)
     means = np.divide(sums, counts, out=np.full_like(sums, np.nan), where=counts > 0)
     return Clustering(centres, sizes.astype(np.int64), means, np.fmax(squares - sums * means, 0).sum(axis=1))

@@ -1,66 +1,63 @@
-"""Starting centres for k-means.
+"""Starting centres for k-means, from all rows, by k-means|| (Bahmani et al., 2012).
 
-Restarts only serve to find a good place to start, so they run on a lightweight coreset (Bachem, Lucic
-and Krause, 2018): a weighted sample of fixed size in which far-out rows are the most likely to appear.
-The centres that result are then fitted to all rows.
+Each of a few passes adds candidates, drawn in proportion to their squared distance from the earlier ones, so a far
+cluster is found however small it is. A last pass gives every row to its nearest candidate. Starting centres are then
+picked among the weighted candidates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from skyledger.functions.literals import number, quoted
+from skyledger.operators.blocks import RowBlocks
 from skyledger.operators.distances import nearest, squared_distances
-from skyledger.operators.summaries import summarise, summarise_columns
 
-CORESET_ROWS = 8192
+CANDIDATES_PER_CENTRE = 16
+ROUNDS = 3
 
-_MOVES_PER_RESTART = 3
+_MOVES_PER_START = 3
 _MAX_ITERATIONS = 100
-_SETTLED_SHARE = 0.002
 
 
 @dataclass(frozen=True)
-class Coreset:
-    """Distinct points, each weighted by the number of rows that it stands for."""
+class Candidates:
+    """The means of small cells that together hold all rows, and the number of rows in each."""
 
     points: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def draw(cls, df: DataFrame, features: Sequence[str], row_key: str, min_points: int, seed: int) -> Coreset:
-        """Sample by the hash of the unique ``row_key``; if the table has them, at least ``min_points``."""
-        chance = f"least(1D, {CORESET_ROWS} * {_importance_sql(df, features)})"
-        uniform = f"shiftrightunsigned(xxhash64({number(seed)}, {quoted(row_key)}), 11) / pow(2, 53)"
-        sample = df.where(f"{uniform} < {chance}").selectExpr(*map(quoted, features), f"1 / {chance}")
-        coreset = cls._fetch(sample)
-        if len(coreset.points) >= min_points:
-            return coreset
-        # Nearly all rows are copies of a few; count them, so that the rare ones cannot be missed.
-        distinct = summarise(df, features, keep_null_keys=True, _copies="count(*)")
-        return cls._fetch(distinct.orderBy(F.desc("_copies"), *map(quoted, features)).limit(CORESET_ROWS))
-
-    def restart(self, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
-        """One run from a k-means++ start: its sum of squares and its centres.
-
-        Lloyd's iterations cannot take a centre far, so the run then tries moving single centres to badly served
-        points. That finds the best solution far more often than further fresh starts would.
+    def gather(cls, blocks: RowBlocks, k: int) -> Candidates:
+        """Candidates for up to ``k`` centres. The blocks end in a positive random number for each round."""
+        points = np.empty((0, blocks.width - ROUNDS))
+        for round_no in range(ROUNDS):
+            drawn = blocks.least(partial(_raced, points, round_no), CANDIDATES_PER_CENTRE * k)
+            if not len(drawn):
+                break
+            points = np.vstack([points, drawn])
+        if not len(points):
+            return cls(points, np.empty(0))
+        totals = blocks.total(partial(_cell_totals, points))
+        totals = totals[totals[:, 0] > 0]
+        return cls(_means(totals[:, 1:]), totals[:, 0])
+
+    def start(self, k: int, random: np.random.Generator) -> np.ndarray:
+        """Centres by k-means++, settled on the candidates.
+
+        Lloyd's iterations cannot take a centre far, so single centres are then tried at badly served points. That
+        finds the best solution far more often than further fresh starts would.
         """
         centres = self.points[:0]
         for _ in range(k):
             centres = self._with_another_centre(centres, random)
         best = self._settle(centres)
-        for _ in range(_MOVES_PER_RESTART):
+        for _ in range(_MOVES_PER_START):
             moved = np.delete(self._with_another_centre(best[1], random), random.integers(k), axis=0)
             best = min(best, self._settle(moved), key=lambda outcome: outcome[0])
-        return best
+        return best[1]
 
     def refill(self, centres: np.ndarray) -> np.ndarray:
         """Move the centres of empty clusters, which are all NaN, to the worst-served points."""
@@ -81,58 +78,37 @@ class Coreset:
         labels = np.full(len(self.points), -1)
         for _ in range(_MAX_ITERATIONS):
             labels, before = nearest(self.points, centres), labels
-            if np.mean(labels != before) <= _SETTLED_SHARE:
+            members = labels == np.arange(len(centres))[:, None]
+            if np.array_equal(labels, before):
                 break
-            counts, sums = np.hsplit((labels == np.arange(len(centres))[:, None]) @ weighted, 2)
-            centres = self.refill(np.divide(sums, counts, out=np.full_like(sums, np.nan), where=counts > 0))
-        return float(self.weights @ self._gaps(centres)), centres
+            centres = self.refill(_means(members @ weighted))
+        # Starts that find the same clusters number them alike, by their first members.
+        return float(self.weights @ self._gaps(centres)), centres[np.argsort(members.argmax(axis=1), kind="stable")]
 
     def _gaps(self, centres: np.ndarray) -> np.ndarray:
         """Each point's squared distance to its nearest centre."""
         return squared_distances(self.points, centres).min(axis=1, initial=np.inf)
 
-    @classmethod
-    def _fetch(cls, weighted_points: DataFrame) -> Coreset:
-        """Merge equal points and sort them, so that the order of arrival has no effect."""
-        rows = weighted_points.toArrow().to_pandas().astype(float)
-        *features, weight = rows.columns
-        merged = rows.groupby(features, dropna=False)[weight].sum().reset_index().to_numpy()
-        return cls(np.ascontiguousarray(merged[:, :-1]), merged[:, -1])
-
-
-def best_restarts(
-    spark: SparkSession, coreset: Coreset, cluster_counts: Sequence[int], restarts: int, seed: int
-) -> dict[int, np.ndarray]:
-    """For each k, the centres of the best of ``restarts`` runs, which are spread over Spark tasks."""
-    runs = len(cluster_counts) * restarts
-    tasks = spark.range(runs, numPartitions=max(1, min(runs, spark.sparkContext.defaultParallelism)))
-    run = partial(_run_restarts, coreset, list(cluster_counts), seed)
-    outcomes = tasks.mapInArrow(run, "cost double, run bigint, k bigint, centres array<double>").collect()
-    # The cheapest run of each k comes last and stays.
-    return {row.k: np.reshape(row.centres, (row.k, -1)) for row in sorted(outcomes, reverse=True)}
-
-
-def _run_restarts(
-    coreset: Coreset, cluster_counts: Sequence[int], seed: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for run in batch.column(0).to_pylist():
-            attempt, place = divmod(run, len(cluster_counts))
-            k = cluster_counts[place]
-            cost, centres = coreset.restart(k, np.random.default_rng([abs(seed), k, attempt]))
-            # Sorting gives the same numbering to runs that find the same clusters.
-            ordered = centres[np.lexsort(centres.T[::-1])]
-            yield pa.record_batch({"cost": [cost], "run": [run], "k": [k], "centres": [ordered.ravel().tolist()]})
-
-
-def _importance_sql(df: DataFrame, features: Sequence[str]) -> str:
-    """A row's sampling probability: half uniform, half its share of the squared distances to the mean."""
-
-    def figures(name: str) -> dict[str, str]:
-        value = quoted(name)
-        return {"num_rows": "count(*)", "mean": f"avg({value})", "squares": f"var_pop({value}) * count({value})"}
-
-    moments = summarise_columns(df, features, figures).collect()
-    squares = " + ".join(f"coalesce(pow({quoted(row.measure)} - {number(row.mean)}, 2), 0D)" for row in moments)
-    total = sum(row.squares or 0.0 for row in moments)
-    return f"(0.5D / {max(moments[0].num_rows, 1)} + 0.5D * ({squares}) / {number(total or np.inf)})"
+
+def _raced(candidates: np.ndarray, round_no: int, block: np.ndarray) -> np.ndarray:
+    """Rows that differ from all candidates, each after its time in a race that it runs at its squared distance.
+
+    With exponential random numbers, the first to arrive are a weighted draw without replacement.
+    """
+    points, times = block[:, :-ROUNDS], block[:, round_no - ROUNDS]
+    speeds = np.ones(len(points))
+    if len(candidates):
+        speeds = np.nansum((points - candidates[nearest(points, candidates)]) ** 2, axis=1)
+    return np.column_stack([times[speeds > 0] / speeds[speeds > 0], points[speeds > 0]])
+
+
+def _cell_totals(candidates: np.ndarray, block: np.ndarray) -> np.ndarray:
+    points = block[:, :-ROUNDS]
+    cells = nearest(points, candidates)
+    terms = [np.ones(len(points)), *~np.isnan(points.T), *np.nan_to_num(points.T)]
+    return np.column_stack([np.bincount(cells, term, len(candidates)) for term in terms])
+
+
+def _means(counts_and_sums: np.ndarray) -> np.ndarray:
+    counts, sums = np.hsplit(counts_and_sums, 2)
+    return np.divide(sums, counts, out=np.full_like(sums, np.nan), where=counts > 0)

@@ -1,9 +1,9 @@
 """The mean silhouette with plain Euclidean distances, in time linear in the rows.
 
 The definition needs the distance between every two rows, and MLlib avoids that only by squaring the distances,
-which gives a different number. Here one pass sums the moments of a few cells per group, and a second scores every
-row against all cells. No row is sampled or left out on either side; the result is typically within 0.002 of the
-definition.
+which gives a different number. Here a few passes cut each group into narrow cells and sum their moments, and a last
+one scores every row against the cells of the groups that can be nearest. No row is sampled or left out on either side.
+The result is an estimate: exact where cells hold equal rows, and within 0.005 of the definition on every shape tested.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.literals import quoted
 from skyledger.operators.blocks import RowBlocks, row_blocks
-from skyledger.operators.cell_distances import Cells, Grouping, pair_products, row_terms, sum_by
+from skyledger.operators.cell_distances import Cells, CellTree, pair_products, row_terms
 from skyledger.operators.distances import nearest
 from skyledger.operators.encoding import CODE_SUFFIX, CodeBook
 from skyledger.operators.kmeans import Clustering, PointCloud
@@ -26,7 +26,7 @@ from skyledger.operators.small_tables import inline_table
 
 # Every task holds the cells of this many groups per column at a time. Further groups take further passes, and each
 # row carries what it has found so far.
-GROUPS_PER_PASS = 1000
+GROUPS_PER_PASS = 20_000
 
 # A mean distance below this many standard deviations is what rounding leaves between equal rows.
 _NO_DISTANCE = 1e-9
@@ -42,11 +42,12 @@ class Sweep:
     silhouettes: Mapping[int, float]
 
     @classmethod
-    def run(cls, points: PointCloud, cluster_counts: Sequence[int], seed: int) -> Sweep:
+    def run(cls, points: PointCloud, cluster_counts: Sequence[int]) -> Sweep:
         """Cluster for each count of 2 or more; counts above the number of distinct rows are left out."""
-        fits = {k: fit for k, fit in points.cluster(cluster_counts, seed).items() if k in cluster_counts}
-        groupings = [Grouping(np.nan_to_num(fit.means), partial(nearest, centres=fit.centres)) for fit in fits.values()]
-        sums = points.blocks.total(_scan_cells(points.blocks, groupings, points.blocks.width).scores) if fits else []
+        fits = {k: fit for k, fit in points.cluster(cluster_counts).items() if k in cluster_counts}
+        blocks, width = points.blocks, len(points.features)
+        trees = [CellTree.of_groups(partial(_nearest_centre, fit.centres), k, width) for k, fit in fits.items()]
+        sums = blocks.total(_Ruler.of(_finished(blocks, trees), blocks.width).scores) if fits else []
         return cls(fits, {k: float(total / fits[k].sizes.sum()) for k, total in zip(fits, sums)})
 
     @property
@@ -75,9 +76,9 @@ def score_groupings(df: DataFrame, features: Sequence[str], columns: Sequence[st
             if ruler is not None:
                 blocks = blocks.rewritten(ruler.with_distances)
             spans = [_CodeSpan(place, first, min(max(n - first, 1), GROUPS_PER_PASS)) for place, n in sizes.items()]
-            groupings, tally = _describe_groups(blocks, len(features), spans)
-            ruler = _scan_cells(blocks, groupings, cached.width)
-            tallies += tally
+            trees = _finished(blocks, [CellTree.of_groups(span.label, span.size, len(features)) for span in spans])
+            ruler = _Ruler.of(trees, cached.width)
+            tallies += [_tally(tree) for tree in trees]
         sums = blocks.total(ruler.scores)
     rows = [
         (name, int(groups), int(size), wcss, total / size if groups > 1 else None)
@@ -97,6 +98,10 @@ class _Ruler:
     width: int
     own_columns: int
 
+    @classmethod
+    def of(cls, trees: Sequence[CellTree], own_columns: int) -> _Ruler:
+        return cls(list(map(Cells.of, trees)), trees[0].width, own_columns)
+
     def with_distances(self, block: np.ndarray) -> np.ndarray:
         """The block with two columns per grouping: the mean distances to the own and to the nearest other group."""
         products, carried = pair_products(row_terms(block[:, : self.width])), block[:, self.own_columns :]
@@ -125,30 +130,26 @@ class _CodeSpan:
         return np.where((groups >= 0) & (groups < self.size), groups, -1)
 
 
-def _describe_groups(blocks: RowBlocks, width: int, spans: Sequence[_CodeSpan]) -> tuple[list[Grouping], np.ndarray]:
-    """Each span as a grouping, and its number of groups, number of rows and sum of squares."""
-    totals = blocks.total(partial(_group_totals, width, spans))
-    groupings, tallies = [], []
-    for span, part in zip(spans, np.split(totals, np.cumsum([span.size for span in spans]))):
-        counts, sums, squares = part[:, 0], part[:, 1:-1], part[:, -1]
-        means = sums / np.maximum(counts, 1)[:, None]
-        groupings.append(Grouping(means, span.label))
-        tallies.append((np.count_nonzero(counts), counts.sum(), max(squares.sum() - (sums * means).sum(), 0.0)))
-    return groupings, np.array(tallies)
+def _nearest_centre(centres: np.ndarray, block: np.ndarray) -> np.ndarray:
+    return nearest(block[:, : centres.shape[1]].copy(), centres)
 
 
-def _scan_cells(blocks: RowBlocks, groupings: Sequence[Grouping], own_columns: int) -> _Ruler:
-    width = groupings[0].means.shape[1]
-    moments = blocks.total(partial(_cell_moments, width, groupings))
-    parts = np.split(moments, np.cumsum([grouping.num_cells for grouping in groupings]))
-    return _Ruler(list(map(Cells.from_moments, groupings, parts)), width, own_columns)
+def _finished(blocks: RowBlocks, trees: Sequence[CellTree]) -> list[CellTree]:
+    """Grow the trees, which share each pass, until none has a cell left to measure."""
+    trees = list(trees)
+    while growing := {place: tree for place, tree in enumerate(trees) if tree.num_waiting}:
+        moments = blocks.total(partial(_cell_moments, list(growing.values())))
+        for place, part in zip(growing, np.split(moments, np.cumsum([tree.num_waiting for tree in growing.values()]))):
+            trees[place] = trees[place].grown(part)
+    return trees
 
 
-def _group_totals(width: int, spans: Sequence[_CodeSpan], block: np.ndarray) -> np.ndarray:
-    terms = row_terms(block[:, :width])
-    return np.vstack([sum_by(span.label(block), terms, span.size) for span in spans])
+def _cell_moments(trees: Sequence[CellTree], block: np.ndarray) -> np.ndarray:
+    products = pair_products(row_terms(block[:, : trees[0].width]))
+    return np.vstack([tree.measure(block, products) for tree in trees])
 
 
-def _cell_moments(width: int, groupings: Sequence[Grouping], block: np.ndarray) -> np.ndarray:
-    products = pair_products(row_terms(block[:, :width]))
-    return np.vstack([sum_by(grouping.locate(block), products, grouping.num_cells) for grouping in groupings])
+def _tally(tree: CellTree) -> tuple[int, float, float]:
+    """The number of groups with rows, the number of rows, and the sum of squares."""
+    sizes, _, variances = (figures[: tree.num_groups] for figures in tree.shapes())
+    return np.count_nonzero(sizes), sizes.sum(), sizes @ variances

@@ -62,8 +62,8 @@ def publish_quick_clusters(filtered: DataFrame, store: TableStore) -> None:
 
 def _fit(filtered: DataFrame, k: int) -> Clustering:
     require_positive("k", k)
-    with point_cloud(filtered, FEATURES, ROW_KEY) as points:
-        return points.cluster_once(k, DEFAULT_SEED)
+    with point_cloud(filtered, FEATURES, ROW_KEY, DEFAULT_SEED) as points:
+        return points.cluster_once(k)
 
 
 def _with_clusters(filtered: DataFrame, clustering: Clustering) -> DataFrame:

@@ -67,16 +67,16 @@ def kmeans_sweep(
     """Give the elbow and silhouette curves from 2 to ``max_k`` segments, and mark the best silhouette."""
     _check_settings(max_k=max_k)
     standardised, _ = _standardise(read_cleaned(spark, data_dir, FEATURES))
-    with _points(standardised) as points:
-        return Sweep.run(points, range(2, max_k + 1), seed).table(spark)
+    with _points(standardised, seed) as points:
+        return Sweep.run(points, range(2, max_k + 1)).table(spark)
 
 
 def segment_profiles(spark: SparkSession, data_dir: str, *, k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
     """Describe ``k`` segments by their size, their means in original units and their sum of squares."""
     _check_settings(k=k)
     standardised, scales = _standardise(read_cleaned(spark, data_dir, FEATURES))
-    with _points(standardised) as points:
-        return _profiles(spark, points.cluster_once(k, seed), scales)
+    with _points(standardised, seed) as points:
+        return _profiles(spark, points.cluster_once(k), scales)
 
 
 def segment_scatter(
@@ -95,8 +95,8 @@ def segment_scatter(
     _check_settings(k=k, axes=axes)
     require_positive("cells_per_deviation", cells_per_deviation)
     standardised, scales = _standardise(read_cleaned(spark, data_dir, FEATURES))
-    with _points(standardised) as points:
-        labelled = with_nearest_centre(standardised, points.features, points.cluster_once(k, seed).centres)
+    with _points(standardised, seed) as points:
+        labelled = with_nearest_centre(standardised, points.features, points.cluster_once(k).centres)
     return _scatter(labelled, scales, axes, cells_per_deviation)
 
 
@@ -123,11 +123,11 @@ def publish_segments(
     _check_settings(max_k, k, axes)
     spark = store.spark
     standardised, scales = _standardise(cleaned)
-    with _points(standardised) as points:
-        sweep = Sweep.run(points, sorted({*range(2, max_k + 1), k or max_k}), seed)
+    with _points(standardised, seed) as points:
+        sweep = Sweep.run(points, sorted({*range(2, max_k + 1), k or max_k}))
         wanted = k or sweep.best_k or 1
         # The sweep lacks a count if fewer rows differ; each distinct row is then a segment.
-        chosen = sweep.clusterings.get(wanted) or points.cluster_once(wanted, seed)
+        chosen = sweep.clusterings.get(wanted) or points.cluster_once(wanted)
     labelled = with_nearest_centre(standardised, scaled_names(FEATURES), chosen.centres)
     centres = [(cluster_id, *_in_original_units(centre, scales)) for cluster_id, centre in enumerate(chosen.centres)]
     stored = store.replace_all(
@@ -156,8 +156,8 @@ def _standardise(cleaned: DataFrame) -> tuple[DataFrame, Mapping[str, Scale]]:
     return model_inputs(cleaned, scales), scales
 
 
-def _points(standardised: DataFrame) -> AbstractContextManager[PointCloud]:
-    return point_cloud(standardised, scaled_names(FEATURES), ROW_KEY)
+def _points(standardised: DataFrame, seed: int) -> AbstractContextManager[PointCloud]:
+    return point_cloud(standardised, scaled_names(FEATURES), ROW_KEY, seed)
 
 
 def _in_original_units(point: np.ndarray, scales: Mapping[str, Scale]) -> list[float | None]:

@@ -63,8 +63,8 @@ def stream_segment_assignment(spark: SparkSession, data_dir: str, *, output_dir:
     learned, z_scores = TableStore(spark, store.path("segment_model")), scaled_names(CENTRE_FEATURES)
     if not learned.has(MODEL_TABLE):
         history = _learn_preparation(read_flights(spark, data_dir), CENTRE_FEATURES, learned)
-        with point_cloud(history, z_scores, ROW_KEY) as points:
-            fitted = enumerate(points.cluster_once(DEFAULT_K, DEFAULT_SEED).means.tolist())
+        with point_cloud(history, z_scores, ROW_KEY, DEFAULT_SEED) as points:
+            fitted = enumerate(points.cluster_once(DEFAULT_K).means.tolist())
         learned.replace(MODEL_TABLE, inline_table(spark, fitted, "cluster_id int, centre array<double>"))
     centres = np.array([row.centre for row in sorted(learned.read(MODEL_TABLE).collect())])
     assignments = with_nearest_centre(_apply_preparation(feed, CENTRE_FEATURES, learned), z_scores, centres).select(

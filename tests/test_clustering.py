@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pytest import approx
 
@@ -124,6 +125,9 @@ def odd_groupings():
     yield pytest.param(dice.normal(size=(600, 3)), dice.integers(350, size=600), id="tiny groups")
     yield pytest.param(dice.normal(size=(600, 3)) + 1e4 * (np.arange(600) == 0)[:, None], labels, id="one far row")
     yield pytest.param(dice.normal(size=(600, 1)) + 9 * dice.integers(2, size=(600, 1)), labels, id="two humps")
+    clumps = [list(map(int, digits)) for digits in "235425 223241 511513 453135 133222 214235 233421 552351".split()]
+    copies = [42, 33, 31, 30, 19, 16, 26, 3]
+    yield pytest.param(np.repeat(clumps, copies, axis=0), np.repeat([0] * 6 + [1] * 2, copies), id="eight clumps")
 
 
 @pytest.mark.parametrize(("values", "labels"), list(odd_groupings()))
@@ -137,11 +141,41 @@ def test_silhouette_of_odd_shapes(spark, values, labels):
     assert score.silhouette == approx(brute.silhouette(points, labels), abs=2 * SILHOUETTE_TOLERANCE)
 
 
+@pytest.mark.parametrize("distinct_rows", [4, 9, 13, 40])
+def test_silhouettes_of_tied_tables(spark, distinct_rows):
+    dice = np.random.default_rng(distinct_rows)
+    clumps = dice.choice(distinct_rows, 200, p=dice.dirichlet([2] * distinct_rows))
+    points = brute.standardise(dice.integers(1, 6, (distinct_rows, 6))[clumps] + clumps[:, None] / 100)
+    groupings = {f"g{n}": dice.permutation(np.arange(distinct_rows) % (2 + n % 2))[clumps] for n in range(12)}
+    rows = pd.DataFrame(points).add_prefix("x")
+    table = spark.createDataFrame(rows.assign(key=rows.index, **{name: g.astype(str) for name, g in groupings.items()}))
+
+    scores = score_groupings(table, list(rows.columns), list(groupings), "key").collect()
+    with point_cloud(table, list(rows.columns), "key", seed=1) as cloud:
+        sweep = Sweep.run(cloud, [2, 3])
+
+    labellings = [*groupings.values(), *(nearest(points, fit.centres) for fit in sweep.clusterings.values())]
+    expected = [brute.silhouette(points, labels) for labels in labellings]
+    assert [*(row.silhouette for row in scores), *sweep.silhouettes.values()] == approx(expected, abs=SILHOUETTE_TOLERANCE)
+
+
+def test_a_small_far_cluster_among_many_distinct_rows(spark):
+    dice = np.random.default_rng(8)
+    labels = np.repeat([0, 1, 2, 3], [60_000, 40_000, 20_000, 5])
+    points = np.array([[0, 0], [6, 0], [0, 6], [400, 400]])[labels] + dice.normal(size=(len(labels), 2))
+    table = spark.createDataFrame(pa.table({"x": points[:, 0], "y": points[:, 1], "id": np.arange(len(points))}))
+
+    with point_cloud(table, ["x", "y"], "id", seed=1) as cloud:
+        fit = cloud.cluster_once(4)
+
+    assert fit.sizes.min() == 5 and fit.wcss.sum() <= brute.wcss(points, labels)
+
+
 def test_rare_rows_among_many_copies_get_their_clusters(spark):
     rows = spark.range(100_000).selectExpr("id", "double(IF(id < 2, id + 1, 0)) AS x", "0D AS y")
 
-    with point_cloud(rows, ["x", "y"], "id") as points:
-        sweep = Sweep.run(points, range(2, 10), seed=1)
+    with point_cloud(rows, ["x", "y"], "id", seed=1) as points:
+        sweep = Sweep.run(points, range(2, 10))
 
     assert list(sweep.clusterings) == [2, 3]
     assert sorted(sweep.clusterings[3].sizes) == [1, 1, 99_998]
