@@ -2,22 +2,26 @@
 
 Each write goes to a new numbered folder, ``<root>/<table>/<number>-<token>``, and counts only once
 Spark has put its ``_SUCCESS`` marker there. A table that is replaced is its highest finished number;
-a table that is appended to is all of them. Nothing is overwritten or removed, so readers are never
-disturbed; superseded folders are left to the storage's retention policy. A table has one writer at
-a time.
+a table that is appended to is all of them. For other tools, the text file ``<root>/<table>/_CURRENT``
+names the folder of a replaced table. A table has one writer at a time.
+
+Superseded folders stay, so readers are never disturbed, unless the session sets
+``spark.skyledger.keptVersions``. A run then keeps that many of the versions that it has written itself,
+and removes its older ones. It never removes those of other runs; :meth:`TableStore.superseded` lists them.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from skyledger.concurrency import run_together
-from skyledger.storage.filesystem import join_path, matching_paths
+from skyledger.storage.filesystem import join_path, matching_paths, remove_folder, write_text
 from skyledger.storage.workspace import fresh_folder
 
 logger = logging.getLogger(__name__)
@@ -25,8 +29,14 @@ logger = logging.getLogger(__name__)
 # A table, or a function that builds it where building runs Spark jobs of its own.
 TableSource = DataFrame | Callable[[], DataFrame]
 
+KEPT_VERSIONS_SETTING = "spark.skyledger.keptVersions"
+POINTER = "_CURRENT"
+
 _MARKER = "_SUCCESS"
 
+# For each table, the versions that this run has written under retention, oldest first.
+_own_versions: dict[str, list[str]] = {}
+
 
 class TableStore:
     """The tables under ``root``; without a root, under a fresh folder in the shared folder."""
@@ -56,7 +66,24 @@ class TableStore:
     def replace(self, name: str, table: TableSource, number: int | None = None) -> DataFrame:
         """Store the table in place of its earlier content, and return it as stored."""
         df = table if isinstance(table, DataFrame) else table()
-        return self._write(name, df, self.last_number(name) + 1 if number is None else number)
+        with self.new_version(name, self.last_number(name) + 1 if number is None else number) as folder:
+            return self._write(df, folder)
+
+    @contextmanager
+    def new_version(self, name: str, number: int) -> Iterator[str]:
+        """A folder for Spark to write; once it has, that is the table."""
+        folder = self._new_folder(name, number)
+        yield folder
+        write_text(self.spark, self.path(name, POINTER), folder.rpartition("/")[2])
+        if (kept := int(self.spark.conf.get(KEPT_VERSIONS_SETTING, "0"))) > 0:
+            versions = _own_versions.setdefault(self.path(name), [])
+            versions.append(folder)
+            while len(versions) > kept:
+                remove_folder(self.spark, versions.pop(0))
+
+    def superseded(self, name: str) -> list[str]:
+        """The finished folders of a replaced table that are no longer read, and may be cleared away."""
+        return list(self.folders(name).values())[:-1]
 
     def replace_all(self, tables: Mapping[str, TableSource]) -> dict[str, DataFrame]:
         """Build and store several tables side by side."""
@@ -71,7 +98,7 @@ class TableStore:
         """Add rows as part ``number`` and return the part. One that is already there stays, so a retry adds nothing."""
         for marker in matching_paths(self.spark, self.path(name, f"{number:08d}-*", _MARKER)):
             return self.spark.read.schema(df.schema).parquet(marker.removesuffix(f"/{_MARKER}"))
-        return self._write(name, df, number)
+        return self._write(df, self._new_folder(name, number))
 
     def read_parts(self, name: str, after: int = -1) -> DataFrame:
         """The rows that :meth:`append` added under numbers above ``after``."""
@@ -83,8 +110,15 @@ class TableStore:
             raise FileNotFoundError(f"No finished table {name} is stored in {self.root}.")
         return folders
 
-    def _write(self, name: str, df: DataFrame, number: int) -> DataFrame:
-        folder = self.path(name, f"{number:08d}-{uuid.uuid4().hex[:8]}")
-        df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-        logger.info("Stored %s in %s", name, folder)
+    def _new_folder(self, name: str, number: int) -> str:
+        return self.path(name, f"{number:08d}-{uuid.uuid4().hex[:8]}")
+
+    def _write(self, df: DataFrame, folder: str) -> DataFrame:
+        marking_writer(df).parquet(folder)
+        logger.info("Stored %s", folder)
         return self.spark.read.schema(df.schema).parquet(folder)
+
+
+def marking_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer that marks its folder as finished, whatever the cluster's default."""
+    return df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -13,14 +13,15 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names. Only a single-machine session may do without one."""
+    """The folder that the session names. Only a single-machine session may do without, and uses its own disk."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
+    scratch_disk = spark.conf.get("spark.local.dir", "").partition(",")[0]
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-", dir=scratch_disk or None))
     return context.getCheckpointDir()
 
 
