@@ -31,6 +31,13 @@ def split_fields(column: str) -> Column:
     )
 
 
+def has_fields(column: str, count: int) -> Column:
+    """Whether the line is well quoted and has exactly this many fields, found without splitting it."""
+    line, whole_line = quoted(column), rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}+\z"
+    commas = f"octet_length({line}) - octet_length(replace({line}, ','))"
+    return F.expr(f"""IF(contains({line}, '"'), {line} RLIKE {text(whole_line)}, {commas} = {count - 1})""")
+
+
 def unescape_sql(field: str) -> str:
     """SQL for the text of one element of :func:`split_fields`."""
     return f"""replace({field}, '""', '"')"""

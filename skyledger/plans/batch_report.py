@@ -46,13 +46,15 @@ LISTED_MERGED_ROWS = 12
 LISTED_CITIES = 20
 
 
-def batch_report_run(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def batch_report_run(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
     """Import the CSV export, filter it once, and store every table of the batch report in one folder.
 
     Returns ``report_contents``, the row count and revenue total of the main tables. A run that was stopped
-    leaves every table whole, and is simply started again.
+    leaves every table whole, and is simply started again. ``csv_path`` names an export outside the input folder.
     """
-    lines, roles = read_export_lines(spark, data_dir), read_table(spark, data_dir, "city_roles")
+    lines, roles = read_export_lines(spark, data_dir, csv_path), read_table(spark, data_dir, "city_roles")
     store = TableStore(spark, output_dir)
     flights = publish_import(lines, store)
     filtered = store.replace(FILTERED_TABLE, as_filtered(flights))

@@ -57,13 +57,15 @@ LISTED_TABLES = (
 )
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
     """Import the CSV export, prepare it once, and store the tables of every dashboard section.
 
     Returns ``dashboard_contents``, the row count and revenue total of the main tables. A run that was stopped
-    leaves every table whole, and is simply started again.
+    leaves every table whole, and is simply started again. ``csv_path`` names an export outside the input folder.
     """
-    lines, coordinates = read_export_lines(spark, data_dir), read_coordinates(spark, data_dir)
+    lines, coordinates = read_export_lines(spark, data_dir, csv_path), read_coordinates(spark, data_dir)
     store = TableStore(spark, output_dir)
     flights = publish_import(lines, store)
     cleaned = publish_cleaned(flights, store)

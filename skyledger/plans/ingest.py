@@ -1,4 +1,7 @@
-"""Bring the CSV export into typed tables, and say what could not be loaded."""
+"""Bring the CSV export into typed tables, and say what could not be loaded.
+
+Each job reads the export in the input folder, unless ``csv_path`` names a file, a folder or a pattern to read instead.
+"""
 
 from __future__ import annotations
 
@@ -24,7 +27,12 @@ NUMBERED_TABLE = "loaded_flights"
 
 
 def import_flights_csv(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, null_tokens: Collection[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    csv_path: str | None = None,
+    null_tokens: Collection[str] = (),
 ) -> DataFrame:
     """Load the CSV export into a typed table under the declared schema.
 
@@ -34,32 +42,45 @@ def import_flights_csv(
     Stores ``imported_flights``; the other non-blank lines and unexpected headers as ``quarantined_lines``; and the
     names that differ in those headers as ``header_differences``.
     """
-    lines = read_export_lines(spark, data_dir)
+    lines = read_export_lines(spark, data_dir, csv_path)
     records = replace(EXPORT_LAYOUT, null_tokens=null_tokens).records(lines)
     return _store_import(lines, "imported_flights", records, TableStore(spark, output_dir))
 
 
-def csv_rejected_lines(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def csv_rejected_lines(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
     """List every line of the export that cannot be loaded, and every unexpected header, with the reason.
 
     Stores ``csv_rejected_lines``.
     """
-    faults = EXPORT_LAYOUT.faults(read_export_lines(spark, data_dir))
+    faults = EXPORT_LAYOUT.faults(read_export_lines(spark, data_dir, csv_path))
     return TableStore(spark, output_dir).replace("csv_rejected_lines", faults)
 
 
-def csv_header_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_header_differences(spark: SparkSession, data_dir: str, *, csv_path: str | None = None) -> DataFrame:
     """Name the header fields of each file that differ from the expected ones, to check before an import."""
-    return EXPORT_LAYOUT.header_differences(read_export_lines(spark, data_dir))
+    return EXPORT_LAYOUT.header_differences(read_export_lines(spark, data_dir, csv_path))
 
 
-def guess_csv_schema(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def guess_csv_schema(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    csv_path: str | None = None,
+    aliases: Collection[str] = (),
+) -> DataFrame:
     """Import the export without a declared schema, and report the type guessed for each field of each file.
 
-    Stores the report as ``guessed_schema``, and ``guessed_records`` under types that fit all files.
+    Stores the report as ``guessed_schema``, and ``guessed_records`` under types that fit all files. Every header name
+    gets its own column; an alias such as ``Load pct=Load_%`` sends a variant spelling to the column of another.
     """
-    schema = GuessedSchema.scan(read_export_lines(spark, data_dir))
-    tables = {"guessed_schema": schema.report, "guessed_records": schema.records}
+    if not all("=" in alias for alias in aliases):
+        raise ValueError("Write each alias as <name in the header>=<name of the column>.")
+    renames = dict(alias.rsplit("=", 1) for alias in aliases)
+    schema = GuessedSchema.scan(read_export_lines(spark, data_dir, csv_path))
+    tables = {"guessed_schema": schema.report, "guessed_records": lambda: schema.records(renames)}
     return TableStore(spark, output_dir).replace_all(tables)["guessed_schema"]
 
 

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.csv_fields import unescape_sql
-from skyledger.functions.literals import constant, quoted, text
+from skyledger.functions.literals import constant_map, quoted, text
 from skyledger.functions.values import DECIMAL_PATTERN, INTEGER_PATTERN, strict_cast_sql
 from skyledger.operators.lookups import attach_lookup
-from skyledger.operators.small_tables import fetch_if_small
 from skyledger.operators.summaries import summarise
 from skyledger.sources.csv_import import with_fields
 from skyledger.storage.workspace import checkpoint
 
-MAX_COLUMNS = 5000
+# A table can have only so many columns, with names only so long. The fields beyond that are kept, as text, in one map.
+TYPED_COLUMNS = 1000
+LONGEST_COLUMN_NAME = 1000
+OTHER_FIELDS = "#other_fields"
 
 # A value sets the bit of each type that it fits; a column fits what all its values fit.
 _BIGINT, _INTEGER, _DOUBLE, _DATE = 1, 2, 4, 8
@@ -79,50 +82,50 @@ class GuessedSchema:
             "missing_count",
         )
 
-    def records(self) -> DataFrame:
+    def records(self, aliases: Mapping[str, str] | None = None) -> DataFrame:
         """The records of all files in one table, under types that fit all of them.
 
-        Names are put in lower case, with ``_`` for anything but letters and digits. A field with one of the usual
-        names goes to that column wherever it stands; any other is taken for a misspelling of the name that is usual
-        in its place. A column that a file lacks is null for its records.
+        Names are put in lower case, with ``_`` for anything but letters and digits. Fields with equal names share a
+        column wherever they stand, and no others do, unless ``aliases`` maps one header name to another. A column that
+        a file lacks is null for its records. If there are too many names, the fullest get the columns.
         """
-        named = self._with_table_names()
-        merged = summarise(named, ["name"], place="min(place)", fits="coalesce(bit_and(fits), 0)")
-        columns = _fetch_in_order(merged)
+        named = self._with_table_names(aliases or {})
+        figures = {"place": "min(place)", "fits": "coalesce(bit_and(fits), 0)", "filled": "sum(present_count)"}
+        merged = checkpoint(summarise(named, ["name"], **figures))
+        fullest = merged.where(F.length("name") <= LONGEST_COLUMN_NAME).orderBy(F.desc("filled"), "place", "name")
+        columns = sorted(fullest.take(TYPED_COLUMNS), key=lambda column: (column.place, column.name))
+        slots = constant_map({column.name: slot for slot, column in enumerate(columns)}, "int")
         files = summarise(
-            named,
+            named.withColumn("slot", F.try_element_at(slots, "name")),
             ["file_id"],
             width="max(width)",
             num_lines="max(present_count + missing_count)",
-            by_name="map_from_entries(collect_list(struct(name, place)))",
+            by_slot="map_from_entries(collect_list(struct(slot, place)) FILTER (WHERE slot IS NOT NULL))",
+            others="map_from_entries(collect_list(struct(name, place)) FILTER (WHERE slot IS NULL))",
         )
-        places = ", ".join(f"try_element_at(by_name, {text(column.name)})" for column in columns)
-        layouts = checkpoint(files.selectExpr("file_id", "width", "num_lines", f"array({places or 0}) AS places"))
+        places = f"transform(sequence(0, {len(columns)}), slot -> try_element_at(by_slot, slot)) AS places"
+        layouts = checkpoint(files.selectExpr("file_id", "width", "num_lines", "others", places))
         rows = attach_lookup(self.lines.where("line_no > 1"), layouts, "file_id", "num_lines", "line_no")
-        typed = [
-            f"{_convert_sql(f'fields[places[{index}]]', column.fits)} AS {quoted(column.name)}"
-            for index, column in enumerate(columns)
+        values = [
+            f"{_convert_sql(f'fields[places[{slot}]]', column.fits)} AS {quoted(column.name)}"
+            for slot, column in enumerate(columns)
         ]
-        return with_fields(rows).where("size(fields) = width").selectExpr(*_LINE_KEY, *typed)
+        if merged.count() > len(columns):
+            values.append(f"transform_values(others, (_, at) -> {unescape_sql('fields[at]')}) AS {quoted(OTHER_FIELDS)}")
+        return with_fields(rows).where("size(fields) = width").selectExpr(*_LINE_KEY, *values)
 
-    def _with_table_names(self) -> DataFrame:
+    def _with_table_names(self, aliases: Mapping[str, str]) -> DataFrame:
         """A name that is empty, repeated in its file or taken by the line key gets ``#`` and its field number."""
-        own_name = F.regexp_replace(F.lower(F.trim("column_name")), r"[^\p{L}\p{N}]", "_")
-        fields = self._fields.withColumn("own_name", own_name)
-        most_common = summarise(fields, ["place"], name="mode(own_name, true)")
-        usual = constant([row.name for row in _fetch_in_order(most_common)], "array<string>")
-        is_usual = F.array_contains(usual, F.col("own_name"))
-        wanted = F.when(is_usual, F.col("own_name")).otherwise(usual[F.col("place")])
-        is_repeat = F.row_number().over(Window.partitionBy("file_id", wanted).orderBy(~is_usual, "place")) > 1
+        renames = F.transform_keys(constant_map(aliases, "string"), lambda name, _: _table_name(name))
+        header = F.col("column_name")
+        wanted = _table_name(F.coalesce(F.try_element_at(renames, _table_name(header)), header))
+        is_repeat = F.row_number().over(Window.partitionBy("file_id", wanted).orderBy("place")) > 1
         numbered = F.concat_ws("#", wanted, (F.col("place") + 1).cast("string"))
-        return fields.withColumn("name", F.when(is_repeat | wanted.isin("", *_LINE_KEY), numbered).otherwise(wanted))
+        return self._fields.withColumn("name", F.when(is_repeat | wanted.isin("", *_LINE_KEY), numbered).otherwise(wanted))
 
 
-def _fetch_in_order(columns: DataFrame) -> list[Row]:
-    fetched = fetch_if_small(columns, MAX_COLUMNS)
-    if fetched is None:
-        raise ValueError(f"The CSV headers have over {MAX_COLUMNS} fields, or names that are too long.")
-    return sorted(fetched, key=lambda column: (column.place, column.name))
+def _table_name(header: Column) -> Column:
+    return F.regexp_replace(F.lower(F.trim(header)), r"[^\p{L}\p{N}]", "_")
 
 
 def _convert_sql(field: str, fits: int) -> str:

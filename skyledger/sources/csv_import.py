@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.csv_fields import split_fields, unescape_sql
+from skyledger.functions.csv_fields import has_fields, split_fields, unescape_sql
 from skyledger.functions.literals import quoted, text
 from skyledger.functions.values import strict_cast_sql
 
@@ -45,7 +45,8 @@ class CsvLayout:
                  WHEN size(fields) < {width} THEN 'too_few_fields'
                  WHEN size(fields) > {width} THEN 'too_many_fields' END"""
         field_count = "IF(reason IN ('too_few_fields', 'too_many_fields'), size(fields), NULL) AS field_count"
-        judged = with_fields(lines).withColumn("reason", F.expr(reason)).where("reason IS NOT NULL")
+        suspects = lines.where((F.col("line_no") == 1) | ~has_fields("line_text", width))
+        judged = with_fields(suspects).withColumn("reason", F.expr(reason)).where("reason IS NOT NULL")
         return judged.selectExpr("file_id", "line_no", "reason", field_count, "line_text")
 
     def header_differences(self, lines: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from skyledger.operators.lookups import attach_lookup
 from skyledger.operators.ordering import running_totals
 from skyledger.operators.summaries import summarise
 from skyledger.sources.tables import FILES_PER_BATCH, read_table, stream_table
-from skyledger.storage.filesystem import join_path, matching_paths, path_exists
+from skyledger.storage.filesystem import join_path, literal_pattern, matching_paths, path_exists
 from skyledger.storage.workspace import checkpoint
 
 EXPORT_NAME = "flight_csv"
@@ -21,10 +21,12 @@ EXPORT_NAME = "flight_csv"
 _TEXT_COLUMNS = ("xxhash64(_metadata.file_path) AS file_id", "_metadata.file_block_start AS split", "value")
 
 
-def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the flight export, in whichever form it lies in the folder."""
+def read_export_lines(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
+    """The lines at ``csv_path`` or, without one, of the flight export in whichever form it lies in the folder."""
     folder = join_path(data_dir, EXPORT_NAME)
-    return read_csv_lines(spark, folder) if path_exists(spark, folder) else read_table(spark, data_dir, EXPORT_NAME)
+    if csv_path is None and not path_exists(spark, folder):
+        return read_table(spark, data_dir, EXPORT_NAME)
+    return read_csv_lines(spark, folder if csv_path is None else str(csv_path))
 
 
 def stream_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,10 +43,11 @@ def batch_lines(batch: DataFrame) -> DataFrame:
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the text files at a path or pattern; file_id is the ``xxhash64`` of a file's URI."""
-    if not matching_paths(spark, path):
+    """The lines of a file, a folder or a pattern of them; file_id is the ``xxhash64`` of a file's URI."""
+    pattern = literal_pattern(path) if path_exists(spark, path) else path
+    if not matching_paths(spark, pattern):
         raise FileNotFoundError(f"The CSV input is missing: nothing lies at {path}.")
-    text = spark.read.text(path)
+    text = spark.read.text(pattern)
     # Even an export without flights has a header, so this is a failed delivery and must not replace good tables.
     if text.isEmpty():
         raise FileNotFoundError(f"The CSV input is missing: no file at {path} holds a line.")
@@ -63,12 +66,14 @@ def with_row_numbers(lines: DataFrame) -> DataFrame:
 def _number_lines(text: DataFrame) -> DataFrame:
     """Number the lines of each file, although large files are read in splits by many tasks.
 
-    A task reads a split's lines in order and gives them consecutive ids, the same in every scan. So one
-    scan counts the lines per split, and the next needs only each split's shift; no text is shuffled.
+    A task reads a split's lines in order and gives them consecutive ids, so each split needs only a shift and no text
+    is shuffled. Spark cuts files anew for every scan, by the executors that it has at that moment. The text is
+    therefore read once, into a checkpoint, and it is that copy which is counted and numbered.
     """
-    read = text.selectExpr("struct(file_id, split) AS part", "monotonically_increasing_id() AS id", "value")
+    read = checkpoint(text.selectExpr("struct(file_id, split) AS part", "monotonically_increasing_id() AS id", "value"))
     splits = summarise(read, ["part"], num_lines="count(*)", last_id="max(id)")
     last_line = F.sum("num_lines").over(Window.partitionBy("part.file_id").orderBy("part.split"))
     shifts = checkpoint(splits.select("part", "num_lines", (last_line - F.col("last_id")).alias("shift")))
     shifted = attach_lookup(read, shifts, "part", "num_lines", "id")
-    return shifted.selectExpr("part.file_id", "id + shift AS line_no", "value AS line_text")
+    line_no = "id + coalesce(shift, raise_error('A split of the CSV input was not counted.')) AS line_no"
+    return shifted.selectExpr("part.file_id", line_no, "value AS line_text")
