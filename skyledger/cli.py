@@ -5,15 +5,12 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-import pkgutil
 import sys
 from collections.abc import Callable, Collection, Sequence
-from importlib import import_module
 from typing import Any, get_args, get_origin, get_type_hints
 
-from pyspark.sql import DataFrame
-
 from skyledger import plans, streaming
+from skyledger.catalogue import Job, jobs_in, modules_of
 from skyledger.plans.dashboard import SECTIONS, analysis_on_request
 from skyledger.session import build_session
 from skyledger.settings import settings_of
@@ -21,8 +18,6 @@ from skyledger.settings import settings_of
 SHOWN_ROWS = 20
 _CELL_WIDTH = 40
 
-Job = Callable[..., DataFrame]
-
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and show the start of its result. Returns the exit status."""
@@ -44,15 +39,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def available_jobs() -> dict[str, Job]:
-    """The public functions of ``(spark, data_dir)`` in the job packages, other than readers."""
-    jobs = {}
-    for package in (plans, streaming):
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                takes_folder = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-                if takes_folder and function.__module__ == module.name and not name.startswith(("_", "read_")):
-                    jobs[name] = function
-    return dict(sorted(jobs.items()))
+    """Every batch job and feed job by name."""
+    return jobs_in(*modules_of(plans), *modules_of(streaming))
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -21,14 +21,14 @@ _CONVERSIONS = {
     "double": f"""CASE WHEN regexp_full_match(trim(@, ' '), {_DECIMAL}) AND isfinite(try_cast(@ AS DOUBLE))
                        THEN try_cast(@ AS DOUBLE) END""",
 }
-_TYPED_FIELDS = ", ".join(
+TYPED_FIELDS = ", ".join(
     _CONVERSIONS[data_type].replace("@", f"fields[{place}]") + f" AS {name}"
     for place, (name, data_type) in enumerate(RECORD_TYPES.items(), 1)
 )
 
 IMPORT_FLIGHTS_CSV = f"""
 WITH {SPLIT_LINES}
-SELECT {_TYPED_FIELDS} FROM split_lines WHERE line_no > 1 AND len(fields) = 21"""
+SELECT {TYPED_FIELDS} FROM split_lines WHERE line_no > 1 AND len(fields) = 21"""
 
 CSV_REJECTED_LINES = f"""
 WITH {SPLIT_LINES}

@@ -9,12 +9,16 @@ from types import SimpleNamespace
 
 import pytest
 
+from skyledger.operators.lookups import attach_lookup
 from skyledger.plans import ingest
+from skyledger.plans.csv_analysis import analysis_from_csv
 from skyledger.schema import EXPORT_HEADER
+from skyledger.sources import csv_guessing, csv_lines
 from skyledger.sources.csv_lines import read_csv_lines, with_row_numbers
 from skyledger.sources.tables import read_flights
-from skyledger.storage.store import TableStore
+from skyledger.storage.store import KEPT_VERSIONS_SETTING, POINTER, TableStore
 from skyledger.storage.workspace import SHARED_FOLDER_SETTING, shared_folder
+from skyledger.streaming import csv_ingest
 from tests.support.invented import csv_line, flight, write_tables
 from tests.support.outage import Outage, failing_write
 
@@ -38,6 +42,43 @@ def test_lines_keep_their_numbers_when_files_are_read_in_splits(spark, tmp_path,
     assert [line.row_no for line in lines] == list(range(1, 2003))
 
 
+@pytest.mark.parametrize("is_stream", [False, True])
+def test_no_line_is_lost_when_files_are_cut_anew_between_scans(spark, tmp_path, session_setting, monkeypatch, is_stream):
+    (tmp_path / "flight_csv").mkdir()
+    body = ["cut" if n % 100 == 0 else csv_line(flight(flight_id=str(n))) for n in range(2, 1001)]
+    (tmp_path / "flight_csv" / "export.csv").write_text("\n".join([EXPORT_HEADER, *body]))
+    session_setting("spark.sql.files.maxPartitionBytes", "50000")
+
+    def attach_after_a_resize(rows, *arguments):
+        for session in (spark, rows.sparkSession):
+            session.conf.set("spark.sql.files.maxPartitionBytes", "17000")
+        return attach_lookup(rows, *arguments)
+
+    monkeypatch.setattr(csv_lines, "attach_lookup", attach_after_a_resize)
+    store = TableStore(spark, tmp_path / "out")
+    (csv_ingest.stream_csv_ingest if is_stream else ingest.import_flights_csv)(spark, str(tmp_path), output_dir=store.root)
+
+    tables = (csv_ingest.RECORD_TABLE, csv_ingest.QUARANTINE_TABLE) if is_stream else ("imported_flights", "quarantined_lines")
+    records, faults = map(store.read, tables)
+    assert records.count() == 989 and sorted(row.line_no for row in faults.collect()) == list(range(100, 1001, 100))
+
+
+def test_a_named_file_feeds_one_analysis(spark, tmp_path):
+    file = tmp_path / "week [1] {final}.txt"
+    file.write_text("\n".join(["any header", *(csv_line(flight(flight_id=name)) for name in "CAB"), "footer"]))
+
+    def run(**settings):
+        return analysis_from_csv(spark, str(tmp_path / "no tables"), **{"csv_path": str(file), **settings})
+
+    assert [row[1:3] for row in run().collect()] == [(3, 1)]
+    assert [row.flight_id for row in run(analysis="first_rows_preview").orderBy("row_no").collect()] == [*"CAB"]
+    assert run(analysis="numeric_summary", measures=["passengers"]).first()[:3] == ("passengers", 3, 100.0)
+    with pytest.raises(FileNotFoundError, match="gone.csv"):
+        run(csv_path=str(tmp_path / "gone.csv"))
+    with pytest.raises(ValueError, match="Unknown analysis"):
+        run(analysis="upsert_flights")
+
+
 def test_an_export_folder_without_lines_counts_as_missing(spark, tmp_path):
     (tmp_path / "flight_csv").mkdir()
     with pytest.raises(FileNotFoundError, match="CSV input is missing"):
@@ -83,7 +124,7 @@ def test_guessed_records_get_types_that_fit_all_files(spark, tmp_path):
     data_dir = write_export(tmp_path / "in", usual, usual[:1], rearranged, misspelt)
     store = TableStore(spark, tmp_path / "out")
 
-    ingest.guess_csv_schema(spark, data_dir, output_dir=store.root)
+    ingest.guess_csv_schema(spark, data_dir, output_dir=store.root, aliases=["load PCT=Load_%"])
 
     records = store.read("guessed_records").select("seats", "load__", "day", "code", "note", "note#7", "serial")
     assert [kind for _, kind in records.dtypes] == ["bigint", "double", "date", "string", "string", "string", "string"]
@@ -94,6 +135,42 @@ def test_guessed_records_get_types_that_fit_all_files(spark, tmp_path):
     ]
 
 
+def test_each_header_name_keeps_its_own_column(spark, tmp_path):
+    data_dir = write_export(tmp_path / "in", ["id,revenue", "1,50"], ["id,revenue", "2,60"], ["id,gate", "3,17"])
+
+    ingest.guess_csv_schema(spark, data_dir, output_dir=tmp_path / "out")
+
+    records = TableStore(spark, tmp_path / "out").read("guessed_records").select("id", "revenue", "gate")
+    assert sorted(records.collect()) == [(1, 50, None), (2, 60, None), (3, None, 17)]
+
+
+def test_a_very_wide_file_is_reported_and_loses_no_field(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_guessing, "TYPED_COLUMNS", 20)
+    names = ["n" * 60_000, *(f"c{n}" for n in range(1, 5001))]
+    wide = [",".join(names), ",".join(map(str, range(5001)))]
+    data_dir = write_export(tmp_path / "in", wide, ["id,revenue", "1,50", "2,60"])
+
+    report = ingest.guess_csv_schema(spark, data_dir, output_dir=tmp_path / "out")
+
+    first, *others = TableStore(spark, tmp_path / "out").read("guessed_records").orderBy("file_id", "line_no").collect()
+    assert report.count() == 5003 and [(row.id, row.revenue) for row in others] == [(1, 50), (2, 60)]
+    fields = first.asDict() | first[csv_guessing.OTHER_FIELDS]
+    assert [int(fields[name]) for name in names] == list(range(5001))
+
+
+def test_other_tools_find_the_current_version_and_retention_spares_what_was_there(spark, tmp_path):
+    store = TableStore(spark.newSession(), tmp_path)
+    store.replace("numbers", store.spark.range(1))
+    store.spark.conf.set(KEPT_VERSIONS_SETTING, "2")
+
+    for size in range(2, 6):
+        store.replace("numbers", store.spark.range(size))
+
+    current = tmp_path / "numbers" / (tmp_path / "numbers" / POINTER).read_text()
+    assert spark.read.parquet(str(current)).count() == 5
+    assert list(store.folders("numbers")) == [0, 3, 4] and len(store.superseded("numbers")) == 2
+
+
 def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     earlier = store.replace("numbers", spark.range(3))
