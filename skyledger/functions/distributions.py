@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
+
+from skyledger.functions.literals import number
 from statistics import NormalDist
 
 SIGNIFICANCE_LEVEL = 0.05
@@ -14,6 +17,17 @@ SMALLEST_REPORTED_P = 1e-4
 _LARGE_SAMPLE_DF = 1e6
 _MAX_FRACTION_TERMS = 10_000
 
+# Numerators and denominators of Acklam's rational approximations to the normal quantile, highest power first.
+_QUANTILE_CENTRE = (
+    (-39.69683028665376, 220.9460984245205, -275.9285104469687, 138.357751867269, -30.66479806614716, 2.506628277459239),
+    (-54.47609879822406, 161.5858368580409, -155.6989798598866, 66.80131188771972, -13.28068155288572, 1.0),
+)
+_QUANTILE_TAIL = (
+    (-0.00778489400243, -0.32239645804114, -2.40075827716184, -2.54973253934373, 4.37466414146497, 2.93816398269878),
+    (0.00778469570904, 0.32246712907004, 2.445134137143, 3.75440866190742, 1.0),
+)
+_QUANTILE_TAIL_BELOW = 0.02425
+
 
 def reported_p(p_value: float) -> float:
     """The p-value as reports show it."""
@@ -74,6 +88,17 @@ def t_critical_value(df: int, level: float = SIGNIFICANCE_LEVEL) -> float:
     return high
 
 
+def normal_quantile_sql(p: str) -> str:
+    """SQL for the standard normal quantile at a probability strictly between 0 and 1, to nine digits."""
+
+    def ratio(polynomials: tuple[tuple[float, ...], ...], x: str) -> str:
+        return " / ".join(reduce(lambda sql, term: f"({sql} * {x} + {term})", map(number, terms)) for terms in polynomials)
+
+    centre = ratio(_QUANTILE_CENTRE, f"pow({p} - 0.5D, 2)")
+    tail = ratio(_QUANTILE_TAIL, f"sqrt(-2 * ln(least({p}, 1 - {p})))")
+    return f"IF(least({p}, 1 - {p}) < {_QUANTILE_TAIL_BELOW}D, sign(0.5D - {p}) * {tail}, ({p} - 0.5D) * {centre})"
+
+
 def normality_omnibus(n: int, skewness: float, kurtosis: float) -> float:
     """The K-squared statistic of D'Agostino and Pearson (1973); NaN below 8 values.
 

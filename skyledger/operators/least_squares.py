@@ -20,15 +20,17 @@ from skyledger.functions.distributions import (
     SIGNIFICANCE_LEVEL,
     chi_square_tail,
     f_tail,
+    normal_quantile_sql,
     normality_omnibus,
     reported_p,
     t_critical_value,
     t_two_sided_tail,
 )
+from skyledger.functions.literals import number, quoted
 from skyledger.functions.matrices import invert_symmetric
-from skyledger.functions.values import finite, linear_combination
+from skyledger.functions.values import finite, finite_sql, linear_combination
 from skyledger.operators.moments import CoMoments
-from skyledger.operators.ordering import sum_of_squared_steps
+from skyledger.operators.ordering import sum_of_squared_steps, with_position
 from skyledger.operators.small_tables import inline_table
 
 _COEFFICIENT_SCHEMA = (
@@ -98,6 +100,9 @@ class LinearFit:
     std_errors: np.ndarray
     quality: FitQuality
     condition_number: float
+    # The predictors' means, and the inverse of their centred cross products.
+    means: np.ndarray
+    inverse_products: np.ndarray
 
     @np.errstate(divide="ignore", invalid="ignore")
     def coefficient_table(
@@ -139,9 +144,33 @@ class LinearFit:
         scored = df.withColumns({"actual": finite(self.target), "fitted": fitted})
         return scored.withColumn("fitted", finite("fitted")).withColumn("residual", F.expr("actual - fitted"))
 
+    def influence(self, df: DataFrame, key: str) -> DataFrame:
+        """For each fitted row, by its unique ``key``: how far it lies out, and how much it moves the fit.
+
+        What the fit would be without a row follows from its residual and leverage, so nothing is fitted again.
+        """
+        n, terms, error_df = self.quality.n_rows, len(self.coefficients), self.quality.error_df
+        offsets = [f"({quoted(name)} - {number(mean)})" for name, mean in zip(self.predictors, self.means)]
+        sums = [" + ".join(map("{} * {}".format, map(number, line), offsets)) for line in self.inverse_products]
+        leverage = " + ".join([number(1 / (n or 1)), *map("{} * ({})".format, offsets, sums)])
+        rows = self.with_residuals(df).where("residual IS NOT NULL")
+        rows = rows.selectExpr(quoted(key), "residual", f"{leverage} AS leverage")
+        error_ss, own_ss = number(self.quality.error_ss), "try_divide(residual * residual, 1 - leverage)"
+        rstudent = f"try_divide(residual, sqrt(try_divide({error_ss} - {own_ss}, {error_df - 1}) * (1 - leverage)))"
+        cooks_d = f"try_divide({own_ss} * leverage * {error_df}, {terms} * {error_ss} * (1 - leverage))"
+        return with_position(rows, ["residual", quoted(key)], "rank").selectExpr(
+            *map(quoted, rows.columns),
+            f"{finite_sql(rstudent)} AS rstudent",
+            f"{finite_sql(cooks_d)} AS cooks_d",
+            "abs(rstudent) > 2 AS is_outlier",
+            f"leverage > {number(2 * terms / (n or 1))} AS high_leverage",
+            f"cooks_d > {number(4 / (n or 1))} AS is_influential",
+            f"{normal_quantile_sql(f'((rank - 0.375D) / {number(n + 0.25)})')} AS normal_quantile",
+        )
+
     def residual_diagnostics(self, df: DataFrame, position: str) -> DataFrame:
-        """Normality and serial correlation of the residuals, in the order of the unique ``position``."""
-        residuals = self.with_residuals(df).where("residual IS NOT NULL")
+        """Normality and serial correlation of this fit's ``residual`` column, in the order of the unique ``position``."""
+        residuals = df.where("residual IS NOT NULL")
         shape = residuals.selectExpr("skewness(residual)", "kurtosis(residual)", "sum(residual * residual)")
         totals, steps = run_together(
             df.sparkSession, shape.first, lambda: sum_of_squared_steps(residuals, position, "residual")
@@ -178,6 +207,8 @@ def solve_least_squares(moments: CoMoments, target: str, predictors: Sequence[st
         std_errors=quality.root_mse * np.sqrt(unit_variances),
         quality=quality,
         condition_number=_condition_number(n, means, products) if rank == len(x) else math.nan,
+        means=means,
+        inverse_products=inverse,
     )
 
 

@@ -89,7 +89,7 @@ def ols_residuals(spark: SparkSession, data_dir: str, *, output_dir: str | None
 def ols_residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the regression's residuals for normality and serial correlation, and its design for ill conditioning."""
     cleaned, fit = _fit_default_model(spark, data_dir)
-    return fit.residual_diagnostics(cleaned, ROW_KEY).drop("jarque_bera_p", "omnibus_p")
+    return fit.residual_diagnostics(_residuals(cleaned, fit), ROW_KEY).drop("jarque_bera_p", "omnibus_p")
 
 
 def ols_residual_histogram(
@@ -104,6 +104,11 @@ def ols_residual_histogram(
     return TableStore(spark, output_dir).replace_all(charts)["ols_residual_histogram"]
 
 
+def ols_residual_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the kernel density curve of the regression's residuals, to draw over their histogram."""
+    return _residual_charts(_residuals(*_fit_default_model(spark, data_dir)))["ols_residual_density"]
+
+
 def ols_all_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each offered target on all offered predictors. The four models are solved from the same totals."""
     columns = [*TARGETS, *PREDICTORS]
@@ -131,6 +136,18 @@ def revenue_variance_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_report_model(read_filtered(spark, data_dir)).variance_table(spark)
 
 
+def revenue_influence_report(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Find the flights that distort the batch report's revenue regression.
+
+    Each fitted flight gets its residual, leverage, externally studentised residual and Cook's distance, a flag for
+    each of the last three by the usual rule of thumb, and its residual's normal quantile for a Q-Q plot. Stores
+    ``revenue_influence_report``.
+    """
+    filtered = read_filtered(spark, data_dir)
+    report = fit_report_model(filtered).influence(filtered, ROW_KEY)
+    return TableStore(spark, output_dir).replace("revenue_influence_report", report)
+
+
 def publish_regression(
     cleaned: DataFrame,
     store: TableStore,
@@ -146,12 +163,15 @@ def publish_regression(
             "ols_coefficients": fit.coefficient_table(store.spark),
             "ols_fit_summary": fit.quality_table(store.spark).select(*_FIT_FIGURES),
             "ols_residuals": _residuals(cleaned, fit),
-            "ols_residual_diagnostics": lambda: fit.residual_diagnostics(cleaned, ROW_KEY),
         }
     )
     residuals = stored["ols_residuals"]
-    charts = {"ols_plot_range": _plot_range(residuals), **_residual_charts(residuals, RESIDUAL_BINS)}
-    return {**stored, **store.replace_all(charts)}
+    charts, diagnostics = run_together(
+        store.spark,
+        lambda: store.replace_all({"ols_plot_range": _plot_range(residuals), **_residual_charts(residuals)}),
+        lambda: store.replace("ols_residual_diagnostics", fit.residual_diagnostics(residuals, ROW_KEY)),
+    )
+    return {**stored, "ols_residual_diagnostics": diagnostics, **charts}
 
 
 def publish_report_regression(filtered: DataFrame, store: TableStore) -> DataFrame:
@@ -195,7 +215,7 @@ def _plot_range(residuals: DataFrame) -> DataFrame:
     )
 
 
-def _residual_charts(residuals: DataFrame, bins: int) -> dict[str, DataFrame]:
+def _residual_charts(residuals: DataFrame, bins: int = RESIDUAL_BINS) -> dict[str, DataFrame]:
     distribution = Distributions.scan(residuals, ["residual"])
     return {
         "ols_residual_histogram": distribution.histograms(bins).drop("measure"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 import numpy as np
 import pytest
 from pytest import approx
@@ -37,6 +39,34 @@ def test_coefficients_tests_and_intervals(spark, data_dir, tmp_path):
     assert stored.residual.to_numpy() == approx(residuals, abs=1e-5)
 
 
+def test_residual_density_is_the_kernel_sum(spark, data_dir):
+    *_, residuals = plain_fit(brute.cleaned_flights(data_dir))
+    grid, bandwidth = np.linspace(residuals.min(), residuals.max(), 200), residuals.std(ddof=1) * len(residuals) ** -0.2
+    exact = np.exp(-(((grid[:, None] - residuals) / bandwidth) ** 2) / 2).mean(axis=1) / bandwidth / np.sqrt(2 * np.pi)
+
+    curve = revenue_models.ols_residual_density(spark, data_dir).orderBy("point_no").toPandas()
+
+    assert curve.x.to_numpy() == approx(grid) and curve.bandwidth.to_numpy() == approx(bandwidth)
+    assert curve.density.to_numpy() == approx(exact, abs=0.001 * exact.max())
+
+
+def test_influence_equals_refitting_without_each_row(spark, data_dir):
+    flights = brute.filtered_flights(data_dir).dropna(subset=["revenue_usd", *REPORT_PREDICTORS])
+    design, actual, coefficients, _, residuals = plain_fit(flights, predictors=REPORT_PREDICTORS)
+    n, leverages, expected = len(design), (np.linalg.qr(design)[0] ** 2).sum(axis=1), []
+    for row, (residual, leverage) in enumerate(zip(residuals, leverages)):
+        without, _, errors = brute.least_squares(np.delete(design, row, axis=0), np.delete(actual, row))
+        rstudent = residual / np.sqrt(errors @ errors / (n - 6) * (1 - leverage))
+        cooks_d = np.sum((design @ (coefficients - without)) ** 2) / (5 * residuals @ residuals / (n - 5))
+        expected.append((residual, leverage, rstudent, cooks_d, abs(rstudent) > 2, leverage > 10 / n, cooks_d > 4 / n))
+
+    report = revenue_models.revenue_influence_report(spark, data_dir).orderBy("row_no").toPandas()
+
+    assert brute.numbers(report, report.columns[1:-1]) == approx(np.array(expected), rel=1e-6, abs=1e-9)
+    quantiles = [NormalDist().inv_cdf((rank + 0.625) / (n + 0.25)) for rank in range(n)]
+    assert report.sort_values(["residual", "row_no"]).normal_quantile.tolist() == approx(quantiles, abs=1e-8)
+
+
 def test_fit_summary(spark, data_dir):
     _, actual, _, _, residuals = plain_fit(brute.cleaned_flights(data_dir))
     n, unexplained = len(actual), residuals.var() / actual.var()
