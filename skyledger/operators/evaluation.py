@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.literals import number, quoted
+from skyledger.functions.values import finite
 from skyledger.operators.columns import stack_columns, with_finite_values
-from skyledger.operators.ordering import running_totals
+from skyledger.operators.ordering import RunningTotals, running_totals
 from skyledger.operators.small_tables import inline_table
 from skyledger.operators.summaries import summarise
 
@@ -62,36 +64,49 @@ def count_pairs(df: DataFrame, scores: Sequence[str], events: str, trials: str |
 
     A row is one observation with the label ``events``, or ``trials`` of them with that many positives.
     """
-    tallies = _tally_scores(df, scores, events, trials)
-    running = running_totals(tallies, ["position", "value"], {"negatives_so_far": "negatives"}).table
-    # The number of pairs outgrows a bigint from about six billion rows on.
-    wide_positives = "CAST(positives AS DECIMAL(18, 0))"
-    totals = summarise(
-        running.withColumn("negatives_before", F.expr("negatives_so_far - negatives")),
-        ["position"],
-        n_positive="sum(positives)",
-        n_negative="sum(negatives)",
-        of_earlier_scores="min(negatives_before)",
-        ordered=f"sum({wide_positives} * negatives_before)",
-        tied=f"sum({wide_positives} * negatives)",
-    )
-    counts = dict.fromkeys(scores, PairCounts())
-    for row in totals.collect():
-        concordant = int(row.ordered) - row.n_positive * row.of_earlier_scores
-        counts[scores[row.position]] = PairCounts(row.n_positive, row.n_negative, concordant, int(row.tied))
-    return counts
+    totals = _pairs_by(_tally_scores(df, scores, events, trials), "position").collect()
+    return dict.fromkeys(scores, PairCounts()) | {scores[row[0]]: PairCounts(*map(int, row[1:])) for row in totals}
+
+
+def auc_per_group(df: DataFrame, key: str, score: str, label: str) -> DataFrame:
+    """The ``auc`` of each group that has a score, null being a group too; it is null if a class is absent."""
+    counts = {"positives": f"sum({quoted(label)})", "negatives": f"sum(1 - {quoted(label)})"}
+    scored = df.withColumn("value", finite(score)).where("value IS NOT NULL")
+    pairs = _pairs_by(summarise(scored, [key, "value"], keep_null_keys=True, **counts), key)
+    return pairs.selectExpr(quoted(key), "try_divide(concordant + tied / 2D, double(n_positive) * n_negative) AS auc")
+
+
+@dataclass(frozen=True)
+class Roc:
+    """The distinct finite values of a score in descending order, from which both the curve and its area follow."""
+
+    _steps: RunningTotals
+
+    @classmethod
+    def scan(cls, df: DataFrame, score: str, label: str) -> Roc:
+        hits = {"true_positives": "positives", "false_positives": "negatives"}
+        return cls(running_totals(_tally_scores(df, [score], label).drop("position"), [F.desc("value")], hits))
+
+    def curve(self) -> DataFrame:
+        """For each value, the positives and negatives at or above it, and their shares."""
+        steps, totals = self._steps
+        return steps.selectExpr(
+            "value AS threshold",
+            *totals,
+            f"try_divide(true_positives, {number(totals['true_positives'])}) AS tpr",
+            f"try_divide(false_positives, {number(totals['false_positives'])}) AS fpr",
+        )
+
+    def area(self) -> float | None:
+        """Ties count half; None if a class is absent."""
+        steps, totals = self._steps
+        [doubled] = steps.selectExpr("sum(CAST(negatives AS DECIMAL(18, 0)) * (2 * true_positives - positives))").first()
+        return _ratio(int(doubled or 0), 2 * math.prod(totals.values()))
 
 
 def roc_curve(df: DataFrame, score: str, label: str) -> DataFrame:
     """For each distinct finite score, the positives and negatives at or above it, and their shares."""
-    hits = {"true_positives": "positives", "false_positives": "negatives"}
-    curve, totals = running_totals(_tally_scores(df, [score], label).drop("position"), [F.desc("value")], hits)
-    return curve.selectExpr(
-        "value AS threshold",
-        *hits,
-        f"try_divide(true_positives, {number(totals['true_positives'])}) AS tpr",
-        f"try_divide(false_positives, {number(totals['false_positives'])}) AS fpr",
-    )
+    return Roc.scan(df, score, label).curve()
 
 
 @dataclass(frozen=True)
@@ -135,6 +150,22 @@ def majority_guess_confusion(df: DataFrame, key: str, label: str) -> Confusion:
     return Confusion.count(outcomes.toDF("guess", "label", "num_rows"), "label", "guess", "num_rows")
 
 
+def _pairs_by(tallies: DataFrame, key: str) -> DataFrame:
+    """The key and the fields of :class:`PairCounts`. One running total serves all keys, one after the other."""
+    running = running_totals(tallies, [quoted(key), "value"], {"negatives_so_far": "negatives"}).table
+    # The number of pairs outgrows a bigint from about six billion rows on.
+    wide = "CAST({} AS DECIMAL(18, 0))".format
+    return summarise(
+        running.withColumn("below", F.expr("negatives_so_far - negatives")),
+        [key],
+        keep_null_keys=True,
+        n_positive="sum(positives)",
+        n_negative="sum(negatives)",
+        concordant=f"sum({wide('positives')} * below) - {wide('sum(positives)')} * min(below)",
+        tied=f"sum({wide('positives')} * negatives)",
+    )
+
+
 def _tally_scores(df: DataFrame, scores: Sequence[str], events: str, trials: str | None = None) -> DataFrame:
     stacked = stack_columns(with_finite_values(df, scores), scores, keep=[events, trials] if trials else [events])
     positives, rows = f"sum({quoted(events)})", f"sum({quoted(trials)})" if trials else "count(*)"

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.concurrency import run_together
-from skyledger.operators.evaluation import Confusion, count_pairs, roc_curve
+from skyledger.operators.evaluation import Confusion, Roc, count_pairs
 from skyledger.operators.logistic import LogisticModel, fit_ridge_logistic
 from skyledger.operators.sampling import Draw, draw_per_stratum, proportional_quotas
 from skyledger.operators.scaling import learn_scales, model_inputs, scaled_names
@@ -100,7 +100,7 @@ def classifier_test_report(spark: SparkSession, data_dir: str, *, output_dir: st
 
 def classifier_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the classifier's ROC curve on its test rows, with one point for each distinct probability."""
-    return _roc_rates(_scored_test_rows(spark, data_dir))
+    return _rates(_roc(_scored_test_rows(spark, data_dir)))
 
 
 def classifier_penalty_sweep(spark: SparkSession, data_dir: str, *, c_values: Sequence[float] = C_VALUES) -> DataFrame:
@@ -143,16 +143,15 @@ def publish_classifier(
     scores = with_prediction(rows, model).select(ROW_KEY, "is_delayed", "is_test", "probability", "predicted")
     scores = store.replace("classifier_scores", scores)
     tested = scores.where("is_test")
-    confusion = Confusion.count(tested, "is_delayed", "predicted")
+    confusion, roc = run_together(spark, lambda: Confusion.count(tested, "is_delayed", "predicted"), lambda: _roc(tested))
 
     def metrics() -> DataFrame:
-        auc = count_pairs(tested, ["probability"], "is_delayed")["probability"].auc
-        return inline_table(spark, [(draw.num_left, draw.num_drawn, confusion.accuracy, auc)], _METRIC_SCHEMA)
+        return inline_table(spark, [(draw.num_left, draw.num_drawn, confusion.accuracy, roc.area())], _METRIC_SCHEMA)
 
     evaluation = {
         "classifier_metrics": metrics,
         "classifier_report": class_report(spark, confusion),
-        "classifier_roc_curve": partial(_roc_rates, tested),
+        "classifier_roc_curve": _rates(roc),
         "classifier_coefficients": _ranked_coefficients(spark, predictors, model),
     }
     return {**store.replace_all(evaluation), "classifier_scores": scores}
@@ -204,8 +203,12 @@ def _scored_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_prediction(rows.where("is_test"), model)
 
 
-def _roc_rates(tested: DataFrame) -> DataFrame:
-    return roc_curve(tested, "probability", "is_delayed").select("threshold", "fpr", "tpr")
+def _roc(tested: DataFrame) -> Roc:
+    return Roc.scan(tested, "probability", "is_delayed")
+
+
+def _rates(roc: Roc) -> DataFrame:
+    return roc.curve().select("threshold", "fpr", "tpr")
 
 
 def _ranked_coefficients(spark: SparkSession, predictors: Sequence[str], model: LogisticModel) -> DataFrame:
