@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.literals import number, quoted, text
 from skyledger.operators.columns import numeric_columns, with_finite_values, with_tidy_text
+from skyledger.operators.ordering import running_totals
 from skyledger.operators.small_tables import fetch_if_small, inline_table
 from skyledger.operators.summaries import summarise
+from skyledger.storage.workspace import checkpoint
 
-# Catalogues up to this size become CASE expressions; larger ones are joined to the distinct values.
+# Catalogues up to this size become CASE expressions; larger ones are merged with the sorted distinct values.
 MAX_INLINE_RULES = 500
 
 _KEYS = ("target_column", "label_text")
@@ -73,10 +75,12 @@ def _label_by_join(values: DataFrame, rules: DataFrame, numeric: Sequence[str])
     targets = [row.target_column for row in rules.select("target_column").distinct().collect()]
     specific = rules.where("NOT is_other")
     by_text = summarise(specific, ["target_column", "match_text"], by_text=f"min({_CHOICE})")
-    counts = _count_values(values, targets, numeric).join(by_text, ["target_column", "match_text"], "left")
-    matches = _join_ranges(counts, specific.where(F.col("target_column").isin(*numeric)))
-    best_label = "min(coalesce(by_text, by_range)).label_text"
-    labelled = summarise(matches, [*_CELL, "count"], keep_null_keys=True, label_text=best_label)
+    counts = checkpoint(_count_values(values, targets, numeric))
+    texts = counts.where("amount IS NULL").join(by_text, ["target_column", "match_text"], "left")
+    ranges = specific.where(F.col("target_column").isin(*numeric) & F.expr("range_low < range_high"))
+    labelled = texts.select("target_column", "by_text.label_text", "count").union(
+        _label_amounts(counts.where("amount IS NOT NULL"), ranges)
+    )
     fallbacks = summarise(rules.where("is_other"), ["target_column"], fallback=f"min({_CHOICE})")
     return (
         summarise(labelled, _KEYS, count="sum(count)", keep_null_keys=True)
@@ -95,18 +99,27 @@ def _count_values(values: DataFrame, targets: Sequence[str], numeric: Sequence[s
     return stacked.groupBy(*_CELL).count()
 
 
-def _join_ranges(counts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Ranges have no key but the column, so its values are salted and its ranges repeated per salt."""
-    salts = counts.sparkSession.sparkContext.defaultParallelism
-    ranges = rules.selectExpr(
-        "target_column AS range_column",
-        f"explode(sequence(0, {salts - 1})) AS salt",
-        "range_low",
-        "range_high",
-        f"{_CHOICE} AS by_range",
+def _label_amounts(counts: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Label the stretches between the sorted range limits, in time near linear in values plus rules.
+
+    A range covers a run of numbered stretches. That run is put together from aligned blocks of 1, 2, 4 and more, so a
+    stretch finds all its rules under the one block of each size that holds it, by an equi-join.
+    """
+    limits = ranges.selectExpr("target_column", "explode(array(range_low, range_high)) AS amount", f"{_CHOICE} AS rule")
+    events = counts.unionByName(limits, allowMissingColumns=True).withColumn("step", F.expr("int(rule IS NOT NULL)"))
+    swept, totals = running_totals(events, ["target_column", "amount", F.desc("rule")], {"stretch": "step"})
+    levels = f"explode(sequence(0, {totals['stretch'].bit_length()})) AS level"
+    blocks = (
+        summarise(swept, ["rule"], opens="min(stretch)", closes="max(stretch)")
+        .selectExpr("*", levels)
+        .selectExpr("rule", "level", "shiftright(opens - 1, level) + 1 AS low", "shiftright(closes, level) - 1 AS high")
+        .where("low <= high")
+        .selectExpr("rule", "level", "explode(array(low, high)) AS block")
     )
-    is_inside = F.expr(
-        f"target_column = range_column AND pmod(hash(match_text, amount), {salts}) = salt "
-        "AND amount >= range_low AND amount < range_high"
+    stretches = summarise(swept.where("step = 0"), ["target_column", "stretch"], count="sum(count)")
+    covered = (
+        stretches.selectExpr("*", levels)
+        .withColumn("block", F.expr("shiftright(stretch, level)"))
+        .join(summarise(blocks, ["level", "block"], rule="min(rule)"), ["level", "block"], "left")
     )
-    return counts.join(ranges, is_inside, "left")
+    return summarise(covered, stretches.columns, label_text="min(rule).label_text").select(*_KEYS, "count")

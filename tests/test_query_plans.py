@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import random
 import re
+from collections import Counter
+from unittest.mock import patch
 
 import pytest
 
+from skyledger.operators import evaluation
+from skyledger.operators.format_rules import count_by_label
 from skyledger.operators.ordering import last_per_key
+from skyledger.operators.small_tables import inline_table
 from skyledger.plans import delay_prediction, delay_screening, labelling, network, overview, quality, report_tables
 from skyledger.plans.ingest import EXPORT_LAYOUT
-from skyledger.sources.tables import read_flights, read_table
+from skyledger.sources.tables import TABLE_SCHEMAS, read_flights, read_table
 from skyledger.streaming.redeliveries import first_deliveries
 from tests.support.compare import physical_plan
 
@@ -60,3 +66,26 @@ def test_redeliveries_are_thinned_before_the_shuffle(spark):
 def test_each_csv_line_is_split_once(spark, sample_dir):
     plan = physical_plan(EXPORT_LAYOUT.records(read_table(spark, sample_dir, "flight_csv")))
     assert plan.count("regexp_extract_all") == 1 and "Exchange" not in plan
+
+
+def test_only_suspect_csv_lines_are_split_in_the_search_for_faults(spark, sample_dir):
+    plan = physical_plan(EXPORT_LAYOUT.faults(read_table(spark, sample_dir, "flight_csv")))
+    assert re.search(r"Generate.*Filter[^\n]*octet_length", plan, re.DOTALL)
+
+
+def test_the_classifier_sorts_its_scores_once(spark, sample_dir):
+    with patch.object(evaluation, "running_totals", wraps=evaluation.running_totals) as sorts:
+        delay_prediction.delay_classifier(spark, sample_dir)
+    assert sorts.call_count == 1
+
+
+def test_many_overlapping_ranges_are_matched_without_comparing_each_with_each_value(spark):
+    dice = random.Random(2)
+    limits = [(low, low + dice.choice([-1, 0, 1, 3, 40])) for low in dice.choices(range(2000), k=700)]
+    rules = [(n, "x", None, low, high, False, f"label {n}") for n, (low, high) in enumerate([*limits, (2090, None)])]
+    labels = [next((rule[6] for rule in rules if rule[3] <= x < (2100 if rule[4] is None else rule[4])), None) for x in range(2100)]
+
+    counts = count_by_label(spark.range(2100).toDF("x"), inline_table(spark, rules, TABLE_SCHEMAS["format_rules"]))
+
+    assert {row.label_text: row.num_rows for row in counts.collect()} == Counter(labels)
+    assert not re.search(r"Join[^\n]*amount", physical_plan(counts))
