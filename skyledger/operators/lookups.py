@@ -19,7 +19,7 @@ def attach_lookup(rows: DataFrame, lookup: DataFrame, key: str, weight: str, spr
     keys are salted: the lookup's ``weight`` column says how many rows have the key, and ``spread_by``
     names a column of ``rows`` that varies among them. ``weight`` is not attached.
     """
-    if _is_small(lookup):
+    if is_small(lookup):
         joined = rows.join(F.broadcast(lookup.drop(weight)), key, "left")
     else:
         joined = _salted_join(rows, lookup, key, weight, spread_by)
@@ -28,10 +28,11 @@ def attach_lookup(rows: DataFrame, lookup: DataFrame, key: str, weight: str, spr
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
     """Measure a stored or checkpointed join side, and mark it for broadcast if it is small."""
-    return F.broadcast(side) if _is_small(side) else side
+    return F.broadcast(side) if is_small(side) else side
 
 
-def _is_small(side: DataFrame) -> bool:
+def is_small(side: DataFrame) -> bool:
+    """Whether a stored or checkpointed join side may be broadcast."""
     row_bytes = f"octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES}"
     return side.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES
 

@@ -16,6 +16,7 @@ from skyledger.sources.tables import TABLE_SCHEMAS, read_flights, read_table, st
 from skyledger.storage.store import TableStore
 from skyledger.streaming.current_records import CurrentRecords
 from skyledger.streaming.live_totals import LiveTotals
+from skyledger.streaming.new_files import rows_of_new_files
 from skyledger.streaming.runner import for_each_batch
 
 QUARANTINE_TABLE = "unidentified_records"
@@ -32,19 +33,20 @@ def upsert_flights(
     """Merge the feed into the stored flights, keeping one current record per flight; safe to repeat.
 
     The first run creates ``current_flights`` from the flights table. Records without a flight id cannot be matched,
-    and go to ``unidentified_records``.
+    and go to ``unidentified_records``. A later run reads only the feed files that are new.
     """
     history, feed = read_flights(spark, data_dir), read_table(spark, data_dir, "flight_feed")
     store = TableStore(spark, output_dir)
     flights = current_flights(store)
-    periods, *_ = run_together(
-        spark,
-        lambda: _by_sending_time(feed, batches),
-        lambda: flights.create(history),
-        lambda: _quarantine_unidentified(history, feed, store),
-    )
-    for messages in periods:
-        flights.apply(messages)
+    with rows_of_new_files(feed, store, f"{flights.name}_files") as delivered:
+        periods, *_ = run_together(
+            spark,
+            lambda: _by_sending_time(delivered, batches),
+            lambda: flights.create(history),
+            lambda: _quarantine_unidentified(history, delivered, store),
+        )
+        for messages in periods:
+            flights.apply(messages)
     return flights.read().drop("sent_at")
 
 
@@ -54,9 +56,9 @@ def incremental_aircraft_profile(
     """Keep the profile of each aircraft type up to date from the feed, without rebuilding it; safe to repeat.
 
     The profile covers the current records with passengers. A correction takes back what its flight contributed
-    before. Replaces ``live_aircraft_profile`` after the history and after each batch.
+    before. Replaces ``live_aircraft_profile`` after the history and after each batch of new feed files.
     """
-    periods = _by_sending_time(read_table(spark, data_dir, "flight_feed"), batches)
+    feed = read_table(spark, data_dir, "flight_feed")
     store, measures = TableStore(spark, output_dir), ("revenue_usd", "delay_minutes", "passengers")
     records = CurrentRecords(store, "aircraft_records", ("flight_id", "aircraft_type", *measures), logs_replaced=True)
     totals = LiveTotals(records, carrying_passengers, ["aircraft_type"], measures)
@@ -74,9 +76,10 @@ def incremental_aircraft_profile(
 
     records.create(read_flights(spark, data_dir))
     profile = publish()
-    for messages in periods:
-        records.apply(messages)
-        profile = publish()
+    with rows_of_new_files(feed, store, f"{records.name}_files") as delivered:
+        for messages in _by_sending_time(delivered, batches):
+            records.apply(messages)
+            profile = publish()
     return profile
 
 

@@ -2,7 +2,8 @@
 
 A flight's current record is its message with the greatest sent_at and then message_id or, failing any message,
 its last row in the history. The table is a snapshot plus a log of changes, so a batch writes only the flights that
-it changes. Messages are compared with what is stored, so their order, batching and repetition have no effect.
+it changes. The snapshot is bucketed by flight and is never shuffled, neither to look flights up nor to fold the log
+into it. Messages are compared with what is stored, so their order, batching and repetition have no effect.
 """
 
 from __future__ import annotations
@@ -14,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.columns import with_finite_values
-from skyledger.operators.lookups import broadcast_if_small
+from skyledger.operators.lookups import is_small
 from skyledger.operators.ordering import last_per_key
 from skyledger.schema import MESSAGE_KEY, ROW_KEY
+from skyledger.storage.buckets import BucketedTable
 from skyledger.storage.store import TableStore
 from skyledger.storage.workspace import checkpoint
 
@@ -47,34 +49,68 @@ class CurrentRecords:
         return max(self.store.last_number(self.name), self.store.last_number(self._log))
 
     def create(self, history: DataFrame) -> None:
-        """Start from the last row of each flight in the history, unless the table exists."""
+        """Start from the last row of each flight in the history, unless the table exists.
+
+        There is a bucket for each task that reads the history, and at least one for each core.
+        """
         if not self.store.has(self.name):
             latest = last_per_key(with_finite_values(history.select(ROW_KEY, *self.columns)), _KEY, [ROW_KEY])
             unversioned = ("timestamp(NULL) AS sent_at", f"bigint(NULL) AS {MESSAGE_KEY}")
-            self.store.replace(self.name, latest.selectExpr(*self.columns, "'kept' AS change_kind", *unversioned), 0)
+            records = latest.selectExpr(*self.columns, "'kept' AS change_kind", *unversioned)
+            buckets = max(history.rdd.getNumPartitions(), self._buckets)
+            self._snapshot.replace(records.repartition(buckets, _KEY), buckets, 0)
 
     def apply(self, messages: DataFrame) -> None:
         """Log the messages that are newer than their flight's record."""
-        changes = self._newer_than_stored(messages)
+        changes = self.newer_than_stored(messages)
         new = F.struct(*self._stored_columns, F.lit(1).alias("weight"))
         entries = [new, F.col("old").withField("weight", F.lit(-1))] if self.logs_replaced else [new]
         number = self.version + 1
         self.store.append(self._log, changes.select(F.inline(F.array(*entries))).where("weight IS NOT NULL"), number)
         if number - self.store.last_number(self.name) >= BATCHES_PER_SNAPSHOT:
-            self.store.replace(self.name, self.read(), number)
+            self._snapshot.replace(self.read(), self._buckets, number)
 
     def read(self) -> DataFrame:
         """The current record of each flight."""
-        snapshot, logged = self.store.read(self.name), self._logged_since_snapshot()
+        snapshot, logged = self._snapshot.read(), self._logged_since_snapshot()
         if logged is None:
             return snapshot
-        unchanged = snapshot.join(broadcast_if_small(logged.select(_KEY)), _KEY, "left_anti")
-        return unchanged.unionByName(last_per_key(logged, _KEY, _VERSION))
+        unchanged = snapshot.join(self._keys_of(logged), _KEY, "left_anti")
+        return unchanged.unionByName(last_per_key(logged, _KEY, _VERSION).repartition(self._buckets, _KEY))
+
+    def newer_than_stored(self, messages: DataFrame) -> DataFrame:
+        """The records that the messages would bring, each beside the ``old`` one if there is any.
+
+        The batch is reduced to one message per flight first, and the stored records to those of these flights.
+        """
+        versioned = with_finite_values(messages.select(*self.columns, *_VERSION))
+        arrived = checkpoint(last_per_key(versioned, _KEY, _VERSION))
+        keys, logged = self._keys_of(arrived), self._logged_since_snapshot()
+        record = F.struct(*(self._stored_columns if self.logs_replaced else ["change_kind", *_VERSION]))
+        in_snapshot = self._snapshot.read().join(keys, _KEY, "left_semi").select(_KEY, record.alias("in_snapshot"))
+        old = F.col("in_snapshot")
+        if logged is not None:
+            in_log = last_per_key(logged.join(keys, _KEY, "left_semi"), _KEY, _VERSION)
+            arrived = arrived.join(in_log.select(_KEY, record.alias("in_log")), _KEY, "left")
+            old = F.coalesce("in_log", old)
+        compared = arrived.repartition(self._buckets, _KEY).join(in_snapshot, _KEY, "left").withColumn("old", old)
+        # The history's records have a null version, which sorts before every other.
+        is_newer = "old IS NULL OR (sent_at, message_id) > (old.sent_at, old.message_id)"
+        kind = "IF(old.change_kind IN ('kept', 'updated'), 'updated', 'inserted')"
+        return compared.where(is_newer).withColumn("change_kind", F.expr(kind)).drop("in_log", "in_snapshot")
 
     def changes_after(self, version: int) -> DataFrame:
         """The records that later batches added, with ``weight`` 1, and those that they replaced, with -1."""
         return self.store.read_parts(self._log, after=version)
 
+    @property
+    def _snapshot(self) -> BucketedTable:
+        return BucketedTable(self.store, self.name, _KEY)
+
+    @property
+    def _buckets(self) -> int:
+        return self._snapshot.buckets or self.store.spark.sparkContext.defaultParallelism
+
     @property
     def _log(self) -> str:
         return f"{self.name}_changes"
@@ -83,25 +119,11 @@ class CurrentRecords:
     def _stored_columns(self) -> list[str]:
         return [*self.columns, "change_kind", *_VERSION]
 
-    def _newer_than_stored(self, messages: DataFrame) -> DataFrame:
-        """The new records, each beside the ``old`` one if there is any.
-
-        The batch is reduced to one message per flight first, and the stored records to those of these flights.
-        """
-        versioned = with_finite_values(messages.select(*self.columns, *_VERSION))
-        arrived = checkpoint(last_per_key(versioned, _KEY, _VERSION))
-        affected = self._every_record().join(broadcast_if_small(arrived.select(_KEY)), _KEY, "left_semi")
-        needed = self._stored_columns if self.logs_replaced else ["change_kind", *_VERSION]
-        stored = last_per_key(affected, _KEY, _VERSION).select(_KEY, F.struct(*needed).alias("old"))
-        # The history's records have a null version, which sorts before every other.
-        is_newer = "old IS NULL OR (sent_at, message_id) > (old.sent_at, old.message_id)"
-        kind = "IF(old.change_kind IN ('kept', 'updated'), 'updated', 'inserted')"
-        return arrived.join(stored, _KEY, "left").where(is_newer).withColumn("change_kind", F.expr(kind))
+    def _keys_of(self, records: DataFrame) -> DataFrame:
+        """The records' flights, ready to meet the snapshot where it lies: broadcast, or dealt into its buckets."""
+        keys = records.select(_KEY)
+        return F.broadcast(keys) if is_small(keys) else keys.repartition(self._buckets, _KEY)
 
     def _logged_since_snapshot(self) -> DataFrame | None:
         taken_at = self.store.last_number(self.name)
         return self.changes_after(taken_at).where("weight > 0").drop("weight") if self.version > taken_at else None
-
-    def _every_record(self) -> DataFrame:
-        snapshot, logged = self.store.read(self.name), self._logged_since_snapshot()
-        return snapshot if logged is None else snapshot.unionByName(logged)

@@ -60,6 +60,17 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_plans(df: DataFrame) -> list[str]:
+    """The part of the plan below each shuffle, as text. Adaptive execution must be off."""
+    nodes, found = [df._jdf.queryExecution().executedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            found.append(node.toString())
+        nodes.extend(node.children().apply(n) for n in range(node.children().size()))
+    return found
+
+
 def _agree(a: object, b: object, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)

@@ -9,10 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pytest import approx
 
-from skyledger.operators import encoding
+from skyledger.operators import encoding, lookups
+from skyledger.plans.delay_monitoring import delay_model_monitoring
 from skyledger.plans.delay_prediction import DEFAULT_PREDICTORS
 from skyledger.plans.ingest_sql import CSV_REJECTED_LINES, IMPORT_FLIGHTS_CSV
 from skyledger.plans.prepared_sql import PREPARE_NEW_FLIGHTS
+from skyledger.plans.treatments_sql import real_date
 from skyledger.schema import EXPORT_HEADER, MEASURES
 from skyledger.sources import tables
 from skyledger.storage.store import TableStore
@@ -28,7 +30,7 @@ from skyledger.streaming import (
 from skyledger.streaming.csv_ingest_sql import STREAM_CSV_INGEST
 from skyledger.streaming.runner import STATE_SETTINGS
 from tests.support import brute_force as brute
-from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows, physical_plan, shuffled_plans
 from tests.support.invented import awkward_tables, csv_line, flight, message, numbered, write_tables
 from tests.support.outage import Outage, failing_write
 
@@ -84,6 +86,54 @@ def test_new_snapshots_change_no_result(spark, awkward_dir, tmp_path, monkeypatc
     assert list(TableStore(spark, tmp_path).folders("current_flights")) == [0, 2]
 
 
+@pytest.mark.parametrize(
+    ("job", "log"),
+    [
+        (corrections.upsert_flights, "current_flights_changes"),
+        (corrections.incremental_aircraft_profile, "aircraft_records_changes"),
+    ],
+)
+def test_a_rerun_without_new_files_applies_no_batch(spark, tmp_path, job, log):
+    feed = [message(1, 0), message(2, 5)]
+    data_dir = write_tables(tmp_path / "input 100%", flights=numbered([flight()]), flight_feed=feed)
+
+    first, second = (job(spark, data_dir, output_dir=tmp_path / "out").collect() for _ in range(2))
+
+    assert first == second and list(TableStore(spark, tmp_path / "out").folders(log)) == [1, 2]
+
+
+def test_the_snapshot_is_never_shuffled(spark, awkward_dir, tmp_path, session_setting, monkeypatch):
+    session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session_setting("spark.sql.adaptive.enabled", "false")
+    session_setting("spark.sql.shuffle.partitions", "9")
+    session_setting("spark.sql.maxMetadataStringLength", "1000")
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+    result = corrections.upsert_flights(spark, awkward_dir, output_dir=tmp_path)
+    records = corrections.current_flights(TableStore(spark, tmp_path))
+
+    for df in (result, records.newer_than_stored(tables.read_table(spark, awkward_dir, "flight_feed"))):
+        assert "Bucketed: true" in physical_plan(df)
+        assert not any("/current_flights/" in plan for plan in shuffled_plans(df))
+    assert_matches_sql(result, corrections_sql.UPSERT_FLIGHTS, awkward_dir)
+
+
+def test_weekly_monitoring_agrees_with_the_scores_of_the_feed(spark, data_dir):
+    latest = f"""SELECT message_id, coalesce(on_time_status = 'Delayed', false)::INT AS is_delayed,
+                        coalesce(date_trunc('week', {real_date("flight_date")})::DATE::TEXT, 'None') AS week
+                 FROM flight_feed ANTI JOIN flights USING (flight_id) WHERE flight_id IS NOT NULL
+                 QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY sent_at DESC, message_id DESC) = 1"""
+    flights, expected = brute.frame(latest, data_dir).merge(scoring.stream_delay_scoring(spark, data_dir).toPandas()), []
+    for week, rows in flights.groupby("week"):
+        chances, labels = rows.dropna()[["probability", "is_delayed"]].to_numpy().T
+        means = (chances.mean(), np.mean((chances > 0.5) == labels)) if len(labels) else (None, None)
+        auc = brute.auc(chances, labels) if len(set(labels)) == 2 else None
+        expected.append((week, len(rows), len(labels), int(labels.sum()), *means, auc))
+
+    weeks = delay_model_monitoring(spark, data_dir).collect()
+
+    assert_same_rows([(str(week), *figures) for week, *figures in weeks], expected)
+
+
 def test_records_without_an_id_are_quarantined_once(spark, tmp_path):
     _, data_dir = run_over_two_deliveries(spark, corrections.upsert_flights, tmp_path)
     expected = """SELECT 'flights' AS source, row_no AS source_key FROM flights WHERE flight_id IS NULL
