@@ -33,10 +33,18 @@ _FILTER_BITS = 22
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, min_coverage: float = 0.5, min_match: int = 4, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_coverage: float = 0.5,
+    min_match: int = 4,
+    long_match: int = 13,
+    *,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """``doc_id, item_id, coverage, tiles`` wherever tiles cover at least ``min_coverage`` of an item's words.
 
+    A single tile of ``long_match`` words is no chance either, and counts however long the item is.
+
     Words are runs of letters and digits in lower case, and a tile has at least ``min_match`` of them, so an item or a
     document that is null, empty or shorter than that matches nothing. Tiles are given by word numbers from 0. Each
     row of ``docs`` is searched on its own; repeated rows of ``benchmark`` count once, and a null ``item_id`` is kept.
@@ -52,7 +60,9 @@ def find_leaks(
         measured.table.where(F.col("end").between(first + 1, first + block_bytes)).select("item_id", "text")
         for first in range(0, max(1, measured.grand_totals["end"]), block_bytes)
     ]
-    return reduce(DataFrame.union, (_search(readable_texts(docs), block, min_coverage, min_match) for block in blocks))
+    indexes = (_SeedIndex(block.toArrow(), min_coverage, min_match, long_match) for block in blocks)
+    item_type = benchmark.schema["item_id"].dataType.simpleString()
+    return reduce(DataFrame.union, (_search(readable_texts(docs), index, item_type) for index in indexes))
 
 
 def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -86,8 +96,9 @@ class _Seeded:
 class _SeedIndex:
     """A block of test items, with the places of each distinct seed."""
 
-    def __init__(self, block: pa.Table, min_match: int) -> None:
-        self.item_ids, self.min_match = block["item_id"].to_pylist(), min_match
+    def __init__(self, block: pa.Table, min_coverage: float, min_match: int, long_match: int) -> None:
+        self.min_coverage, self.min_match, self.long_match = min_coverage, min_match, long_match
+        self.item_ids = block["item_id"].to_pylist()
         self.items = _Seeded(block["text"].combine_chunks(), min_match)
         order = np.argsort(self.items.seeds)
         self.postings, self.posting_bounds = self.items.starts[order], run_bounds(self.items.seeds[order])
@@ -96,40 +107,40 @@ class _SeedIndex:
         self.may_be_seed = np.zeros(2**_FILTER_BITS, bool)
         self.may_be_seed[self.seeds >> (64 - _FILTER_BITS)] = True
 
-    def leaks(self, chunk: pa.RecordBatch, min_coverage: float) -> Iterator[dict]:
+    def leaks(self, chunk: pa.RecordBatch) -> Iterator[dict]:
         texts = _Seeded(chunk["text"], self.min_match)
         likely = np.flatnonzero(self.may_be_seed[texts.seeds >> (64 - _FILTER_BITS)])
         found, seeds = find_keys(self.seeds, texts.seeds[likely])
         rows = texts.owners[likely[found]]
         for first, last in pairwise(run_bounds(rows)):
-            for item in self._well_seeded(np.unique(seeds[first:last]), min_coverage):
+            for item in self._well_seeded(np.unique(seeds[first:last])):
                 wanted = self.items.words_of(item)
                 tiles = greedy_tiles(wanted, texts.words_of(rows[first]), self.min_match)
                 coverage = sum(tile.length for tile in tiles) / len(wanted)
-                if coverage >= min_coverage:
+                if coverage >= self.min_coverage or any(tile.length >= self.long_match for tile in tiles):
                     doc_id, item_id = chunk["doc_id"][rows[first]].as_py(), self.item_ids[item]
                     yield {"doc_id": doc_id, "item_id": item_id, "coverage": coverage, "tiles": sorted(tiles)}
 
-    def _well_seeded(self, seeds: np.ndarray, min_coverage: float) -> np.ndarray:
+    def _well_seeded(self, seeds: np.ndarray) -> np.ndarray:
         firsts = self.posting_bounds[seeds]
         starts = np.sort(self.postings[ranges(firsts, self.posting_bounds[seeds + 1] - firsts)])
         newly_covered = np.minimum(np.diff(starts, prepend=-self.min_match), self.min_match)
         items, firsts = np.unique(np.searchsorted(self.items.bounds, starts, side="right") - 1, return_index=True)
         sizes = self.items.bounds[items + 1] - self.items.bounds[items]
-        return items[np.add.reduceat(newly_covered, firsts) / sizes >= min_coverage]
+        covered = np.add.reduceat(newly_covered, firsts)
+        return items[(covered / sizes >= self.min_coverage) | (covered >= self.long_match)]
 
 
-def _search(texts: DataFrame, block: DataFrame, min_coverage: float, min_match: int) -> DataFrame:
-    index = _SeedIndex(block.toArrow(), min_match)
+def _search(texts: DataFrame, index: _SeedIndex, item_type: str) -> DataFrame:
     schema = StructType.fromDDL(
-        f"doc_id long, item_id {block.schema['item_id'].dataType.simpleString()}, coverage double, "
+        f"doc_id long, item_id {item_type}, coverage double, "
         "tiles array<struct<item_start: int, text_start: int, length: int>>"
     )
     arrow_schema = to_arrow_schema(schema)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            if leaks := list(index.leaks(chunk, min_coverage)):
+            if leaks := list(index.leaks(chunk)):
                 yield pa.RecordBatch.from_pylist(leaks, arrow_schema)
 
     return stored(texts.mapInArrow(search, schema))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -47,20 +47,33 @@ class _Bin:
     clusters: int = 0
 
 
-def packing_items(docs: DataFrame, cluster: Column | None = None) -> DataFrame:
-    """The input of :func:`pack` with words as tokens. Unless ``cluster`` is given, equal texts form the clusters."""
+def count_words(texts: pa.Array) -> np.ndarray:
+    """The number of runs of anything but white space in each text."""
+    return np.diff(spaced_words(texts).bounds)
+
+
+def packing_items(
+    docs: DataFrame, cluster: Column | None = None, count_tokens: Callable[[pa.Array], Sequence[int]] = count_words
+) -> DataFrame:
+    """The input of :func:`pack`, for documents with a ``source``.
+
+    Unless ``cluster`` gives an integer, such as the component of a similarity join, equal texts form the clusters.
+    ``count_tokens`` runs in the tasks, on one batch of texts at a time.
+    """
     cluster = F.xxhash64(whole_text()) if cluster is None else cluster
     rows = identified_texts(docs, F.col("source").cast("string").alias("source"), cluster.cast("long").alias("cluster"))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            counts = np.diff(spaced_words(chunk["text"]).bounds)
-            yield chunk.drop_columns("text").append_column("n_tokens", pa.array(counts))
+            counts = pa.array(count_tokens(chunk["text"]), pa.int64())
+            yield chunk.drop_columns("text").append_column("n_tokens", counts)
 
     return rows.mapInArrow(count, "doc_id long, source string, cluster long, n_tokens long")
 
 
-def pack(items: DataFrame, capacity: int = 1024, per_source: int | None = 1, lane_pieces: int = LANE_PIECES) -> DataFrame:
+def pack(
+    items: DataFrame, capacity: int = 1024, per_source: int | None = 1, lane_pieces: int = LANE_PIECES
+) -> DataFrame:
     """One row per piece: ``doc_id, source, token_start, n_tokens, bin_id, bin_offset, bin_tokens``.
 
     ``items`` has ``doc_id``, ``source``, ``cluster`` and ``n_tokens`` by any tokenizer. A bin holds at most

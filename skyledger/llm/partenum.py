@@ -2,8 +2,8 @@
 
 A Jaccard threshold bounds the number of elements in which two sets of one size band may differ. The domain of elements
 is cut into more than half that many partitions, so in some partition a similar pair differs in at most one element.
-Each partition is cut again into parts, and every subset of all parts but one is hashed into a signature. The subset that
-leaves out the differing element is the same for both sets.
+Each partition is cut again into parts, and every subset of all parts but one is hashed into a signature. The subset
+that leaves out the differing element is the same for both sets.
 
 There are a few more partitions than that argument needs. A set can therefore pass over its most frequent signatures,
 those of empty subsets and of boilerplate, and still be sure to meet every partner.

@@ -1,8 +1,8 @@
 """Select the documents that resemble a target set, by importance resampling (Xie et al., 2023).
 
 Two generative models, bags of hashed n-grams, are counted in one scan: one of the target documents and one of the whole
-corpus. A document's importance weight is the ratio of its likelihoods. Adding Gumbel noise to the log weights and taking
-the top k draws k documents without replacement, in proportion to their weights.
+corpus. A document's importance weight is the ratio of its likelihoods. Adding Gumbel noise to the log weights and
+taking the top k draws k documents without replacement, in proportion to their weights.
 
 The n-grams are of words, which carry topic and language, and of word shapes, which carry capitals, punctuation and
 repetition and so expose junk whatever its vocabulary.
@@ -52,7 +52,8 @@ def importance_weights(docs: DataFrame, targets: DataFrame, max_targets: int = M
             words, buckets = _hashed_ngrams(chunk["text"])
             sizes = np.diff(words.bounds)
             sums = np.bincount(words.owners(), log_ratios[buckets].sum(axis=0), len(chunk)).astype(float)
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_words": sizes, "log_weight": pa.array(sums, mask=sizes == 0)})
+            log_weights = pa.array(sums, mask=sizes == 0)
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_words": sizes, "log_weight": log_weights})
 
     return stored(texts.mapInArrow(weigh, "doc_id long, n_words long, log_weight double"))
 

@@ -25,6 +25,7 @@ from skyledger.llm.corpus import labelled_sample, readable_texts
 from skyledger.llm.scratch import shuffle_partitions, stored
 from skyledger.llm.text import category_words, chunks
 from skyledger.llm.toxic_grammar import ATTACKS, PRIOR_WEIGHTS, SEED_WORDS, SIGNS, clause_grammar
+from skyledger.operators.summaries import summarise
 
 MAX_EXAMPLES = 20_000
 STEM_LENGTHS = (3, 4, 5, 6, 7)
@@ -155,13 +156,9 @@ def _learned_lexicon(examples: DataFrame, toxic_share: float) -> dict[str, str]:
         .withColumn("cue", F.expr(f"explode(array(word, {stems}))"))
         .where("cue IS NOT NULL")
     )
-    counts = stored(
-        cues.groupBy("doc_id", "toxic", "cue")
-        .agg(F.least(F.count("*"), F.lit(_WORDS_PER_STEM)).alias("words"))
-        .groupBy("cue")
-        .agg(*map(F.expr, ["count(*) AS seen", "sum(toxic) AS guilty", "sum(words) AS uses", "sum(words * toxic) AS bad"]))
-        .where("seen > 1")
-    )
+    in_documents = summarise(cues, ["doc_id", "toxic", "cue"], words=f"least(count(*), {_WORDS_PER_STEM})")
+    figures = {"seen": "count(*)", "guilty": "sum(toxic)", "uses": "sum(words)", "bad": "sum(words * toxic)"}
+    counts = stored(summarise(in_documents, ["cue"], **figures).where("seen > 1"))
     # The log likelihood ratio of the cue's own share of uses in toxic documents against the general one.
     evidence = F.expr(
         f"bad * ln(bad / uses / {toxic_share}D) + coalesce((uses - bad) * ln((1 - bad / uses) / {1 - toxic_share}D), 0)"

@@ -45,21 +45,22 @@ def test_whole_reordered_and_partial_leaks(spark, block_bytes):
         1: hidden(item),
         2: hidden(item[30:], item[:10], item[20:30], item[10:20]),
         3: "“" + ",\n".join(item).upper() + "”",
-        4: hidden(item[:20]),
-        5: hidden(item[:19]),
+        4: hidden(item[:10], item[20:30]),
+        5: hidden(item[:12], item[20:27]),
         6: hidden(*[item[:8]] * 9),
         7: hidden(*(item[at : at + 3] for at in range(0, 40, 3))),
         8: f"{prose(rng, 80_000)} {other} {hidden(item)}",
         9: None,
         10: "",
         11: "la la la la",
+        12: hidden(item[5:18]),
     }
     items = [(1, " ".join(item)), (1, " ".join(item)), (2, other), (3, None), (4, ""), (5, "la la"), (None, "la " * 9)]
     docs = with_clashing_columns(table(spark, [*texts.items(), (1, texts[1]), (None, texts[1])]))
 
     leaks = find_leaks(docs, with_clashing_columns(table(spark, items, ITEM_SCHEMA)), block_bytes=block_bytes)
 
-    leaked = {1: (1.0, [1]), 2: (1.0, [1]), 3: (1.0, [1]), 4: (0.5, [1]), 8: (1.0, [1, 2])}
+    leaked = {1: (1.0, [1]), 2: (1.0, [1]), 3: (1.0, [1]), 4: (0.5, [1]), 8: (1.0, [1, 2]), 12: (0.325, [1])}
     report = by_id(contamination_report(docs, leaks))
     assert {n: row[1:] for n, row in report.items()} == {n: (n in leaked, *leaked.get(n, (0, []))) for n in texts}
     assert leaks.where("doc_id = 2").first().tiles == [(0, 34, 10), (10, 78, 10), (20, 56, 10), (30, 12, 10)]

@@ -37,7 +37,7 @@ def test_a_later_session_appends_only_new_texts(spark, tmp_path):
     index = DigestIndex(spark, str(tmp_path), buckets=7)
     for _ in range(2):
         found = by_id(index.add(table(spark, [(10, "old"), (11, "new"), (12, "new")])))
-        assert {n: (row.keep_id, row.kept) for n, row in found.items()} == {10: (1, False), 11: (12, False), 12: (12, True)}
+        assert [(found[n].keep_id, found[n].kept) for n in sorted(found)] == [(1, False), (12, False), (12, True)]
         assert sorted(row.keep_id for row in index.entries().collect()) == [1, 2, 12]
     assert index.buckets == 3
     assert index.add(table(spark, [])).collect() == []

@@ -36,9 +36,8 @@ def test_each_piece_takes_the_tightest_compatible_bin(pieces, per_source):
 
 def test_a_skewed_corpus_is_packed_whole_tightly_and_repeatably(spark):
     rng = random.Random(7)
-    rows = [
-        (n, "hot" if n % 3 == 0 else f"s{n % 11}", n if n % 4 else 0, 1 + int(rng.expovariate(1 / 60))) for n in range(3000)
-    ]
+    sizes = [1 + int(rng.expovariate(1 / 60)) for _ in range(3000)]
+    rows = [(n, "hot" if n % 3 == 0 else f"s{n % 11}", n if n % 4 else 0, size) for n, size in enumerate(sizes)]
     items = table(spark, rows, ITEM_SCHEMA)
 
     packed = pack(items, 128, lane_pieces=900).orderBy("bin_id", "bin_offset").toPandas()
@@ -73,6 +72,13 @@ def test_odd_rows(spark):
     ]
 
 
+def test_own_tokenizer_and_clusters(spark):
+    docs = table(spark, [(1, "abc", "a"), (2, "de", "b"), (3, "f", "c")], "doc_id long, text string, source string")
+    items = packing_items(docs, docs.doc_id % 2, lambda texts: list(map(len, texts.to_pylist())))
+    packed = pack(items, 9).select("doc_id", "n_tokens", "bin_tokens")
+    assert sorted(packed.collect()) == [(1, 3, 5), (2, 2, 5), (3, 1, 1)]
+
+
 def test_empty_table_and_bad_settings(spark):
     assert pack(table(spark, [], ITEM_SCHEMA)).collect() == []
     with pytest.raises(ValueError, match="capacity"):

@@ -33,7 +33,7 @@ def test_a_corpus_without_junk_stays_whole(spark):
 
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     weights = spark.range(60_000).selectExpr("id AS doc_id", "1L AS n_words", f"id % 2 * {math.log(3)}D AS log_weight")
-    drawn = [{row.doc_id for row in resample(df, k=1500).where("kept").collect()} for df in (weights, weights.repartition(7))]
+    drawn = [set(by_id(resample(df, k=1500).where("kept"))) for df in (weights, weights.repartition(7))]
     assert drawn[0] == drawn[1]
     assert sum(n % 2 for n in drawn[0]) / 1500 == approx(0.75, abs=0.04)
 

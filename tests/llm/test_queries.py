@@ -47,7 +47,8 @@ def test_held_out_toxicity(spark, labelled_dir):
 
 
 def test_held_out_languages(spark, labelled_dir):
-    found = queries.language_id(spark, labelled_dir).toPandas().merge(pd.read_parquet(f"{labelled_dir}/documents.parquet"))
+    docs = pd.read_parquet(f"{labelled_dir}/documents.parquet")
+    found = queries.language_id(spark, labelled_dir).toPandas().merge(docs)
     assert found.held_out.tolist() == [zlib.crc32(b"%d" % n) % 4 == 2 for n in found.doc_id]
     assert (found.lang_pred == found.lang)[found.held_out].mean() >= 0.98 and found.score.between(0, 1).all()
 
@@ -60,7 +61,8 @@ def planted_dir(spark, tmp_path_factory) -> str:
     texts |= {100: " | ".join(words(rng, 300)), 101: None, 102: texts[1], 103: f"{texts[2]}\n{prose(rng, 9)}"}
     texts |= {104: texts[3].replace("\n", " "), 105: f"{prose(rng, 45)} {item}"}
     rows = [(n, text, None, f"s{n % 7}", len(text or "")) for n, text in texts.items()]
-    table(spark, [*rows, rows[9], (None, "x", None, None, None)], DOCUMENT_SCHEMA).write.parquet(f"{folder}/documents.parquet")
+    rows += [rows[9], (None, "x", None, None, None)]
+    table(spark, rows, DOCUMENT_SCHEMA).write.parquet(f"{folder}/documents.parquet")
     spark.range(40).selectExpr("id AS doc_id", "1 AS quality").write.parquet(f"{folder}/labels.parquet")
     table(spark, [(0, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)

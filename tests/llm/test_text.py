@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from skyledger.llm.text import Words, category_words, spaced_words
 
-TEXTS = st.lists(st.text(st.one_of(st.sampled_from("ab \n\x00é."), st.characters(codec="utf-8")), max_size=40), max_size=6)
+TEXTS = st.lists(st.text(st.sampled_from("ab \n\x00é.") | st.characters(codec="utf-8"), max_size=40), max_size=6)
 
 
 def listed(words: Words) -> list[list[str]]:
@@ -30,6 +30,7 @@ def test_spaced_words_and_their_hashes(texts):
 @given(TEXTS)
 def test_words_of_unicode_categories(texts):
     def runs(text: str) -> list[str]:
-        return ["".join(run) for wanted, run in groupby(text, lambda sign: unicodedata.category(sign)[0] in "LN") if wanted]
+        grouped = groupby(text, lambda sign: unicodedata.category(sign)[0] in "LN")
+        return ["".join(run) for is_wanted, run in grouped if is_wanted]
 
     assert listed(category_words(pa.array(texts, pa.string()), "LN")) == list(map(runs, texts))

@@ -70,6 +70,6 @@ def test_odd_urls_and_rules(spark):
 def test_empty_tables(spark):
     pages, rules = table(spark, [(1, "a://b/")], PAGE_SCHEMA), table(spark, [("b", "/", "block")], RULE_SCHEMA)
     assert judge_urls(pages.limit(0), rules).collect() == []
-    assert [tuple(row) for row in judge_urls(pages, rules.limit(0)).collect()] == [(1, "a://b/", "b", "/", None, "allow")]
+    assert judge_urls(pages, rules.limit(0)).collect() == [(1, "a://b/", "b", "/", None, "allow")]
     with pytest.raises(ValueError, match="default verdict"):
         judge_urls(pages, rules, default="maybe")
