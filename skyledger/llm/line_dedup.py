@@ -91,11 +91,12 @@ def _contested_stretches(texts: DataFrame, distinct: DataFrame, max_edits: int)
         .agg(F.collect_list(F.struct("line_no", "cut_no")).alias("wanted"))
     )
     release_shuffles(spark)
+    wanted_lines = "inline(transform(wanted, w -> named_struct('w', w, 'line', lines[w.line_no])))"
     stretches = stored(
         texts.join(wanted, ["doc_id", "version"])
         .selectExpr("doc_id", "version", "wanted", f"{_LINES} AS lines")
-        .selectExpr("doc_id", "version", "lines", "inline(wanted)")
-        .selectExpr("struct(doc_id, version, line_no) AS place", "lines[line_no] AS line", "cut_no")
+        .selectExpr("doc_id", "version", wanted_lines)
+        .selectExpr("struct(doc_id, version, w.line_no) AS place", "line", "w.cut_no")
         .withColumn("cut", F.expr(f"{_cuts(max_edits)}[cut_no]"))
         .selectExpr(
             "place",
