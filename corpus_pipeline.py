@@ -43,7 +43,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold at least half of a benchmark item. Null and empty texts hold none."""
+    """Drop the documents that hold half of a benchmark item, or 13 words in a row. Null and empty texts hold none."""
     return _matching(docs, find_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark")), "left_anti")
 
 
