@@ -26,11 +26,6 @@ def attach_lookup(rows: DataFrame, lookup: DataFrame, key: str, weight: str, spr
     return joined.select(*rows.columns, *lookup.drop(key, weight).columns)
 
 
-def broadcast_if_small(side: DataFrame) -> DataFrame:
-    """Measure a stored or checkpointed join side, and mark it for broadcast if it is small."""
-    return F.broadcast(side) if is_small(side) else side
-
-
 def is_small(side: DataFrame) -> bool:
     """Whether a stored or checkpointed join side may be broadcast."""
     row_bytes = f"octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES}"

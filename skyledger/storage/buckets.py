@@ -31,7 +31,10 @@ class BucketedTable:
         return int(notes[0].rpartition(_COUNT_PREFIX)[2]) if notes else None
 
     def replace(self, df: DataFrame, buckets: int, number: int) -> None:
-        """Store the rows without shuffling them. Each task writes a file for every bucket that it has rows of."""
+        """Store the rows without shuffling them. Each task writes a file for every bucket that it has rows of.
+
+        There must be a row, or Spark writes no file from which to read the columns.
+        """
         if self.buckets not in (None, buckets):
             raise ValueError(f"The table {self.name} has {self.buckets} buckets, not {buckets}.")
         writer = marking_writer(df).format("parquet").bucketBy(buckets, self.key).sortBy(self.key)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.columns import with_finite_values
+from skyledger.operators.columns import complete_cases, with_finite_values
 from skyledger.operators.lookups import is_small
 from skyledger.operators.ordering import last_per_key
 from skyledger.schema import MESSAGE_KEY, ROW_KEY
@@ -53,10 +53,14 @@ class CurrentRecords:
 
         There is a bucket for each task that reads the history, and at least one for each core.
         """
-        if not self.store.has(self.name):
-            latest = last_per_key(with_finite_values(history.select(ROW_KEY, *self.columns)), _KEY, [ROW_KEY])
-            unversioned = ("timestamp(NULL) AS sent_at", f"bigint(NULL) AS {MESSAGE_KEY}")
-            records = latest.selectExpr(*self.columns, "'kept' AS change_kind", *unversioned)
+        if self.store.has(self.name):
+            return
+        latest = last_per_key(with_finite_values(history.select(ROW_KEY, *self.columns)), _KEY, [ROW_KEY])
+        unversioned = ("timestamp(NULL) AS sent_at", f"bigint(NULL) AS {MESSAGE_KEY}")
+        records = latest.selectExpr(*self.columns, "'kept' AS change_kind", *unversioned)
+        if complete_cases(history, [_KEY]).isEmpty():
+            self.store.replace(self.name, records, 0)
+        else:
             buckets = max(history.rdd.getNumPartitions(), self._buckets)
             self._snapshot.replace(records.repartition(buckets, _KEY), buckets, 0)
 
@@ -67,7 +71,7 @@ class CurrentRecords:
         entries = [new, F.col("old").withField("weight", F.lit(-1))] if self.logs_replaced else [new]
         number = self.version + 1
         self.store.append(self._log, changes.select(F.inline(F.array(*entries))).where("weight IS NOT NULL"), number)
-        if number - self.store.last_number(self.name) >= BATCHES_PER_SNAPSHOT:
+        if number - self.store.last_number(self.name) >= BATCHES_PER_SNAPSHOT and not self.read().isEmpty():
             self._snapshot.replace(self.read(), self._buckets, number)
 
     def read(self) -> DataFrame:
