@@ -11,6 +11,7 @@ per open rank in a later one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -72,9 +73,9 @@ class OrderStatistics:
     _histograms: Mapping[str, _Histogram]
 
     @classmethod
-    def scan(cls, df: DataFrame, columns: Sequence[str], buckets: int = COARSE_BUCKETS) -> OrderStatistics:
+    def scan(cls, df: DataFrame, columns: Sequence[str]) -> OrderStatistics:
         """Count the columns, which are all finite doubles or all bigints. Nulls have no rank."""
-        bucket = f"bigint({_SIGNED_LOG} * {buckets}) AS bucket"
+        bucket = f"bigint({_SIGNED_LOG} * {COARSE_BUCKETS}) AS bucket"
         totals = _bucket_totals(stack_columns(df, columns).selectExpr("position AS part", bucket, "value"))
         histograms = {name: _Histogram(_part(totals, part), 0) for part, name in enumerate(columns)}
         return cls(df, int(_part(totals, 0)["size"].to_numpy().sum()), histograms)
@@ -87,6 +88,7 @@ class OrderStatistics:
         """The value at each 0-based rank, by column; or one that is off by at most ``rank_error`` of the ranks."""
         values: dict[str, dict[int, float]] = {column: {} for column in ranks}
         searches = {(column, rank): self._histograms[column] for column, wanted in ranks.items() for rank in wanted}
+        pieces = min(FINE_BUCKETS, math.ceil(1 / rank_error)) if rank_error else FINE_BUCKETS
         while True:
             hidden = {}
             for (column, rank), histogram in searches.items():
@@ -96,10 +98,10 @@ class OrderStatistics:
                     hidden[column, rank] = (column, bucket)
             if not hidden:
                 return values
-            finer = self._split(sorted(set(hidden.values())))
+            finer = self._split(sorted(set(hidden.values())), pieces)
             searches = {search: finer[target] for search, target in hidden.items()}
 
-    def _split(self, targets: Sequence[tuple[str, _Bucket]]) -> dict[tuple[str, _Bucket], _Histogram]:
+    def _split(self, targets: Sequence[tuple[str, _Bucket]], pieces: int) -> dict[tuple[str, _Bucket], _Histogram]:
         """One scan that divides each target bucket evenly."""
         columns = sorted({column for column, _ in targets})
         parts, shares = [], []
@@ -111,7 +113,7 @@ class OrderStatistics:
             stack_columns(self.df, columns)
             .selectExpr(f"CASE {' '.join(parts)} END AS part", "value")
             .where("part IS NOT NULL")
-            .selectExpr("part", f"floor(CASE part {' '.join(shares)} END * {FINE_BUCKETS}) AS bucket", "value")
+            .selectExpr("part", f"floor(CASE part {' '.join(shares)} END * {pieces}) AS bucket", "value")
         )
         totals = _bucket_totals(inside)
         finer = {}

@@ -17,9 +17,6 @@ QUARTILE_SHARES = (0.25, 0.5, 0.75)
 # Fences lie this many interquartile ranges beyond the quartiles.
 FENCE_FACTOR = 1.5
 
-# Beyond this, a second scan is cheaper than finer buckets in the first.
-_MAX_FIRST_BUCKETS = 1024
-
 
 @dataclass(frozen=True)
 class Quartiles:
@@ -69,12 +66,11 @@ def exact_quartiles(df: DataFrame, columns: Sequence[str]) -> dict[str, Quartile
 
 
 def approximate_quartiles(df: DataFrame, columns: Sequence[str], rank_error: float) -> dict[str, Quartiles]:
-    """Quartiles that are each off by at most ``rank_error`` of the ranks, which mostly takes a single scan.
+    """Quartiles that are each off by at most ``rank_error`` of the ranks: the exact search, coarser and ended early.
 
     Over whole columns, bucket counts are several times cheaper than Spark's sketches, and are merged in parallel.
     """
-    buckets = min(math.ceil(1 / rank_error), _MAX_FIRST_BUCKETS)
-    statistics = OrderStatistics.scan(with_finite_values(df, columns), columns, buckets)
+    statistics = OrderStatistics.scan(with_finite_values(df, columns), columns)
     counts = {name: statistics.count(name) for name in columns}
     ranks = {name: [round((n - 1) * share) for share in QUARTILE_SHARES if n] for name, n in counts.items()}
     values = statistics.values_at(ranks, rank_error)

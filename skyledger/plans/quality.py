@@ -53,7 +53,7 @@ def outlier_report(spark: SparkSession, data_dir: str, *, measures: Sequence[str
 def approx_quartile_fences(
     spark: SparkSession, data_dir: str, *, measures: Sequence[str] = MEASURES, rank_error: float = 0.001
 ) -> DataFrame:
-    """Estimate each measure's quartiles, mostly in one scan, and count exactly what lies outside their fences.
+    """Estimate each measure's quartiles, in one or two scans, and count exactly what lies outside their fences.
 
     An estimate is off by at most ``rank_error`` of the ranks.
     """
