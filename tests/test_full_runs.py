@@ -17,6 +17,7 @@ from skyledger.plans.overview_sql import OVERVIEW_KPIS
 from skyledger.plans.prepared import CLEANED_TABLE
 from skyledger.storage.store import TableStore
 from tests.support.compare import assert_matches_sql, assert_same_rows, database, statement_of
+from tests.support.invented import csv_line, flight, write_tables
 from tests.support.outage import Outage, failing_write
 
 
@@ -122,3 +123,15 @@ def test_bad_requests_are_refused(spark, settings, complaint):
 def test_missing_input_stops_every_job_before_it_writes(spark, tmp_path, job):
     with pytest.raises(FileNotFoundError, match=f"is missing: nothing lies at {tmp_path}"):
         job(spark, str(tmp_path))
+
+
+def test_the_report_completes_with_thousands_of_class_levels(spark, tmp_path):
+    statuses = ("Delayed", "On Time")
+    records = [flight(weather_condition=f"Sky {n}", on_time_status=status) for n in range(3000) for status in statuses]
+    lines = [(1, line_no, line) for line_no, line in enumerate(["header", *map(csv_line, records)], 1)]
+    data_dir = write_tables(tmp_path / "in", flight_csv=lines, city_roles=[])
+
+    contents = batch_report_run(spark, data_dir, output_dir=tmp_path / "out")
+
+    assert not contents.isEmpty()
+    assert TableStore(spark, tmp_path / "out").read("delay_logit_rows").first().rows_used == 6000
