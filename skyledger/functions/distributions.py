@@ -1,4 +1,4 @@
-"""Tail probabilities for test statistics. They are applied to a model's few totals, never to rows."""
+"""Tail probabilities for a model's few test statistics, and the normal quantile as SQL for rows."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ _MAX_FRACTION_TERMS = 10_000
 
 # Numerators and denominators of Acklam's rational approximations to the normal quantile, highest power first.
 _QUANTILE_CENTRE = (
-    (-39.69683028665376, 220.9460984245205, -275.9285104469687, 138.357751867269, -30.66479806614716, 2.506628277459239),
+    (-39.69683028665376, 220.9460984245205, -275.9285104469687, 138.357751867269, -30.66479806614716, 2.50662827745924),
     (-54.47609879822406, 161.5858368580409, -155.6989798598866, 66.80131188771972, -13.28068155288572, 1.0),
 )
 _QUANTILE_TAIL = (
@@ -92,7 +92,8 @@ def normal_quantile_sql(p: str) -> str:
     """SQL for the standard normal quantile at a probability strictly between 0 and 1, to nine digits."""
 
     def ratio(polynomials: tuple[tuple[float, ...], ...], x: str) -> str:
-        return " / ".join(reduce(lambda sql, term: f"({sql} * {x} + {term})", map(number, terms)) for terms in polynomials)
+        sums = (reduce(lambda sql, term: f"({sql} * {x} + {term})", map(number, terms)) for terms in polynomials)
+        return " / ".join(sums)
 
     centre = ratio(_QUANTILE_CENTRE, f"pow({p} - 0.5D, 2)")
     tail = ratio(_QUANTILE_TAIL, f"sqrt(-2 * ln(least({p}, 1 - {p})))")

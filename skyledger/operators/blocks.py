@@ -58,12 +58,14 @@ class RowBlocks:
         changed = self._blocks.mapInArrow(partial(_change_blobs, change, self.width), _BLOB_SCHEMA)
         return RowBlocks(change(np.empty((0, self.width))).shape[1], checkpoint(changed), self._partitions)
 
-    def _reduce(self, of_block: Summand, merge: Merge, zero: np.ndarray, shape: tuple[int, ...], size: int) -> np.ndarray:
+    def _reduce(
+        self, of_block: Summand, merge: Merge, zero: np.ndarray, shape: tuple[int, ...], part_bytes: int
+    ) -> np.ndarray:
         parts = self._blocks.mapInArrow(partial(_merge_blobs, of_block, merge, (-1, self.width)), _BLOB_SCHEMA)
-        partitions = self._partitions
-        while partitions > 1 and partitions * size > MAX_COLLECTED_BYTES:
+        partitions, merge_parts = self._partitions, partial(_merge_blobs, np.asarray, merge, shape)
+        while partitions > 1 and partitions * part_bytes > MAX_COLLECTED_BYTES:
             partitions = math.isqrt(partitions)
-            parts = parts.repartition(partitions).mapInArrow(partial(_merge_blobs, np.asarray, merge, shape), _BLOB_SCHEMA)
+            parts = parts.repartition(partitions).mapInArrow(merge_parts, _BLOB_SCHEMA)
         return reduce(merge, (np.frombuffer(row.blob).reshape(shape) for row in parts.collect()), zero)
 
 

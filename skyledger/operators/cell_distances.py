@@ -148,7 +148,8 @@ class Cells:
         for first in range(0, len(self._groups), _GROUPS_PER_CHUNK):
             chunk = slice(first, first + _GROUPS_PER_CHUNK)
             squares = np.where(self._groups[chunk, None] == labels, np.inf, self._group_square[chunk] @ terms)
-            ceiling = np.minimum(ceiling, squares.min(axis=0) + _ROUNDING_MARGIN * (1 + terms[-1] + squares.min(axis=0)))
+            ceiling = np.minimum(ceiling, squares.min(axis=0))
+        ceiling += _ROUNDING_MARGIN * (1 + terms[-1] + ceiling)
         by_row = products.T.copy()
         for place, (first, last) in enumerate(pairwise(self._bounds)):
             is_member = labels == self._groups[place]
@@ -156,7 +157,8 @@ class Cells:
             size = self._sizes[first:last].sum()
             if size > 1:
                 own[is_member] = self._summed_distances(by_row[is_member], first, last) / (size - 1)
-            nearest[is_rival] = np.minimum(nearest[is_rival], self._summed_distances(by_row[is_rival], first, last) / size)
+            to_group = self._summed_distances(by_row[is_rival], first, last) / size
+            nearest[is_rival] = np.minimum(nearest[is_rival], to_group)
         return own, nearest
 
     def _summed_distances(self, products: np.ndarray, first: int, last: int) -> np.ndarray:

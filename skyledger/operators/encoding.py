@@ -54,7 +54,7 @@ class CodeBook:
         return cls.from_counts(df.sparkSession, fetched, columns)
 
     @classmethod
-    def from_counts(cls, spark: SparkSession, counts: Sequence[tuple[str, str, int]], columns: Sequence[str]) -> CodeBook:
+    def from_counts(cls, spark: SparkSession, counts: Sequence[tuple], columns: Sequence[str]) -> CodeBook:
         """Rank values that are at hand, each given with its column before it and its number of rows after it."""
         entries = [
             (name, value, code, num_rows)

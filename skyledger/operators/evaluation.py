@@ -100,7 +100,7 @@ class Roc:
     def area(self) -> float | None:
         """Ties count half; None if a class is absent."""
         steps, totals = self._steps
-        [doubled] = steps.selectExpr("sum(CAST(negatives AS DECIMAL(18, 0)) * (2 * true_positives - positives))").first()
+        [doubled] = steps.selectExpr(f"sum({_wide('negatives')} * (2 * true_positives - positives))").first()
         return _ratio(int(doubled or 0), 2 * math.prod(totals.values()))
 
 
@@ -153,16 +153,14 @@ def majority_guess_confusion(df: DataFrame, key: str, label: str) -> Confusion:
 def _pairs_by(tallies: DataFrame, key: str) -> DataFrame:
     """The key and the fields of :class:`PairCounts`. One running total serves all keys, one after the other."""
     running = running_totals(tallies, [quoted(key), "value"], {"negatives_so_far": "negatives"}).table
-    # The number of pairs outgrows a bigint from about six billion rows on.
-    wide = "CAST({} AS DECIMAL(18, 0))".format
     return summarise(
         running.withColumn("below", F.expr("negatives_so_far - negatives")),
         [key],
         keep_null_keys=True,
         n_positive="sum(positives)",
         n_negative="sum(negatives)",
-        concordant=f"sum({wide('positives')} * below) - {wide('sum(positives)')} * min(below)",
-        tied=f"sum({wide('positives')} * negatives)",
+        concordant=f"sum({_wide('positives')} * below) - {_wide('sum(positives)')} * min(below)",
+        tied=f"sum({_wide('positives')} * negatives)",
     )
 
 
@@ -172,5 +170,10 @@ def _tally_scores(df: DataFrame, scores: Sequence[str], events: str, trials: str
     return summarise(stacked, ["position", "value"], positives=positives, negatives=f"{rows} - {positives}")
 
 
+def _wide(count: str) -> str:
+    """The number of pairs outgrows a bigint from about six billion rows on."""
+    return f"CAST({count} AS DECIMAL(18, 0))"
+
+
 def _ratio(numerator: int, denominator: int) -> float | None:
     return numerator / denominator if denominator else None

@@ -82,8 +82,10 @@ class PointCloud:
             totals = self.blocks.total(partial(_cluster_totals, runs))
             parts = iter(np.split(totals, np.cumsum([len(run.centres) for run in runs])))
             for k, rivals in list(running.items()):
-                outcomes = [(_describe(run.centres, part), run.last, part[:, 0].sum()) for run, part in zip(rivals, parts)]
-                outcomes.sort(key=lambda outcome: outcome[0].wcss.sum())
+                outcomes = sorted(
+                    ((_describe(run.centres, part), run.last, part[:, 0].sum()) for run, part in zip(rivals, parts)),
+                    key=lambda outcome: outcome[0].wcss.sum(),
+                )
                 found[k], last, moved = outcomes[0]
                 if last is not None and last.sizes.all() and moved <= SETTLED_SHARE * last.sizes.sum():
                     found[k] = last

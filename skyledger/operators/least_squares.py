@@ -169,7 +169,7 @@ class LinearFit:
         )
 
     def residual_diagnostics(self, df: DataFrame, position: str) -> DataFrame:
-        """Normality and serial correlation of this fit's ``residual`` column, in the order of the unique ``position``."""
+        """Normality and serial correlation of this fit's ``residual`` column, ordered by the unique ``position``."""
         residuals = df.where("residual IS NOT NULL")
         shape = residuals.selectExpr("skewness(residual)", "kurtosis(residual)", "sum(residual * residual)")
         totals, steps = run_together(

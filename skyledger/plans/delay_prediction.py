@@ -143,7 +143,9 @@ def publish_classifier(
     scores = with_prediction(rows, model).select(ROW_KEY, "is_delayed", "is_test", "probability", "predicted")
     scores = store.replace("classifier_scores", scores)
     tested = scores.where("is_test")
-    confusion, roc = run_together(spark, lambda: Confusion.count(tested, "is_delayed", "predicted"), lambda: _roc(tested))
+    confusion, roc = run_together(
+        spark, lambda: Confusion.count(tested, "is_delayed", "predicted"), lambda: _roc(tested)
+    )
 
     def metrics() -> DataFrame:
         return inline_table(spark, [(draw.num_left, draw.num_drawn, confusion.accuracy, roc.area())], _METRIC_SCHEMA)

@@ -111,7 +111,8 @@ class GuessedSchema:
             for slot, column in enumerate(columns)
         ]
         if merged.count() > len(columns):
-            values.append(f"transform_values(others, (_, at) -> {unescape_sql('fields[at]')}) AS {quoted(OTHER_FIELDS)}")
+            others = f"transform_values(others, (name, place) -> {unescape_sql('fields[place]')})"
+            values.append(f"{others} AS {quoted(OTHER_FIELDS)}")
         return with_fields(rows).where("size(fields) = width").selectExpr(*_LINE_KEY, *values)
 
     def _with_table_names(self, aliases: Mapping[str, str]) -> DataFrame:
@@ -121,7 +122,8 @@ class GuessedSchema:
         wanted = _table_name(F.coalesce(F.try_element_at(renames, _table_name(header)), header))
         is_repeat = F.row_number().over(Window.partitionBy("file_id", wanted).orderBy("place")) > 1
         numbered = F.concat_ws("#", wanted, (F.col("place") + 1).cast("string"))
-        return self._fields.withColumn("name", F.when(is_repeat | wanted.isin("", *_LINE_KEY), numbered).otherwise(wanted))
+        is_taken = is_repeat | wanted.isin("", *_LINE_KEY)
+        return self._fields.withColumn("name", F.when(is_taken, numbered).otherwise(wanted))
 
 
 def _table_name(header: Column) -> Column:

@@ -156,7 +156,8 @@ def test_silhouettes_of_tied_tables(spark, distinct_rows):
 
     labellings = [*groupings.values(), *(nearest(points, fit.centres) for fit in sweep.clusterings.values())]
     expected = [brute.silhouette(points, labels) for labels in labellings]
-    assert [*(row.silhouette for row in scores), *sweep.silhouettes.values()] == approx(expected, abs=SILHOUETTE_TOLERANCE)
+    found = [*(row.silhouette for row in scores), *sweep.silhouettes.values()]
+    assert found == approx(expected, abs=SILHOUETTE_TOLERANCE)
 
 
 def test_a_small_far_cluster_among_many_distinct_rows(spark):

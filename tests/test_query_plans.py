@@ -83,7 +83,8 @@ def test_many_overlapping_ranges_are_matched_without_comparing_each_with_each_va
     dice = random.Random(2)
     limits = [(low, low + dice.choice([-1, 0, 1, 3, 40])) for low in dice.choices(range(2000), k=700)]
     rules = [(n, "x", None, low, high, False, f"label {n}") for n, (low, high) in enumerate([*limits, (2090, None)])]
-    labels = [next((rule[6] for rule in rules if rule[3] <= x < (2100 if rule[4] is None else rule[4])), None) for x in range(2100)]
+    spans = {label: range(low, 2100 if high is None else high) for *_, low, high, _, label in rules}
+    labels = [next((label for label, span in spans.items() if x in span), None) for x in range(2100)]
 
     counts = count_by_label(spark.range(2100).toDF("x"), inline_table(spark, rules, TABLE_SCHEMAS["format_rules"]))
 

@@ -42,8 +42,14 @@ def test_lines_keep_their_numbers_when_files_are_read_in_splits(spark, tmp_path,
     assert [line.row_no for line in lines] == list(range(1, 2003))
 
 
-@pytest.mark.parametrize("is_stream", [False, True])
-def test_no_line_is_lost_when_files_are_cut_anew_between_scans(spark, tmp_path, session_setting, monkeypatch, is_stream):
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (ingest.import_flights_csv, ("imported_flights", "quarantined_lines")),
+        (csv_ingest.stream_csv_ingest, (csv_ingest.RECORD_TABLE, csv_ingest.QUARANTINE_TABLE)),
+    ],
+)
+def test_no_line_is_lost_when_files_are_cut_anew(spark, tmp_path, session_setting, monkeypatch, job, tables):
     (tmp_path / "flight_csv").mkdir()
     body = ["cut" if n % 100 == 0 else csv_line(flight(flight_id=str(n))) for n in range(2, 1001)]
     (tmp_path / "flight_csv" / "export.csv").write_text("\n".join([EXPORT_HEADER, *body]))
@@ -56,9 +62,8 @@ def test_no_line_is_lost_when_files_are_cut_anew_between_scans(spark, tmp_path,
 
     monkeypatch.setattr(csv_lines, "attach_lookup", attach_after_a_resize)
     store = TableStore(spark, tmp_path / "out")
-    (csv_ingest.stream_csv_ingest if is_stream else ingest.import_flights_csv)(spark, str(tmp_path), output_dir=store.root)
+    job(spark, str(tmp_path), output_dir=store.root)
 
-    tables = (csv_ingest.RECORD_TABLE, csv_ingest.QUARANTINE_TABLE) if is_stream else ("imported_flights", "quarantined_lines")
     records, faults = map(store.read, tables)
     assert records.count() == 989 and sorted(row.line_no for row in faults.collect()) == list(range(100, 1001, 100))
 

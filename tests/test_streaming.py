@@ -122,7 +122,8 @@ def test_weekly_monitoring_agrees_with_the_scores_of_the_feed(spark, data_dir):
                         coalesce(date_trunc('week', {real_date("flight_date")})::DATE::TEXT, 'None') AS week
                  FROM flight_feed ANTI JOIN flights USING (flight_id) WHERE flight_id IS NOT NULL
                  QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY sent_at DESC, message_id DESC) = 1"""
-    flights, expected = brute.frame(latest, data_dir).merge(scoring.stream_delay_scoring(spark, data_dir).toPandas()), []
+    flights = brute.frame(latest, data_dir).merge(scoring.stream_delay_scoring(spark, data_dir).toPandas())
+    expected = []
     for week, rows in flights.groupby("week"):
         chances, labels = rows.dropna()[["probability", "is_delayed"]].to_numpy().T
         means = (chances.mean(), np.mean((chances > 0.5) == labels)) if len(labels) else (None, None)

@@ -67,7 +67,7 @@ def test_a_bin_holds_its_lower_edge_and_the_last_also_its_upper(spark, tmp_path)
 
 def test_of_messages_sent_together_the_greatest_id_wins(spark, tmp_path):
     history = [flight(flight_id=name, passengers=n) for n, name in enumerate("AAB")]
-    feed = [message(n, hours, flight_id=name, passengers=n) for n, hours, name in [(8, 2, "B"), (7, 2, "B"), (9, 1, "B")]]
+    feed = [message(n, hours, flight_id="B", passengers=n) for n, hours in [(8, 2), (7, 2), (9, 1)]]
     feed.append(message(5, 0, flight_id="C", passengers=None))
 
     current = corrections.upsert_flights(spark, write_tables(tmp_path, flights=numbered(history), flight_feed=feed))
