@@ -12,7 +12,7 @@ from skyledger.operators.small_tables import inline_table
 from skyledger.plans.treatments import carrying_passengers
 from skyledger.schema import CITY_PAIR, MESSAGE_KEY, MIN_ROUTE_FLIGHTS, RECORD_COLUMNS, ROW_KEY
 from skyledger.settings import require_positive
-from skyledger.sources.tables import TABLE_SCHEMAS, read_flights, read_table, stream_table
+from skyledger.sources.tables import TABLE_SCHEMAS, read_flights, stream_table
 from skyledger.storage.store import TableStore
 from skyledger.streaming.current_records import CurrentRecords
 from skyledger.streaming.live_totals import LiveTotals
@@ -35,10 +35,9 @@ def upsert_flights(
     The first run creates ``current_flights`` from the flights table. Records without a flight id cannot be matched,
     and go to ``unidentified_records``. A later run reads only the feed files that are new.
     """
-    history, feed = read_flights(spark, data_dir), read_table(spark, data_dir, "flight_feed")
-    store = TableStore(spark, output_dir)
+    history, store = read_flights(spark, data_dir), TableStore(spark, output_dir)
     flights = current_flights(store)
-    with rows_of_new_files(feed, store, f"{flights.name}_files") as delivered:
+    with rows_of_new_files(data_dir, "flight_feed", store, f"{flights.name}_files") as delivered:
         periods, *_ = run_together(
             spark,
             lambda: _by_sending_time(delivered, batches),
@@ -58,7 +57,6 @@ def incremental_aircraft_profile(
     The profile covers the current records with passengers. A correction takes back what its flight contributed
     before. Replaces ``live_aircraft_profile`` after the history and after each batch of new feed files.
     """
-    feed = read_table(spark, data_dir, "flight_feed")
     store, measures = TableStore(spark, output_dir), ("revenue_usd", "delay_minutes", "passengers")
     records = CurrentRecords(store, "aircraft_records", ("flight_id", "aircraft_type", *measures), logs_replaced=True)
     totals = LiveTotals(records, carrying_passengers, ["aircraft_type"], measures)
@@ -76,7 +74,7 @@ def incremental_aircraft_profile(
 
     records.create(read_flights(spark, data_dir))
     profile = publish()
-    with rows_of_new_files(feed, store, f"{records.name}_files") as delivered:
+    with rows_of_new_files(data_dir, "flight_feed", store, f"{records.name}_files") as delivered:
         for messages in _by_sending_time(delivered, batches):
             records.apply(messages)
             profile = publish()

@@ -4,32 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
 from skyledger.operators.small_tables import inline_table
+from skyledger.sources.tables import read_table, table_path
 from skyledger.storage.filesystem import literal_pattern
 from skyledger.storage.store import TableStore
 
-_FILE = {
-    "path": "_metadata.file_path",
-    "size": "_metadata.file_size",
-    "modified": "unix_micros(_metadata.file_modification_time)",
-}
-
 
 @contextmanager
-def rows_of_new_files(table: DataFrame, store: TableStore, ledger: str) -> Iterator[DataFrame]:
-    """The rows of the table's Parquet files that are new or changed.
+def rows_of_new_files(data_dir: str, table: str, store: TableStore, ledger: str) -> Iterator[DataFrame]:
+    """The rows of the table's files that are new or changed.
 
     The files are entered in the stored table ``ledger`` when the ``with`` statement ends without an error, so a run
-    that stops is given them again. Only their names are fetched, as they are for any scan.
+    that stops is given them again. The older files are only listed, and never opened.
     """
-    files = table.selectExpr(*(f"{source} AS {name}" for name, source in _FILE.items())).distinct()
-    new = (files.join(store.read_parts(ledger), list(_FILE), "left_anti") if store.has(ledger) else files).collect()
+    spark, rows = store.spark, read_table(store.spark, data_dir, table)
+    listing = spark.read.load(table_path(data_dir, table), "binaryFile")
+    files = listing.selectExpr("path", "length", "unix_micros(modificationTime) AS modified")
+    new = (files.join(store.read_parts(ledger), files.columns, "left_anti") if store.has(ledger) else files).collect()
     if not new:
-        yield table.limit(0)
+        yield rows.limit(0)
         return
-    yield store.spark.read.schema(table.schema).parquet(*(literal_pattern(unquote(file.path)) for file in new))
-    store.append(ledger, inline_table(store.spark, new, files.schema.toDDL()), store.last_number(ledger) + 1)
+    yield spark.read.schema(rows.schema).parquet(*(literal_pattern(file.path) for file in new))
+    store.append(ledger, inline_table(spark, new, files.schema.toDDL()), store.last_number(ledger) + 1)
