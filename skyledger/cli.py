@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Any, get_args, get_origin, get_type_hints
 
 from skyledger import plans, streaming
@@ -19,9 +19,9 @@ SHOWN_ROWS = 20
 _CELL_WIDTH = 40
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and show the start of its result. Returns the exit status."""
-    settings = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
+    """Run one of the jobs, by default those on flights, and show the start of its result. Returns the exit status."""
+    settings = vars(build_parser(jobs).parse_args(arguments))
     job, data_dir, master, shown, export = map(settings.pop, ("job", "data_dir", "master", "show", "export"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -43,11 +43,11 @@ def available_jobs() -> dict[str, Job]:
     return jobs_in(*modules_of(plans), *modules_of(streaming))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, described by its docstring."""
     parser = argparse.ArgumentParser(prog="skyledger", description="Airline flight analytics on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in available_jobs().items():
+    for name, job in (jobs or available_jobs()).items():
         description = inspect.getdoc(job)
         purpose = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=purpose, description=description)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from skyledger.functions.literals import number, quoted
 from skyledger.operators.blocks import RowBlocks, row_blocks
 from skyledger.operators.distances import nearest
-from skyledger.operators.seeding import ROUNDS, Candidates
+from skyledger.operators.seeding import DRAWS, Candidates
 
 logger = logging.getLogger(__name__)
 
@@ -110,7 +110,7 @@ class PointCloud:
 @contextmanager
 def point_cloud(df: DataFrame, features: Sequence[str], row_key: str, seed: int) -> Iterator[PointCloud]:
     """Cache the features, which are finite or null. The unique ``row_key`` makes results repeatable."""
-    hashes = [f"shiftrightunsigned(xxhash64({number(seed)}, {n}, {quoted(row_key)}), 12)" for n in range(ROUNDS)]
+    hashes = [f"shiftrightunsigned(xxhash64({number(seed)}, {n}, {quoted(row_key)}), 12)" for n in range(DRAWS)]
     times = [f"-ln(({bits} + 0.5D) / pow(2, 52)) AS _time{n}" for n, bits in enumerate(hashes)]
     rows = df.selectExpr(*map(quoted, features), *times)
     with row_blocks(rows, rows.columns) as blocks:
@@ -119,7 +119,7 @@ def point_cloud(df: DataFrame, features: Sequence[str], row_key: str, seed: int)
 
 def _cluster_totals(runs: Sequence[_Run], block: np.ndarray) -> np.ndarray:
     """Per run and cluster: rows that have just moved in, all rows, and each feature's first moments."""
-    points = block[:, :-ROUNDS].copy()
+    points = block[:, :-DRAWS].copy()
     values = np.nan_to_num(points)
     moments = np.column_stack([np.ones(len(points)), ~np.isnan(points), values, values * values])
     totals = []

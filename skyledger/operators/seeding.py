@@ -16,7 +16,7 @@ from skyledger.operators.blocks import RowBlocks
 from skyledger.operators.distances import nearest, squared_distances
 
 CANDIDATES_PER_CENTRE = 16
-ROUNDS = 3
+DRAWS = 3
 
 _MOVES_PER_START = 3
 _MAX_ITERATIONS = 100
@@ -31,10 +31,10 @@ class Candidates:
 
     @classmethod
     def gather(cls, blocks: RowBlocks, k: int) -> Candidates:
-        """Candidates for up to ``k`` centres. The blocks end in a positive random number for each round."""
-        points = np.empty((0, blocks.width - ROUNDS))
-        for round_no in range(ROUNDS):
-            drawn = blocks.least(partial(_raced, points, round_no), CANDIDATES_PER_CENTRE * k)
+        """Candidates for up to ``k`` centres. The blocks end in a positive random number for each draw."""
+        points = np.empty((0, blocks.width - DRAWS))
+        for draw in range(DRAWS):
+            drawn = blocks.least(partial(_raced, points, draw), CANDIDATES_PER_CENTRE * k)
             if not len(drawn):
                 break
             points = np.vstack([points, drawn])
@@ -90,12 +90,12 @@ class Candidates:
         return squared_distances(self.points, centres).min(axis=1, initial=np.inf)
 
 
-def _raced(candidates: np.ndarray, round_no: int, block: np.ndarray) -> np.ndarray:
+def _raced(candidates: np.ndarray, draw: int, block: np.ndarray) -> np.ndarray:
     """Rows that differ from all candidates, each after its time in a race that it runs at its squared distance.
 
     With exponential random numbers, the first to arrive are a weighted draw without replacement.
     """
-    points, times = block[:, :-ROUNDS], block[:, round_no - ROUNDS]
+    points, times = block[:, :-DRAWS], block[:, draw - DRAWS]
     speeds = np.ones(len(points))
     if len(candidates):
         speeds = np.nansum((points - candidates[nearest(points, candidates)]) ** 2, axis=1)
@@ -103,7 +103,7 @@ def _raced(candidates: np.ndarray, round_no: int, block: np.ndarray) -> np.ndarr
 
 
 def _cell_totals(candidates: np.ndarray, block: np.ndarray) -> np.ndarray:
-    points = block[:, :-ROUNDS]
+    points = block[:, :-DRAWS]
     cells = nearest(points, candidates)
     terms = [np.ones(len(points)), *~np.isnan(points.T), *np.nan_to_num(points.T)]
     return np.column_stack([np.bincount(cells, term, len(candidates)) for term in terms])
