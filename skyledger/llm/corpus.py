@@ -28,5 +28,15 @@ def text_version() -> Column:
 
 
 def labelled_sample(labels: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` rows, picked by a hash of ``doc_id``: the same ones under any partitioning."""
-    return labels.where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), *labels.columns).limit(max_rows)
+    """At most ``max_rows`` rows, picked by a hash of ``doc_id``: the same ones under any partitioning.
+
+    Rows whose hash is far too large to have a chance are dropped where they are read.
+    """
+    known = labels.where("doc_id IS NOT NULL")
+    hopeful = known.where(lottery_number() * known.count() < 2 * max_rows + 100)
+    return hopeful.orderBy(lottery_number(), *labels.columns).limit(max_rows)
+
+
+def lottery_number(seed: int = 0) -> Column:
+    """A number strictly between 0 and 1 that is spread evenly over the documents and depends only on their id."""
+    return (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / 2**52

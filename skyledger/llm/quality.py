@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.corpus import identified_texts, labelled_sample
+from skyledger.llm.corpus import identified_texts, labelled_sample, lottery_number
 from skyledger.llm.scratch import stored
 from skyledger.llm.text import Texts, Words, chunks, paired, spaced_words
 from skyledger.operators.ordering import with_position
@@ -68,8 +68,7 @@ def resample(weights: DataFrame, k: int | None = None, min_word_ratio: float = 0
     """
     if k is None:
         k = weights.where(F.col("log_weight") >= F.col("n_words") * F.log(F.lit(min_word_ratio))).count()
-    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / 2**52
-    perturbed = weights.withColumn("perturbed", F.col("log_weight") - F.log(-F.log(uniform)))
+    perturbed = weights.withColumn("perturbed", F.col("log_weight") - F.log(-F.log(lottery_number(seed))))
     drawn = with_position(perturbed, [F.desc_nulls_last("perturbed"), "doc_id"], "draw").drop("perturbed")
     return drawn.withColumn("kept", (F.col("draw") <= k) & F.col("log_weight").isNotNull())
 
