@@ -2,9 +2,9 @@
 
 1. Documents with equal shingle sets are reduced to one representative.
 2. The signatures of all representatives are counted. Most documents turn out to need none that another holds.
-3. The rest form families, tied by the signatures that they need. Each family is cut into blocks of bounded size.
-4. A task takes one block, or two that are tied, and compares in full the sets that share a signature. It returns a
-   spanning forest and link counts, never the pairs.
+3. The rest are seated in tiles of bounded size, by the signatures that they share.
+4. A task compares in full those sets of a tile that share a signature. It returns a spanning forest and link counts,
+   never the pairs.
 5. The forests are merged into components.
 """
 
@@ -24,17 +24,16 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.components import connected_components
 from skyledger.llm.corpus import identified_texts, text_version
+from skyledger.llm.families import TILE, schedule
 from skyledger.llm.partenum import PartEnum
 from skyledger.llm.scratch import release_shuffles, stored
 from skyledger.llm.shards import SHARD_BYTES, Sharding, find_keys, read_tally, report_schema
 from skyledger.llm.text import RunningHash, chunks, offsets_of, owners, ranges, spaced_words
-from skyledger.operators.ordering import running_totals
+from skyledger.operators.summaries import summarise
 from skyledger.settings import require_between, require_positive
 
 BLOCK_SHINGLES = 2**18
 
-# A short document takes up this much of a block, which bounds the number of documents in it.
-_LEAST_WEIGHT = 256
 _TALLY_FIELDS = ("key", "holders")
 
 
@@ -43,15 +42,17 @@ def jaccard_classes(
     threshold: float = 0.8,
     shingle_words: int = 5,
     *,
+    count_links: bool = False,
     shard_bytes: int = SHARD_BYTES,
     block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
-    """``doc_id, n_shingles, component_id, n_links`` for every document.
+    """``doc_id, n_shingles, component_id`` for every document, and with ``count_links`` also ``n_links``.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. A document's set holds its distinct
     shingles, as 64-bit hashes, or its whole text if that is shorter than one. Two documents are linked if their
     similarity is at least ``threshold``; a null, empty or blank text is linked with nothing. ``component_id`` is the
     smallest id that links lead to, and ``n_links`` counts the other documents linked directly, copies included.
+    Counting takes time in proportion to the links between different sets, which finding components mostly avoids.
 
     Rows that share an id are one document, with the text that hashes highest. The two sizes bound the memory of a task
     and do not change the result.
@@ -65,21 +66,22 @@ def jaccard_classes(
     candidates = _candidates(texts, members.where("doc_id = representative"), shingling, sharding)
     release_shuffles(spark)
 
-    tiles = _tile_seats(candidates, block_shingles).join(candidates, "doc_id")
-    tile = ["family", "first_block", "second_block"]
+    seats, settled = schedule(candidates, shingling.with_sets, shingling.scheme.threshold, block_shingles, count_links)
     forests = stored(
-        tiles.repartition(sharding.tasks, *tile)
-        .groupBy(*tile)
+        seats.join(candidates, "doc_id")
+        .withColumn("side", F.expr("int(block = second_block) - int(block = first_block)"))
+        .repartition(sharding.tasks, *TILE)
+        .groupBy(*TILE)
         .applyInArrow(lambda rows: _link(rows, shingling), "representative long, root long, links long")
     )
-    components = connected_components(forests.select("representative", "root")).toDF("representative", "component")
-    links = stored(forests.groupBy("representative").agg(F.sum("links").alias("links")).join(components, "representative"))
-    return members.join(links, "representative", "left").selectExpr(
-        "doc_id",
-        "n_shingles",
-        "coalesce(component, representative) AS component_id",
-        "coalesce(links, 0) + copies - 1 AS n_links",
-    )
+    components = connected_components(forests.drop("links").union(settled)).toDF("representative", "component")
+    classes = members.join(components, "representative", "left")
+    columns = ["doc_id", "n_shingles", "coalesce(component, representative) AS component_id"]
+    if count_links:
+        links = stored(summarise(forests, ["representative"], links="sum(links)"))
+        classes = stored(classes).join(links, "representative", "left")
+        columns.append("coalesce(links, 0) + copies - 1 AS n_links")
+    return classes.selectExpr(*columns)
 
 
 @dataclass(frozen=True)
@@ -99,6 +101,16 @@ class _Shingling:
                 ordered = np.sort(shingles[start:end])
                 yield np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
+    def with_sets(self, rows: DataFrame) -> DataFrame:
+        """The rows with an array of ``shingles`` in place of their text."""
+
+        def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks(batches):
+                sets = pa.array([shingles.view(np.int64) for shingles in self.sets([chunk])], pa.list_(pa.int64()))
+                yield chunk.drop_columns("text").append_column("shingles", sets)
+
+        return rows.mapInArrow(convert, f"{rows.drop('text').schema.toDDL()}, shingles array<long>")
+
 
 def _with_representatives(texts: DataFrame, shingling: _Shingling) -> DataFrame:
     """Each document with the smallest id, and the number, of the documents that have its non-empty set."""
@@ -164,7 +176,8 @@ def _candidates(texts: DataFrame, representatives: DataFrame, shingling: _Shingl
 
     shards = sharding.grouped(sharding.dealt(texts))
     roster = sharding.dealt(representatives.where("n_shingles > 0").select("doc_id", "version", "copies", "n_shingles"))
-    tally = sharding.shared_keys(shards.cogroup(sharding.grouped(roster)).applyInArrow(report, report_schema(_TALLY_FIELDS)))
+    reports = shards.cogroup(sharding.grouped(roster)).applyInArrow(report, report_schema(_TALLY_FIELDS))
+    tally = sharding.shared_keys(reports)
     informed = shards.cogroup(sharding.grouped(roster.unionByName(tally, allowMissingColumns=True)))
     schema = "doc_id long, copies long, n_shingles long, text string, signatures array<long>"
     return stored(informed.applyInArrow(select, schema))
@@ -182,39 +195,12 @@ def _listed(rows: pa.Table, roster: pa.Table) -> pa.Table:
     return roster.select(["doc_id", "copies", "n_shingles"]).append_column("text", texts)
 
 
-def _tile_seats(candidates: DataFrame, block_shingles: int) -> DataFrame:
-    """A row for each document in each tile. Two documents that share a signature meet in exactly one tile."""
-    held = candidates.selectExpr("doc_id", "n_shingles", "explode(signatures) AS signature")
-    leaders = stored(
-        held.groupBy("signature")
-        .agg(F.min("doc_id").alias("leader"), F.count("*").alias("holders"))
-        .where("holders > 1")
-        .drop("holders")
-    )
-    ties = stored(held.join(leaders, "signature").select("doc_id", "leader", "n_shingles").distinct())
-    families = connected_components(ties.select("doc_id", "leader")).toDF("doc_id", "family")
-    weight = F.greatest(F.max("n_shingles"), F.lit(_LEAST_WEIGHT)).alias("weight")
-    weighed = stored(ties.groupBy("doc_id").agg(F.min("leader").alias("leader"), weight).join(families, "doc_id"))
-    blocks = stored(
-        running_totals(weighed, ["family", "leader", "doc_id"], {"filled": "weight"})
-        .table.selectExpr("doc_id", "family", f"filled DIV {int(block_shingles)} AS block")
-    )
-    led = ties.join(blocks, "doc_id").groupBy("family", "leader").agg(F.expr("sort_array(collect_set(block)) AS blocks"))
-    tiles = (
-        led.select("family", "blocks")
-        .distinct()
-        .selectExpr("family", "blocks", "explode(blocks) AS first_block")
-        .selectExpr("family", "first_block", "explode(filter(blocks, block -> block >= first_block)) AS second_block")
-        .distinct()
-    )
-    sides = tiles.withColumn("block", F.expr("explode(array_distinct(array(first_block, second_block)))"))
-    return sides.join(blocks, ["family", "block"])
-
-
 def _link(tile: pa.Table, shingling: _Shingling) -> pa.Table:
-    """For each linked document of a tile, the smallest id that it reaches there and the documents it is linked with."""
-    ids, copies, blocks = (tile[name].to_numpy() for name in ("doc_id", "copies", "block"))
-    is_one_block = tile["first_block"][0] == tile["second_block"][0]
+    """For each linked document of a tile, the smallest id that it reaches there and the documents it is linked with.
+
+    Only opposite sides are compared: -1 and 1 in a tile of two blocks, 0 and 0 in a tile of one.
+    """
+    ids, copies, sides = (tile[name].to_numpy() for name in ("doc_id", "copies", "side"))
     sets = list(shingling.sets(tile.to_batches()))
     sizes = np.array([len(shingles) for shingles in sets])
     holds_shingle = _bit_matrix(*_shared_values(np.concatenate(sets), sizes), len(tile))
@@ -226,7 +212,7 @@ def _link(tile: pa.Table, shingling: _Shingling) -> pa.Table:
     for row, (start, end) in enumerate(pairwise(np.searchsorted(signers, np.arange(len(tile) + 1)))):
         met = np.bitwise_or.reduce(has_signer[signed[start:end]], axis=0)
         others = np.flatnonzero(np.unpackbits(met.view(np.uint8), bitorder="little")[:row])
-        others = others if is_one_block else others[blocks[others] != blocks[row]]
+        others = others[sides[others] == -sides[row]]
         shared = np.bitwise_count(holds_shingle[others] & holds_shingle[row]).sum(axis=1, dtype=np.int64)
         linked = others[shingling.scheme.are_similar(shared, sizes[others] + sizes[row])]
         if len(linked):

@@ -46,7 +46,7 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of near copies and number of links, at a similarity of 0.8 over five-word shingles."""
+    """Every document's group of near copies, at a similarity of 0.8 over five-word shingles."""
     return jaccard_classes(read_corpus_table(spark, data_dir, "documents"))
 
 
@@ -62,7 +62,7 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, whether it holds at least half of some benchmark item, and of which."""
+    """For every document, whether it holds half of a benchmark item, or 13 words in a row, and of which."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return contamination_report(docs, find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark")))
 

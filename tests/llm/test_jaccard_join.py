@@ -13,7 +13,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from skyledger.llm import jaccard_join
 from skyledger.llm.components import connected_components
+from skyledger.llm.families import schedule
 from skyledger.llm.jaccard_join import jaccard_classes
 from skyledger.llm.partenum import PartEnum
 from skyledger.llm.text import mix
@@ -43,32 +45,54 @@ def varied(rng: random.Random, base: list[str]) -> str:
     return " ".join(drawn)
 
 
-@pytest.mark.parametrize(("percent", "size"), [(80, 5), (55, 2)])
-def test_matches_all_pairs_when_families_span_many_blocks(spark, percent, size):
+@pytest.mark.parametrize(("percent", "size", "count_links"), [(80, 5, True), (80, 5, False), (55, 2, True)])
+def test_matches_all_pairs_when_families_span_many_blocks(spark, percent, size, count_links):
     rng = random.Random(percent)
     bases = [words(rng, count) for count in (6, 12, 20, 21, 29, 44, 67, 105, 160, 400)]
     boilerplate = " ".join(words(rng, 60))
     texts = [varied(rng, bases[7] if n % 3 == 0 else rng.choice(bases)) for n in range(330)]
     texts += [f"{boilerplate} {' '.join(words(rng, rng.randint(1, 40)))}" for _ in range(60)]
     texts = dict(zip(rng.sample(range(-500, 500), len(texts)), texts))
-    found = jaccard_classes(table(spark, texts.items()), percent / 100, size, shard_bytes=20_000, block_shingles=6000)
-    assert {n: tuple(row) for n, row in by_id(found).items()} == expected_classes(texts, percent, size)
+    settings = {"count_links": count_links, "shard_bytes": 20_000, "block_shingles": 3000}
+
+    found = by_id(jaccard_classes(table(spark, texts.items()), percent / 100, size, **settings))
+
+    assert found == {n: row[: 3 + count_links] for n, row in expected_classes(texts, percent, size).items()}
+
+
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    rng, texts, schedules = random.Random(3), {}, []
+    base = words(rng, 200)
+    for n in range(400):
+        changed = set(rng.sample(range(200), n % 8))
+        texts[n] = " ".join(f"own{n}" if at in changed else word for at, word in enumerate(base))
+
+    def recorded(*arguments):
+        schedules.append(schedule(*arguments))
+        return schedules[-1]
+
+    monkeypatch.setattr(jaccard_join, "schedule", recorded)
+
+    found = by_id(jaccard_classes(table(spark, texts.items()), block_shingles=3000))
+
+    assert found == {n: row[:3] for n, row in expected_classes(texts).items()}
+    assert schedules[0].seats.count() < len(texts)
 
 
 def test_odd_rows(spark):
     long, edge = words(random.Random(1), 60_000), [f"w{n}" for n in range(14)]
-    texts = {1: None, 2: "", 3: " \t\n", 4: " \t\n", 5: "a b", 6: "A\x0b\r B ", 7: "a b c", 8: "É", 9: "é", 10: "a\xa0b"}
-    texts |= {11: " ".join(long), 12: " ".join(long[5000:]), 13: " ".join(edge), 14: " ".join(edge[:12])}
+    texts = {1: None, 2: "", 3: " \t\n", 4: " \t\n", 5: "a b", 6: "A\x0b\r B ", 7: "a b c", 8: "É", 9: "é"}
+    texts |= {10: "a\xa0b", 11: " ".join(long), 12: " ".join(long[5000:]), 13: " ".join(edge), 14: " ".join(edge[:12])}
     texts |= {15: " ".join(edge[3:]), 16: "x " * 9, 17: "x " * 5, 18: "x " * 4, 2**63 - 1: "a b"}
     rows = [*texts.items(), (13, texts[13]), (None, "a b"), (20, "one text"), (20, "another text")]
-    found = by_id(jaccard_classes(with_clashing_columns(table(spark, rows))))
+    found = by_id(jaccard_classes(with_clashing_columns(table(spark, rows)), count_links=True))
     assert {n: tuple(row) for n, row in found.items()} == expected_classes(texts | {20: "one text"})
     assert (found[14].component_id, found[15].component_id) == (13, 15)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_nothing_to_join(spark, rows):
-    assert [tuple(row) for row in jaccard_classes(table(spark, rows)).collect()] == [(1, 0, 1, 0)] * len(rows)
+    assert jaccard_classes(table(spark, rows), count_links=True).collect() == [(1, 0, 1, 0)] * len(rows)
 
 
 @given(st.integers(1, 900), st.floats(0, 1), st.sampled_from(["0.5", "0.8", "0.95", "1"]), st.integers(0, 2**32))
@@ -79,7 +103,8 @@ def test_sets_at_the_threshold_meet_whatever_the_frequencies(shared, split, thre
 
     def meeting_points(members: np.ndarray) -> set[int]:
         signed = [(scheme.signatures(members, band), band) for band in scheme.bands(len(members))]
-        return {point for found, band in signed for point in scheme.meeting_points(found, 2 + found % 5, len(members), band)}
+        chosen = [scheme.meeting_points(found, 2 + found % 5, len(members), band) for found, band in signed]
+        return set(np.concatenate(chosen))
 
     assert meeting_points(elements[: own + shared]) & meeting_points(elements[own:])
 
