@@ -69,13 +69,13 @@ class PointCloud:
     def cluster(self, cluster_counts: Sequence[int]) -> dict[int, Clustering]:
         """A clustering for each k. A k above the number of distinct rows is lowered to that number.
 
-        After each of Lloyd's iterations, the half of a count's restarts with the larger sums of squares over all rows
-        drops out. Each pass also checks the clustering before it: the leader's stands once few of its rows would move.
+        After each of Lloyd's iterations, only the third of a count's restarts with the least sums of squares over all
+        rows goes on. Each pass also checks the clustering before it: the leader's stands once few rows would move.
         """
         candidates = Candidates.gather(self.blocks, max(cluster_counts))
         possible = sorted({min(k, len(candidates.points)) for k in cluster_counts} - {0})
         running, found = {k: self._restarts(candidates, k) for k in possible}, {}
-        for _ in range(MAX_PASSES):
+        for passes in range(MAX_PASSES):
             if not running:
                 break
             runs = [run for rivals in running.values() for run in rivals]
@@ -91,8 +91,10 @@ class PointCloud:
                     found[k] = last
                     del running[k]
                 else:
-                    leaders = outcomes[: math.ceil(len(outcomes) / 2)]
-                    running[k] = [_Run(candidates.refill(clustering.means), clustering) for clustering, *_ in leaders]
+                    running[k] = [
+                        _Run(candidates.refill(fit.means), fit) if passes else _Run(candidates.polish(fit.means))
+                        for fit, *_ in outcomes[: math.ceil(len(outcomes) / 3)]
+                    ]
         if running:
             logger.warning("K-means has not settled after %d passes for k in %s.", MAX_PASSES, list(running))
         return found

@@ -1,14 +1,15 @@
 """Starting centres for k-means, from all rows, by k-means|| (Bahmani et al., 2012).
 
 Each of a few passes adds candidates, drawn in proportion to their squared distance from the earlier ones, so a far
-cluster is found however small it is. A last pass gives every row to its nearest candidate. Starting centres are then
-picked among the weighted candidates.
+cluster is found however small it is. A last pass sums every row into the cell of its nearest candidate, and there into a
+finer cell by the sides on which it lies. Starting centres are picked on the cells; settling them on the finer ones
+leaves few passes over the rows to be made.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 
@@ -18,8 +19,10 @@ from skyledger.operators.distances import nearest, squared_distances
 CANDIDATES_PER_CENTRE = 16
 DRAWS = 3
 
+_SIDES = 6
 _MOVES_PER_START = 3
 _MAX_ITERATIONS = 100
+_SETTLED_SHARE = 0.001
 
 
 @dataclass(frozen=True)
@@ -28,6 +31,7 @@ class Candidates:
 
     points: np.ndarray
     weights: np.ndarray
+    finer: Candidates | None = None
 
     @classmethod
     def gather(cls, blocks: RowBlocks, k: int) -> Candidates:
@@ -41,11 +45,15 @@ class Candidates:
         if not len(points):
             return cls(points, np.empty(0))
         totals = blocks.total(partial(_cell_totals, points))
+        return cls._of_totals(totals.sum(axis=1), cls._of_totals(np.vstack(totals)))
+
+    @classmethod
+    def _of_totals(cls, totals: np.ndarray, finer: Candidates | None = None) -> Candidates:
         totals = totals[totals[:, 0] > 0]
-        return cls(_means(totals[:, 1:]), totals[:, 0])
+        return cls(_means(totals[:, 1:]), totals[:, 0], finer)
 
     def start(self, k: int, random: np.random.Generator) -> np.ndarray:
-        """Centres by k-means++, settled on the candidates.
+        """Centres by k-means++, settled on the cells.
 
         Lloyd's iterations cannot take a centre far, so single centres are then tried at badly served points. That
         finds the best solution far more often than further fresh starts would.
@@ -59,6 +67,10 @@ class Candidates:
             best = min(best, self._settle(moved), key=lambda outcome: outcome[0])
         return best[1]
 
+    def polish(self, centres: np.ndarray) -> np.ndarray:
+        """The centres settled on the finer cells."""
+        return self.finer._settle(self.refill(centres))[1]
+
     def refill(self, centres: np.ndarray) -> np.ndarray:
         """Move the centres of empty clusters, which are all NaN, to the worst-served points."""
         filled = centres.copy()
@@ -73,17 +85,21 @@ class Candidates:
         chosen = random.choice(len(odds), p=odds / odds.sum() if odds.any() else None)
         return np.vstack([centres, self.points[chosen]])
 
+    @cached_property
+    def _counts_and_sums(self) -> np.ndarray:
+        return np.hstack([~np.isnan(self.points), np.nan_to_num(self.points)]) * self.weights[:, None]
+
     def _settle(self, centres: np.ndarray) -> tuple[float, np.ndarray]:
-        weighted = np.hstack([~np.isnan(self.points), np.nan_to_num(self.points)]) * self.weights[:, None]
         labels = np.full(len(self.points), -1)
         for _ in range(_MAX_ITERATIONS):
             labels, before = nearest(self.points, centres), labels
             members = labels == np.arange(len(centres))[:, None]
-            if np.array_equal(labels, before):
+            if self.weights[labels != before].sum() <= _SETTLED_SHARE * self.weights.sum():
                 break
-            centres = self.refill(_means(members @ weighted))
+            centres = self.refill(_means(members @ self._counts_and_sums))
+        cost = self.weights @ np.nansum((self.points - centres[labels]) ** 2, axis=1)
         # Starts that find the same clusters number them alike, by their first members.
-        return float(self.weights @ self._gaps(centres)), centres[np.argsort(members.argmax(axis=1), kind="stable")]
+        return float(cost), centres[np.argsort(members.argmax(axis=1), kind="stable")]
 
     def _gaps(self, centres: np.ndarray) -> np.ndarray:
         """Each point's squared distance to its nearest centre."""
@@ -105,10 +121,13 @@ def _raced(candidates: np.ndarray, draw: int, block: np.ndarray) -> np.ndarray:
 def _cell_totals(candidates: np.ndarray, block: np.ndarray) -> np.ndarray:
     points = block[:, :-DRAWS]
     cells = nearest(points, candidates)
+    sides = (points > candidates[cells])[:, :_SIDES]
+    finer = (cells << _SIDES) + sides @ (1 << np.arange(sides.shape[1]))
     terms = [np.ones(len(points)), *~np.isnan(points.T), *np.nan_to_num(points.T)]
-    return np.column_stack([np.bincount(cells, term, len(candidates)) for term in terms])
+    totals = np.column_stack([np.bincount(finer, term, len(candidates) << _SIDES) for term in terms])
+    return totals.reshape(len(candidates), -1, len(terms))
 
 
 def _means(counts_and_sums: np.ndarray) -> np.ndarray:
-    counts, sums = np.hsplit(counts_and_sums, 2)
+    counts, sums = counts_and_sums.reshape(len(counts_and_sums), 2, -1).swapaxes(0, 1)
     return np.divide(sums, counts, out=np.full_like(sums, np.nan), where=counts > 0)
