@@ -1,8 +1,8 @@
 """Starting centres for k-means, from all rows, by k-means|| (Bahmani et al., 2012).
 
 Each of a few passes adds candidates, drawn in proportion to their squared distance from the earlier ones, so a far
-cluster is found however small it is. A last pass sums every row into the cell of its nearest candidate, and there into a
-finer cell by the sides on which it lies. Starting centres are picked on the cells; settling them on the finer ones
+cluster is found however small it is. A last pass sums every row into the cell of its nearest candidate, and there into
+a finer cell by the sides on which it lies. Starting centres are picked on the cells; settling them on the finer ones
 leaves few passes over the rows to be made.
 """
 
