@@ -42,17 +42,18 @@ def jaccard_classes(
     threshold: float = 0.8,
     shingle_words: int = 5,
     *,
-    count_links: bool = False,
+    count_links: bool = True,
     shard_bytes: int = SHARD_BYTES,
     block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every document, and with ``count_links`` also ``n_links``.
+    """``doc_id, n_shingles, component_id, n_links`` for every document.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. A document's set holds its distinct
     shingles, as 64-bit hashes, or its whole text if that is shorter than one. Two documents are linked if their
     similarity is at least ``threshold``; a null, empty or blank text is linked with nothing. ``component_id`` is the
     smallest id that links lead to, and ``n_links`` counts the other documents linked directly, copies included.
-    Counting takes time in proportion to the links between different sets, which finding components mostly avoids.
+    Counting takes time in proportion to the links between different sets. Without ``count_links`` that column is left
+    out, and a huge group of near copies takes about linear time.
 
     Rows that share an id are one document, with the text that hashes highest. The two sizes bound the memory of a task
     and do not change the result.

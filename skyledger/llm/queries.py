@@ -47,7 +47,7 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, at a similarity of 0.8 over five-word shingles."""
-    return jaccard_classes(read_corpus_table(spark, data_dir, "documents"))
+    return jaccard_classes(read_corpus_table(spark, data_dir, "documents"), count_links=False)
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

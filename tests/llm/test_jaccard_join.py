@@ -73,7 +73,7 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
 
     monkeypatch.setattr(jaccard_join, "schedule", recorded)
 
-    found = by_id(jaccard_classes(table(spark, texts.items()), block_shingles=3000))
+    found = by_id(jaccard_classes(table(spark, texts.items()), count_links=False, block_shingles=3000))
 
     assert found == {n: row[:3] for n, row in expected_classes(texts).items()}
     assert schedules[0].seats.count() < len(texts)
@@ -85,14 +85,14 @@ def test_odd_rows(spark):
     texts |= {10: "a\xa0b", 11: " ".join(long), 12: " ".join(long[5000:]), 13: " ".join(edge), 14: " ".join(edge[:12])}
     texts |= {15: " ".join(edge[3:]), 16: "x " * 9, 17: "x " * 5, 18: "x " * 4, 2**63 - 1: "a b"}
     rows = [*texts.items(), (13, texts[13]), (None, "a b"), (20, "one text"), (20, "another text")]
-    found = by_id(jaccard_classes(with_clashing_columns(table(spark, rows)), count_links=True))
+    found = by_id(jaccard_classes(with_clashing_columns(table(spark, rows))))
     assert {n: tuple(row) for n, row in found.items()} == expected_classes(texts | {20: "one text"})
     assert (found[14].component_id, found[15].component_id) == (13, 15)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_nothing_to_join(spark, rows):
-    assert jaccard_classes(table(spark, rows), count_links=True).collect() == [(1, 0, 1, 0)] * len(rows)
+    assert jaccard_classes(table(spark, rows)).collect() == [(1, 0, 1, 0)] * len(rows)
 
 
 @given(st.integers(1, 900), st.floats(0, 1), st.sampled_from(["0.5", "0.8", "0.95", "1"]), st.integers(0, 2**32))
