@@ -27,7 +27,7 @@ def transform(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     places = np.arange(len(data), dtype=np.uint64)
     ranks, rank_bits, ranked = data.astype(np.uint64), 8, 1
     while True:
-        # Ranks of consecutive pieces are packed above the position, so each round is a plain sort of integers.
+        # Ranks of consecutive pieces are packed above the position, so each step is a plain sort of integers.
         keys, reach = ranks, ranked
         for _ in range((64 - bits) // rank_bits - 1):
             skipped = min(reach, depth - ranked)
@@ -46,23 +46,26 @@ def transform(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
 def merge(transforms: Sequence[np.ndarray], depth: int) -> Interleave:
     """Merge transforms from their symbols alone, without comparing or sorting any suffixes.
 
-    If the interleave is right for the first h bytes, a stable counting sort by the preceding byte makes it right for
-    h + 1. Rows that agree so far form a block, and two neighbours have as many bytes in common as the number of
-    refinements that they spend in one block.
+    If the interleave is right for the first h bytes, a stable regrouping by the k bytes that precede each row makes it
+    right for h + k. The common prefix of two neighbours follows from the refinement that first tells them apart.
     """
-    symbols = np.concatenate(transforms)
-    numbers = np.arange(len(transforms), dtype=np.min_scalar_type(len(transforms)))
-    shards = np.repeat(numbers, [len(shard) for shard in transforms])
-    first_bytes = np.sort(symbols, kind="stable")
-    together = np.append(False, first_bytes[1:] == first_bytes[:-1])
-    blocks, common_prefixes = np.zeros(len(symbols), np.int32), np.zeros(len(symbols), np.min_scalar_type(depth))
-    for _ in range(depth):
-        moves = np.argsort(interleaved(symbols, shards), kind="stable")
-        shards, blocks = shards.take(moves), blocks.take(moves)
-        together[1:] &= blocks[1:] == blocks[:-1]
-        common_prefixes += together
-        blocks = np.cumsum(~together, dtype=np.int32)
-    return Interleave(shards, common_prefixes)
+    sizes = [len(shard) for shard in transforms]
+    bits, places = sum(sizes).bit_length(), np.arange(sum(sizes), dtype=np.uint64)
+    stride = max(k for k in range(1, (64 - bits) // 8 + 1) if depth % k == 0)
+    preceding = np.concatenate([_preceding_bytes(shard, stride) for shard in transforms])
+    shards = np.repeat(np.arange(len(sizes), dtype=np.min_scalar_type(len(sizes))), sizes)
+    # Each row's last bytes that the order accounts for, and where they first differed from those of the row before.
+    tails, differences = None, np.zeros(len(places) - 1, np.uint64)
+    refinements_together = np.zeros(len(differences), np.uint16)
+    for _ in range(depth // stride):
+        keys = np.sort(interleaved(preceding, shards) << bits | places)
+        moves = (keys & (2**bits - 1)).view(np.int64)
+        shards, tails = shards.take(moves), keys >> bits if tails is None else tails.take(moves)
+        together = differences == 0
+        refinements_together += together
+        differences |= (tails[1:] ^ tails[:-1]) * together
+    bytes_from_difference = np.searchsorted(256 ** np.arange(stride, dtype=np.uint64), differences, side="right")
+    return Interleave(shards, np.append(0, refinements_together * stride - bytes_from_difference))
 
 
 def interleaved(values: np.ndarray, shards: np.ndarray) -> np.ndarray:
@@ -70,3 +73,13 @@ def interleaved(values: np.ndarray, shards: np.ndarray) -> np.ndarray:
     merged = np.empty_like(values)
     merged[np.argsort(shards, kind="stable")] = values
     return merged
+
+
+def _preceding_bytes(symbols: np.ndarray, count: int) -> np.ndarray:
+    """The bytes before each row of a transform as one number, read by following its last-to-first mapping."""
+    previous_rows = np.empty(len(symbols), np.int64)
+    previous_rows[np.argsort(symbols, kind="stable")] = np.arange(len(symbols))
+    preceding = symbols.astype(np.uint64)
+    for _ in range(count - 1):
+        preceding = preceding[previous_rows] << 8 | symbols
+    return preceding

@@ -34,10 +34,10 @@ from skyledger.settings import require_between
 ANCHOR_BYTES = 2**18
 
 _TALLY_FIELDS = ("key", "holders", "weight", "place")
-_GROUPS_PER_SHARD = 8
+_GROUPS_PER_SHARD = 16
 _PLACE_BYTES = 2**10
 _SCAN_BYTES = 2**15
-_TRANSFORM_BYTES = 2**15
+_TRANSFORM_BYTES = 2**14
 
 
 class _Runs(NamedTuple):
@@ -171,7 +171,8 @@ def _merge_group(group: pa.Table, length: int) -> pa.Table:
     documents = np.repeat(np.searchsorted(ids, ids).astype(np.int32), sizes)
     documents[ranges(bounds[1:] - length + 1, np.full(len(ids), length - 1))] = len(ids)
     is_window = documents < len(ids)
-    is_repeat = is_window & _follows_an_equal(data, bounds[run_bounds(bounds[:-1] // _TRANSFORM_BYTES)], documents, length)
+    shard_bounds = bounds[run_bounds(bounds[:-1] // _TRANSFORM_BYTES)]
+    is_repeat = is_window & _follows_an_equal(data, shard_bounds, documents, length)
 
     def located(starts: np.ndarray, ends: np.ndarray, undecided: pa.Array) -> pa.Table:
         pieces = np.searchsorted(bounds, starts, side="right") - 1
@@ -194,8 +195,8 @@ def _follows_an_equal(data: np.ndarray, shard_bounds: np.ndarray, documents: np.
     places = np.concatenate([starts + first for starts, first in zip(suffix_arrays, shard_bounds)])
     places = bwt.interleaved(places, interleave.shards)
     intervals = np.flatnonzero(interleave.common_prefixes < length)
-    earliest = np.empty_like(documents)
-    earliest[places] = np.repeat(np.minimum.reduceat(documents[places], intervals), np.diff(intervals, append=len(data)))
+    earliest, sizes = np.empty_like(documents), np.diff(intervals, append=len(data))
+    earliest[places] = np.repeat(np.minimum.reduceat(documents[places], intervals), sizes)
     return documents > earliest
 
 
