@@ -35,7 +35,9 @@ ANCHOR_BYTES = 2**18
 
 _TALLY_FIELDS = ("key", "holders", "weight", "place")
 _GROUPS_PER_SHARD = 16
-_PLACE_BYTES = 2**10
+# A passage with many copies is dealt out place by place; one with few, this many places at a time.
+_PLACE_BYTES = 2**8
+_JOINED_PLACES = 4
 _SCAN_BYTES = 2**15
 _TRANSFORM_BYTES = 2**14
 
@@ -147,9 +149,11 @@ def _pieces(shard: pa.Table, tally: Tally, length: int, sharding: Sharding, anch
     runs = _runs(texts, length, sharding)
     is_shared, entries = find_keys(tally["key"], runs.anchors)
     rows, starts, stops, _ = (column[is_shared] for column in runs)
+    loads, places = tally["weight"][entries] * length / anchor_bytes, tally["place"][entries]
+    places -= np.where(loads * _JOINED_PLACES <= 1, places % _JOINED_PLACES, 0)
     # Powers of two give the anchors of one passage, whose weights differ a little, the same salts.
-    salts = 2 ** np.ceil(np.log2(np.maximum(tally["weight"][entries] * length / anchor_bytes, 1))).astype(np.uint64)
-    groups = paired(tally["place"][entries], mix(ids)[rows] % salts) % (sharding.shards * _GROUPS_PER_SHARD)
+    salts = 2 ** np.ceil(np.log2(np.maximum(loads, 1))).astype(np.uint64)
+    groups = paired(places, mix(ids)[rows] % salts) % (sharding.shards * _GROUPS_PER_SHARD)
     gaps_so_far = starts - offsets_of(stops - starts)[:-1]
     bounds = run_bounds(groups, salts > 1, rows, gaps_so_far, starts // _SCAN_BYTES)
     firsts, ends = bounds[:-1], stops[bounds[1:] - 1] + length - 1
