@@ -106,7 +106,8 @@ def test_normality_statistics_come_with_their_p_values(spark):
     points = enumerate(np.random.default_rng(0).normal(size=(300, 2)).tolist())
     rows = spark.createDataFrame([(key, *point) for key, point in points], "key bigint, x double, y double")
 
-    found = fit_least_squares(rows, "y", ["x"]).residual_diagnostics(rows, "key").first()
+    fit = fit_least_squares(rows, "y", ["x"])
+    found = fit.residual_diagnostics(fit.with_residuals(rows), "key").first()
 
     assert (found.jarque_bera_p, found.omnibus_p) == approx(np.exp([-found.jarque_bera / 2, -found.omnibus / 2]))
 
