@@ -24,6 +24,8 @@ _LINES = r"split(text, '\n')"
 _HAS_CONTENT = r"line RLIKE '\\S'"
 # No line holds a line feed, so it can mark the gaps of a variant.
 _GAP = r"'\n'"
+# Lists of lines grow with the corpus, so they are never broadcast; hashing them per partition spares sorting the texts.
+_UNSORTED_JOIN = "shuffle_hash"
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
@@ -93,7 +95,7 @@ def _contested_stretches(texts: DataFrame, distinct: DataFrame, max_edits: int)
     release_shuffles(spark)
     wanted_lines = "inline(transform(wanted, w -> named_struct('w', w, 'line', lines[w.line_no])))"
     stretches = stored(
-        texts.join(wanted, ["doc_id", "version"])
+        texts.join(wanted.hint(_UNSORTED_JOIN), ["doc_id", "version"])
         .selectExpr("doc_id", "version", "wanted", f"{_LINES} AS lines")
         .selectExpr("doc_id", "version", wanted_lines)
         .selectExpr("struct(doc_id, version, w.line_no) AS place", "line", "w.cut_no")
@@ -134,7 +136,7 @@ def _rewritten(docs: DataFrame, per_document: DataFrame) -> DataFrame:
     text = rf"IF(gone IS NULL, original.text, array_join(transform({kept}, n -> lines[n]), '\n')) AS text"
     return (
         rows.drop("text")
-        .join(per_document, ["doc_id", "version"], "left")
+        .join(per_document.hint(_UNSORTED_JOIN), ["doc_id", "version"], "left")
         .withColumn("text", F.expr("coalesce(original.text, '')"))
         .withColumn("lines", F.expr(_LINES))
         .selectExpr(
