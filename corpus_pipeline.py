@@ -22,7 +22,8 @@ from skyledger.llm.scratch import release_shuffles, stored
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what importance resampling towards the documents labelled as good rejects, and all texts without words."""
-    return _matching(docs, judge_quality(spark, docs, sf_dir).where("kept"), "left_semi")
+    kept = judge_quality(spark, docs, sf_dir).where("kept").select("doc_id")
+    return _matching(docs, kept.hint("shuffle_hash"), "left_semi")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,12 +40,12 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, keep the smallest id. Texts without words are no copies of each other."""
-    return _matching(docs, jaccard_classes(docs).where("doc_id != component_id"), "left_anti")
+    return _without(docs, jaccard_classes(docs, count_links=False).where("doc_id != component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold half of a benchmark item, or 13 words in a row. Null and empty texts hold none."""
-    return _matching(docs, find_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark")), "left_anti")
+    return _without(docs, find_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,6 +71,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _matching(docs: DataFrame, decided: DataFrame, how: str) -> DataFrame:
-    joined = docs.where("doc_id IS NOT NULL").join(decided.select("doc_id"), "doc_id", how)
-    return joined.select(*map(quoted, docs.columns))
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Once stored, the ids have a known size, and if they are few Spark does not shuffle the documents."""
+    return _matching(docs, stored(dropped.select("doc_id")), "left_anti")
+
+
+def _matching(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    return docs.where("doc_id IS NOT NULL").join(ids, "doc_id", how).select(*map(quoted, docs.columns))
