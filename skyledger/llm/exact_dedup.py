@@ -62,7 +62,9 @@ class DigestIndex:
         # The salt spreads the copies of a frequent text over all tasks, both when counted and when answered.
         salt = f"int(pmod(xxhash64(doc_id), {shuffle_partitions(self.spark)})) AS salt"
         rows = stored(identified_texts(docs).selectExpr("doc_id", "unhex(sha2(text, 256)) AS digest", salt))
-        self.unseen(rows.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))).write.insertInto(self._table)
+        # Unless they are stored, Spark joins a small index before it has reduced the copies.
+        digests = stored(rows.groupBy("digest").agg(F.max("doc_id").alias("keep_id")))
+        self.unseen(digests).write.insertInto(self._table)
 
         group_size = F.sum("count").over(Window.partitionBy("digest"))
         answers = self._merged(rows.groupBy("digest", "salt").count(), "inner").withColumn("group_size", group_size)
