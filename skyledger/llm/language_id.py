@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.corpus import readable_texts
+from skyledger.llm.corpus import lottery_number, readable_texts
 from skyledger.llm.crf import Chains, Features, Field
 from skyledger.llm.scratch import stored
 from skyledger.llm.text import Texts, Words, category_words, chunks, ranges, run_bounds
@@ -74,13 +74,7 @@ def train_language_model(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> L
     require_positive("the number of examples", max_examples)
     labelled = readable_texts(docs, F.col("lang").cast("string").alias("lang"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id")))
-    chosen = (
-        labelled.select("doc_id", "lang", turn.alias("turn"))
-        .where(F.col("turn") <= EXAMPLES_PER_LANGUAGE)
-        .orderBy("turn", "lang")
-        .limit(max_examples)
-    )
+    chosen = _in_turns(stored(labelled.select("doc_id", "lang"))).orderBy("turn", "lang").limit(max_examples)
     examples = stored(labelled.join(F.broadcast(chosen), ["doc_id", "lang"]).dropDuplicates(["lang", "turn"]))
     sizes = dict(examples.groupBy("lang").count().collect())
     languages = tuple(sorted(sizes))
@@ -93,6 +87,17 @@ def train_language_model(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> L
     return model
 
 
+def _in_turns(ids: DataFrame) -> DataFrame:
+    """The ids of each language with the smallest hashes, numbered as ``turn``.
+
+    A dominant language would be sorted by one task, so ids whose hash is too large to have a chance are dropped first.
+    """
+    sizes, luck = stored(ids.distinct().groupBy("lang").count()), lottery_number()
+    hopeful = ids.join(sizes, "lang").where(luck * F.col("count") < 2 * EXAMPLES_PER_LANGUAGE).drop("count").distinct()
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy(luck, "doc_id"))
+    return stored(hopeful).withColumn("turn", turn).where(F.col("turn") <= EXAMPLES_PER_LANGUAGE)
+
+
 def _lexicon(examples: DataFrame, languages: tuple[str, ...]) -> dict[str, int]:
     """The words in most documents of each language, each with the language in which it ranks highest."""
     words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)))
