@@ -50,6 +50,9 @@ def find_leaks(
     row of ``docs`` is searched on its own; repeated rows of ``benchmark`` count once, and a null ``item_id`` is kept.
 
     The benchmark is broadcast in blocks of ``block_bytes`` plus at most one item, with one scan of the corpus each.
+
+    Texts of any length are read whole, and other columns are ignored whatever their names. If either table is empty,
+    there are no leaks.
     """
     require_between("the coverage", min_coverage, 0, 1)
     require_positive("the shortest match", min_match)

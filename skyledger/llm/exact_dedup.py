@@ -58,6 +58,9 @@ class DigestIndex:
         that delivery's document, and of a new text the largest ``doc_id`` stays. ``group_size`` counts this
         delivery's rows with the text. A repeated row counts twice and gets the same answer twice. Adding a delivery
         again changes nothing and gives the same result, so a stopped run is simply repeated.
+
+        Texts of any length are read whole, and other columns are ignored whatever their names. An empty table gives no
+        rows.
         """
         # The salt spreads the copies of a frequent text over all tasks, both when counted and when answered.
         salt = f"int(pmod(xxhash64(doc_id), {shuffle_partitions(self.spark)})) AS salt"

@@ -57,6 +57,9 @@ def jaccard_classes(
 
     Rows that share an id are one document, with the text that hashes highest. The two sizes bound the memory of a task
     and do not change the result.
+
+    Texts of any length are read whole, and other columns are ignored whatever their names. An empty table gives no
+    rows.
     """
     require_between("the threshold", threshold, 0.01, 1)
     require_positive("the number of words in a shingle", shingle_words)

@@ -51,6 +51,9 @@ class LanguageModel:
         share. ``spans`` are the byte ranges of the runs of words with one most likely language. A text that is null
         or has no letter is ``und`` with score 0, as is every text if no language was learned. Repeated rows are each
         labelled.
+
+        Texts of any length are read whole, and other columns are ignored whatever their names. An empty table gives no
+        rows.
         """
 
         def identify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -38,6 +38,9 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     Every row with an id is returned. Repeated rows get the same result and do not remove each other's lines;
     different texts under one id are ordered by their hash. Input columns named like the two added ones are replaced.
     Above one edit, a line of n characters has about ``(2 n) ** max_edits`` variants, which suits short lines only.
+
+    Texts of any length are read whole, and other columns pass through whatever their names. An empty table gives no
+    rows.
     """
     if max_edits < 0:
         raise ValueError("The edit bound must not be negative.")

@@ -83,6 +83,9 @@ def pack(
 
     A null source or cluster conflicts with nothing. A document without tokens, or with a null count, has one empty
     piece and a null bin. Rows that share an id are one document, the longest of them.
+
+    A document of any length is packed whole, and other columns are ignored whatever their names. An empty table gives
+    no rows.
     """
     require_positive("the capacity", capacity)
     require_positive("the size of a lane", lane_pieces)

@@ -39,6 +39,9 @@ def importance_weights(docs: DataFrame, targets: DataFrame, max_targets: int = M
     ``targets`` lists the ``doc_id`` of good documents; at most ``max_targets`` of them, picked by hash, are used. The
     raw model counts every row, repeated ones too. A text without words has a null weight. Without any target, all
     other weights are 0.
+
+    Texts of any length are read whole, and other columns are ignored whatever their names. An empty table gives no
+    rows.
     """
     require_positive("the number of targets", max_targets)
     texts = identified_texts(docs)

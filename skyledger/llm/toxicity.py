@@ -65,6 +65,9 @@ class ToxicityModel:
         """``doc_id, score, clauses`` for every row: the chance that it is toxic, and each match in lower case.
 
         A null or empty text, like any without a match, gets the background chance. Repeated rows are each scored.
+
+        Texts of any length are read whole, and other columns are ignored whatever their names. An empty table gives no
+        rows.
         """
         schema = to_arrow_schema(StructType.fromDDL(_SCORED))
 

@@ -33,6 +33,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     with its own; a null path fits every path. The rule with the longest host and path together wins, then the one
     that blocks, then the longer host. Without a fitting rule, ``rule`` is null and the verdict is ``default``. Rules
     without a host, or with a verdict other than allow or block, are ignored.
+
+    URLs of any length are read whole, and other columns pass through whatever their names. No pages give no rows.
     """
     if default not in VERDICTS:
         raise ValueError(f"The default verdict must be one of {VERDICTS}, not {default!r}.")
