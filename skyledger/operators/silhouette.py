@@ -3,7 +3,7 @@
 The definition needs the distance between every two rows, and MLlib avoids that only by squaring the distances,
 which gives a different number. Here a few passes cut each group into narrow cells and sum their moments, and a last
 one scores every row against the cells of the groups that can be nearest. No row is sampled or left out on either side.
-The result is an estimate: exact where cells hold equal rows, and within 0.005 of the definition on every shape tested.
+The result is an estimate: exact where cells hold equal rows, and within 0.01 of the definition on every shape tested.
 """
 
 from __future__ import annotations
