@@ -26,6 +26,8 @@ from skyledger.settings import require_positive
 
 BUCKETS = 2**15
 MAX_TARGETS = 200_000
+# Documents compete at the length of about one sentence.
+EXAMPLE_WORDS = 16
 
 # Single words, word pairs, single shapes and shape pairs each have their own buckets.
 _FAMILIES = 4
@@ -61,17 +63,29 @@ def importance_weights(docs: DataFrame, targets: DataFrame, max_targets: int = M
     return stored(texts.mapInArrow(weigh, "doc_id long, n_words long, log_weight double"))
 
 
-def resample(weights: DataFrame, k: int | None = None, min_word_ratio: float = 0.5, seed: int = 0) -> DataFrame:
+def resample(
+    weights: DataFrame,
+    k: int | None = None,
+    min_word_ratio: float = 0.5,
+    seed: int = 0,
+    example_words: int = EXAMPLE_WORDS,
+) -> DataFrame:
     """The rows of :func:`importance_weights` with ``draw``, their place in the sample's order, and ``kept``: draw <= k.
 
-    Unless ``k`` is given, it is the number of documents whose words are on average at least ``min_word_ratio`` times
-    as likely under the target model as under the raw one. The sample is then as large as the part of the corpus that
-    resembles the target, and a corpus without junk stays whole. A text without words is never kept. The noise depends
-    only on ``doc_id`` and ``seed``, so a rerun draws the same sample; repeated rows are drawn one after the other.
+    A log weight grows with the length of its text, so a long text in a rarer language would rank behind two words of
+    junk. A text of more than ``example_words`` is therefore drawn with the weight of that many of its average words.
+
+    Unless ``k`` is given, it is the number of documents that weigh at least as much as an example whose words are each
+    ``min_word_ratio`` times as likely under the target model as under the raw one. The sample is then as large as the
+    part of the corpus that resembles the target, and a corpus without junk stays whole. A text without words is never
+    kept. The noise depends only on ``doc_id`` and ``seed``, so a rerun draws the same sample; repeated rows are drawn
+    one after the other.
     """
+    require_positive("the number of words in an example", example_words)
+    log_weight = F.col("log_weight") / F.greatest(F.col("n_words") / example_words, F.lit(1.0))
     if k is None:
-        k = weights.where(F.col("log_weight") >= F.col("n_words") * F.log(F.lit(min_word_ratio))).count()
-    perturbed = weights.withColumn("perturbed", F.col("log_weight") - F.log(-F.log(lottery_number(seed))))
+        k = weights.where(log_weight >= example_words * F.log(F.lit(min_word_ratio))).count()
+    perturbed = weights.withColumn("perturbed", log_weight - F.log(-F.log(lottery_number(seed))))
     drawn = with_position(perturbed, [F.desc_nulls_last("perturbed"), "doc_id"], "draw").drop("perturbed")
     return drawn.withColumn("kept", (F.col("draw") <= k) & F.col("log_weight").isNotNull())
 

@@ -31,6 +31,17 @@ def test_a_corpus_without_junk_stays_whole(spark):
     assert resample(importance_weights(docs, docs, max_targets=50)).where("NOT kept").isEmpty()
 
 
+def test_short_junk_does_not_displace_long_prose(spark):
+    usual = [(n, 300, 60.0) for n in range(100)]
+    long_and_a_little_unusual = [(n, 5000, -500.0) for n in range(100, 110)]
+    short_junk = [(n, 6, -40.0) for n in range(110, 120)]
+    rows = [*usual, *long_and_a_little_unusual, *short_junk]
+
+    drawn = resample(table(spark, rows, "doc_id long, n_words long, log_weight double"))
+
+    assert set(by_id(drawn.where("kept"))) == set(range(110))
+
+
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     weights = spark.range(60_000).selectExpr("id AS doc_id", "1L AS n_words", f"id % 2 * {math.log(3)}D AS log_weight")
     drawn = [set(by_id(resample(df, k=1500).where("kept"))) for df in (weights, weights.repartition(7))]
