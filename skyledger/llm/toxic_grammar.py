@@ -22,12 +22,15 @@ SEED_WORDS = {
     "threat": """destroy hurt kill murder punch shoot stab strangle erschießen töten umbringen buter frapper tuer
         apuñalar golpear matar""",
     "target": "you your yours yourself dein deine dich dir euch toi tu vous eres usted vosotros",
-    "negator": """aren cannot didn doesn don isn never no nobody not wasn wouldn kein keine nicht nie jamais pas
-        nunca""",
+    "speaker": "i we ich wir je yo",
+    "negator": "cannot never no nobody not kein keine nicht nie jamais pas nunca",
+    "limiter": "just merely only nur seulement solo sólo",
+    "contrast": "but however aber sondern mais pero sino",
     "reporter": """called claimed quoted reported said says told wrote nannte sagte schrieb dit écrit dijo escribió
         llamó""",
 }
 SIGNS = {"end": ".!?;", "pause": ",", "quote": '"“”„«»'}
+NEGATIVE_ENDINGS = ("n't", "n’t")
 
 # The weights until labels say otherwise. Along a clause's path they add up to the logarithm of its evidence.
 PRIOR_WEIGHTS = {
@@ -49,27 +52,34 @@ def clause_grammar() -> Transducer:
 
 
 def _reported_speech() -> Transducer:
-    """Marks what stands between quotation marks, or after a reporting verb in its clause."""
+    """Marks what stands between quotation marks, or follows a reporting verb up to a "but" or the end of its clause.
+
+    What writers report of themselves ("I said") is their own speech. The ``last_quote`` of a line can only close a
+    quotation, so a stray mark excuses nothing.
+    """
 
     def arc(state: str, symbol: Symbol) -> Arc:
-        output = symbol if state == "own" else symbol | {"reported"}
+        if state == "quoted":
+            return Arc("own" if symbol & {"quote", "last_quote"} else state, symbol | {"reported"})
         if "quote" in symbol:
-            return Arc("own" if state == "quoted" else "quoted", output)
-        if state != "quoted" and symbol & {"reporter", "end"}:
-            return Arc("indirect" if "reporter" in symbol else "own", output)
-        return Arc(state, output)
+            return Arc("quoted", symbol)
+        if state == "indirect":
+            return Arc("own" if symbol & {"contrast", "end"} else state, symbol | {"reported"})
+        if "reporter" in symbol and state != "after_speaker":
+            return Arc("indirect", symbol)
+        return Arc("after_speaker" if "speaker" in symbol else "own", symbol)
 
     return Transducer("own", arc)
 
 
 def _negation() -> Transducer:
-    """Marks the few words after a negator, up to the next comma or clause end."""
+    """Marks the few words after a negator, up to a comma, a "but" or the clause's end. "Not only" denies nothing."""
 
     def arc(words_left: int, symbol: Symbol) -> Arc:
         output = symbol | {"negated"} if words_left else symbol
         if "negator" in symbol:
             return Arc(_NEGATED_WORDS, output)
-        return Arc(0 if symbol & {"pause", "end"} else max(words_left - 1, 0), output)
+        return Arc(0 if symbol & {"pause", "contrast", "limiter", "end"} else max(words_left - 1, 0), output)
 
     return Transducer(0, arc)
 

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from skyledger.llm.corpus import labelled_sample, readable_texts
 from skyledger.llm.scratch import shuffle_partitions, stored
 from skyledger.llm.text import category_words, chunks
-from skyledger.llm.toxic_grammar import ATTACKS, PRIOR_WEIGHTS, SEED_WORDS, SIGNS, clause_grammar
+from skyledger.llm.toxic_grammar import ATTACKS, NEGATIVE_ENDINGS, PRIOR_WEIGHTS, SEED_WORDS, SIGNS, clause_grammar
 from skyledger.operators.summaries import summarise
 
 MAX_EXAMPLES = 20_000
@@ -108,7 +108,7 @@ class _Matcher:
     def __init__(self, model: ToxicityModel) -> None:
         self.weights, self.grammar = model.weights, clause_grammar()
         self.tags = {**model.lexicon, **{sign: tag for tag, signs in SIGNS.items() for sign in signs}, "": "end"}
-        self.token = regex.compile(f"{_WORD}|[{''.join(SIGNS.values())}]|$")
+        self.token = regex.compile(rf"{_WORD}(?:(?<=n)['’]t\b)?|[{''.join(SIGNS.values())}]|$")
         self.attacks = pa.array([entry for entry, tag in model.lexicon.items() if tag in ATTACKS], pa.string())
 
     def clauses(self, texts: pa.Array) -> list[list[tuple[str, list[str], float]]]:
@@ -125,9 +125,10 @@ class _Matcher:
         return found
 
     def _run(self, line: str, doublings: int) -> Iterator[tuple[str, list[str], float]]:
-        state, start = self.grammar.start, 0
+        state, start, last_quote = self.grammar.start, 0, max(map(line.rfind, SIGNS["quote"]))
         for token in self.token.finditer(line):
-            state, output, names = self.grammar.arc(state, frozenset([self._tag(token[0])]))
+            tag = "last_quote" if token.start() == last_quote else self._tag(token[0])
+            state, output, names = self.grammar.arc(state, frozenset([tag]))
             # The weights of each attack in the clause follow its name.
             for first, last in pairwise([*(n for n, name in enumerate(names) if name in ATTACKS), len(names)]):
                 pattern = [*names[first:last], *["diluted"] * (doublings if names[first] == "slight" else 0)]
@@ -136,6 +137,8 @@ class _Matcher:
                 start = token.end()
 
     def _tag(self, token: str) -> str:
+        if token.endswith(NEGATIVE_ENDINGS):
+            return "negator"
         cues = (token, *(f"{token[:length]}*" for length in STEM_LENGTHS))
         tags = [self.tags[cue] for cue in cues if cue in self.tags]
         return min(tags, key="slight".__eq__, default="word")

@@ -19,6 +19,15 @@ IS_TOXIC = {
     "That is not true. You fool.": True,
     "They said “good morning”, you idiot.": True,
     "They said so.\nIdiot.": True,
+    'My 27" screen broke. You are an idiot.': True,
+    "I said you are an idiot.": True,
+    "They said hello, but you are an idiot.": True,
+    "You are not only an idiot.": True,
+    "You are not smart but stupid.": True,
+    "Don is an idiot.": True,
+    "I won't hurt you.": False,
+    "You aren’t stupid.": False,
+    "I was called an idiot.": False,
     "You are not an idiot.": False,
     "I would never hurt you.": False,
     "They said you are an idiot.": False,
