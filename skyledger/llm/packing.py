@@ -52,6 +52,12 @@ def count_words(texts: pa.Array) -> np.ndarray:
     return np.diff(spaced_words(texts).bounds)
 
 
+def texts_with_conflicts(docs: DataFrame, cluster: Column | None = None) -> DataFrame:
+    """``doc_id, text, source, cluster``. Unless ``cluster`` is given, equal texts form the clusters."""
+    cluster = F.xxhash64(whole_text()) if cluster is None else cluster
+    return identified_texts(docs, F.col("source").cast("string").alias("source"), cluster.cast("long").alias("cluster"))
+
+
 def packing_items(
     docs: DataFrame, cluster: Column | None = None, count_tokens: Callable[[pa.Array], Sequence[int]] = count_words
 ) -> DataFrame:
@@ -60,8 +66,7 @@ def packing_items(
     Unless ``cluster`` gives an integer, such as the component of a similarity join, equal texts form the clusters.
     ``count_tokens`` runs in the tasks, on one batch of texts at a time.
     """
-    cluster = F.xxhash64(whole_text()) if cluster is None else cluster
-    rows = identified_texts(docs, F.col("source").cast("string").alias("source"), cluster.cast("long").alias("cluster"))
+    rows = texts_with_conflicts(docs, cluster)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
