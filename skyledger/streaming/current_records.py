@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +23,11 @@ from skyledger.storage.buckets import BucketedTable
 from skyledger.storage.store import TableStore
 from skyledger.storage.workspace import checkpoint
 
-# After this many batches the log is folded into a new snapshot, which keeps reading cheap.
-BATCHES_PER_SNAPSHOT = 32
+# After this many batches the log is merged into one record per changed flight, which keeps reading cheap.
+BATCHES_PER_MERGE = 32
+# The snapshot is rewritten only once it has fewer than this many records for each changed flight. So that cost follows
+# the number of changes, however large the history is.
+RECORDS_PER_CHANGE = 8
 
 _KEY = "flight_id"
 _VERSION = ("sent_at", MESSAGE_KEY)
@@ -71,8 +75,8 @@ class CurrentRecords:
         entries = [new, F.col("old").withField("weight", F.lit(-1))] if self.logs_replaced else [new]
         number = self.version + 1
         self.store.append(self._log, changes.select(F.inline(F.array(*entries))).where("weight IS NOT NULL"), number)
-        if number - self.store.last_number(self.name) >= BATCHES_PER_SNAPSHOT and not self.read().isEmpty():
-            self._snapshot.replace(self.read(), self._buckets, number)
+        if number - self._merged_at >= BATCHES_PER_MERGE:
+            self._merge(number)
 
     def read(self) -> DataFrame:
         """The current record of each flight."""
@@ -119,6 +123,14 @@ class CurrentRecords:
     def _log(self) -> str:
         return f"{self.name}_changes"
 
+    @property
+    def _merged_log(self) -> str:
+        return f"{self.name}_merged_changes"
+
+    @property
+    def _merged_at(self) -> int:
+        return max(self.store.last_number(self.name), self.store.last_number(self._merged_log))
+
     @property
     def _stored_columns(self) -> list[str]:
         return [*self.columns, "change_kind", *_VERSION]
@@ -128,6 +140,15 @@ class CurrentRecords:
         keys = records.select(_KEY)
         return F.broadcast(keys) if is_small(keys) else keys.repartition(self._buckets, _KEY)
 
+    def _merge(self, number: int) -> None:
+        latest = last_per_key(self._logged_since_snapshot(), _KEY, _VERSION)
+        changed = self.store.replace(self._merged_log, latest, number)
+        if changed.count() * RECORDS_PER_CHANGE > self.store.read(self.name).count():
+            self._snapshot.replace(self.read(), self._buckets, number)
+
     def _logged_since_snapshot(self) -> DataFrame | None:
-        taken_at = self.store.last_number(self.name)
-        return self.changes_after(taken_at).where("weight > 0").drop("weight") if self.version > taken_at else None
+        merged_at = self._merged_at
+        parts = [self.store.read(self._merged_log)] if merged_at > self.store.last_number(self.name) else []
+        if self.version > merged_at:
+            parts.append(self.changes_after(merged_at).where("weight > 0").drop("weight"))
+        return reduce(DataFrame.unionByName, parts) if parts else None

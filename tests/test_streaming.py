@@ -78,7 +78,7 @@ def test_a_rerun_completes_a_run_that_stopped_in_a_write(spark, awkward_dir, tmp
 
 
 def test_new_snapshots_change_no_result(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(current_records, "BATCHES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(current_records, "BATCHES_PER_MERGE", 2)
 
     result = corrections.upsert_flights(spark, awkward_dir, output_dir=tmp_path, batches=3)
 
@@ -86,6 +86,20 @@ def test_new_snapshots_change_no_result(spark, awkward_dir, tmp_path, monkeypatc
     assert list(TableStore(spark, tmp_path).folders("current_flights")) == [0, 2]
 
 
+def test_a_few_changes_never_rewrite_the_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(current_records, "BATCHES_PER_MERGE", 2)
+    history = numbered([flight(flight_id=f"F{n}") for n in range(100)])
+    feed = [message(n, n % 7, flight_id=f"F{96 + n % 6}", passengers=n) for n in range(40)]
+    data_dir = write_tables(tmp_path / "in", flights=history, flight_feed=feed)
+
+    result = corrections.upsert_flights(spark, data_dir, output_dir=tmp_path / "out", batches=5)
+
+    assert_matches_sql(result, corrections_sql.UPSERT_FLIGHTS, data_dir)
+    store = TableStore(spark, tmp_path / "out")
+    assert list(store.folders("current_flights")) == [0]
+    assert list(store.folders("current_flights_merged_changes")) == [2, 4]
+
+
 @pytest.mark.parametrize(
     ("job", "log"),
     [
