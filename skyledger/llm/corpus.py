@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.scratch import stored
+from skyledger.operators.ordering import last_per_key
+
 
 def identified_texts(docs: DataFrame, *more: Column) -> DataFrame:
     """``doc_id`` as bigint, ``text`` with null made empty, and ``more``, of the rows that have an id."""
@@ -17,6 +20,20 @@ def readable_texts(docs: DataFrame, *more: Column) -> DataFrame:
     return identified_texts(docs, *more).withColumn("text", F.make_valid_utf8("text"))
 
 
+def one_text_per_id(docs: DataFrame) -> DataFrame:
+    """:func:`identified_texts` with one row for each id: that whose text hashes highest.
+
+    Only the rows of repeated ids are compared, and each task passes on one per id, so no id can flood a task.
+    """
+    texts = identified_texts(docs)
+    repeated = stored(texts.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return texts
+    rivals = identified_texts(docs, text_version()).join(repeated, "doc_id", "left_semi")
+    chosen = stored(last_per_key(rivals, "doc_id", ["version", "text"]).drop("version"))
+    return texts.join(repeated, "doc_id", "left_anti").unionByName(chosen)
+
+
 def whole_text() -> Column:
     """The text, with null made empty."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.components import connected_components
-from skyledger.llm.corpus import identified_texts, text_version
+from skyledger.llm.corpus import one_text_per_id
 from skyledger.llm.families import TILE, schedule
 from skyledger.llm.partenum import PartEnum
 from skyledger.llm.scratch import release_shuffles, stored
@@ -64,7 +64,7 @@ def jaccard_classes(
     require_between("the threshold", threshold, 0.01, 1)
     require_positive("the number of words in a shingle", shingle_words)
     spark, shingling = docs.sparkSession, _Shingling(shingle_words, PartEnum(Fraction(str(threshold))))
-    texts = identified_texts(docs, text_version())
+    texts = one_text_per_id(docs)
     members = _with_representatives(texts, shingling)
     sharding = Sharding.of(spark, members.agg(F.sum("n_bytes")).first()[0] or 0, shard_bytes)
     candidates = _candidates(texts, members.where("doc_id = representative"), shingling, sharding)
@@ -124,18 +124,12 @@ def _with_representatives(texts: DataFrame, shingling: _Shingling) -> DataFrame:
             sets = list(shingling.sets([chunk]))
             yield pa.record_batch({
                 "doc_id": chunk["doc_id"],
-                "version": chunk["version"],
                 "digest": [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets],
                 "n_shingles": [len(shingles) for shingles in sets],
                 "n_bytes": pc.binary_length(chunk["text"]).cast(pa.int64()),
             })
 
-    profiles = stored(
-        texts.mapInArrow(profile, "doc_id long, version int, digest binary, n_shingles long, n_bytes long")
-        .groupBy("doc_id")
-        .agg(F.expr("max(struct(version, digest, n_shingles, n_bytes)) AS chosen"))
-        .select("doc_id", "chosen.*")
-    )
+    profiles = stored(texts.mapInArrow(profile, "doc_id long, digest binary, n_shingles long, n_bytes long"))
     groups = stored(
         profiles.where("n_shingles > 0")
         .groupBy("digest")
@@ -179,7 +173,7 @@ def _candidates(texts: DataFrame, representatives: DataFrame, shingling: _Shingl
         return rows.append_column("signatures", signatures).filter(pc.greater(signatures.value_lengths(), 0))
 
     shards = sharding.grouped(sharding.dealt(texts))
-    roster = sharding.dealt(representatives.where("n_shingles > 0").select("doc_id", "version", "copies", "n_shingles"))
+    roster = sharding.dealt(representatives.where("n_shingles > 0").select("doc_id", "copies", "n_shingles"))
     reports = shards.cogroup(sharding.grouped(roster)).applyInArrow(report, report_schema(_TALLY_FIELDS))
     tally = sharding.shared_keys(reports)
     informed = shards.cogroup(sharding.grouped(roster.unionByName(tally, allowMissingColumns=True)))
@@ -189,13 +183,9 @@ def _candidates(texts: DataFrame, representatives: DataFrame, shingling: _Shingl
 
 def _listed(rows: pa.Table, roster: pa.Table) -> pa.Table:
     """The documents of a shard's roster, each with its text."""
-
-    def identities(table: pa.Table) -> Iterable[tuple[int, int]]:
-        return zip(table["doc_id"].to_pylist(), table["version"].to_pylist())
-
     roster = roster.filter(roster["doc_id"].is_valid())
-    places = {identity: place for place, identity in enumerate(identities(rows))}
-    texts = rows["text"].take(pa.array([places[identity] for identity in identities(roster)], pa.int64()))
+    places = {doc_id: place for place, doc_id in enumerate(rows["doc_id"].to_pylist())}
+    texts = rows["text"].take(pa.array([places[doc_id] for doc_id in roster["doc_id"].to_pylist()], pa.int64()))
     return roster.select(["doc_id", "copies", "n_shingles"]).append_column("text", texts)
 
 

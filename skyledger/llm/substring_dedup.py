@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm import bwt
-from skyledger.llm.corpus import identified_texts, text_version
+from skyledger.llm.corpus import one_text_per_id
 from skyledger.llm.shards import SHARD_BYTES, Sharding, Tally, find_keys, read_tally, report_schema
 from skyledger.llm.text import Texts, mix, octets, offsets_of, paired, ranges, run_bounds
 from skyledger.settings import require_between
@@ -67,7 +67,7 @@ def cut_repeats(
     rows.
     """
     require_between("the match length", length, 1, _TRANSFORM_BYTES)
-    texts = identified_texts(docs, text_version())
+    texts = one_text_per_id(docs)
     sharding = Sharding.of(docs.sparkSession, texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, shard_bytes)
     # The three passes over the shards are parts of one plan, so they read the same shuffle of the texts.
     shards = sharding.grouped(sharding.dealt(texts))
@@ -96,11 +96,10 @@ def cut_repeats(
 
 
 def _documents(shard: pa.Table) -> tuple[np.ndarray, Texts]:
-    """The distinct ids of a shard in ascending order, and their texts."""
+    """The ids of a shard in ascending order, and their texts."""
     ids = shard["doc_id"].to_numpy()
-    order = np.lexsort((shard["version"].to_numpy(), ids))
-    chosen = order[run_bounds(ids[order])[1:] - 1]
-    return ids[chosen], Texts.of(shard["text"].take(chosen).combine_chunks())
+    order = np.argsort(ids)
+    return ids[order], Texts.of(shard["text"].take(order).combine_chunks())
 
 
 def _window_anchors(data: np.ndarray, length: int) -> np.ndarray:
